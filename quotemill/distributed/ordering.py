@@ -30,8 +30,9 @@ def with_position(frame: DataFrame, *order: Column | str) -> DataFrame:
 
 def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first few rows by `order`, with `position` from 1. Each task passes on only its own first few."""
-    # A limit leaves one partition, in which the ids count up from 0.
-    return frame.orderBy(*order).limit(count).withColumn("position", F.monotonically_increasing_id() + 1)
+    # Within a single partition, the ids count up from 0.
+    first = frame.orderBy(*order).limit(count).coalesce(1)
+    return first.withColumn("position", F.monotonically_increasing_id() + 1)
 
 
 def with_rank_and_totals(frame: DataFrame, group: Sequence[str], value: str, totals: Sequence[str]) -> DataFrame:
