@@ -114,9 +114,9 @@ def _candidates(points: DataFrame, axes: list[str], count: int, points_per_cell:
             for space, rows in batch.groupby("space"):
                 yield rows.assign(cell=_home_leaves(trees.get(space, 0), rows[axes].to_numpy()))
 
-    def matches(residents: pd.DataFrame, found: np.ndarray, squares: np.ndarray) -> dict[str, list]:
-        ids = np.append(residents["id"].to_numpy(), None)
-        return {"neighbours": list(ids[found]), "distances": list(np.sqrt(squares))}
+    def matches(residents: pd.DataFrame, found: np.ndarray, squares: np.ndarray) -> dict[str, np.ndarray]:
+        columns = {"neighbours": np.append(residents["id"].to_numpy(), None)[found], "distances": np.sqrt(squares)}
+        return {name: np.fromiter(rows, dtype=object) for name, rows in columns.items()}
 
     def search_at_home(key: tuple, residents: pd.DataFrame) -> pd.DataFrame:
         space, home = key

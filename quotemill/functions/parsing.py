@@ -1,54 +1,58 @@
-"""Strict parsing of delimited text. Spark's casts alone would accept `12d`, `NaN` or `2010-1-4`."""
+"""Strict parsing of delimited text. Spark's casts alone would accept `12d`, `NaN` or `2010-1-4`.
 
-import re
+These functions take column names and build each expression from one SQL string, because a reader
+needs dozens of them and every Column operation is a call into the JVM.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions import ColumnOrName, as_column
-from quotemill.functions.numbers import finite
+_ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
+# Spark's CSV parser fails on a line with more fields, so the surplus of a line that long is dropped first.
+_MAX_FIELDS = 20_480
 
-ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
+# Held to these characters, a cast accepts just a plain decimal number. Java matches a class that
+# lists its characters faster than one with ranges.
+INTEGER = r"^[+-]?+[0123456789]++\z"
+NUMBER_CHARACTERS = r"^[0123456789.eE+-]++\z"
+ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
-# Possessive quantifiers keep matching linear on lines of any length.
-INTEGER = r"^[+-]?+[0-9]++\z"
-DECIMAL_NUMBER = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+def _escaped(characters: str) -> str:
+    """Characters in the notation that SQL strings and regular expressions share."""
+    return "".join(f"\\u{ord(character):04x}" for character in characters)
 
-def strip_line(line: ColumnOrName) -> Column:
-    """The line without ASCII white space at its ends."""
-    return F.btrim(line, F.lit(ASCII_WHITE_SPACE))
 
+def strip_line(line: str) -> Column:
+    """The line without ASCII white space at its ends. Most lines have none and skip the slow trim."""
+    padded = " OR ".join([f"{line} < '!'", *(f"endswith({line}, '{_escaped(end)}')" for end in _ASCII_WHITE_SPACE)])
+    return F.expr(f"if({padded}, btrim({line}, '{_escaped(_ASCII_WHITE_SPACE)}'), {line})")
 
-def split_fields(line: ColumnOrName, separator: str) -> Column:
-    """Split a line on a one-character separator, except inside double quotes. Quotes are kept."""
-    line, literal = as_column(line), re.escape(separator)
-    field = rf'{literal}("[^"]*+(?:""[^"]*+)*+"(?={literal}|\z)|[^{literal}]*+)'
-    quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, literal, -1))
 
+def split_fields(line: str, names: Sequence[str], separator: str) -> Column:
+    """Split a line into a struct of named text fields, honouring double quotes. Empty fields are null.
 
-def field_value(field: ColumnOrName) -> Column:
-    """The text of one split field: outer quotes removed, inner quotes undoubled, null if empty."""
-    field = as_column(field)
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+    The further field `misshapen` is not null if the line has more or fewer fields than `names`.
+    """
+    mark = _escaped(separator)
+    leading_fields = rf'^((?:(?>"[^"]*+(?:""[^"]*+)*+"(?={mark})|[^{mark}]*+){mark}){{{len(names)}}})(?s:.*)'
+    tamed = F.expr(f"if(octet_length({line}) < {_MAX_FIELDS}, {line}, regexp_replace({line}, r'{leading_fields}', '$1'))")
+    schema = ", ".join(f"{name} string" for name in (*names, "misshapen"))
+    return F.from_csv(tamed, schema, {"sep": separator, "escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": "misshapen"})
 
 
-def parse_double(text: ColumnOrName) -> Column:
-    """A finite decimal number, with sign and exponent allowed, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
+def parse_number(text: str) -> Column:
+    """A decimal number, with sign and exponent allowed, else null. One that is too large is infinite."""
+    return F.expr(f"if({text} RLIKE r'{NUMBER_CHARACTERS}', try_cast({text} AS double), NULL)")
 
 
-def parse_long(text: ColumnOrName) -> Column:
+def parse_long(text: str) -> Column:
     """A 64-bit integer in digits, with sign allowed, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(INTEGER), text.try_cast("long"))
+    return F.expr(f"if({text} RLIKE r'{INTEGER}', try_cast({text} AS long), NULL)")
 
 
-def parse_date(text: ColumnOrName) -> Column:
+def parse_date(text: str) -> Column:
     """A real day written yyyy-MM-dd, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return F.expr(f"if({text} RLIKE r'{ISO_DATE}', try_cast({text} AS date), NULL)")

@@ -91,7 +91,7 @@ def _deviations(signal: str) -> Column:
 def quote_anomaly_scores(quotes: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Every quote with its `kind`, `score`, the `signal` behind that score, and whether it is `anomalous`."""
     signals = materialize(_with_signals(quotes))
-    judged = join_spreading_hot_keys(signals, learn_normal_ranges(signals), ["kind"])
+    judged = join_spreading_hot_keys(signals, learn_normal_ranges(signals), ["kind"], "left")
     deviations = judged.withColumns({name: _deviations(name) for name in _SIGNALS}).withColumn("worst", F.greatest(*_SIGNALS))
     strongest = F.coalesce(*(F.when(F.col(name) == F.col("worst"), name) for name in _SIGNALS))
     score = F.when(F.col("whole"), F.least("worst", F.lit(MAX_SCORE))).otherwise(MAX_SCORE)

@@ -17,7 +17,8 @@ _HELD_OUT_EVERY = 5
 
 
 def _words(name: str) -> Column:
-    folded = F.lower(F.upper(F.coalesce(name, F.lit(""))))
+    # Both conversions are needed to fold letters such as ß; with nothing between them, Spark drops the first.
+    folded = F.upper(F.coalesce(F.lower(name), F.lit("")))
     return F.array_union(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]++"), 0), F.array(F.lit(_ANY_NAME)))
 
 
@@ -46,5 +47,5 @@ def predict_sector(companies: DataFrame) -> DataFrame:
     words = companies.select("ticker", role, known, F.explode(_words("name"))).toDF(*company, "word")
     votes = join_spreading_hot_keys(words, evidence, ["word"], "left")
     scores = votes.groupBy(*company, "sector").agg(F.sum("evidence").alias("score"))
-    best = F.min(F.struct(-F.col("score"), "sector"))
+    best = F.min(F.when(F.isnotnull("sector"), F.struct(-F.col("score"), "sector")))
     return scores.groupBy(*company).agg(best["sector"].alias("predicted_sector"))

@@ -4,11 +4,9 @@ Spark's CSV reader checks only the columns that a query uses, so the lines it dr
 to query. Here every line gets one verdict, whatever is selected later, and no line stops a job.
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,65 +23,69 @@ class Layout:
     required: tuple[str, ...]
     missing_marker: str | None = None
 
-    @property
-    def header_prefix(self) -> str:
-        return self.schema.names[0] + self.separator
-
 
 PRICE_FILE = Layout(schemas.PRICES, ",", required=("ticker", "close", "date"))
 COMPANY_FILE = Layout(schemas.COMPANIES, ",", required=("ticker",), missing_marker="N/A")
 QUOTE_FILE = Layout(schemas.QUOTES, ";", required=("ticker", "close", "date"))
 
-# For each type: its parser, and the reason given when a value does not parse.
+# For each type: its parser, the test that a parsed value passes, and the reason given if it does not.
 _PARSERS = {
-    T.DoubleType(): (parsing.parse_double, "bad_number"),
-    T.LongType(): (parsing.parse_long, "bad_number"),
-    T.DateType(): (parsing.parse_date, "bad_date"),
+    T.DoubleType(): (parsing.parse_number, "abs({}) < double('inf')", "bad_number"),
+    T.LongType(): (parsing.parse_long, "{} IS NOT NULL", "bad_number"),
+    T.DateType(): (parsing.parse_date, "{} IS NOT NULL", "bad_date"),
 }
 
 
-def _computed_once(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add columns through a one-row generator, so that later filters use them and do not repeat them."""
-    return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+def _fenced(frame: DataFrame, kept: list[str], values: dict[str, str]) -> DataFrame:
+    """Select `kept` and named SQL values, the latter through a one-row generator that filters cannot cross.
+
+    A filter that Spark moved down to the scan would parse the line again for each field that it mentions.
+    """
+    fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    return frame.selectExpr(*kept, f"inline(array(struct({fields})))")
+
+
+def _split(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add the layout's columns as text, and `shape`: blank, header, field_count, or null if whole."""
+    names = layout.schema.names
+    shape = (
+        F.when(F.expr("text = ''"), "blank")
+        .when(F.startswith("text", F.lit(names[0] + layout.separator)), "header")
+        .when(F.isnotnull("fields.misshapen"), "field_count")
+    )
+    stripped = lines.withColumn("text", parsing.strip_line("line"))
+    split = stripped.withColumn("fields", parsing.split_fields("text", names, layout.separator))
+    return split.select(*lines.columns, shape.alias("shape"), "fields.*")
 
 
-def split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add `kind` (blank, header or record), `field_count` and the layout's columns as text."""
-    text = parsing.strip_line("line")
-    kind = F.when(text == "", "blank").when(text.startswith(layout.header_prefix), "header").otherwise("record")
-    split = _computed_once(lines, {"kind": kind, "fields": parsing.split_fields(text, layout.separator)})
-    values = {name: parsing.field_value(F.get("fields", index)) for index, name in enumerate(layout.schema.names)}
-    return split.withColumns({"field_count": F.size("fields"), **values}).drop("fields")
+def _text_fields(lines: DataFrame, layout: Layout) -> DataFrame:
+    return _fenced(_split(lines, layout), lines.columns, {name: name for name in ("shape", *layout.schema.names)})
+
+
+def whole_records(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines that have exactly the layout's fields, headers aside, with those fields as text."""
+    return _text_fields(lines, layout).where("shape IS NULL").drop("shape")
 
 
 def untyped_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     """Every record with its fields as text. Surplus fields are ignored and absent ones are null."""
-    return split_lines(lines, layout).where(F.col("kind") == "record").select(*layout.schema.names)
+    return _text_fields(lines, layout).where("shape IS NULL OR shape = 'field_count'").select(*layout.schema.names)
 
 
 def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's typed columns and `reason`, which is null for a good line."""
-    values, failures = {}, {}
+    parsed, values = {}, {name: name for name in layout.schema.names}
+    faults = [f"WHEN {name} IS NULL THEN 'missing_value'" for name in layout.required]
     for field in layout.schema:
-        value = text = F.col(field.name)
+        name, typed = field.name, f"typed_{field.name}"
         if field.dataType in _PARSERS:
-            parse, reason = _PARSERS[field.dataType]
-            value = parse(text)
-            failures.setdefault(reason, []).append(text.isNotNull() & F.isnull(f"typed_{field.name}"))
-        elif layout.missing_marker and field.name not in layout.required:
-            value = F.nullif(text, F.lit(layout.missing_marker))
-        values[f"typed_{field.name}"] = value
-
-    verdict = (
-        F.when(F.col("kind") != "record", F.col("kind"))
-        .when(F.col("field_count") != len(layout.schema), "field_count")
-        .when(reduce(operator.or_, map(F.isnull, layout.required)), "missing_value")
-    )
-    for reason, tests in failures.items():
-        verdict = verdict.when(reduce(operator.or_, tests), reason)
-
-    typed = (F.col(f"typed_{name}").alias(name) for name in layout.schema.names)
-    return _computed_once(split_lines(lines, layout), values).select(*lines.columns, *typed, verdict.alias("reason"))
+            parse, test, reason = _PARSERS[field.dataType]
+            parsed[typed], values[name] = parse(name), typed
+            faults.append(f"WHEN {name} IS NOT NULL AND ({test.format(typed)}) IS NOT TRUE THEN '{reason}'")
+        elif layout.missing_marker and name not in layout.required:
+            values[name] = f"nullif({name}, '{layout.missing_marker}')"
+    values["reason"] = f"coalesce(shape, CASE {' '.join(faults)} END)"
+    return _fenced(_split(lines, layout).withColumns(parsed), lines.columns, values)
 
 
 def typed_rows(lines: DataFrame, layout: Layout, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import parsing
-from quotemill.sources.delimited import Layout, split_lines
+from quotemill.sources.delimited import Layout, whole_records
 
 # One bit per candidate type, from the narrowest to the widest. A value sets the bit of each type it fits.
 _TYPE_BITS = {"int": 1, "bigint": 2, "decimal": 4, "double": 8, "date": 16}
@@ -16,7 +16,8 @@ def _bits(*types: str) -> int:
     return sum(_TYPE_BITS[name] for name in types)
 
 
-def _fitting_types(text: Column) -> Column:
+def _fitting_types(column: str) -> Column:
+    text = F.col(column)
     as_long = text.try_cast("long")
     integer = (
         F.when(as_long.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "decimal", "double"))
@@ -26,22 +27,17 @@ def _fitting_types(text: Column) -> Column:
     )
     return (
         F.when(text.rlike(parsing.INTEGER), integer)
-        .when(text.rlike(parsing.DECIMAL_NUMBER) | text.isin(*_NOT_FINITE), _bits("double"))
-        .when(parsing.parse_date(text).isNotNull(), _bits("date"))
+        .when(parsing.parse_date(column).isNotNull(), _bits("date"))
+        .when(parsing.parse_number(column).isNotNull() | text.isin(*_NOT_FINITE), _bits("double"))
         .when(text.isNotNull(), 0)
     )
 
 
-def _whole_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    split = split_lines(lines, layout)
-    return split.where((F.col("kind") == "record") & (F.col("field_count") == len(layout.schema)))
-
-
 def infer_column_types(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file and column: the narrowest type that fits all its values, and how many there are."""
-    cells = _whole_records(lines, layout).unpivot("file_name", layout.schema.names, "column_name", "text")
+    cells = whole_records(lines, layout).unpivot("file_name", layout.schema.names, "column_name", "text")
     columns = cells.groupBy("file_name", "column_name").agg(
-        F.bit_and(_fitting_types(F.col("text"))).alias("fits"), F.count("text").alias("value_count")
+        F.bit_and(_fitting_types("text")).alias("fits"), F.count("text").alias("value_count")
     )
     fitting = (F.when(F.col("fits").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items())
     inferred = F.coalesce(*fitting, F.lit("string"))
@@ -53,4 +49,4 @@ def rows_with_inferred_types(lines: DataFrame, layout: Layout, file_name: str) -
     own_lines = lines.where(F.col("file_name") == file_name)
     inferred = dict(infer_column_types(own_lines, layout).select("column_name", "inferred_type").collect())
     types = {name: inferred.get(name, "string").replace("decimal", "decimal(38,0)") for name in layout.schema.names}
-    return _whole_records(own_lines, layout).select([F.col(name).try_cast(to) for name, to in types.items()])
+    return whole_records(own_lines, layout).select([F.col(name).try_cast(to) for name, to in types.items()])

@@ -29,7 +29,7 @@ def read_with_row_ids(spark: SparkSession, path: str, schema: T.StructType) -> D
     The id needs no shuffle, tells copies apart, and stays the same when a task is retried, the files
     are split differently or the whole table is moved.
     """
-    root = folders.qualified(spark, path)
+    root = folders.as_uri(spark, path)
     within_table = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 1))
     return read_parquet(spark, path, schema).withColumn("row_id", F.xxhash64(within_table, "_metadata.row_index"))
 

@@ -26,10 +26,15 @@ def locate(spark: SparkSession, path: str):
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path as an absolute URI, in the form that Spark reports for its files."""
+    """The path in full, with its file system."""
     file_system, location = locate(spark, path)
-    _, absolute = locate(spark, file_system.makeQualified(location).toString())
-    return absolute.toUri().toString()
+    return file_system.makeQualified(location).toString()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full path with special characters escaped, as Spark reports the files that it scans."""
+    _, location = locate(spark, qualified(spark, path))
+    return location.toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

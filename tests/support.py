@@ -2,8 +2,10 @@
 
 import datetime
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from quotemill import schemas
+from quotemill.storage import folders
 
 day = datetime.date.fromisoformat
 
@@ -66,6 +69,22 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_before_publishing(pattern: str):
+    """Make a job die once it has written, but not yet published, an output whose path matches."""
+    publishing = folders.publishing
+
+    @contextmanager
+    def dying(spark, path, replace=False):
+        with publishing(spark, path, replace) as staged:
+            yield staged
+            if re.search(pattern, path):
+                raise InterruptedError(path)
+
+    with mock.patch.object(folders, "publishing", dying):
+        yield
+
+
 def load(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(Path(data_dir) / f"{name}.parquet")
 
