@@ -4,13 +4,36 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 a logarithmic number of steps in practice, even for long chains, and never adds to the edges.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.storage import scratch
 from quotemill.storage.exports import write_parquet
 
+_BATCHES_PER_CONTRACTION = 20
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each bounded run of edges by stars that connect the same nodes, which saves whole steps later."""
+    while run := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+        ends = pa.concat_arrays(pa.concat_batches(run).columns)
+        nodes = ends.unique().sort()
+        edges = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while np.ptp(root[edges], axis=0).any():
+            np.minimum.at(root, root[edges].max(axis=0), root[edges].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        children = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
+
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
@@ -19,14 +42,14 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its parent to that parent's own lowest parent."""
     grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    moved = join_spreading_hot_keys(edges, grandparents, ["parent"], "left")
+    moved = join_lookup(edges, grandparents, ["parent"], "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's lowest parent only, and hang its other parents under that one."""
     lowest = _lowest_parents(edges)
-    others = join_spreading_hot_keys(edges, lowest, ["node"]).where(F.col("parent") != F.col("lowest"))
+    others = join_lookup(edges, lowest, ["node"]).where(F.col("parent") != F.col("lowest"))
     return lowest.union(others.select("parent", "lowest")).toDF("node", "parent").distinct()
 
 
@@ -47,7 +70,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # A written table cuts the lineage and tells the next join its true size.
         return write_parquet(frame, scratch.new_path(frame.sparkSession, "edges"))
 
-    edges = stored(edges.select("node", "parent").distinct())
+    edges = edges.select("node", "parent").distinct()
+    edges = stored(edges.mapInArrow(_contract, edges.schema))
     while not _is_flat(edges):
         edges = stored(_large_star(stored(_small_star(edges))))
     roots = edges.select(F.col("parent").alias("node"), "parent").distinct()

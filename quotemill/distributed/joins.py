@@ -4,41 +4,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotemill.session import small_frame
+from quotemill.storage.scratch import materialize
 
 ROWS_PER_SLICE = 500_000
-
+# Spark's broadcast threshold is meant for estimates from compressed files. Rows in memory are about
+# this many times larger, so a measured size may be too: 80 MB under the default of 10 MB.
+_MEASURED_PER_ESTIMATED = 8
 # Any key outside the heaviest 10,000 holds less than a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate of a frame is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def join_spreading_hot_keys(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """The rows of `rows.join(lookup, keys, how)`, for inner, left, semi and anti joins.
+def _measured_bytes(frame: DataFrame) -> int:
+    """About how much memory the rows take: 8 bytes per field and row header, plus text and nested values."""
+    fixed = 8 * (len(frame.columns) + 2)
+    varying = [field.name for field in frame.schema if not isinstance(field.dataType, T.NumericType | T.DateType)]
+    sizes = [f"{fixed}L", *(f"zeroifnull(octet_length(string(`{name}`)))" for name in varying)]
+    return frame.selectExpr(f"zeroifnull(sum({' + '.join(sizes)}))").first()[0]
+
 
-    If either side is small, Spark's own choice is safe. Otherwise each hot key is cut into slices
-    and its lookup rows are repeated for each slice. Adaptive execution does not do this when the
-    lookup is an aggregate on the join keys, which is the usual case here.
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, rows_per_slice: int) -> DataFrame:
+    """Cut each hot key's rows into slices, and repeat its lookup rows for each slice.
 
     A row's slice follows from its input partition and not from a random number, so a retried task
     sends each row to the same place as the first attempt did.
     """
-    keys = list(keys)
-    if is_small(lookup) or is_small(rows):
-        return rows.join(lookup, keys, how)
-
     key_hash = F.xxhash64(*keys).alias("_key")
     heaviest = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_slice).orderBy(F.desc("count"))
     hot = [(key, -(-count // rows_per_slice)) for key, count in heaviest.take(_MAX_HOT_KEYS)]
@@ -55,3 +51,20 @@ def join_spreading_hot_keys(
     spread_rows = sliced(rows, F.spark_partition_id() % slices)
     repeated_lookup = sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread_rows.join(repeated_lookup, [*keys, "_slice"], how).drop("_slice")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """The rows of `rows.join(lookup, keys, how)`, for inner, left, semi and anti joins on keys of equal types.
+
+    The lookup is broadcast if it is small, by Spark's estimate or else by measurement: estimates of
+    aggregates are far too high. A large lookup is joined by a shuffle in which hot keys are salted.
+    """
+    keys = list(keys)
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _estimated_bytes(lookup) > threshold:
+        lookup = materialize(lookup)
+        if _measured_bytes(lookup) > threshold * _MEASURED_PER_ESTIMATED:
+            return _salted_join(rows, lookup, keys, how, rows_per_slice)
+    return rows.join(F.broadcast(lookup), keys, how)

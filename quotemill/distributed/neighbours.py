@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.session import shuffle_partitions
 from quotemill.storage.scratch import materialize
 
@@ -167,7 +167,7 @@ def nearest_neighbours(
     )
 
     spots = searched.groupBy(*spot).agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    crowded = join_spreading_hot_keys(points, spots.where(F.size("ids") > count), spot)
+    crowded = join_lookup(points, spots.where(F.size("ids") > count), spot)
     rest = crowded.where(F.col("id") > F.get("ids", count)).select("space", "id", F.posexplode("ids"))
     twins = rest.select("space", "id", F.col("pos") + 1, "col", F.lit(0.0))
     return ranked.union(twins).where(F.col("position") <= count)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.functions.dates import year_of
 from quotemill.operators import feed, yearly
 from quotemill.operators.selection import usable
@@ -30,11 +30,12 @@ def merge_price_feed(prices: DataFrame, price_feed: DataFrame, table_path: str)
     Each row remembers its message, so the feed can be applied twice, or in pieces in any order.
     """
     table = merged_prices_table(prices.sparkSession, table_path)
+    winners = materialize(feed.winning_messages(price_feed))
     if table.is_new():
         original = feed.as_unmerged(prices)
-        table.upsert(feed.replace_days(original, materialize(feed.feed_changes(original, price_feed))))
+        table.upsert(feed.other_days(original, winners).union(feed.feed_changes(original, winners)))
     else:
-        table.upsert(feed.feed_changes(table.read(), price_feed))
+        table.upsert(feed.feed_changes(table.read(), winners))
     return table.read().select(*schemas.PRICES.names, "action")
 
 
@@ -52,8 +53,9 @@ def refresh_yearly_stats(prices: DataFrame, price_feed: DataFrame, table_path: s
     needed = ["ticker", "date", "close", "low", "high", "volume"]
     winners = materialize(feed.winning_messages(price_feed.select(*needed, *feed.MESSAGE_ORDER)))
     touched = winners.select("ticker", year_of()).distinct()
-    affected = join_spreading_hot_keys(usable(prices).select(*needed, year_of()), touched, stock_year, "left_semi")
-    refreshed = yearly.stock_yearly_stats(feed.replace_days(affected.select(*needed), winners), ["ticker"])
+    affected = join_lookup(usable(prices).select(*needed, year_of()), touched, stock_year, "left_semi")
+    merged = feed.other_days(affected.select(*needed), winners).union(winners.select(*needed))
+    refreshed = yearly.stock_yearly_stats(merged, ["ticker"])
 
     table.upsert(refreshed.join(table.changes(0).select(*stock_year, "old_change"), stock_year, "left"))
     return table.changes(table.versions()[-1])

@@ -7,7 +7,7 @@ learns the median and the width of the normal range, from counts that outliers c
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.functions.numbers import band, is_positive
 from quotemill.operators.selection import identified
 from quotemill.storage.scratch import materialize
@@ -20,6 +20,8 @@ _SIGNALS = {
     "below_body": "least(ln_open, ln_close) - ln_low",
     "volume_level": "ln_volume - usual_volume",
 }
+_POSSIBLE = """ticker IS NOT NULL AND date IS NOT NULL AND ln_open + ln_close + ln_low + ln_high IS NOT NULL
+    AND low <= least(open, close) AND high >= greatest(open, close) AND volume >= 0"""
 # The most days between two quotes for each cadence.
 _CADENCES = {"daily": 4, "weekly": 12, "monthly": 45}
 # The normal range runs from the 2% to the 98% quantile, which is 2.05 standard deviations either way.
@@ -31,15 +33,18 @@ MAX_SCORE = 1000.0
 
 
 def _usual_days(logged: DataFrame) -> DataFrame:
-    """Per ticker and date: the median close and volume of the five quoted days around it, and the cadence."""
+    """Per ticker and date: the median close and volume of that day and its two neighbours, and the cadence."""
     days = identified(logged).groupBy("ticker", "date").agg(
         F.max("ln_close").alias("ln_close"), F.max("ln_volume").alias("ln_volume")
     )
     series = Window.partitionBy("ticker").orderBy("date")
 
     def median_around(name: str) -> Column:
-        around = F.sort_array(F.collect_list(name).over(series.rowsBetween(-2, 2)))
-        return F.get(around, F.shiftright(F.size(around) - 1, 1))
+        # At either end of a series, the second day on the other side stands in for the missing neighbour.
+        before, after = (
+            F.coalesce(F.lead(name, side).over(series), F.lead(name, -2 * side).over(series), name) for side in (-1, 1)
+        )
+        return F.greatest(F.least(before, after), F.least(F.greatest(before, after), name))
 
     pause = F.least(F.datediff("date", F.lag("date").over(series)), F.datediff(F.lead("date").over(series), "date"))
     cadence = F.coalesce(*(F.when(pause <= limit, name) for name, limit in _CADENCES.items()), F.lit("rarely"))
@@ -56,13 +61,12 @@ def _with_signals(quotes: DataFrame) -> DataFrame:
     logs = {f"ln_{name}": F.when(is_positive(name), F.log(name)) for name in ("open", "close", "low", "high")}
     logs["ln_volume"] = F.log("volume")
     rows = quotes.select("ticker", "date", "open", "close", "low", "high", "volume", "sector")
-    compared = join_spreading_hot_keys(rows, _usual_days(rows.withColumns(logs)), ["ticker", "date"], "left")
+    compared = join_lookup(rows, _usual_days(rows.withColumns(logs)), ["ticker", "date"], "left")
     kind = F.concat_ws(", ", F.coalesce(F.nullif("sector", F.lit("")), F.lit("unclassified")), "cadence")
-    whole = F.expr("ln_open + ln_close + ln_low + ln_high IS NOT NULL AND cadence IS NOT NULL AND volume >= 0")
     return compared.withColumns(logs).select(
         *rows.drop("sector").columns,
         kind.alias("kind"),
-        whole.alias("whole"),
+        F.expr(_POSSIBLE).alias("possible"),
         *(F.expr(formula).alias(name) for name, formula in _SIGNALS.items()),
     )
 
@@ -91,13 +95,13 @@ def _deviations(signal: str) -> Column:
 def quote_anomaly_scores(quotes: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Every quote with its `kind`, `score`, the `signal` behind that score, and whether it is `anomalous`."""
     signals = materialize(_with_signals(quotes))
-    judged = join_spreading_hot_keys(signals, learn_normal_ranges(signals), ["kind"], "left")
+    judged = join_lookup(signals, learn_normal_ranges(signals), ["kind"], "left")
     deviations = judged.withColumns({name: _deviations(name) for name in _SIGNALS}).withColumn("worst", F.greatest(*_SIGNALS))
     strongest = F.coalesce(*(F.when(F.col(name) == F.col("worst"), name) for name in _SIGNALS))
-    score = F.when(F.col("whole"), F.least("worst", F.lit(MAX_SCORE))).otherwise(MAX_SCORE)
+    score = F.when(F.col("possible"), F.least("worst", F.lit(MAX_SCORE))).otherwise(MAX_SCORE)
     return deviations.select(
-        *signals.drop("whole", *_SIGNALS).columns,
+        *signals.drop("possible", *_SIGNALS).columns,
         score.alias("score"),
-        F.when(F.col("whole"), strongest).otherwise("invalid_value").alias("signal"),
+        F.when(F.col("possible"), strongest).otherwise("invalid_value").alias("signal"),
         (score >= threshold).alias("anomalous"),
     )

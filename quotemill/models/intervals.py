@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.functions.numbers import is_positive, pct_change
 from quotemill.operators.industry import INDUSTRY_YEAR, industry_stocks
 from quotemill.operators.sampling import DEFAULT_SEED
@@ -22,7 +22,7 @@ def _chunks(quotes: DataFrame, stocks_per_chunk: int) -> DataFrame:
     endpoints = F.struct(F.col("first.close").alias("first"), F.col("last.close").alias("last")).alias("closes")
     stocks = materialize(industry_stocks(quotes.where(is_positive("close"))).select(*INDUSTRY_YEAR, "ticker", endpoints))
     chunk_counts = stocks.groupBy(*INDUSTRY_YEAR).agg(F.ceil(F.count("*") / stocks_per_chunk).alias("chunk_count"))
-    dealt = join_spreading_hot_keys(stocks, chunk_counts, INDUSTRY_YEAR)
+    dealt = join_lookup(stocks, chunk_counts, INDUSTRY_YEAR)
     by_chunk = dealt.groupBy(*INDUSTRY_YEAR, F.pmod(F.xxhash64("ticker"), "chunk_count").alias("chunk"))
 
     layout = F.sort_array(F.collect_list(F.struct("chunk", "count")))

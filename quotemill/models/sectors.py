@@ -7,7 +7,7 @@ the vocabulary nor the companies have to fit on one machine.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 
 # Each word starts with this many imagined uses, spread like the sectors, so that rare words say little.
 _PRIOR_USES = 4.0
@@ -32,7 +32,7 @@ def learn_word_evidence(labelled: DataFrame) -> DataFrame:
     evidence = F.when(F.col("word") == _ANY_NAME, F.log("prior")).otherwise(
         F.log1p(F.col("count") / (F.col("prior") * _PRIOR_USES))
     )
-    weighed = join_spreading_hot_keys(uses, priors, ["sector"])
+    weighed = join_lookup(uses, priors, ["sector"])
     return weighed.select("word", "sector", (evidence * 1e6).cast("long").alias("evidence"))
 
 
@@ -45,7 +45,7 @@ def predict_sector(companies: DataFrame) -> DataFrame:
 
     company = ["ticker", "role", "known_sector"]
     words = companies.select("ticker", role, known, F.explode(_words("name"))).toDF(*company, "word")
-    votes = join_spreading_hot_keys(words, evidence, ["word"], "left")
+    votes = join_lookup(words, evidence, ["word"], "left")
     scores = votes.groupBy(*company, "sector").agg(F.sum("evidence").alias("score"))
     best = F.min(F.when(F.isnotnull("sector"), F.struct(-F.col("score"), "sector")))
     return scores.groupBy(*company).agg(best["sector"].alias("predicted_sector"))

@@ -1,10 +1,11 @@
 """Pairs of stocks in one industry whose day-to-day returns are strongly correlated.
 
 The search is exact, yet no row is ever made for a pair that is not in the result. An industry is cut
-into blocks of a fixed number of stocks, and each task gets two blocks and finds all their
-correlations with a few matrix products. A large industry makes more tasks, never larger ones.
+into blocks of a fixed number of stocks, and each task gets two blocks and finds their correlations
+as products of two matrices. A large industry makes more tasks, never larger ones.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,21 +14,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.operators.industry import INDUSTRY
 from quotemill.operators.selection import classified, ordinary_returns
 from quotemill.session import shuffle_partitions
 from quotemill.storage.scratch import materialize
 
 STOCKS_PER_BLOCK = 600
-_PERIODS_PER_SLAB = 512
+# A period goes through dense matrix products if more than this share of a tile's pairs meet in it.
+_DENSE_SHARE = 0.01
+_PERIODS_PER_DENSE_STEP = 1_000
+_MEETINGS_PER_SPARSE_STEP = 1_000_000
 # A spread this small beside the sum of squares may be rounding error, so the pair is measured again.
 _DOUBTFUL_SPREAD = 1e-6
 _PAIRS = "sector string, industry string, ticker_a string, ticker_b string, paired_returns long, correlation double"
 
 
 class _Block(NamedTuple):
-    """The returns of some stocks as a sparse matrix: one entry per stock and period."""
+    """The returns of some stocks as a sparse matrix: one entry per stock and period, sorted by period."""
 
     tickers: np.ndarray
     stock: np.ndarray
@@ -36,36 +40,62 @@ class _Block(NamedTuple):
 
     @classmethod
     def of(cls, stocks: pa.Table) -> "_Block":
-        returns = stocks["returns"].combine_chunks()
-        entries = returns.flatten()
-        return cls(
-            stocks["ticker"].to_numpy(),
-            pc.list_parent_indices(returns).to_numpy(),
-            entries.field("period").to_numpy(),
-            entries.field("value").to_numpy(),
-        )
-
-    def slabs(self, periods: np.ndarray):
-        """For each run of the sorted `periods`: the stocks quoted in it, and their dense presence and returns."""
-        kept = np.flatnonzero(np.isin(self.period, periods))
-        kept = kept[np.argsort(self.period[kept])]
-        slab, column = np.divmod(np.searchsorted(periods, self.period[kept]), _PERIODS_PER_SLAB)
-        for entries in np.split(np.arange(len(kept)), np.flatnonzero(np.diff(slab)) + 1):
-            stocks, row = np.unique(self.stock[kept[entries]], return_inverse=True)
-            present, values = np.zeros((2, len(stocks), _PERIODS_PER_SLAB))
-            present[row, column[entries]] = 1
-            values[row, column[entries]] = self.value[kept[entries]]
-            yield stocks, present, values
+        stock = pc.list_parent_indices(stocks["periods"]).to_numpy()
+        period, value = (pc.list_flatten(stocks[name]).to_numpy() for name in ("periods", "returns"))
+        order = np.argsort(period)
+        return cls(stocks["ticker"].to_numpy(), stock[order], period[order], value[order])
+
+    def spans(self, periods: np.ndarray) -> np.ndarray:
+        """Where the entries of each period start, and how many there are."""
+        start = np.searchsorted(self.period, periods)
+        return np.column_stack([start, np.searchsorted(self.period, periods, side="right") - start])
+
+
+def _entries(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All entries of the spans, and the number of the span that each comes from."""
+    start, count = spans.T
+    span = np.repeat(np.arange(len(spans)), count)
+    return np.arange(len(span)) + (start - np.cumsum(count) + count)[span], span
+
+
+def _dense_sums(left: _Block, right: _Block, left_spans: np.ndarray, right_spans: np.ndarray) -> Iterator[np.ndarray]:
+    def matrices(block: _Block, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        entry, column = _entries(spans)
+        present, values = np.zeros((2, len(block.tickers), len(spans)))
+        present[block.stock[entry], column], values[block.stock[entry], column] = 1, block.value[entry]
+        return present, values
+
+    (has_x, x), (has_y, y) = matrices(left, left_spans), matrices(right, right_spans)
+    return (a @ b.T for a, b in [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)])
+
+
+def _sparse_sums(left: _Block, right: _Block, left_spans: np.ndarray, right_spans: np.ndarray) -> Iterator[np.ndarray]:
+    left_entry, period = _entries(left_spans)
+    right_entry, partner = _entries(right_spans[period])
+    left_entry = left_entry[partner]
+    rows, columns = len(left.tickers), len(right.tickers)
+    cell = left.stock[left_entry] * columns + right.stock[right_entry]
+    x, y = left.value[left_entry], right.value[right_entry]
+    return (np.bincount(cell, term, rows * columns).reshape(rows, -1) for term in (None, x, y, x * x, y * y, x * y))
 
 
 def _paired_sums(left: _Block, right: _Block) -> np.ndarray:
     """For each left and right stock, over the periods they share: the sums of 1, x, y, xx, yy and xy."""
-    sums = np.zeros((6, len(left.tickers), len(right.tickers)))
     shared = np.intersect1d(left.period, right.period)
-    for (rows, in_x, x), (columns, in_y, y) in zip(left.slabs(shared), right.slabs(shared), strict=True):
-        factors = [(in_x, in_y), (x, in_y), (in_x, y), (x * x, in_y), (in_x, y * y), (x, y)]
-        for total, (first, second) in zip(sums, factors, strict=True):
-            total[np.ix_(rows, columns)] += first @ second.T
+    left_spans, right_spans = left.spans(shared), right.spans(shared)
+    sums = np.zeros((6, len(left.tickers), len(right.tickers)))
+
+    meetings = left_spans[:, 1] * right_spans[:, 1]
+    dense = meetings > sums[0].size * _DENSE_SHARE
+    methods = [
+        (_dense_sums, dense, np.cumsum(dense) // _PERIODS_PER_DENSE_STEP),
+        (_sparse_sums, ~dense, np.cumsum(meetings * ~dense) // _MEETINGS_PER_SPARSE_STEP),
+    ]
+    for method, applies, steps in methods:
+        for step in np.unique(steps[applies]):
+            chosen = applies & (steps == step)
+            for total, part in zip(sums, method(left, right, left_spans[chosen], right_spans[chosen]), strict=True):
+                total += part
     return sums
 
 
@@ -99,11 +129,11 @@ def _strong_pairs(left: _Block, right: _Block, min_returns: int, min_correlation
 
 
 def _return_series(quotes: DataFrame, min_returns: int) -> DataFrame:
-    """One row per stock with enough returns. A period is coded by its length, then its last day."""
-    length = F.datediff("date", "previous_date").cast("long")
-    entry = F.struct((F.shiftleft(length, 32) + F.unix_date("date")).alias("period"), F.col("log_return").alias("value"))
-    returns = ordinary_returns(classified(quotes), *INDUSTRY, max_gap_days=None)
-    series = returns.groupBy("ticker", *INDUSTRY).agg(F.collect_list(entry).alias("returns"))
+    """One row per stock with enough `returns`, and their `periods`, each coded by its length and last day."""
+    period = F.shiftleft(F.datediff("date", "previous_date").cast("long"), 32) + F.unix_date("date")
+    entries = F.collect_list(F.struct(period.alias("period"), "log_return"))
+    stocks = ordinary_returns(classified(quotes), *INDUSTRY, max_gap_days=None).groupBy("ticker", *INDUSTRY)
+    series = stocks.agg(entries["period"].alias("periods"), entries["log_return"].alias("returns"))
     return series.where(F.size("returns") >= min_returns)
 
 
@@ -122,7 +152,7 @@ def correlated_pairs(
 
     series = materialize(_return_series(quotes, min_returns))
     block_counts = series.groupBy(*INDUSTRY).agg(F.ceil(F.count("*") / stocks_per_block).alias("blocks"))
-    offered = join_spreading_hot_keys(series, block_counts, INDUSTRY, rows_per_slice=stocks_per_block).select(
+    offered = join_lookup(series, block_counts, INDUSTRY, rows_per_slice=stocks_per_block).select(
         *series.columns,
         F.pmod(F.xxhash64("ticker"), "blocks").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),

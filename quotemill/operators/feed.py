@@ -7,7 +7,7 @@ id. Picking winners is a maximum, so it gives the same result in any order and i
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.operators.selection import usable
 
 STOCK_DAY = ("ticker", "date")
@@ -21,10 +21,9 @@ def winning_messages(messages: DataFrame) -> DataFrame:
     return winners.select(*STOCK_DAY, "winner.*").select(*messages.columns)
 
 
-def replace_days(stored: DataFrame, newer: DataFrame) -> DataFrame:
-    """The stored rows, with all rows of each stock day in `newer` replaced by its row there."""
-    untouched = join_spreading_hot_keys(stored, newer.select(*STOCK_DAY), STOCK_DAY, "left_anti")
-    return untouched.select(*stored.columns).union(newer.select(*stored.columns))
+def other_days(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored rows that no winner replaces, repeats and rows without a ticker or date included."""
+    return join_lookup(stored, winners.select(*STOCK_DAY), STOCK_DAY, "left_anti").select(*stored.columns)
 
 
 def as_unmerged(prices: DataFrame) -> DataFrame:
@@ -33,18 +32,18 @@ def as_unmerged(prices: DataFrame) -> DataFrame:
     return prices.withColumns({"action": F.lit("kept"), **origin})
 
 
-def feed_changes(merged: DataFrame, messages: DataFrame) -> DataFrame:
-    """The winners that are newer than what the merged table holds for their day.
+def feed_changes(merged: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning messages that are newer than what the merged table holds for their day.
 
     `action` is relative to the original prices: a day that the feed added stays 'inserted' when a
     later message corrects it.
     """
-    held = merged.groupBy(*STOCK_DAY).agg(
+    held = join_lookup(merged, winners.select(*STOCK_DAY), STOCK_DAY, "left_semi").groupBy(*STOCK_DAY).agg(
         F.max(F.struct(*MESSAGE_ORDER)).alias("held_message"),
         F.bool_or(F.col("action") != "inserted").alias("in_original"),
     )
-    winners = winning_messages(messages).join(held, list(STOCK_DAY), "left")
-    newer = winners.where(F.isnull("held_message") | (F.struct(*MESSAGE_ORDER) > F.col("held_message")))
+    compared = winners.join(held, list(STOCK_DAY), "left")
+    newer = compared.where(F.isnull("held_message") | (F.struct(*MESSAGE_ORDER) > F.col("held_message")))
     action = F.when(F.col("in_original"), "updated").otherwise("inserted")
     return newer.withColumn("action", action).select(*merged.columns)
 
@@ -62,7 +61,7 @@ def record_chain(messages: DataFrame) -> DataFrame:
 
     day_highs = dated.groupBy(*sending_day).agg(F.max("close").alias("close"))
     record_days = day_highs.withColumn("previous_high", F.max("close").over(earlier_days)).where(is_record)
-    candidates = join_spreading_hot_keys(dated, record_days.drop("close"), sending_day).where(is_record).distinct()
+    candidates = join_lookup(dated, record_days.drop("close"), sending_day).where(is_record).distinct()
 
     same_day = Window.partitionBy(*sending_day).orderBy(*MESSAGE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     previous_high = F.greatest("previous_high", F.max("close").over(same_day))

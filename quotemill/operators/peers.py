@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.distributed.neighbours import nearest_neighbours
 from quotemill.functions.numbers import is_finite
 from quotemill.operators.trends import TrendRule, trend_windows
@@ -43,7 +43,7 @@ def near_trend_peers(quotes: DataFrame, reach_tenths: int = 10, since: int = 200
     windows = materialize(trend_windows(quotes, rule).withColumns({axis: F.round(F.col(axis) * 10) for axis in axes}))
     points = materialize(windows.groupBy(*point).agg(F.count("*").alias("stocks"), F.min("ticker").alias("smallest")))
 
-    placed = join_spreading_hot_keys(windows, points.where(F.col("stocks") > 1), point)
+    placed = join_lookup(windows, points.where(F.col("stocks") > 1), point)
     seconds = placed.where(F.col("ticker") != F.col("smallest")).groupBy(*point).agg(F.min("ticker").alias("second"))
     surroundings = _close_points(points, axes, reach_tenths).groupBy(*point).agg(
         F.sum("other.stocks").alias("stocks_around"), F.min(F.struct("distance", "other.smallest")).alias("nearest")
@@ -53,7 +53,7 @@ def near_trend_peers(quotes: DataFrame, reach_tenths: int = 10, since: int = 200
 
     alone = F.col("stocks") == 1
     twin = F.when(F.col("ticker") == F.col("smallest"), F.col("second")).otherwise(F.col("smallest"))
-    return join_spreading_hot_keys(windows, with_peers, point).select(
+    return join_lookup(windows, with_peers, point).select(
         "ticker",
         "start_year",
         "peers",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.functions.dates import epoch_seconds
 from quotemill.operators.selection import since_year
 
@@ -16,7 +16,7 @@ def prepare_quotes(prices: DataFrame, companies: DataFrame, keep: tuple[str, ...
     are named in `keep` lead the result.
     """
     own_columns = [name for name in schemas.QUOTES.names if name in schemas.PRICES.names]
-    merged = join_spreading_hot_keys(prices.select(*keep, *own_columns), companies, ["ticker"])
+    merged = join_lookup(prices.select(*keep, *own_columns), companies, ["ticker"])
     return merged.select(*keep, *schemas.QUOTES.names)
 
 

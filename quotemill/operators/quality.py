@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.distributed.copies import number_copies
+from quotemill.distributed.joins import join_lookup
 from quotemill.functions import measures
 from quotemill.functions.numbers import finite, is_positive
 from quotemill.operators.selection import daily_closes, identified, with_previous_close
@@ -56,16 +57,32 @@ def unmatched_tickers(prices: DataFrame, companies: DataFrame) -> DataFrame:
 
 def repeated_days(daily: DataFrame) -> DataFrame:
     """Stock days with several rows: how many versions they have, and whether their closes conflict."""
-    versions = identified(daily).groupBy(*daily.columns).count()
+    stock_day = ["ticker", "date"]
+    repeated = identified(daily).groupBy(*stock_day).count().where(F.col("count") >= 2).drop("count")
+    versions = join_lookup(identified(daily), repeated, stock_day, "left_semi").groupBy(*daily.columns).count()
     lowest, highest = F.min(finite("close")), F.max(finite("close"))
-    days = versions.groupBy("ticker", "date").agg(
+    return versions.groupBy(*stock_day).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("versions"),
         lowest.alias("min_close"),
         highest.alias("max_close"),
         (~lowest.eqNullSafe(highest)).alias("conflicting"),
     )
-    return days.where(F.col("row_count") >= 2)
+
+
+def _day_masks(daily: DataFrame, *further: Column) -> DataFrame:
+    """The distinct days of each ticker and `further` value, as one bit mask per `block` of 64 days.
+
+    This is a small fraction of the daily rows, and is what gets shuffled by ticker in their place.
+    """
+    blocks = identified(daily).groupBy("ticker", F.expr("unix_date(date) >> 6").alias("block"), *further)
+    return blocks.agg(F.expr("bit_or(1L << (unix_date(date) & 63))").alias("mask")).repartition("ticker")
+
+
+def _unmasked(masks: DataFrame) -> DataFrame:
+    """One row per day that `_day_masks` marks, with its `date`."""
+    days = masks.withColumn("bit", F.expr("explode(sequence(0, 63))")).where("bit_get(mask, bit) = 1")
+    return days.withColumn("date", F.expr("date_from_unix_date(block * 64 + bit)")).drop("block", "mask", "bit")
 
 
 def trading_gaps(daily: DataFrame) -> DataFrame:
@@ -73,10 +90,9 @@ def trading_gaps(daily: DataFrame) -> DataFrame:
 
     The numbered market days have one row per calendar day, which bounds their list and its broadcast.
     """
-    days = identified(daily).select("ticker", "date")
-    calendar = days.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
+    calendar = identified(daily).select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
     market_days = calendar.select(F.posexplode("dates").alias("market_day", "date"))
-    numbered = days.distinct().join(F.broadcast(market_days), "date")
+    numbered = _unmasked(_day_masks(daily)).join(F.broadcast(market_days), "date")
 
     gap = F.col("gap")
     missed_after = (F.lead("market_day").over(_by_date()) - F.col("market_day") - 1).cast("long")
@@ -121,11 +137,14 @@ def company_history(quotes: DataFrame) -> DataFrame:
 
     A day with several descriptions takes the smallest, field by field, with missing values last.
     """
-    fields = []
-    for name in COMPANY_ATTRIBUTES:
-        value = F.nullif(name, F.lit(""))
-        fields += [value.isNull().alias(f"no_{name}"), value.alias(name)]
-    days = identified(quotes).groupBy("ticker", "date").agg(F.min(F.struct(*fields)).alias("description"))
+    masks = _day_masks(quotes, *(F.nullif(name, F.lit("")).alias(name) for name in COMPANY_ATTRIBUTES))
+    # In a block with a single description, only the first day can start a period.
+    uncontested = F.count("*").over(Window.partitionBy("ticker", "block")) == 1
+    first_day = F.expr("coalesce(mask & try_subtract(0, mask), mask)")
+    candidates = _unmasked(masks.withColumn("mask", F.when(uncontested, first_day).otherwise(F.col("mask"))))
+
+    fields = [part for name in COMPANY_ATTRIBUTES for part in (F.isnull(name).alias(f"no_{name}"), name)]
+    days = candidates.groupBy("ticker", "date").agg(F.min(F.struct(*fields)).alias("description"))
 
     unchanged = F.col("description").eqNullSafe(F.lag("description").over(_by_date()))
     return days.withColumn("unchanged", unchanged).where(~F.col("unchanged")).select(

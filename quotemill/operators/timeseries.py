@@ -5,7 +5,6 @@ bounds its size however many rows a ticker has.
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,12 +102,25 @@ def rolling_price_stats(daily: DataFrame, mean_lengths: tuple[int, ...] = (50, 2
     return map_series(daily_closes(daily), kernel, outputs)
 
 
+def _smoothed(close: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Solve `smooth[i] = kept[i] * smooth[i - 1] + (1 - kept[i]) * close[i]` by a doubling scan.
+
+    The scan runs on how far the smoothed value lags the close, so a constant series stays exactly constant.
+    """
+    lag, reach = -kept * np.diff(close, prepend=close[0]), 1
+    while kept.any():
+        lag[reach:] += kept[reach:] * lag[:-reach]
+        kept[reach:] *= kept[:-reach]
+        reach *= 2
+    return close + lag
+
+
 def smoothed_closes(daily: DataFrame, spans: tuple[int, ...] = (12, 26)) -> DataFrame:
     """Exponentially smoothed closes over each stock's whole history, one step per quoted day."""
 
     def kernel(series: np.ndarray, _day: np.ndarray, close: np.ndarray) -> list[np.ndarray]:
-        by_series = pd.Series(close).groupby(series)
-        return [by_series.ewm(span=span, adjust=False).mean().to_numpy() for span in spans]
+        continues = np.diff(series, prepend=-1) == 0
+        return [_smoothed(close, continues * (1 - 2 / (span + 1))) for span in spans]
 
     return map_series(daily_closes(daily), kernel, [f"smooth_{span}" for span in spans])
 

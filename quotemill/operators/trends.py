@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.distributed.components import connected_components
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.functions import measures
 from quotemill.functions.dates import year_of
 from quotemill.functions.numbers import pct_change, round_to
@@ -140,7 +140,7 @@ def trend_memberships(quotes: DataFrame, rule: TrendRule = STANDARD_RULE) -> Dat
     """The trend report with one row per member, for groups of any size. `first_member` names the group."""
     windows = materialize(trend_windows(quotes, rule))
     groups = windows.groupBy(*rule.pattern).agg(F.min("ticker").alias("first_member"), F.count("*").alias("members"))
-    memberships = join_spreading_hot_keys(windows, groups.where(F.col("members") >= 2), rule.pattern)
+    memberships = join_lookup(windows, groups.where(F.col("members") >= 2), rule.pattern)
     return memberships.select("ticker", *GROUP_ORDER, "members", *rule.change_columns)
 
 
@@ -150,4 +150,4 @@ def trend_families(quotes: DataFrame, rule: TrendRule = STANDARD_RULE) -> DataFr
     links = followers.select(F.col("ticker").alias("node"), F.col("first_member").alias("parent"))
     members = connected_components(links).toDF("ticker", "family")
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
-    return join_spreading_hot_keys(members, sizes, ["family"]).select("ticker", "family", "family_size")
+    return join_lookup(members, sizes, ["family"]).select("ticker", "family", "family_size")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.functions import measures
 from quotemill.functions.dates import distinct_days, year_of
 from quotemill.functions.numbers import pct_change
@@ -45,7 +45,7 @@ def join_year_endpoints(daily: DataFrame) -> DataFrame:
     """Every usable row with its year's first and last close and the change so far in that year."""
     rows = usable(daily).select("ticker", "date", "close", year_of())
     endpoints = rows.groupBy(*STOCK_YEAR).agg(*measures.first_last_close())
-    return join_spreading_hot_keys(rows, endpoints, STOCK_YEAR).select(
+    return join_lookup(rows, endpoints, STOCK_YEAR).select(
         *rows.columns, "first_close", "last_close", pct_change("first_close", "close").alias("year_to_date")
     )
 
@@ -59,7 +59,7 @@ def with_yearly_aggregates(daily: DataFrame) -> DataFrame:
     rows = dated.select("ticker", "date", "close", "volume", "year")
     years = dated.groupBy(*STOCK_YEAR).agg(*measures.price_extremes(), F.avg("volume").alias("avg_volume"))
     relative_volume = F.try_divide("volume", "avg_volume").alias("relative_volume")
-    return join_spreading_hot_keys(rows, years, STOCK_YEAR).select(
+    return join_lookup(rows, years, STOCK_YEAR).select(
         *rows.columns, "min_price", "max_price", "avg_volume", relative_volume
     )
 

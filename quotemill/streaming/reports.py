@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotemill.distributed.joins import join_spreading_hot_keys
+from quotemill.distributed.joins import join_lookup
 from quotemill.operators import industry, trends, yearly
 from quotemill.storage.scratch import cached
 from quotemill.streaming.job import StreamJob, fold_batch
@@ -52,7 +52,7 @@ class IndustryReport(StreamJob):
         stocks = self.stocks.changes(batch_id)
         if batch_id > 0:
             touched = stocks.select(*self.report.key).distinct()
-            stocks = join_spreading_hot_keys(self.stocks.read(), touched, self.report.key, "left_semi")
+            stocks = join_lookup(self.stocks.read(), touched, self.report.key, "left_semi")
         figures = industry.industry_figures(stocks.withColumns(unnamed), industry.industry_change())
         self.report.upsert(figures.drop("gainer_name", "volume_name"), batch_id)
 
@@ -92,6 +92,6 @@ class TrendGroups(StreamJob):
         tickers = self.stocks.changes(batch_id).select("ticker")
         had, has = (self._windows(s.join(tickers, "ticker", "left_semi")) for s in (self.stocks.read(before=batch_id), now))
         with cached(had.union(has).select(*self.rule.pattern).distinct()) as patterns:
-            members = join_spreading_hot_keys(self._windows(now), patterns, self.rule.pattern, "left_semi")
+            members = join_lookup(self._windows(now), patterns, self.rule.pattern, "left_semi")
             touched = patterns.select("start_year", F.array(*self.rule.change_columns).alias("changes"))
             self.groups.upsert(trends.shared_trends(members, self.rule), batch_id, delete=touched)

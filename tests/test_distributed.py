@@ -28,13 +28,13 @@ def test_spread_join_equals_plain_join(spark, how):
     key = F.expr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN id % 50 END")
     rows = spark.range(0, 6000, numPartitions=20).select(key.alias("key"), (F.col("id") % 2).alias("value"))
     lookup = small_frame(spark, [(7, "hot"), (7, "twice"), (8, "cold"), (None, "null"), (99, "unused")], "key long, tag string")
-    spread = joins.join_spreading_hot_keys(rows, lookup, ["key"], how, rows_per_slice=100)
+    spread = joins.join_lookup(rows, lookup, ["key"], how, rows_per_slice=100)
     assert Counter(tuples(spread)) == Counter(tuples(rows.join(lookup, ["key"], how)))
 
 
 def test_copies_of_one_row_are_spread_by_the_join(spark):
     rows = spark.range(0, 8000, numPartitions=40).select((F.col("id") * 0).alias("key"))
-    spread = joins.join_spreading_hot_keys(rows, spark.range(9).toDF("key"), ["key"], rows_per_slice=100)
+    spread = joins.join_lookup(rows, spark.range(9).toDF("key"), ["key"], rows_per_slice=100)
     assert largest_partition(spread) < 8000 / 3
 
 
