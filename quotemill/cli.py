@@ -1,82 +1,143 @@
-"""The command line: run a job from paths to paths, or a named query on a data folder."""
+"""The command line: run a job or stream from paths to paths, or a named query on a data folder."""
 
 import argparse
+import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.jobs import ingest, profiles, reports, scaling
+from quotemill import schemas
+from quotemill.jobs import ingest, profiles, reports, scaling, updates
+from quotemill.operators.trends import TrendRule
 from quotemill.plans.registry import named_queries
 from quotemill.session import build_session
+from quotemill.sources.datasets import read_dataset, stream_dataset
 from quotemill.storage import exports
+from quotemill.streaming import feed, loading
+from quotemill.streaming import reports as live_reports
 
 JOBS = {
     "prepare": ingest.prepare_quotes_from_csv,
     "load": ingest.load_table,
     "quarantine": ingest.quarantine_quote_lines,
+    "clean": ingest.clean_prices,
     "profile": profiles.profile_raw_files,
     "stock-report": reports.stock_report_from_text,
     "industry-report": reports.industry_report_from_text,
     "trend-report": reports.trend_report_from_text,
+    "export-stocks": reports.publish_stock_report,
+    "export-industries": reports.publish_industry_report,
+    "export-open-close": reports.publish_open_close_report,
+    "export-trends": reports.publish_trend_groups,
+    "export-range-trends": reports.publish_range_trend_groups,
+    "previews": reports.write_report_previews,
     "all-reports": reports.all_reports_from_raw,
+    "merge-feed": updates.merge_price_feed,
+    "refresh-stats": updates.refresh_yearly_stats,
     "resample": scaling.scaled_datasets,
     "scaling-study": scaling.reports_at_input_sizes,
 }
 
+# Each stream's job, and the kind of table that arrives.
+STREAMS = {
+    "stream-load": (loading.QuoteLoader, "quote_lines"),
+    "stream-prepare": (loading.QuotePreparer, "price_feed"),
+    "stream-latest-prices": (feed.LatestPrices, "price_feed"),
+    "stream-stocks": (feed.StockYearlyStats, "price_feed"),
+    "stream-record-highs": (feed.RecordHighs, "price_feed"),
+    "stream-lateness": (feed.FeedLateness, "price_feed"),
+    "stream-industries": (live_reports.IndustryReport, "quotes"),
+    "stream-trends": (live_reports.TrendGroups, "quotes"),
+}
+
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+def _summary(target: Callable) -> str:
+    return inspect.getdoc(target).splitlines()[0]
 
 
-def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    """A job's paths and names become positional arguments, and its switches and numbers options."""
-    for name, parameter in inspect.signature(job).parameters.items():
-        option = "--" + name.replace("_", "-")
-        if parameter.annotation is str:
+def _declare_arguments(parser: argparse.ArgumentParser, target: Callable) -> None:
+    """Paths, names and input tables become positional arguments, and all else options."""
+    for name, parameter in inspect.signature(target).parameters.items():
+        if parameter.annotation in (str, DataFrame):
             parser.add_argument(name)
         elif parameter.annotation is bool:
-            parser.add_argument(option, action="store_true")
-        elif parameter.annotation is int:
-            parser.add_argument(option, type=int, default=parameter.default)
+            parser.add_argument("--" + name.replace("_", "-"), action="store_true")
+        elif parameter.annotation in (int, TrendRule):
+            defaults = {name: parameter.default} if parameter.annotation is int else vars(parameter.default)
+            for option, default in defaults.items():
+                parser.add_argument("--" + option.replace("_", "-"), type=int, default=default)
+
+
+def _call(target: Callable, spark: SparkSession, given: argparse.Namespace):
+    """Call a job with the arguments that `_declare_arguments` declared for it."""
+    values = {}
+    for name, parameter in inspect.signature(target).parameters.items():
+        if parameter.annotation is SparkSession:
+            values[name] = spark
+        elif parameter.annotation is DataFrame:
+            values[name] = read_dataset(spark, getattr(given, name), name)
+        elif parameter.annotation is TrendRule:
+            values[name] = TrendRule(*(getattr(given, field.name) for field in dataclasses.fields(TrendRule)))
+        elif name in given:
+            values[name] = getattr(given, name)
+    return target(**values)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quotemill", description="Daily stock price analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="quotemill",
+        description="Daily stock price analytics on Spark.",
+        epilog="An input path that ends in .parquet is read as Parquet, and any other as delimited text.",
+    )
     parser.add_argument("--master", help="Spark master URL; by default the submitted configuration decides")
     parser.add_argument("--show", type=int, default=10, metavar="ROWS", help="result rows to print (default 10)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("list", help="List the named queries.")
 
-    query = commands.add_parser("query", help="Run a named query on a folder of Parquet tables.")
+    def command(name: str, summary: str) -> argparse.ArgumentParser:
+        return commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
+
+    command("list", "List the named queries.")
+    query = command("query", "Run a named query on a folder of Parquet tables.")
     query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("data_dir")
+    query.add_argument("data_dir", help=f"holds <table>.parquet for those it needs of: {', '.join(schemas.TABLES)}")
     query.add_argument("--output", help="write the result to this new path as Parquet")
 
     for name, job in JOBS.items():
-        summary = _summary(job)
-        _add_job_arguments(commands.add_parser(name, help=summary.replace("%", "%%"), description=summary), job)
+        _declare_arguments(command(name, _summary(job)), job)
+    for name, (job, _) in STREAMS.items():
+        stream = command(name, _summary(job))
+        stream.add_argument("input_path", help="the folder in which files arrive")
+        stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch such as every '1 minute'")
+        stream.add_argument("--files-per-batch", type=int)
+        _declare_arguments(stream, job)
     return parser
 
 
+def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    if given.command in JOBS:
+        return _call(JOBS[given.command], spark, given)
+    if given.command in STREAMS:
+        kind, table = STREAMS[given.command]
+        job, stream = _call(kind, spark, given), stream_dataset(spark, given.input_path, table, given.files_per_batch)
+        if given.every:
+            job.start(stream, processingTime=given.every).awaitTermination()
+            return job.result()
+        return job.catch_up(stream)
+    result = named_queries()[given.name](spark, given.data_dir)
+    return exports.write_parquet(result, given.output) if given.output else result
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
-    arguments = vars(parser.parse_args(argv))
-    command, master, shown = (arguments.pop(name) for name in ("command", "master", "show"))
-    if command == "list":
+    given = parser.parse_args(argv)
+    if given.command == "list":
         for name, query in named_queries().items():
             print(f"{name:28} {_summary(query)}")
         return
-
-    spark = build_session(master)
     try:
-        if command == "query":
-            result = named_queries()[arguments["name"]](spark, arguments["data_dir"])
-            if arguments["output"]:
-                result = exports.write_parquet(result, arguments["output"])
-        else:
-            result = JOBS[command](spark, **arguments)
+        result = _run(build_session(given.master), given)
     except FileExistsError as refusal:
         parser.exit(1, f"quotemill: {refusal}\n")
-    if shown:
-        result.show(shown, truncate=60)
+    if given.show:
+        result.show(given.show, truncate=60)

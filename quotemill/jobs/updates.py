@@ -15,7 +15,7 @@ from quotemill.storage.scratch import materialize
 def merged_prices_table(spark: SparkSession, path: str) -> KeyedTable:
     """Prices with the `action` that the feed took on each row, and the message that it came from."""
     schema = f"{schemas.PRICES.toDDL()}, action string, sent_at timestamp_ntz, feed_id long"
-    return KeyedTable(spark, path, schema, feed.STOCK_DAY)
+    return KeyedTable(spark, path, schema, feed.STOCK_DAY, time_key="date")
 
 
 def yearly_stats_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -35,7 +35,7 @@ def merge_price_feed(prices: DataFrame, price_feed: DataFrame, table_path: str)
         original = feed.as_unmerged(prices)
         table.upsert(feed.other_days(original, winners).union(feed.feed_changes(original, winners)))
     else:
-        table.upsert(feed.feed_changes(table.read(), winners))
+        table.upsert(feed.feed_changes(table.read_period_of(winners), winners))
     return table.read().select(*schemas.PRICES.names, "action")
 
 

@@ -1,5 +1,7 @@
 """Decompositions of returns into what is common and what is a stock's or sector's own."""
 
+import math
+
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +16,8 @@ from quotemill.storage.scratch import materialize
 # Both models solve one dense square matrix, with a row per year or per sector.
 _MAX_MATRIX_ROWS = 2_000
 _EQUAL_LOADINGS = 1e-9
+_EFFECTS = "kind string, subject string, observations long, growth_factor double"
+_FACTORS = "component int, sector string, loading double, explained_share double"
 
 
 def _require_solvable(rows: int, what: str) -> None:
@@ -34,26 +38,24 @@ def stock_and_year_effects(daily: DataFrame) -> DataFrame:
 
     remainder = F.col("growth") - F.col("total") * F.col("shrinkage")
     by_year = stocks.select("total", "shrinkage", F.inline("observed")).groupBy("year")
-    years = sorted(by_year.agg(F.count("*"), F.sum(remainder)).collect())
-    _require_solvable(len(years), "years")
-    index = {year: position for position, (year, _, _) in enumerate(years)}
+    year_sums = sorted(by_year.agg(F.count("*"), F.sum(remainder)).take(_MAX_MATRIX_ROWS + 1))
+    _require_solvable(len(year_sums), "years")
+    if not year_sums:
+        return small_frame(daily.sparkSession, [], _EFFECTS)
+    years, counts, remainders = zip(*year_sums, strict=True)
 
-    # Stocks listed in the same years add the same entries to the year-by-year matrix, so they are merged first.
+    # Stocks listed in the same years add the same entries to the matrix, so they are merged first.
     listings = stocks.groupBy(F.col("observed.year").alias("years")).agg(F.sum("shrinkage").alias("shrinkage"))
-    entries = listings.withColumn("row", F.explode("years")).withColumn("column", F.explode("years"))
-    matrix = np.diag([float(count) for _, count, _ in years])
-    for row, column, shrinkage in entries.groupBy("row", "column").sum("shrinkage").collect():
-        matrix[index[row], index[column]] -= shrinkage
-    effects = np.linalg.solve(matrix, [total for _, _, total in years]).tolist()
-
-    effect_of = F.from_json(F.lit(str({str(year): effects[at] for year, at in index.items()})), "map<string,double>")
-    explained = F.aggregate("observed.year", F.lit(0.0), lambda total, year: total + effect_of[year.cast("string")])
-    stock_rows = stocks.select(
-        F.lit("stock"), "ticker", F.size("observed").cast("long"), F.exp((F.col("total") - explained) * F.col("shrinkage"))
-    )
-    year_rows = [("year", str(year), count, float(np.exp(effects[index[year]]))) for year, count, _ in years]
-    schema = "kind string, subject string, observations long, growth_factor double"
-    return small_frame(daily.sparkSession, year_rows, schema).union(stock_rows)
+    shared = ", ".join(f"sum(if(array_contains(years, {year}), shrinkage, 0))" for year in years)
+    matrix = listings.withColumn("year", F.explode("years")).groupBy("year").agg(F.expr(f"array({shared})")).collect()
+    effects = np.linalg.solve(np.diag(counts) - [row for _, row in sorted(matrix)], remainders).tolist()
+
+    effect_of = F.expr(f"map({', '.join(f'{year}, {effect!r}D' for year, effect in zip(years, effects, strict=True))})")
+    explained = F.aggregate("observed.year", F.lit(0.0), lambda total, year: total + effect_of[year])
+    own_effect = (F.col("total") - explained) * F.col("shrinkage")
+    stock_rows = stocks.select(F.lit("stock"), "ticker", F.size("observed").cast("long"), F.exp(own_effect))
+    year_rows = [("year", str(year), n, math.exp(e)) for year, n, e in zip(years, counts, effects, strict=True)]
+    return small_frame(daily.sparkSession, year_rows, _EFFECTS).union(stock_rows)
 
 
 def _signed(loadings: np.ndarray) -> np.ndarray:
@@ -85,4 +87,4 @@ def sector_return_factors(quotes: DataFrame, components: int = 3) -> DataFrame:
         for component, share in enumerate(shares)
         for sector, loading in zip(sectors, _signed(loadings[:, component]).tolist(), strict=True)
     ]
-    return small_frame(quotes.sparkSession, rows, "component int, sector string, loading double, explained_share double")
+    return small_frame(quotes.sparkSession, rows, _FACTORS)

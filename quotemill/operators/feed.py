@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
+from quotemill.functions.numbers import pct_change
 from quotemill.operators.selection import usable
+from quotemill.storage.scratch import materialize
 
 STOCK_DAY = ("ticker", "date")
 MESSAGE_ORDER = ("sent_at", "feed_id")
@@ -48,6 +50,21 @@ def feed_changes(merged: DataFrame, winners: DataFrame) -> DataFrame:
     return newer.withColumn("action", action).select(*merged.columns)
 
 
+def feed_corrections(prices: DataFrame, messages: DataFrame) -> DataFrame:
+    """The stored days whose close the feed would change, with the highest stored close and the new one."""
+    winners = materialize(winning_messages(messages.select(*STOCK_DAY, *MESSAGE_ORDER, "close")))
+    stored = join_lookup(usable(prices), winners.select(*STOCK_DAY), STOCK_DAY, "left_semi").groupBy(*STOCK_DAY)
+    compared = stored.agg(F.max("close").alias("old_close")).join(winners, list(STOCK_DAY))
+    return compared.where(F.col("close") != F.col("old_close")).select(
+        *STOCK_DAY,
+        "feed_id",
+        F.datediff(F.col("sent_at").cast("date"), "date").alias("delay_days"),
+        "old_close",
+        F.col("close").alias("new_close"),
+        pct_change("old_close", "close").alias("correction"),
+    )
+
+
 def record_chain(messages: DataFrame) -> DataFrame:
     """Each ticker's first message and every message that tops all earlier closes, with `previous_high`.
 

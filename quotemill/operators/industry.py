@@ -112,6 +112,32 @@ def sector_yearly_rollup(quotes: DataFrame) -> DataFrame:
     return totals.select(level.alias("level"), "*")
 
 
+def volume_leader_streaks(quotes: DataFrame) -> DataFrame:
+    """Each unbroken run of years in which one stock was its industry's most traded."""
+    leaders = industry_stocks(quotes).groupBy(*INDUSTRY_YEAR).agg(volume_leader().alias("leader"))
+    led_years = Window.partitionBy(*INDUSTRY, "ticker").orderBy("year")
+    years = leaders.where(F.isnotnull("leader")).select(*INDUSTRY_YEAR, "leader.ticker", "leader.value")
+    runs = years.withColumn("run", F.col("year") - F.row_number().over(led_years))
+    streaks = runs.groupBy(*INDUSTRY, "ticker", "run").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.sum("value").alias("volume")
+    )
+    return streaks.drop("run")
+
+
+def industry_concentration(quotes: DataFrame) -> DataFrame:
+    """How much of an industry's yearly trading is in few stocks, among its stocks with a positive volume.
+
+    `herfindahl` is the sum of the squared shares: 1 for a single stock, and 1/n for n equal ones.
+    """
+    volume = F.col("volume").cast("double")
+    total = F.sum(volume)
+    return industry_stocks(quotes).where(volume > 0).groupBy(*INDUSTRY_YEAR).agg(
+        F.count("*").alias("stocks"),
+        (F.max(volume) / total).alias("leader_share"),
+        (F.sum(volume * volume) / (total * total)).alias("herfindahl"),
+    )
+
+
 def stock_vs_industry(quotes: DataFrame) -> DataFrame:
     """Each stock's yearly change beside its industry's, with its rank and its share of the volume."""
     stocks = industry_stocks(quotes).select(

@@ -3,43 +3,71 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.distributed.copies import number_copies
 from quotemill.distributed.joins import join_lookup
 from quotemill.functions import measures
-from quotemill.functions.numbers import finite, is_positive
-from quotemill.operators.selection import daily_closes, identified, with_previous_close
+from quotemill.functions.dates import year_of
+from quotemill.functions.numbers import finite, is_positive, pct_change
+from quotemill.operators.selection import daily_closes, identified, usable, with_previous_close
 from quotemill.schemas import COMPANY_ATTRIBUTES
+from quotemill.storage.scratch import materialize
 
+VALID_YEARS = (1970, 2018)
 _PRICES = ("open", "close", "low", "high")
 
 
-def _by_date() -> Window:
+def _by_date() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("date")
 
 
-def _fault(first_year: int, last_year: int) -> Column:
+def _fault(period: tuple[int, int]) -> Column:
     """The first rule that a row breaks on its own, or null."""
     missing = reduce(operator.or_, (finite(name).isNull() for name in _PRICES), F.isnull("volume"))
     outside_range = (F.least("open", "close") < F.col("low")) | (F.greatest("open", "close") > F.col("high"))
     return (
         F.when(F.isnull("ticker") | (F.col("ticker") == "") | F.isnull("date"), "missing_key")
-        .when(~F.year("date").between(first_year, last_year), "out_of_period")
+        .when(~F.year("date").between(*period), "out_of_period")
         .when(missing, "missing_value")
         .when((F.least(*_PRICES) <= 0) | (F.col("volume") < 0), "not_positive")
         .when(outside_range, "bad_range")
     )
 
 
-def validate_prices(prices: DataFrame, first_year: int = 1970, last_year: int = 2018) -> DataFrame:
+def validate_prices(prices: DataFrame, period: tuple[int, int] = VALID_YEARS) -> DataFrame:
     """Every row with a `status`: the rule it breaks, 'duplicate' for a further copy, or else 'ok'."""
-    fault = _fault(first_year, last_year)
-    status = F.coalesce(fault, F.when(F.col("copy") == 0, "ok").otherwise("duplicate"))
+    status = F.coalesce(_fault(period), F.when(F.col("copy") == 0, "ok").otherwise("duplicate"))
     return number_copies(prices).select(*prices.columns, status.alias("status"))
 
 
+def cleaning_impact(prices: DataFrame, period: tuple[int, int] = VALID_YEARS) -> DataFrame:
+    """The stock-years whose yearly change is different once invalid rows are left out, with both changes."""
+    valid = F.isnull("fault")
+    valid_quote = F.when(valid, F.struct("date", "close"))
+    years = usable(prices).withColumn("fault", _fault(period)).groupBy("ticker", year_of()).agg(
+        F.count("*").alias("price_rows"),
+        F.count("fault").alias("invalid_rows"),
+        measures.close_change().alias("raw_change"),
+        pct_change(F.min(valid_quote)["close"], F.max(valid_quote)["close"]).alias("clean_change"),
+    )
+    return years.where(~F.col("raw_change").eqNullSafe(F.col("clean_change")))
+
+
+def ticker_variants(daily: DataFrame) -> DataFrame:
+    """Tickers that differ from another only in case or outer spaces, and so split one stock's history.
+
+    `main_ticker` is the spelling with the most rows, or of those the smallest.
+    """
+    tickers = daily.where(F.isnotnull("ticker")).groupBy("ticker")
+    spellings = tickers.agg(F.count("*").alias("quote_rows"), *measures.date_span())
+    spellings = materialize(spellings.withColumn("symbol", F.upper(F.trim("ticker"))))
+    main = F.min(F.struct(-F.col("quote_rows"), "ticker"))["ticker"]
+    symbols = spellings.groupBy("symbol").agg(main.alias("main_ticker"), F.count("*").alias("spellings"))
+    return join_lookup(spellings, symbols.where(F.col("spellings") > 1), ["symbol"]).drop("symbol")
+
+
 def unmatched_tickers(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """The tickers that the merge of prices and companies drops, because only one side has them."""
     tickers = prices.where(F.isnotnull("ticker")).groupBy("ticker")
@@ -115,23 +143,31 @@ def price_spikes(daily: DataFrame, factor: float = 3.0) -> DataFrame:
     return spikes.withColumn("direction", F.when(up, "up").otherwise("down"))
 
 
-def adjusted_days(prices: DataFrame) -> DataFrame:
-    """One positive `close` and `adj_close` per ticker and date: the highest close, then adjusted close."""
-    positive = identified(prices).where(is_positive("close") & is_positive("adj_close"))
-    days = positive.groupBy("ticker", "date").agg(F.max(F.struct("close", "adj_close")).alias("best"))
-    return days.select("ticker", "date", "best.*")
+def _adjustable(prices: DataFrame) -> DataFrame:
+    return identified(prices).where(is_positive("close") & is_positive("adj_close"))
 
 
 def split_events(prices: DataFrame, rise: float = 1.4, fall: float = 0.7) -> DataFrame:
     """Days on which adjusted close over close jumps, as at a split. Two for one gives a `ratio` of 2."""
+    days = _adjustable(prices).groupBy("ticker", "date").agg(F.max(F.struct("close", "adj_close")).alias("highest"))
     factor = F.col("adj_close") / F.col("close")
     ratio = F.try_divide(factor, F.lag(factor).over(_by_date()))
-    steps = with_previous_close(adjusted_days(prices)).select(
+    steps = with_previous_close(days.select("ticker", "date", "highest.*")).select(
         "ticker", "date", "previous_date", "previous_close", "close", ratio.alias("ratio")
     )
     return steps.where((F.col("ratio") >= rise) | (F.col("ratio") <= fall))
 
 
+def adjusted_yearly_changes(prices: DataFrame) -> DataFrame:
+    """Each stock-year's change by close and by adjusted close. Splits and payouts make the `distortion`."""
+    quote = F.struct("date", "close", "adj_close")
+    first, last = F.min(quote), F.max(quote)
+    plain, adjusted = (pct_change(first[price], last[price]) for price in ("close", "adj_close"))
+    return _adjustable(prices).groupBy("ticker", year_of()).agg(
+        plain.alias("close_change"), adjusted.alias("adjusted_change"), (plain - adjusted).alias("distortion")
+    )
+
+
 def company_history(quotes: DataFrame) -> DataFrame:
     """The periods in which each ticker kept one exchange, name, sector and industry.
 

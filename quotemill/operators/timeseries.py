@@ -146,6 +146,22 @@ def yearly_risk(daily: DataFrame) -> DataFrame:
     return yearly_paths(daily).drop("growth")
 
 
+def drawdown_episodes(daily: DataFrame, min_depth: float = 20.0) -> DataFrame:
+    """Each fall of at least `min_depth` percent from an all-time high, with its trough and the day it was made good."""
+    series = Window.partitionBy("ticker").orderBy("date")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = daily_closes(daily).withColumns(
+        {"peak": F.max(F.struct("close", "date")).over(so_far), "next_date": F.lead("date").over(series)}
+    )
+    trough = F.min(F.struct("close", "date"))
+    episodes = days.groupBy("ticker", F.col("peak.date").alias("peak_date"), F.col("peak.close").alias("peak_close")).agg(
+        trough["date"].alias("trough_date"),
+        trough["close"].alias("trough_close"),
+        F.max_by("next_date", "date").alias("recovery_date"),
+    )
+    return episodes.withColumn("depth", -pct_change("peak_close", "trough_close")).where(F.col("depth") >= min_depth)
+
+
 def yearly_growth(daily: DataFrame, min_days: int = 3) -> DataFrame:
     """The log `growth` of daily closes per ticker and year with enough days, in a single aggregation."""
     highest_first = F.min(F.struct("date", (-F.col("close")).alias("negated")))

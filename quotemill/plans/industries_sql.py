@@ -84,3 +84,19 @@ SELECT exchange, year, count(*) AS stocks,
        count(*) FILTER (year = last_year AND year < latest_year) AS exits
 FROM stocks GROUP BY exchange, year
 """
+
+VOLUME_LEADER_STREAKS = f"""
+SELECT sector, industry, volume_ticker AS ticker, min(year) AS first_year, max(year) AS last_year,
+       sum(volume)::BIGINT AS volume
+FROM (
+    SELECT *, year - row_number() OVER (PARTITION BY sector, industry, volume_ticker ORDER BY year) AS run
+    FROM {industry_figures()} WHERE volume_ticker IS NOT NULL)
+GROUP BY sector, industry, volume_ticker, run
+"""
+
+INDUSTRY_CONCENTRATION = f"""
+SELECT sector, industry, year, count(*) AS stocks, max(part) AS leader_share, sum(part * part) AS herfindahl
+FROM (
+    SELECT *, traded / sum(traded) OVER (PARTITION BY sector, industry, year) AS part FROM {_stocks()} WHERE traded > 0)
+GROUP BY sector, industry, year
+"""

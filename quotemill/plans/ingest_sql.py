@@ -10,6 +10,10 @@ RAW_QUOTES = f"SELECT * FROM {sql.PARSED_QUOTES}"
 PREPARED_QUOTES = "SELECT * EXCLUDE (adj_close) FROM prices JOIN companies USING (ticker)"
 PREPARED_QUOTES_FROM_CSV = f"SELECT * FROM {sql.QUOTES_FROM_RAW}"
 
+UNTYPED_QUOTES = f"""
+SELECT {", ".join(sql.QUOTE_FIELDS)} FROM {_SPLIT_QUOTES} WHERE text <> '' AND text NOT LIKE 'ticker;%'
+"""
+
 _BAD_NUMBER = " OR ".join(f"({n} IS NOT NULL AND {sql.parsed(n, n)} IS NULL)" for n in sql.QUOTE_FIELDS[1:6])
 REJECTED_QUOTE_LINES = f"""
 SELECT * FROM (

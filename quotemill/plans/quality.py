@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import ingest, updates
-from quotemill.operators import quality
+from quotemill.operators import feed, quality
 from quotemill.sources.tables import read_table
 from quotemill.storage import scratch
 
@@ -45,11 +45,31 @@ def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert new days and corrections from the feed into the prices."""
-    prices, feed = read_table(spark, data_dir, "prices"), read_table(spark, data_dir, "price_feed")
-    return updates.merge_price_feed(prices, feed, scratch.new_path(spark, "prices"))
+    prices, messages = read_table(spark, data_dir, "prices"), read_table(spark, data_dir, "price_feed")
+    return updates.merge_price_feed(prices, messages, scratch.new_path(spark, "prices"))
 
 
 def refresh_yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store yearly statistics, then refresh and return the stock-years that the feed touches."""
-    prices, feed = read_table(spark, data_dir, "prices"), read_table(spark, data_dir, "price_feed")
-    return updates.refresh_yearly_stats(prices, feed, scratch.new_path(spark, "stats"))
+    prices, messages = read_table(spark, data_dir, "prices"), read_table(spark, data_dir, "price_feed")
+    return updates.refresh_yearly_stats(prices, messages, scratch.new_path(spark, "stats"))
+
+
+def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored closes that the feed would change, by how much and how late."""
+    return feed.feed_corrections(read_table(spark, data_dir, "prices"), read_table(spark, data_dir, "price_feed"))
+
+
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock-years whose yearly change depends on whether invalid rows are removed."""
+    return quality.cleaning_impact(read_table(spark, data_dir, "prices"))
+
+
+def adjusted_yearly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far splits and payouts distort each yearly change."""
+    return quality.adjusted_yearly_changes(read_table(spark, data_dir, "prices"))
+
+
+def ticker_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one ticker that the reports treat as different stocks."""
+    return quality.ticker_variants(read_table(spark, data_dir, "quotes"))

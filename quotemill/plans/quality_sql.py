@@ -90,3 +90,41 @@ after AS (
 SELECT ticker, year, before.percentage_change AS old_change, after.* EXCLUDE (ticker, year)
 FROM after LEFT JOIN before USING (ticker, year)
 """
+
+FEED_CORRECTIONS = f"""
+SELECT ticker, date, feed_id, (sent_at::DATE - date)::INT AS delay_days, old_close, close AS new_close,
+       {sql.change("old_close", "close")} AS correction
+FROM {sql.WINNING_MESSAGES}
+JOIN (SELECT ticker, date, max(close) AS old_close FROM {sql.usable("prices")} GROUP BY ALL) USING (ticker, date)
+WHERE close <> old_close
+"""
+
+_YEARLY_CHANGE = sql.change(sql.FIRST_CLOSE, sql.LAST_CLOSE)
+
+CLEANING_IMPACT = f"""
+WITH judged AS {sql.usable(f"({VALIDATED_PRICES})")}
+SELECT * FROM (
+    SELECT ticker, year, count(*) AS price_rows, count(*) FILTER (status NOT IN ('ok', 'duplicate')) AS invalid_rows,
+           {_YEARLY_CHANGE} AS raw_change
+    FROM judged GROUP BY ticker, year)
+LEFT JOIN (
+    SELECT ticker, year, {_YEARLY_CHANGE} AS clean_change FROM judged WHERE status = 'ok' GROUP BY ticker, year)
+USING (ticker, year)
+WHERE raw_change IS DISTINCT FROM clean_change
+"""
+
+ADJUSTED_YEARLY_CHANGES = f"""
+SELECT ticker, year, close_change, {sql.change("adjusted[1]", "adjusted[-1]")} AS adjusted_change,
+       close_change - adjusted_change AS distortion
+FROM (
+    SELECT ticker, year, {_YEARLY_CHANGE} AS close_change, list(adj_close ORDER BY date, close, adj_close) AS adjusted
+    FROM {sql.usable("prices")} WHERE close > 0 AND adj_close > 0 AND isfinite(adj_close) GROUP BY ticker, year)
+"""
+
+TICKER_VARIANTS = """
+SELECT *, first_value(ticker) OVER (w ORDER BY quote_rows DESC, ticker) AS main_ticker, count(*) OVER w AS spellings
+FROM (
+    SELECT ticker, count(*) AS quote_rows, min(date) AS first_date, max(date) AS last_date
+    FROM quotes WHERE ticker IS NOT NULL GROUP BY ticker)
+WINDOW w AS (PARTITION BY upper(trim(ticker, ' '))) QUALIFY spellings > 1
+"""

@@ -44,3 +44,8 @@ def industry_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each stock moves with the rest of the market."""
     return timeseries.market_beta(read_table(spark, data_dir, "quotes"))
+
+
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's falls of 20% or more from an all-time high, and their recoveries."""
+    return timeseries.drawdown_episodes(read_table(spark, data_dir, "quotes"))

@@ -9,8 +9,7 @@ from quotemill.functions import measures
 from quotemill.functions.dates import year_of
 from quotemill.functions.numbers import finite, pct_change
 from quotemill.operators import feed, yearly
-from quotemill.storage.scratch import cached
-from quotemill.streaming.job import StreamJob, fold_batch
+from quotemill.streaming.job import StreamJob, fold_batch, fully_read
 
 
 class LatestPrices(StreamJob):
@@ -133,8 +132,7 @@ class FeedLateness(StreamJob):
         )
 
         def update(changed: DataFrame, batch_id: int) -> None:
-            with cached(changed):
-                changed.count()
+            with fully_read(changed):
                 self.days.upsert(changed, batch_id)
 
         return figures.writeStream.outputMode("update").foreachBatch(update)

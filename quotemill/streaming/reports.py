@@ -52,7 +52,7 @@ class IndustryReport(StreamJob):
         stocks = self.stocks.changes(batch_id)
         if batch_id > 0:
             touched = stocks.select(*self.report.key).distinct()
-            stocks = join_lookup(self.stocks.read(), touched, self.report.key, "left_semi")
+            stocks = join_lookup(self.stocks.read_period_of(stocks), touched, self.report.key, "left_semi")
         figures = industry.industry_figures(stocks.withColumns(unnamed), industry.industry_change())
         self.report.upsert(figures.drop("gainer_name", "volume_name"), batch_id)
 

@@ -12,7 +12,7 @@ from tests.support import arrow_table, quote, years_with_changes
 
 _ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 5000.0]
 _ODD_VALUES = {
-    "ticker": [None, "", " aa ", "é", "\U0001f4c8", "￮", "#A", "A'B"],
+    "ticker": [None, "", " w1 ", "é", "\U0001f4c8", "￮", "#A", "A'B"],
     "date": [None, datetime.date(1969, 12, 31), datetime.date(2000, 2, 29), datetime.date(2031, 1, 1)],
     "open": _ODD_PRICES,
     "close": _ODD_PRICES,
