@@ -101,7 +101,8 @@ def _cell_trees(points: DataFrame, axes: list[str], points_per_cell: int) -> dic
     one_in = max(points_per_cell // _SAMPLES_PER_CELL, -(-sum(sizes) // _MAX_SAMPLE))
     sample = points.where(F.pmod(F.xxhash64("space", "id"), F.lit(one_in)) == 0).select("space", *axes).toPandas()
     return {
-        space: _grow(rows[axes].to_numpy(), _SAMPLES_PER_CELL, itertools.count()) for space, rows in sample.groupby("space")
+        space: _grow(rows[axes].to_numpy(), _SAMPLES_PER_CELL, itertools.count())
+        for space, rows in sample.groupby("space")
     }
 
 
@@ -129,7 +130,8 @@ def _candidates(points: DataFrame, axes: list[str], count: int, points_per_cell:
         return residents.assign(**matches(residents, found, squares), reach=squares[:, -1], visits=visits)
 
     def search_abroad(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        found, squares = _search(residents[axes].to_numpy(), visitors[axes].to_numpy(), visitors["reach"].to_numpy(), count)
+        reach = visitors["reach"].to_numpy()
+        found, squares = _search(residents[axes].to_numpy(), visitors[axes].to_numpy(), reach, count)
         return visitors[["space", "id"]].assign(**matches(residents, found, squares))
 
     identity, matched = "space int, id string", "neighbours array<string>, distances array<double>"
@@ -144,7 +146,8 @@ def _candidates(points: DataFrame, axes: list[str], count: int, points_per_cell:
         residents = results.select([F.col(name).alias(name) for name in (*cell, "id", *axes)])
         abroad = visitors.repartition(partitions, *cell).groupBy(*cell).cogroup(residents.groupBy(*cell))
         results = results.unionByName(abroad.applyInPandas(search_abroad, f"{identity}, {matched}"), True)
-    pairs = results.select("space", "id", F.inline(F.arrays_zip("neighbours", "distances")).alias("neighbour", "distance"))
+    each_match = F.inline(F.arrays_zip("neighbours", "distances")).alias("neighbour", "distance")
+    pairs = results.select("space", "id", each_match)
     return pairs.where(F.isnotnull("neighbour"))
 
 

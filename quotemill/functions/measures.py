@@ -42,6 +42,11 @@ def price_extremes(lowest: str = "min_price", highest: str = "max_price") -> lis
     return [F.min(finite("low")).alias(lowest), F.max(finite("high")).alias(highest)]
 
 
+def company_name() -> Column:
+    """One `name` for a stock that changed its name within the group: the smallest."""
+    return F.min("name").alias("name")
+
+
 def date_span() -> list[Column]:
     """`first_date` and `last_date`."""
     return [F.min("date").alias("first_date"), F.max("date").alias("last_date")]

@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
+# The CSV options under which a quote inside a field is doubled and a backslash is plain text.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Spark's CSV parser fails on a line with more fields, so the surplus of a line that long is dropped first.
 _MAX_FIELDS = 20_480
 
@@ -38,9 +41,10 @@ def split_fields(line: str, names: Sequence[str], separator: str) -> Column:
     """
     mark = _escaped(separator)
     leading_fields = rf'^((?:(?>"[^"]*+(?:""[^"]*+)*+"(?={mark})|[^{mark}]*+){mark}){{{len(names)}}})(?s:.*)'
-    tamed = F.expr(f"if(octet_length({line}) < {_MAX_FIELDS}, {line}, regexp_replace({line}, r'{leading_fields}', '$1'))")
+    without_surplus = f"regexp_replace({line}, r'{leading_fields}', '$1')"
+    tamed = F.expr(f"if(octet_length({line}) < {_MAX_FIELDS}, {line}, {without_surplus})")
     schema = ", ".join(f"{name} string" for name in (*names, "misshapen"))
-    return F.from_csv(tamed, schema, {"sep": separator, "escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": "misshapen"})
+    return F.from_csv(tamed, schema, {"sep": separator, "columnNameOfCorruptRecord": "misshapen", **DOUBLED_QUOTES})
 
 
 def parse_number(text: str) -> Column:

@@ -17,5 +17,7 @@ def profile_raw_files(
         "company_lines": (companies_path, delimited.COMPANY_FILE),
         "quote_lines": (quotes_path, delimited.QUOTE_FILE),
     }
-    tables = {name: delimited.untyped_rows(read_lines(spark, path), layout) for name, (path, layout) in deliveries.items()}
+    tables = {
+        name: delimited.untyped_rows(read_lines(spark, path), layout) for name, (path, layout) in deliveries.items()
+    }
     return exports.write_parquet(profiling.profile_text_columns(tables), output_path, replace=True, folder_per="source")

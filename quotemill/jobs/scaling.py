@@ -68,13 +68,15 @@ def reports_at_input_sizes(
     """
     quotes = read_for_sampling(spark, input_path)
     row_count = quotes.count()
-    datasets = run_together(spark, [partial(sampling.resample, quotes, percent, seed, row_count) for percent in percents])
+    draws = [partial(sampling.resample, quotes, percent, seed, row_count) for percent in percents]
+    datasets = run_together(spark, draws)
 
     runs = []
     for percent, dataset in zip(percents, datasets, strict=True):
         for name, report in REPORTS.items():
             started = time.perf_counter()
-            written = exports.write_parquet(report(dataset), folders.join(output_path, str(percent), name), replace=True)
+            path = folders.join(output_path, str(percent), name)
+            written = exports.write_parquet(report(dataset), path, replace=True)
             seconds = time.perf_counter() - started
             runs.append((percent, name, row_count * percent // 100, written.count(), seconds))
     record = small_frame(spark, runs, "percent int, report string, input_rows long, report_rows long, seconds double")

@@ -79,7 +79,8 @@ def learn_normal_ranges(signals: DataFrame) -> DataFrame:
     )
     histogram = Window.partitionBy("kind", "signal")
     shares = bins.withColumn("share", F.sum("rows").over(histogram.orderBy("bin")) / F.sum("rows").over(histogram))
-    quantiles = (F.min(F.when(F.col("share") >= share, F.col("value"))).alias(name) for name, share in _QUANTILES.items())
+    share, value = F.col("share"), F.col("value")
+    quantiles = (F.min(F.when(share >= level, value)).alias(name) for name, level in _QUANTILES.items())
     ranges = shares.groupBy("kind", "signal").agg(F.struct(*quantiles).alias("range"))
     return ranges.groupBy("kind").agg(F.map_from_entries(F.collect_list(F.struct("signal", "range"))).alias("normal"))
 
@@ -95,8 +96,9 @@ def _deviations(signal: str) -> Column:
 def quote_anomaly_scores(quotes: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Every quote with its `kind`, `score`, the `signal` behind that score, and whether it is `anomalous`."""
     signals = materialize(_with_signals(quotes))
-    judged = join_lookup(signals, learn_normal_ranges(signals), ["kind"], "left")
-    deviations = judged.withColumns({name: _deviations(name) for name in _SIGNALS}).withColumn("worst", F.greatest(*_SIGNALS))
+    checked = join_lookup(signals, learn_normal_ranges(signals), ["kind"], "left")
+    deviations = checked.withColumns({name: _deviations(name) for name in _SIGNALS})
+    deviations = deviations.withColumn("worst", F.greatest(*_SIGNALS))
     strongest = F.coalesce(*(F.when(F.col(name) == F.col("worst"), name) for name in _SIGNALS))
     score = F.when(F.col("possible"), F.least("worst", F.lit(MAX_SCORE))).otherwise(MAX_SCORE)
     return deviations.select(

@@ -76,7 +76,7 @@ def _refilled(points: DataFrame, axes: list[str], centres: np.ndarray, clusters:
 def cluster_trends(
     quotes: DataFrame, clusters: int = 8, seed: int = DEFAULT_SEED, rule: TrendRule = TrendRule(digits=None)
 ) -> DataFrame:
-    """Each stock's windows with their `cluster`, numbered roughly from falling to rising, and `distance` to its mean."""
+    """Each stock's windows with their `cluster` and `distance` to its mean. Low clusters fall and high ones rise."""
     axes = rule.change_columns
     clipped = {axis: F.greatest(F.least(axis, F.lit(_CHANGE_LIMIT)), F.lit(-_CHANGE_LIMIT)) for axis in axes}
     points = materialize(trend_windows(quotes, rule).withColumns(clipped))

@@ -20,7 +20,8 @@ _SUMS = "sector string, industry string, year int, chunk long, stocks long, firs
 def _chunks(quotes: DataFrame, stocks_per_chunk: int) -> DataFrame:
     """Each industry-year's first and last closes in chunks, each knowing the ids and sizes of all of them."""
     endpoints = F.struct(F.col("first.close").alias("first"), F.col("last.close").alias("last")).alias("closes")
-    stocks = materialize(industry_stocks(quotes.where(is_positive("close"))).select(*INDUSTRY_YEAR, "ticker", endpoints))
+    summaries = industry_stocks(quotes.where(is_positive("close")))
+    stocks = materialize(summaries.select(*INDUSTRY_YEAR, "ticker", endpoints))
     chunk_counts = stocks.groupBy(*INDUSTRY_YEAR).agg(F.ceil(F.count("*") / stocks_per_chunk).alias("chunk_count"))
     dealt = join_lookup(stocks, chunk_counts, INDUSTRY_YEAR)
     by_chunk = dealt.groupBy(*INDUSTRY_YEAR, F.pmod(F.xxhash64("ticker"), "chunk_count").alias("chunk"))
@@ -29,7 +30,8 @@ def _chunks(quotes: DataFrame, stocks_per_chunk: int) -> DataFrame:
     layouts = by_chunk.count().groupBy(*INDUSTRY_YEAR).agg(layout["chunk"].alias("ids"), layout["count"].alias("sizes"))
     closes = F.sort_array(F.collect_list("closes"))
     chunks = by_chunk.agg(closes["first"].alias("firsts"), closes["last"].alias("lasts"))
-    return chunks.join(layouts, list(INDUSTRY_YEAR)).withColumn("stream", F.shiftrightunsigned(F.xxhash64(*INDUSTRY_YEAR), 1))
+    random_stream = F.shiftrightunsigned(F.xxhash64(*INDUSTRY_YEAR), 1)
+    return chunks.join(layouts, list(INDUSTRY_YEAR)).withColumn("stream", random_stream)
 
 
 def _resampled_sums(chunk, resamples: int, seed: int) -> list[np.ndarray]:
@@ -65,10 +67,12 @@ def industry_change_interval(
         return F.aggregate(arrays, zeros, lambda total, part: F.zip_with(total, part, lambda a, b: a + b))
 
     groups = _chunks(quotes, stocks_per_chunk).mapInPandas(resample_chunks, _SUMS).groupBy(*INDUSTRY_YEAR).agg(
-        F.sum("stocks").alias("stocks"), F.sort_array(F.collect_list(F.struct("chunk", "firsts", "lasts"))).alias("parts")
+        F.sum("stocks").alias("stocks"),
+        F.sort_array(F.collect_list(F.struct("chunk", "firsts", "lasts"))).alias("parts"),
     )
     changes = F.zip_with(added_up("parts.firsts"), added_up("parts.lasts"), lambda first, last: pct_change(first, last))
-    ordered = groups.withColumn("changes", changes).withColumn("ordered", F.sort_array(F.slice("changes", 2, resamples)))
+    resampled = F.sort_array(F.slice("changes", 2, resamples))
+    ordered = groups.withColumn("changes", changes).withColumn("ordered", resampled)
     tail = max(round((resamples + 1) * (1 - coverage) / 2), 1)
     return ordered.select(
         *INDUSTRY_YEAR,

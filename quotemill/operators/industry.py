@@ -1,5 +1,7 @@
 """Yearly figures of industries, sectors and exchanges, built on one summary row per stock and year."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,16 +16,14 @@ INDUSTRY = ("sector", "industry")
 INDUSTRY_YEAR = (*INDUSTRY, "year")
 
 
-def industry_stocks(quotes: DataFrame) -> DataFrame:
-    """One row per ticker, year and industry. Measures that a report does not use are never computed."""
+def industry_stocks(quotes: DataFrame, *further: Column) -> DataFrame:
+    """Per ticker, year and industry: its `first` and `last` quote, `volume` and any further aggregates."""
     # The ticker leads because it is the key that tells rows apart soonest when they are sorted.
     return classified(usable(quotes)).groupBy("ticker", year_of(), *INDUSTRY).agg(
         measures.first_quote().alias("first"),
         measures.last_quote().alias("last"),
-        F.min("name").alias("name"),
         F.sum("volume").alias("volume"),
-        F.sum(finite("open")).alias("summed_opens"),
-        F.sum("close").alias("summed_closes"),
+        *further,
     )
 
 
@@ -37,41 +37,39 @@ def industry_change() -> Column:
     return pct_change(F.sum("first.close"), F.sum("last.close"))
 
 
-def industry_open_close_change() -> Column:
-    """Aggregate over stocks: the change from the sum of all daily opens to that of all daily closes."""
-    return pct_change(F.sum("summed_opens"), F.sum("summed_closes"))
-
-
-def _leader(value: Column, reversed_value: Column) -> Column:
-    candidate = F.struct(reversed_value.alias("order"), "ticker", "name", value.alias("value"))
+def _leader(value: Column, reversed_value: Column, labels: Sequence[str]) -> Column:
+    candidate = F.struct(reversed_value.alias("order"), *labels, value.alias("value"))
     return F.min(F.when(value.isNotNull(), candidate))
 
 
-def top_gainer() -> Column:
-    """Aggregate over stocks: ticker, name and value of the largest change. Ties go to the smallest ticker."""
+def top_gainer(labels: Sequence[str] = ("ticker",)) -> Column:
+    """Aggregate over stocks: the `labels` and `value` of the largest change. Ties go to the smallest label."""
     change = stock_change()
-    return _leader(change, -change)
+    return _leader(change, -change, labels)
 
 
-def volume_leader() -> Column:
-    """Aggregate over stocks: ticker, name and value of the largest total volume, with ties as above."""
-    return _leader(F.col("volume"), F.bitwise_not("volume"))
+def volume_leader(labels: Sequence[str] = ("ticker",)) -> Column:
+    """Aggregate over stocks: the `labels` and `value` of the largest total volume, with ties as above."""
+    return _leader(F.col("volume"), F.bitwise_not("volume"), labels)
 
 
-def industry_figures(stocks: DataFrame, change: Column) -> DataFrame:
+def industry_figures(stocks: DataFrame, change: Column, labels: Sequence[str] = ("ticker", "name")) -> DataFrame:
     """Per industry and year, in no order: the aggregate `change`, the top gainer and the volume leader."""
-    gainer, most_traded = top_gainer(), volume_leader()
+    gainer, most_traded = top_gainer(labels), volume_leader(labels)
     return stocks.groupBy(*INDUSTRY_YEAR).agg(
         round_to(change, measures.REPORT_DIGITS).alias("industry_change"),
-        gainer["ticker"].alias("gainer_ticker"),
-        gainer["name"].alias("gainer_name"),
+        *(gainer[label].alias(f"gainer_{label}") for label in labels),
         round_to(gainer["value"], measures.REPORT_DIGITS).alias("gainer_change"),
-        most_traded["ticker"].alias("volume_ticker"),
-        most_traded["name"].alias("volume_name"),
+        *(most_traded[label].alias(f"volume_{label}") for label in labels),
         most_traded["value"].alias("volume"),
     )
 
 
+def industry_report_rows(quotes: DataFrame) -> DataFrame:
+    """The rows of the industry report, before they are ordered."""
+    return industry_figures(industry_stocks(quotes, measures.company_name()), industry_change())
+
+
 def by_sector_and_change() -> list[Column | str]:
     """The industry report's order: by sector, with the largest change first."""
     return ["sector", F.desc_nulls_last("industry_change"), "industry", "year"]
@@ -79,12 +77,14 @@ def by_sector_and_change() -> list[Column | str]:
 
 def industry_yearly_report(quotes: DataFrame) -> DataFrame:
     """The industry report: yearly change and both leaders, numbered by sector and falling change."""
-    return with_position(industry_figures(industry_stocks(quotes), industry_change()), *by_sector_and_change())
+    return with_position(industry_report_rows(quotes), *by_sector_and_change())
 
 
 def industry_open_close_report(quotes: DataFrame) -> DataFrame:
-    """The industry report with the open-to-close measure, numbered by industry with the latest year first."""
-    figures = industry_figures(industry_stocks(quotes), industry_open_close_change())
+    """The industry report with the change from all daily opens to all daily closes, latest year first."""
+    daily_sums = F.sum(finite("open")).alias("opens"), F.sum("close").alias("closes")
+    stocks = industry_stocks(quotes, measures.company_name(), *daily_sums)
+    figures = industry_figures(stocks, pct_change(F.sum("opens"), F.sum("closes")))
     return with_position(figures, *INDUSTRY, F.desc("year"))
 
 

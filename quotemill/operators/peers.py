@@ -2,7 +2,7 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
@@ -18,18 +18,19 @@ def _close_points(points: DataFrame, axes: list[str], reach: int) -> DataFrame:
     Points lie in a grid of cells as wide as a point's whole reach, so it overlaps at most two cells
     per axis. Coordinates are whole numbers and points are distinct, which bounds what a cell holds.
     """
-    width = 2 * reach + 1
-    cells = [f"cell_{axis}" for axis in axes]
+
+    def cell(shifts: tuple[int, ...]) -> Column:
+        numbers = (f"floor(({axis} + {shift}) / {2 * reach + 1})" for axis, shift in zip(axes, shifts, strict=True))
+        return F.expr(f"xxhash64({', '.join(numbers)})")
+
+    corners = map(cell, itertools.product((-reach, reach), repeat=len(axes)))
+    probes = points.select("start_year", *axes, F.explode(F.array_distinct(F.array(*corners))).alias("cell"))
     others = points.select(
-        "start_year",
-        *(F.floor(F.col(axis) / width).cast("double").alias(f"cell_{axis}") for axis in axes),
-        F.struct(*axes, "stocks", "smallest").alias("other"),
+        "start_year", cell((0,) * len(axes)).alias("cell"), F.struct(*axes, "stocks", "smallest").alias("other")
     )
-    ends = [[F.floor((F.col(axis) + step) / width).cast("double") for step in (-reach, reach)] for axis in axes]
-    corners = (F.struct(*(end.alias(cell) for end, cell in zip(at, cells, strict=True))) for at in itertools.product(*ends))
-    probes = points.select("start_year", *axes, F.inline(F.array_distinct(F.array(*corners))))
     distance = F.greatest(F.lit(0), *(F.abs(F.col(axis) - F.col(f"other.{axis}")) for axis in axes))
-    return probes.join(others, ["start_year", *cells]).withColumn("distance", distance).where(distance.between(1, reach))
+    nearby = probes.join(others, ["cell", "start_year"])
+    return nearby.withColumn("distance", distance).where(distance.between(1, reach))
 
 
 def near_trend_peers(quotes: DataFrame, reach_tenths: int = 10, since: int = 2000) -> DataFrame:

@@ -154,7 +154,8 @@ def drawdown_episodes(daily: DataFrame, min_depth: float = 20.0) -> DataFrame:
         {"peak": F.max(F.struct("close", "date")).over(so_far), "next_date": F.lead("date").over(series)}
     )
     trough = F.min(F.struct("close", "date"))
-    episodes = days.groupBy("ticker", F.col("peak.date").alias("peak_date"), F.col("peak.close").alias("peak_close")).agg(
+    peak = F.col("peak.date").alias("peak_date"), F.col("peak.close").alias("peak_close")
+    episodes = days.groupBy("ticker", *peak).agg(
         trough["date"].alias("trough_date"),
         trough["close"].alias("trough_close"),
         F.max_by("next_date", "date").alias("recovery_date"),

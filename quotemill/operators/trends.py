@@ -114,7 +114,7 @@ def range_trend_groups(quotes: DataFrame, since: int = 2000, length: int = 3) ->
 
 def company_trend_groups(quotes: DataFrame, rule: TrendRule = TrendRule(digits=0)) -> DataFrame:
     """The trend report by company name, in whole percent. Two share classes count as two members."""
-    endpoints = year_endpoints(quotes, rule.since, F.min("name").alias("name"))
+    endpoints = year_endpoints(quotes, rule.since, measures.company_name())
     groups = consecutive_years(yearly_changes(endpoints, rule), rule).groupBy(*rule.pattern).agg(
         F.min("ticker").alias("first_member"),
         F.sort_array(F.collect_list(F.coalesce("name", "ticker"))).alias("names"),

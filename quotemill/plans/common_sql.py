@@ -67,11 +67,13 @@ def split_lines(table: str, separator: str, names: list[str]) -> str:
 def parsed(name: str, text: str) -> str:
     """A text field as the type of the named column, or null if it is not written strictly as one."""
     if name in PRICE_COLUMNS:
-        return f"(CASE WHEN regexp_full_match({text}, '{DECIMAL_NUMBER}') THEN {finite(f'try_cast({text} AS DOUBLE)')} END)"
+        number = finite(f"try_cast({text} AS DOUBLE)")
+        return f"(CASE WHEN regexp_full_match({text}, '{DECIMAL_NUMBER}') THEN {number} END)"
     if name == "volume":
         return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS BIGINT) END)"
     if name == "date":
-        return rf"(CASE WHEN regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} >= '0001' THEN try_cast({text} AS DATE) END)"
+        well_formed = rf"regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} >= '0001'"
+        return f"(CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END)"
     return text
 
 

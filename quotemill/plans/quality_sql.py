@@ -62,7 +62,8 @@ FROM days WINDOW w AS (PARTITION BY ticker ORDER BY date) QUALIFY ratio >= 1.4 O
 
 COMPANY_HISTORY = f"""
 WITH days AS (
-    SELECT * FROM (SELECT ticker, date, nullif(COLUMNS(['exchange', 'name', 'sector', 'industry']), '') FROM {_IDENTIFIED})
+    SELECT *
+    FROM (SELECT ticker, date, nullif(COLUMNS(['exchange', 'name', 'sector', 'industry']), '') FROM {_IDENTIFIED})
     QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY exchange, name, sector, industry) = 1),
 starts AS (
     SELECT * FROM days
@@ -102,13 +103,13 @@ WHERE close <> old_close
 _YEARLY_CHANGE = sql.change(sql.FIRST_CLOSE, sql.LAST_CLOSE)
 
 CLEANING_IMPACT = f"""
-WITH judged AS {sql.usable(f"({VALIDATED_PRICES})")}
+WITH checked AS {sql.usable(f"({VALIDATED_PRICES})")}
 SELECT * FROM (
     SELECT ticker, year, count(*) AS price_rows, count(*) FILTER (status NOT IN ('ok', 'duplicate')) AS invalid_rows,
            {_YEARLY_CHANGE} AS raw_change
-    FROM judged GROUP BY ticker, year)
+    FROM checked GROUP BY ticker, year)
 LEFT JOIN (
-    SELECT ticker, year, {_YEARLY_CHANGE} AS clean_change FROM judged WHERE status = 'ok' GROUP BY ticker, year)
+    SELECT ticker, year, {_YEARLY_CHANGE} AS clean_change FROM checked WHERE status = 'ok' GROUP BY ticker, year)
 USING (ticker, year)
 WHERE raw_change IS DISTINCT FROM clean_change
 """

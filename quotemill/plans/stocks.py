@@ -28,7 +28,8 @@ def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the endpoints, extremes and totals of each ticker and year as a table."""
     summary = yearly.ticker_year_summary(read_table(spark, data_dir, "quotes"))
-    return catalog.materialize_table(summary, scratch.unique_name("ticker_year_summary"), scratch.new_path(spark, "table"))
+    table, location = scratch.unique_name("ticker_year_summary"), scratch.new_path(spark, "table")
+    return catalog.materialize_table(summary, table, location)
 
 
 def join_year_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from quotemill.plans import industries_sql, stocks_sql, trends_sql
 
 REPORT_PREVIEWS = f"""
 SELECT * FROM (
-    SELECT 'stock_yearly_stats' AS report, (row_number() OVER (ORDER BY ticker, year, name NULLS FIRST))::INT AS position,
+    SELECT 'stock_yearly_stats' AS report,
+           (row_number() OVER (ORDER BY ticker, year, name NULLS FIRST))::INT AS position,
            ticker AS subject, name AS detail, year, percentage_change AS change
     FROM ({stocks_sql.STOCK_YEARLY_STATS})
     UNION ALL

@@ -66,7 +66,8 @@ FROM paired WHERE market IS NOT NULL GROUP BY ticker HAVING count(*) >= 30
 DRAWDOWN_EPISODES = f"""
 WITH closes AS {sql.daily_steps()},
 peaks AS (
-    SELECT ticker, date AS peak_date, close AS peak_close, lead(date) OVER (PARTITION BY ticker ORDER BY date) AS next_peak
+    SELECT ticker, date AS peak_date, close AS peak_close,
+           lead(date) OVER (PARTITION BY ticker ORDER BY date) AS next_peak
     FROM (SELECT * FROM closes QUALIFY close = max(close) OVER (PARTITION BY ticker ORDER BY date)))
 SELECT peaks.ticker, peak_date, peak_close, first(date ORDER BY close, date) AS trough_date, min(close) AS trough_close,
        next_peak AS recovery_date, (peak_close - min(close)) / peak_close * 100 AS depth

@@ -72,7 +72,7 @@ def untyped_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     return _text_fields(lines, layout).where("shape IS NULL OR shape = 'field_count'").select(*layout.schema.names)
 
 
-def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's typed columns and `reason`, which is null for a good line."""
     parsed, values = {}, {name: name for name in layout.schema.names}
     faults = [f"WHEN {name} IS NULL THEN 'missing_value'" for name in layout.required]
@@ -90,9 +90,9 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def typed_rows(lines: DataFrame, layout: Layout, keep: tuple[str, ...] = ()) -> DataFrame:
     """The good lines as typed rows, led by the input columns named in `keep`."""
-    return judge_lines(lines, layout).where(F.isnull("reason")).select(*keep, *layout.schema.names)
+    return check_lines(lines, layout).where(F.isnull("reason")).select(*keep, *layout.schema.names)
 
 
 def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Exactly the lines that `typed_rows` drops, each with the first reason that applies."""
-    return judge_lines(lines, layout).where(F.isnotnull("reason")).select(*lines.columns, "reason")
+    return check_lines(lines, layout).where(F.isnotnull("reason")).select(*lines.columns, "reason")

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotemill.functions.parsing import DOUBLED_QUOTES
 from quotemill.storage import folders
 
-# Quotes are doubled, backslashes and outer spaces are plain text, and a null is an empty field.
+# Outer spaces are part of a value, and a null or empty string is an empty field.
 _DIALECT = {
+    **DOUBLED_QUOTES,
     "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

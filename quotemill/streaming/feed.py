@@ -122,7 +122,8 @@ class FeedLateness(StreamJob):
             F.datediff(sent_day, "date").alias("delay"),
         )
         # A delivery is a row with only its day. A message's first delivery adds a second row, with its details.
-        events = deliveries.dropDuplicates(["feed_id"]).unionByName(deliveries.select("sent_day"), allowMissingColumns=True)
+        messages = deliveries.dropDuplicates(["feed_id"])
+        events = messages.unionByName(deliveries.select("sent_day"), allowMissingColumns=True)
         figures = events.groupBy("sent_day").agg(
             F.count_if(F.isnull("feed_id")).alias("deliveries"),
             F.count("feed_id").alias("messages"),

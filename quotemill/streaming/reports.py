@@ -28,7 +28,7 @@ class IndustryReport(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.stocks = self.table(
-            "stocks", f"{_ENDPOINTS}, sector string, industry string, volume long", *yearly.STOCK_YEAR, *industry.INDUSTRY
+            "stocks", f"{_ENDPOINTS}, sector string, industry string, volume long", "ticker", *industry.INDUSTRY_YEAR
         )
         self.report = self.table(
             "report",
@@ -45,16 +45,14 @@ class IndustryReport(StreamJob):
         return self.report.read()
 
     def _update(self, quotes: DataFrame, batch_id: int) -> None:
-        unnamed = {"name": F.lit(None).cast("string"), "open": F.lit(None).cast("double")}
-        fresh = industry.industry_stocks(quotes.withColumns(unnamed)).select(*self.stocks.key, "first", "last", "volume")
+        fresh = industry.industry_stocks(quotes)
         fold_batch(self.stocks, batch_id, fresh, lambda rows: _merge_endpoints(rows, self.stocks.key, "volume"))
 
         stocks = self.stocks.changes(batch_id)
         if batch_id > 0:
             touched = stocks.select(*self.report.key).distinct()
             stocks = join_lookup(self.stocks.read_period_of(stocks), touched, self.report.key, "left_semi")
-        figures = industry.industry_figures(stocks.withColumns(unnamed), industry.industry_change())
-        self.report.upsert(figures.drop("gainer_name", "volume_name"), batch_id)
+        self.report.upsert(industry.industry_figures(stocks, industry.industry_change(), labels=["ticker"]), batch_id)
 
 
 class TrendGroups(StreamJob):
@@ -90,7 +88,8 @@ class TrendGroups(StreamJob):
 
         # A group can change only if one of the batch's tickers had its pattern before or has it now.
         tickers = self.stocks.changes(batch_id).select("ticker")
-        had, has = (self._windows(s.join(tickers, "ticker", "left_semi")) for s in (self.stocks.read(before=batch_id), now))
+        before = self.stocks.read(before=batch_id)
+        had, has = (self._windows(stocks.join(tickers, "ticker", "left_semi")) for stocks in (before, now))
         with cached(had.union(has).select(*self.rule.pattern).distinct()) as patterns:
             members = join_lookup(self._windows(now), patterns, self.rule.pattern, "left_semi")
             touched = patterns.select("start_year", F.array(*self.rule.change_columns).alias("changes"))

@@ -55,7 +55,8 @@ def _quotes(dice: random.Random) -> list[dict]:
     for row in dice.sample(rows, 900):
         column = dice.choice(list(_ODD_VALUES))
         rows.append(row | {column: dice.choice(_ODD_VALUES[column])})
-    rows += [quote("ZERO", "2005-01-03", 0.0, industry="VOID", volume=None, open=None), dict.fromkeys(schemas.QUOTES.names)]
+    rows.append(quote("ZERO", "2005-01-03", 0.0, industry="VOID", volume=None, open=None))
+    rows.append(dict.fromkeys(schemas.QUOTES.names))
     rows += [quote("HOT", "2010-06-01", 20.0)] * 500 + dice.sample(rows, 200)
     rows += [quote("HOT", "2010-01-04", 19 + venue / 256, volume=venue) for venue in range(500)]
     dice.shuffle(rows)
@@ -102,7 +103,8 @@ def _lines(dice: random.Random, rows: list[dict], names: list[str], separator: s
 def build_tables(seed: int = 7) -> dict[str, list[dict]]:
     dice = random.Random(seed)
     quotes = _quotes(dice)
-    prices = [row | {"adj_close": row["close"] and row["close"] * dice.choice([1] * 30 + [0.5, 0.75])} for row in quotes]
+    adjustments = [1] * 30 + [0.5, 0.75]
+    prices = [row | {"adj_close": row["close"] and row["close"] * dice.choice(adjustments)} for row in quotes]
     companies = list({row["ticker"]: row for row in quotes if row["ticker"] not in (None, "W1")}.values())
     companies.append(quote("UNPRICED", None, None))
     return {

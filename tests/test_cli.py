@@ -3,7 +3,8 @@
 import pytest
 
 from quotemill import cli
-from tests.support import text_lines
+from quotemill.storage import exports
+from tests.support import frame, text_lines, years_with_changes
 
 
 def test_prepare_then_report(spark, tmp_path, capsys):
@@ -29,4 +30,16 @@ def test_list_and_help(capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main(["--help"])
     printed = capsys.readouterr().out
-    assert all(name in printed for name in ("trend_groups", *cli.JOBS))
+    assert all(name in printed for name in ("trend_groups", *cli.JOBS, *cli.STREAMS))
+
+
+def test_a_table_job_and_a_stream_take_text_and_rule_options(spark, tmp_path, capsys):
+    quotes, export = str(tmp_path / "quotes"), str(tmp_path / "export")
+    rows = years_with_changes("A", {1990: 1.2, 1991: 2.0}) + years_with_changes("B", {1990: 0.9, 1991: 2.0})
+    exports.write_csv(frame(spark, rows), quotes)
+    rule = ["--since", "1990", "--length", "2", "--digits", "0"]
+
+    cli.main(["--show", "0", "export-trends", quotes, export, *rule])
+    assert text_lines(export) == ["[A, B]\t[1, 2]\t[1990, 1991]"]
+    cli.main(["stream-trends", quotes, str(tmp_path / "job"), *rule])
+    assert "[A, B]" in capsys.readouterr().out

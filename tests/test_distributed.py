@@ -27,7 +27,8 @@ def largest_partition(result) -> int:
 def test_spread_join_equals_plain_join(spark, how):
     key = F.expr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN id % 50 END")
     rows = spark.range(0, 6000, numPartitions=20).select(key.alias("key"), (F.col("id") % 2).alias("value"))
-    lookup = small_frame(spark, [(7, "hot"), (7, "twice"), (8, "cold"), (None, "null"), (99, "unused")], "key long, tag string")
+    tags = [(7, "hot"), (7, "twice"), (8, "cold"), (None, "null"), (99, "unused")]
+    lookup = small_frame(spark, tags, "key long, tag string")
     spread = joins.join_lookup(rows, lookup, ["key"], how, rows_per_slice=100)
     assert Counter(tuples(spread)) == Counter(tuples(rows.join(lookup, ["key"], how)))
 
@@ -67,7 +68,8 @@ def test_exact_median(spark, grouped_values):
 
 
 def test_ranks_and_totals(spark, grouped_values):
-    ranked = ordering.with_rank_and_totals(small_frame(spark, grouped_values, "g int, n int, v double"), ["g"], "v", ["n"])
+    rows = small_frame(spark, grouped_values, "g int, n int, v double")
+    ranked = ordering.with_rank_and_totals(rows, ["g"], "v", ["n"])
     expected = []
     for g, n, v in grouped_values:
         group = [row for row in grouped_values if row[0] == g]
@@ -86,14 +88,15 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
         merged = reach[left] | reach[right]
         reach.update(dict.fromkeys(merged, merged))
     edges = small_frame(spark, [(max(link), min(link)) for link in links], "node int, parent int")
-    assert_same_rows(tuples(components.connected_components(edges)), [(node, min(all_)) for node, all_ in reach.items()])
+    expected = [(node, min(reached)) for node, reached in reach.items()]
+    assert_same_rows(tuples(components.connected_components(edges)), expected)
 
 
 def assert_exact_neighbours(found: list[tuple], points: list[tuple], count: int) -> None:
     places = {(space, name): np.array(place) for space, name, *place in points}
     expected = []
     for (space, name), place in places.items():
-        others = np.array([at for key, at in places.items() if key[0] == space and key[1] != name]).reshape(-1, len(place))
+        others = np.reshape([at for key, at in places.items() if key[0] == space and key[1] != name], (-1, len(place)))
         nearest = np.sort(np.linalg.norm(others - place, axis=1))[:count]
         expected += [(space, name, position, float(distance)) for position, distance in enumerate(nearest, 1)]
     assert_same_rows([(space, name, position, distance) for space, name, position, _, distance in found], expected)
@@ -107,11 +110,13 @@ def assert_exact_neighbours(found: list[tuple], points: list[tuple], count: int)
 @pytest.mark.parametrize("points_per_cell", [60, neighbours.POINTS_PER_CELL])
 def test_nearest_neighbours(spark, points_per_cell):
     dice = np.random.default_rng(1)
-    places = np.vstack([dice.standard_cauchy((700, 3)), dice.normal(5, 1e-6, (200, 3)), np.zeros((400, 3)), np.ones((2, 3))])
+    scattered, huddled = dice.standard_cauchy((700, 3)), dice.normal(5, 1e-6, (200, 3))
+    places = np.vstack([scattered, huddled, np.zeros((400, 3)), np.ones((2, 3))])
     points = [(1, f"P{number}", *place) for number, place in enumerate(places.tolist())]
     points += [(2, "ALONE", 0.0, 0.0, 0.0), (3, "A", 0.0, 0.0, 0.0), (3, "B", 3.0, 4.0, 0.0)]
     table = small_frame(spark, points, "space int, id string, x double, y double, z double")
-    assert_exact_neighbours(tuples(neighbours.nearest_neighbours(table, ["x", "y", "z"], 3, points_per_cell)), points, 3)
+    found = neighbours.nearest_neighbours(table, ["x", "y", "z"], 3, points_per_cell)
+    assert_exact_neighbours(tuples(found), points, 3)
 
 
 def test_similar_stocks(spark, awkward_dir):

@@ -67,7 +67,8 @@ def test_direction_model_minimises_its_loss(spark, data_dir):
     both = rows.df().merge(predicted, how="outer", validate="1:1")
     np.testing.assert_array_equal(both.rose.astype(float), both.outcome)
 
-    x, logit = np.column_stack([np.ones(len(both)), both.older, both.newer]), np.log(both.probability / (1 - both.probability))
+    x = np.column_stack([np.ones(len(both)), both.older, both.newer])
+    logit = np.log(both.probability / (1 - both.probability))
     weights = np.linalg.lstsq(x, logit)[0]
     np.testing.assert_allclose(x @ weights, logit, atol=1e-9)
     training = (both.year < 2015) & both.outcome.notna()
@@ -76,7 +77,8 @@ def test_direction_model_minimises_its_loss(spark, data_dir):
 
 
 def test_fits_without_a_unique_answer_are_none(spark):
-    rows = small_frame(spark, [(n / 10, n / 5, 0.1, n % 3 / 1, True) for n in range(9)], "x double, twice double, same double, y double, up boolean")
+    values = [(n / 10, n / 5, 0.1, float(n % 3), True) for n in range(9)]
+    rows = small_frame(spark, values, "x double, twice double, same double, y double, up boolean")
     assert forecasts.fit_least_squares(rows, ["x", "twice"], "y") is None
     assert forecasts.fit_least_squares(rows, ["x", "same"], "y") is None
     assert forecasts.fit_least_squares(rows.limit(1), ["x"], "y") is None
@@ -110,7 +112,8 @@ def test_clusters_are_settled_tight_and_repeatable(spark, data_dir):
 def test_shapes_that_the_seed_sample_missed_get_their_own_clusters(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_SEED_SAMPLE", 2)
     changes = [0.1] * 40 + [50.0, -50.0]
-    rows = [row for n, c in enumerate(changes) for row in years_with_changes(f"T{n}", dict.fromkeys((2000, 2001, 2002), c))]
+    steady = (dict.fromkeys((2000, 2001, 2002), change) for change in changes)
+    rows = [row for number, years in enumerate(steady) for row in years_with_changes(f"T{number}", years)]
     clusters = clustering.cluster_trends(frame(spark, rows)).toPandas()
     assert sorted(clusters.cluster.unique()) == [0, 1, 2]
     assert clusters.distance.max() < 1e-9
@@ -167,17 +170,19 @@ def test_sector_guesses_depend_on_the_name_alone(spark):
     assert {row.predicted_sector for row in sectors.predict_sector(table.where("ticker < 'B'")).collect()} == {None}
 
 
-def test_planted_errors_are_found_and_judged_by_kind_of_stock(spark):
+def test_planted_errors_are_found_and_weighed_by_kind_of_stock(spark):
     dice, rows = random.Random(2), {}
     for sector, swing in (("CALM", 0.004), ("WILD", 0.06)):
         for number in range(4):
             close = 50.0
             for days in range(250):
                 opening, close = close, close * math.exp(dice.gauss(0, swing))
-                low, high = min(opening, close) * (1 - dice.random() * swing), max(opening, close) * (1 + dice.random() * swing)
+                low = min(opening, close) * (1 - dice.random() * swing)
+                high = max(opening, close) * (1 + dice.random() * swing)
                 ticker, date = f"{sector}{number}", day("2010-01-01") + datetime.timedelta(days)
                 volume = dice.randrange(1000, 3000)
-                rows[ticker, days] = quote(ticker, date, close, open=opening, low=low, high=high, volume=volume, sector=sector)
+                values = {"open": opening, "low": low, "high": high, "volume": volume, "sector": sector}
+                rows[ticker, days] = quote(ticker, date, close, **values)
     prices = ("open", "close", "low", "high")
     # Every planted row still passes the fixed rules. The last is no more than a wild stock's usual day.
     planted = {("CALM0", 40): (prices, 10), ("CALM1", 90): (["volume"], 10_000), ("CALM2", 9): (["high"], 1.1)}
@@ -192,6 +197,8 @@ def test_planted_errors_are_found_and_judged_by_kind_of_stock(spark):
 
 def test_every_quote_gets_a_score(spark, data_dir):
     scored, quotes = models.quote_anomaly_scores(spark, data_dir), read_table(spark, data_dir, "quotes")
-    assert Counter(tuples(scored.select("ticker", "date", "volume"))) == Counter(tuples(quotes.select("ticker", "date", "volume")))
-    assert scored.where(F.col("score").between(0, anomalies.MAX_SCORE) & F.isnotnull("signal")).count() == quotes.count()
+    given = ["ticker", "date", "volume"]
+    assert Counter(tuples(scored.select(given))) == Counter(tuples(quotes.select(given)))
+    complete = F.col("score").between(0, anomalies.MAX_SCORE) & F.isnotnull("signal")
+    assert scored.where(complete).count() == quotes.count()
     assert scored.where("close <= 0 AND NOT anomalous").isEmpty()

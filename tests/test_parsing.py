@@ -22,8 +22,8 @@ def lines_of(spark, texts, file_name="quotes.csv"):
     return frame(spark, rows, schemas.LINES)
 
 
-def judged(spark, texts):
-    return delimited.judge_lines(lines_of(spark, texts), delimited.QUOTE_FILE).orderBy("line_id").collect()
+def checked(spark, texts):
+    return delimited.check_lines(lines_of(spark, texts), delimited.QUOTE_FILE).orderBy("line_id").collect()
 
 
 def test_each_line_gets_the_first_reason_that_applies(spark):
@@ -43,16 +43,17 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         GOOD.replace("2010-01-04", "2010-02-29"): "bad_date",
         GOOD.replace("2010", "0000"): "bad_date",
     }
-    assert {row.line: row.reason for row in judged(spark, cases)} == cases
+    assert {row.line: row.reason for row in checked(spark, cases)} == cases
 
 
 def test_no_line_stops_the_job(spark):
     long_name = GOOD.replace("Alpha, Inc.", '"' + 'x"";' * 100_000 + '"')
     run_together, unclosed = ";".join([GOOD] * 5_000), 'AAA;"' + "1;" * 50_000
-    rows = judged(spark, [long_name, run_together, ";" * 100_000, unclosed, '"' * 50_001, "\x00"])
+    rows = checked(spark, [long_name, run_together, ";" * 100_000, unclosed, '"' * 50_001, "\x00"])
     assert [row.reason for row in rows] == [None] + ["field_count"] * 5
     assert rows[0].name == 'x";' * 100_000
-    assert tuples(delimited.untyped_rows(lines_of(spark, [run_together]), delimited.QUOTE_FILE)) == [tuple(GOOD.split(";"))]
+    as_text = delimited.untyped_rows(lines_of(spark, [run_together]), delimited.QUOTE_FILE)
+    assert tuples(as_text) == [tuple(GOOD.split(";"))]
 
 
 def test_kept_lines_do_not_depend_on_the_columns_used(spark):
@@ -91,7 +92,7 @@ def altered_lines(draw) -> str:
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(st.lists(altered_lines(), min_size=120, max_size=120))
 def test_agrees_with_plain_python(spark, texts):
-    parsed = [None if row.reason else tuple(row[name] for name in schemas.QUOTES.names) for row in judged(spark, texts)]
+    parsed = [None if row.reason else tuple(row[name] for name in schemas.QUOTES.names) for row in checked(spark, texts)]
     assert list(zip(texts, parsed, strict=True)) == [(text, parse_plainly(text)) for text in texts]
 
 
@@ -104,7 +105,8 @@ def test_company_attributes_can_be_marked_missing(spark):
 def test_reads_plain_text_files(spark, tmp_path):
     (tmp_path / "a b.csv").write_bytes(f"{';'.join(schemas.QUOTES.names)}\r\n{GOOD}\r\n\r\n".encode())
     (tmp_path / "c.csv").write_text(GOOD.replace("Alpha", "Älpha"), encoding="utf-8")
-    assert sorted(row.name for row in ingest.read_quotes(spark, str(tmp_path)).collect()) == ["Alpha, Inc.", "Älpha, Inc."]
+    quotes = ingest.read_quotes(spark, str(tmp_path)).collect()
+    assert sorted(row.name for row in quotes) == ["Alpha, Inc.", "Älpha, Inc."]
     lines = read_lines(spark, str(tmp_path)).collect()
     assert sorted(row.file_name for row in lines) == ["a b.csv"] * 3 + ["c.csv"]
     assert len({row.line_id for row in lines}) == 4

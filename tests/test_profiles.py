@@ -12,7 +12,8 @@ from quotemill.session import small_frame
 from quotemill.sources.tables import read_table
 from tests.support import duck, tuples
 
-TRADED = "(SELECT *, year(date) AS year FROM quotes WHERE ticker NOTNULL AND date NOTNULL AND volume > 0 AND sector <> '')"
+TRADED = """(
+    SELECT *, year(date) AS year FROM quotes WHERE ticker NOTNULL AND date NOTNULL AND volume > 0 AND sector <> '')"""
 
 
 @pytest.fixture(params=["awkward_dir", "large_sample_dir"])
@@ -29,7 +30,8 @@ def test_column_distincts(spark, data_dir):
         SELECT column_name, (SELECT count(*) FROM quotes) - missing, distinct_values
         FROM ({profiles_sql.COLUMN_PROFILES}) WHERE source = 'quotes'
         UNION ALL
-        SELECT 'ticker_date', count(*), count(DISTINCT (ticker, date)) FROM quotes WHERE ticker <> '' AND date NOTNULL""")
+        SELECT 'ticker_date', count(*), count(DISTINCT (ticker, date))
+        FROM quotes WHERE ticker <> '' AND date NOTNULL""")
     expected = [(name, values, about(distinct)) for name, values, distinct in sorted(exact.fetchall())]
     assert sorted(tuples(profiles.approx_column_distincts(spark, data_dir))) == expected
 
@@ -57,7 +59,7 @@ def test_frequent_values(spark, data_dir):
         FROM (UNPIVOT (SELECT ticker, name AS company, sector, industry FROM quotes) ON *)
         WHERE value <> '' GROUP BY name, value""")
     exact = {(name.replace("company", "name"), value): (count, rows) for name, value, count, rows in shares.fetchall()}
-    estimates = {(name, value): count for name, value, count in tuples(profiles.approx_frequent_values(spark, data_dir))}
+    estimates = {row[:2]: row[2] for row in tuples(profiles.approx_frequent_values(spark, data_dir))}
     assert set(estimates) >= {key for key, (count, rows) in exact.items() if count >= 0.01 * rows}
     for key, estimate in estimates.items():
         count, rows = exact[key]
@@ -68,7 +70,8 @@ def test_frequent_values(spark, data_dir):
 def test_a_frequent_value_is_found_among_very_many_rare_ones(spark):
     ticker = F.expr("CASE WHEN id < 3000 THEN 'EARLY' WHEN id % 250 = 0 THEN 'MINOR' ELSE string(id) END")
     rows = spark.range(0, 300_000, numPartitions=4).select(ticker.alias("ticker"))
-    assert tuples(sketches.approx_frequent_values(rows, ("ticker",))) == [("ticker", "EARLY", pytest.approx(3000, abs=1500))]
+    found = sketches.approx_frequent_values(rows, ("ticker",))
+    assert tuples(found) == [("ticker", "EARLY", pytest.approx(3000, abs=1500))]
 
 
 def test_active_tickers(spark, data_dir):
@@ -84,7 +87,9 @@ def test_active_tickers(spark, data_dir):
 
 
 def test_active_tickers_over_any_span(spark, data_dir):
-    exact = duck(data_dir).sql(f"SELECT sector, count(DISTINCT ticker) FROM {TRADED} WHERE year BETWEEN 2003 AND 2011 GROUP BY 1")
+    exact = duck(data_dir).sql(
+        f"SELECT sector, count(DISTINCT ticker) FROM {TRADED} WHERE year BETWEEN 2003 AND 2011 GROUP BY sector"
+    )
     summaries = sketches.active_ticker_summaries(read_table(spark, data_dir, "quotes"))
     estimates = dict(tuples(sketches.active_tickers_between(summaries, 2003, 2011)))
     assert estimates == {sector: about(count) for sector, count in exact.fetchall()}

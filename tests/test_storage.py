@@ -13,11 +13,13 @@ from tests.support import assert_same_rows, frame, quote, stopping_before_publis
 
 
 def test_text_export_loses_no_value(spark, tmp_path):
-    names = ['a;"b"', " outer ", "tab\t", "\\", '\\"', '"', '""', "one\ntwo", "one\r\ntwo", "\r", "#", "株\U0001f4c8", "null"]
+    names = ['a;"b"', " outer ", "tab\t", "\\", '\\"', '"', '""', "#", "株\U0001f4c8", "null"]
+    names += ["one\ntwo", "one\r\ntwo", "\r"]
     rows = [quote(name, "1970-01-02", 11.579999923706055, name=name, industry=name, volume=2**62) for name in names]
     rows += [dict.fromkeys(schemas.QUOTES.names)] * 2 + [quote("N", "0001-01-01", float("nan"), low=-float("inf"))]
     exports.write_csv(frame(spark, rows), str(tmp_path / "out"))
-    assert_same_rows(exports.read_csv(spark, str(tmp_path / "out"), schemas.QUOTES).toArrow().to_pylist(), frame(spark, rows).toArrow().to_pylist())
+    read_back = exports.read_csv(spark, str(tmp_path / "out"), schemas.QUOTES)
+    assert_same_rows(read_back.toArrow().to_pylist(), frame(spark, rows).toArrow().to_pylist())
 
 
 def test_text_export_format(spark, tmp_path):

@@ -71,7 +71,8 @@ def test_batches_stops_and_replays(spark, awkward_dir, inbox, tmp_path, kind):
     deliver(inbox, rows[:0])
     assert assert_matches_sql(restart(), statement, awkward_dir) > 0
     if kind is loading.QuoteLoader:
-        assert_matches_sql(kind(spark, str(tmp_path / "job")).quarantine(), ingest_sql.REJECTED_QUOTE_LINES, awkward_dir)
+        quarantine = kind(spark, str(tmp_path / "job")).quarantine()
+        assert_matches_sql(quarantine, ingest_sql.REJECTED_QUOTE_LINES, awkward_dir)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 

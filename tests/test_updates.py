@@ -51,7 +51,8 @@ def test_the_feed_merges_alike_in_any_pieces(spark, awkward_dir, tmp_path):
     assert_same_rows(tuples(stored.drop("sent_at", "feed_id")), first)
 
     for piece in (feed.where(~late), feed):
-        assert_matches_sql(updates.merge_price_feed(prices, piece, str(tmp_path)), quality_sql.MERGED_PRICES, awkward_dir)
+        merged = updates.merge_price_feed(prices, piece, str(tmp_path))
+        assert_matches_sql(merged, quality_sql.MERGED_PRICES, awkward_dir)
     assert updates.merged_prices_table(spark, str(tmp_path)).changes(2).isEmpty()
 
 
