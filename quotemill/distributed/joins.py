@@ -1,15 +1,17 @@
 """Joining many rows to a lookup without sending a hot key's rows to one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotemill.session import small_frame
+from quotemill.session import shuffle_partitions, small_frame
 from quotemill.storage.scratch import materialize
 
-ROWS_PER_SLICE = 500_000
+ROWS_PER_SLICE = 20_000
+_SLICES_PER_PARTITION = 8
 # Spark's broadcast threshold is meant for estimates from compressed files. Rows in memory are about
 # this many times larger, so a measured size may be too: 80 MB under the default of 10 MB.
 _MEASURED_PER_ESTIMATED = 8
@@ -37,7 +39,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     """
     key_hash = F.xxhash64(*keys).alias("_key")
     heaviest = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_slice).orderBy(F.desc("count"))
-    hot = [(key, -(-count // rows_per_slice)) for key, count in heaviest.take(_MAX_HOT_KEYS)]
+    most_slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
+    hot = [(key, min(math.ceil(count / rows_per_slice), most_slices)) for key, count in heaviest.take(_MAX_HOT_KEYS)]
     if not hot:
         return rows.join(lookup, keys, how)
 

@@ -48,14 +48,15 @@ def refresh_yearly_stats(prices: DataFrame, price_feed: DataFrame, table_path: s
     table = yearly_stats_table(prices.sparkSession, table_path)
     stock_year = list(yearly.STOCK_YEAR)
     if table.is_new():
-        table.upsert(yearly.stock_yearly_stats(prices, ["ticker"]).withColumn("old_change", F.col("percentage_change")))
+        stats = yearly.stock_yearly_stats(prices, described_by=())
+        table.upsert(stats.withColumn("old_change", F.col("percentage_change")))
 
     needed = ["ticker", "date", "close", "low", "high", "volume"]
     winners = materialize(feed.winning_messages(price_feed.select(*needed, *feed.MESSAGE_ORDER)))
     touched = winners.select("ticker", year_of()).distinct()
     affected = join_lookup(usable(prices).select(*needed, year_of()), touched, stock_year, "left_semi")
     merged = feed.other_days(affected.select(*needed), winners).union(winners.select(*needed))
-    refreshed = yearly.stock_yearly_stats(merged, ["ticker"])
+    refreshed = yearly.stock_yearly_stats(merged, described_by=())
 
     table.upsert(refreshed.join(table.changes(0).select(*stock_year, "old_change"), stock_year, "left"))
     return table.changes(table.versions()[-1])

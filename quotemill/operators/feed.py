@@ -4,7 +4,7 @@ Of several messages about one stock and day, the one sent last wins, then the on
 id. Picking winners is a maximum, so it gives the same result in any order and in any pieces.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
@@ -14,6 +14,8 @@ from quotemill.storage.scratch import materialize
 
 STOCK_DAY = ("ticker", "date")
 MESSAGE_ORDER = ("sent_at", "feed_id")
+_IS_RECORD = "previous_high IS NULL OR close > previous_high"
+_HEATS_PER_DAY = 256
 
 
 def winning_messages(messages: DataFrame) -> DataFrame:
@@ -65,22 +67,29 @@ def feed_corrections(prices: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _records_only(rows: DataFrame, sequence: WindowSpec) -> DataFrame:
+    """Raise `previous_high` to the highest close before each row in a sequence, and keep the rows above it."""
+    earlier = F.max("close").over(sequence.rowsBetween(Window.unboundedPreceding, -1))
+    raised = rows.withColumn("previous_high", F.greatest("previous_high", earlier))
+    return raised.where(_IS_RECORD)
+
+
 def record_chain(messages: DataFrame) -> DataFrame:
     """Each ticker's first message and every message that tops all earlier closes, with `previous_high`.
 
     A ticker's messages are never sorted as a whole. The high before each day of sending comes from
-    one row per day, and only messages above that high are then ordered within their day.
+    one row per day. The messages above it are dealt into heats, and since a record of the day is
+    also a record of its heat, only the few winners of the heats are ordered within their day.
     """
     sending_day = ["ticker", "sent_day"]
     dated = usable(messages).withColumn("sent_day", F.col("sent_at").cast("date"))
-    earlier_days = Window.partitionBy("ticker").orderBy("sent_day").rowsBetween(Window.unboundedPreceding, -1)
-    is_record = F.isnull("previous_high") | (F.col("close") > F.col("previous_high"))
-
-    day_highs = dated.groupBy(*sending_day).agg(F.max("close").alias("close"))
-    record_days = day_highs.withColumn("previous_high", F.max("close").over(earlier_days)).where(is_record)
-    candidates = join_lookup(dated, record_days.drop("close"), sending_day).where(is_record).distinct()
+    day_highs = dated.groupBy(*sending_day).agg(
+        F.max("close").alias("close"), F.lit(None).cast("double").alias("previous_high")
+    )
+    record_days = _records_only(day_highs, Window.partitionBy("ticker").orderBy("sent_day")).drop("close")
+    candidates = join_lookup(dated, record_days, sending_day).where(_IS_RECORD).distinct()
 
-    same_day = Window.partitionBy(*sending_day).orderBy(*MESSAGE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    previous_high = F.greatest("previous_high", F.max("close").over(same_day))
-    records = candidates.withColumn("previous_high", previous_high).where(is_record)
+    heat = F.pmod(F.xxhash64("feed_id"), F.lit(_HEATS_PER_DAY))
+    finalists = _records_only(candidates, Window.partitionBy(*sending_day, heat).orderBy(*MESSAGE_ORDER))
+    records = _records_only(finalists, Window.partitionBy(*sending_day).orderBy(*MESSAGE_ORDER))
     return records.select(*messages.columns, "previous_high")

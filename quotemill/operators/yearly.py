@@ -16,9 +16,10 @@ STOCK_FIGURES = ("percentage_change", "min_price", "max_price", "avg_volume")
 STOCK_REPORT_ORDER = ("ticker", "year", "name")
 
 
-def stock_yearly_stats(daily: DataFrame, stock: Sequence[str] = ("ticker", "name")) -> DataFrame:
-    """The stock report: change, lowest price, highest price and mean volume per stock and year."""
-    return usable(daily).groupBy(*stock, year_of()).agg(*measures.stock_figures())
+def stock_yearly_stats(daily: DataFrame, described_by: Sequence[str] = ("name",)) -> DataFrame:
+    """The stock report: change, lowest price, highest price and mean volume per ticker, description and year."""
+    stats = usable(daily).groupBy("ticker", year_of(), *described_by).agg(*measures.stock_figures())
+    return stats.select("ticker", *described_by, "year", *STOCK_FIGURES)
 
 
 def stock_history(quotes: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def test_the_feed_merges_alike_in_any_pieces(spark, awkward_dir, tmp_path):
 def test_refreshed_statistics_equal_a_full_recomputation(spark, awkward_dir, tmp_path):
     prices, feed = read_table(spark, awkward_dir, "prices"), read_table(spark, awkward_dir, "price_feed")
     merged = updates.merge_price_feed(prices, feed, str(tmp_path / "prices"))
-    expected = tuples(yearly.stock_yearly_stats(merged, ["ticker"]))
+    expected = tuples(yearly.stock_yearly_stats(merged, described_by=()))
     table = updates.yearly_stats_table(spark, str(tmp_path / "stats"))
 
     updates.refresh_yearly_stats(prices, feed.where(F.hour("sent_at") > 12), table.path)
