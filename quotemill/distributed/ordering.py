@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import band
+from quotemill.distributed.joins import join_lookup
 from quotemill.storage.scratch import materialize
 
 # `monotonically_increasing_id` keeps the row's number within its partition in the lower 33 bits.
 _ROW_BITS = 33
-_SLICES_PER_TIE = 256
 
 
 def with_position(frame: DataFrame, *order: Column | str) -> DataFrame:
@@ -35,50 +34,30 @@ def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> D
     return first.withColumn("position", F.monotonically_increasing_id() + 1)
 
 
-def with_rank_and_totals(frame: DataFrame, group: Sequence[str], value: str, totals: Sequence[str]) -> DataFrame:
-    """Add `rank` by `value` descending, `group_rows`, and `group_<name>`: the group's sum of each total.
+def ordered_within(frame: DataFrame, group: Sequence[str], value: str, identity: str) -> DataFrame:
+    """The stored rows with a `position` that runs through each group by falling value, nulls last.
 
-    Ties share a rank and a null value has none. Rows are ranked inside narrow bands of the value,
-    and only one summary row per band is ordered across the group. The bands of zero and of null
-    can be large, but hold nothing to order, so they are cut further.
+    `identity` tells the rows of a group apart, so that even a long run of equal values is split over tasks.
     """
-    tied = F.coalesce(F.col(value) == 0, F.lit(True))
-    tie_slice = F.when(tied, F.pmod(F.xxhash64(*frame.columns), F.lit(_SLICES_PER_TIE))).otherwise(0)
-    banded = frame.withColumns({"_band": F.coalesce(band(value), F.lit(float("-inf"))), "_slice": tie_slice})
-    cell = [*group, "_band", "_slice"]
-
-    whole_group = Window.partitionBy(*group)
-    same_band = Window.partitionBy(*group, "_band")
-    cells = banded.groupBy(*cell).agg(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in totals))
-    higher = F.sum("rows").over(whole_group.orderBy(F.desc("_band"))) - F.sum("rows").over(same_band)
-    summaries = cells.select(
-        *cell,
-        higher.alias("_higher"),
-        *(F.sum(name).over(whole_group).alias(f"group_{name}") for name in ("rows", *totals)),
-    )
-
-    rank = F.col("_higher") + F.rank().over(Window.partitionBy(*cell).orderBy(F.desc(value)))
-    ranked = banded.join(summaries, cell).withColumn("rank", F.when(F.isnotnull(value), rank))
-    return ranked.drop("_band", "_slice", "_higher")
-
-
-def exact_median(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` of each group that has values. `frame` is read twice.
-
-    Counts per band show which one or two bands hold the middle; only their distinct values are sorted.
+    return with_position(frame, *group, F.desc_nulls_last(value), identity)
+
+
+def with_rank(ordered: DataFrame, group: Sequence[str], value: str, *totals: Column) -> DataFrame:
+    """Add `rank` and the group's aggregates `totals` to the result of `ordered_within`.
+
+    Ties share the rank of the first of them, and a null value has none.
     """
-    values = frame.where(F.isnotnull(value)).select(*group, value, band(value).alias("band"))
-    whole_group = Window.partitionBy(*group)
-    rows, below, size = F.col("count"), F.col("below"), F.col("size")
-    holds_middle = (2 * below <= size) & (2 * (below + rows) >= size)
-
-    bands = values.groupBy(*group, "band").count()
-    bands = bands.withColumns(
-        {"below": F.sum(rows).over(whole_group.orderBy("band")) - rows, "size": F.sum(rows).over(whole_group)}
-    )
-    middle_bands = bands.where(holds_middle).drop("count")
-
-    candidates = values.groupBy(*group, "band", value).count().join(middle_bands, [*group, "band"])
-    within_band = Window.partitionBy(*group, "band").orderBy(value)
-    middle = candidates.withColumn("below", below + F.sum(rows).over(within_band) - rows).where(holds_middle)
-    return middle.groupBy(*group).agg(F.avg(value).alias("median"))
+    groups = ordered.groupBy(*group).agg(F.min("position").alias("group_start"), *totals)
+    values = ordered.groupBy(*group, value).agg(F.min("position").alias("tie_start"), F.count("*").alias("tied"))
+    ties = values.where(F.col("tied") > 1).drop("tied")
+    placed = join_lookup(join_lookup(ordered, groups, group), ties, [*group, value], "left")
+    rank = F.when(F.isnotnull(value), F.coalesce("tie_start", "position") - F.col("group_start") + 1)
+    return placed.withColumn("rank", rank).drop("position", "group_start", "tie_start")
+
+
+def exact_median(ordered: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The `median` of each group that has values, from the result of `ordered_within`."""
+    known = ordered.where(F.isnotnull(value)).select(*group, value, "position")
+    middles = known.groupBy(*group).agg(((F.min("position") + F.max("position")) / 2).alias("middle"))
+    in_the_middle = join_lookup(known, middles, group).where(F.abs(F.col("position") - F.col("middle")) < 1)
+    return in_the_middle.groupBy(*group).agg(F.avg(value).alias("median"))

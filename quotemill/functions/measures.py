@@ -13,15 +13,25 @@ REPORT_DIGITS = 2
 
 
 def first_quote() -> Column:
-    """The group's earliest (date, close). Two partial results merge with `min`."""
+    """The group's earliest (date, close)."""
     return F.min(F.struct("date", "close"))
 
 
 def last_quote() -> Column:
-    """The group's latest (date, close). Two partial results merge with `max`."""
+    """The group's latest (date, close)."""
     return F.max(F.struct("date", "close"))
 
 
+def endpoints() -> list[Column]:
+    """The `first` and `last` quote with their dates, so that summaries can be merged later."""
+    return [first_quote().alias("first"), last_quote().alias("last")]
+
+
+def merged_endpoints(*totals: str) -> list[Column]:
+    """Over a group of summaries: their common `first` and `last` quote, and the sum of each named total."""
+    return [F.min("first").alias("first"), F.max("last").alias("last"), *(F.sum(name).alias(name) for name in totals)]
+
+
 def first_last_close() -> list[Column]:
     """`first_close` and `last_close`."""
     return [first_quote()["close"].alias("first_close"), last_quote()["close"].alias("last_close")]

@@ -31,11 +31,11 @@ def merge_price_feed(prices: DataFrame, price_feed: DataFrame, table_path: str)
     """
     table = merged_prices_table(prices.sparkSession, table_path)
     winners = materialize(feed.winning_messages(price_feed))
-    if table.is_new():
+    if not table.versions():
         original = feed.as_unmerged(prices)
         table.upsert(feed.other_days(original, winners).union(feed.feed_changes(original, winners)))
     else:
-        table.upsert(feed.feed_changes(table.read_period_of(winners), winners))
+        table.upsert(feed.feed_changes(table.read().where(table.in_period_of(winners)), winners))
     return table.read().select(*schemas.PRICES.names, "action")
 
 
@@ -47,7 +47,7 @@ def refresh_yearly_stats(prices: DataFrame, price_feed: DataFrame, table_path: s
     """
     table = yearly_stats_table(prices.sparkSession, table_path)
     stock_year = list(yearly.STOCK_YEAR)
-    if table.is_new():
+    if not table.versions():
         stats = yearly.stock_yearly_stats(prices, described_by=())
         table.upsert(stats.withColumn("old_change", F.col("percentage_change")))
 
@@ -58,5 +58,5 @@ def refresh_yearly_stats(prices: DataFrame, price_feed: DataFrame, table_path: s
     merged = feed.other_days(affected.select(*needed), winners).union(winners.select(*needed))
     refreshed = yearly.stock_yearly_stats(merged, described_by=())
 
-    table.upsert(refreshed.join(table.changes(0).select(*stock_year, "old_change"), stock_year, "left"))
-    return table.changes(table.versions()[-1])
+    version = table.upsert(refreshed.join(table.read().select(*stock_year, "old_change"), stock_year, "left"))
+    return table.changes(version)

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.distributed.ordering import exact_median, with_position, with_rank_and_totals
+from quotemill.distributed.ordering import exact_median, ordered_within, with_position, with_rank
 from quotemill.functions import measures
 from quotemill.functions.dates import year_of
 from quotemill.functions.numbers import finite, pct_change, round_to
 from quotemill.operators.selection import classified, usable
-from quotemill.storage.scratch import materialize
 
 INDUSTRY = ("sector", "industry")
 INDUSTRY_YEAR = (*INDUSTRY, "year")
@@ -20,10 +19,7 @@ def industry_stocks(quotes: DataFrame, *further: Column) -> DataFrame:
     """Per ticker, year and industry: its `first` and `last` quote, `volume` and any further aggregates."""
     # The ticker leads because it is the key that tells rows apart soonest when they are sorted.
     return classified(usable(quotes)).groupBy("ticker", year_of(), *INDUSTRY).agg(
-        measures.first_quote().alias("first"),
-        measures.last_quote().alias("last"),
-        F.sum("volume").alias("volume"),
-        *further,
+        *measures.endpoints(), F.sum("volume").alias("volume"), *further
     )
 
 
@@ -140,23 +136,17 @@ def industry_concentration(quotes: DataFrame) -> DataFrame:
 
 def stock_vs_industry(quotes: DataFrame) -> DataFrame:
     """Each stock's yearly change beside its industry's, with its rank and its share of the volume."""
-    stocks = industry_stocks(quotes).select(
-        *INDUSTRY_YEAR,
-        "ticker",
-        "volume",
-        F.col("first.close").alias("first_close"),
-        F.col("last.close").alias("last_close"),
-        stock_change().alias("stock_change"),
-    )
-    ranked = with_rank_and_totals(stocks, INDUSTRY_YEAR, "stock_change", ["first_close", "last_close", "volume"])
-    return ranked.select(
+    stocks = industry_stocks(quotes).withColumn("stock_change", stock_change())
+    totals = industry_change().alias("industry_change"), F.count("*").alias("peers"), F.sum("volume").alias("traded")
+    ordered = ordered_within(stocks, INDUSTRY_YEAR, "stock_change", "ticker")
+    return with_rank(ordered, INDUSTRY_YEAR, "stock_change", *totals).select(
         *INDUSTRY_YEAR,
         "ticker",
         "stock_change",
-        pct_change("group_first_close", "group_last_close").alias("industry_change"),
-        F.col("group_rows").alias("peers"),
+        "industry_change",
+        "peers",
         F.col("rank").alias("change_rank"),
-        F.try_divide("volume", "group_volume").alias("volume_share"),
+        F.try_divide("volume", "traded").alias("volume_share"),
     )
 
 
@@ -168,16 +158,16 @@ def exchange_yearly_breadth(quotes: DataFrame) -> DataFrame:
     endpoints = listed.groupBy("ticker", year_of(), "exchange").agg(*measures.first_last_close())
 
     listing = Window.partitionBy("ticker", "exchange")
-    stocks = materialize(
-        endpoints.select(
-            *exchange_year,
-            (last > first).alias("rose"),
-            (last < first).alias("fell"),
-            pct_change(first, last).alias("change"),
-            (year == F.min(year).over(listing)).alias("entered"),
-            (year == F.max(year).over(listing)).alias("left"),
-        )
+    moves = endpoints.select(
+        *exchange_year,
+        "ticker",
+        (last > first).alias("rose"),
+        (last < first).alias("fell"),
+        pct_change(first, last).alias("change"),
+        (year == F.min(year).over(listing)).alias("entered"),
+        (year == F.max(year).over(listing)).alias("left"),
     )
+    stocks = ordered_within(moves, exchange_year, "change", "ticker")
     counts = stocks.groupBy(*exchange_year).agg(
         F.count("*").alias("stocks"),
         F.count_if("rose").alias("advancers"),

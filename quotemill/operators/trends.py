@@ -51,20 +51,10 @@ STANDARD_RULE = TrendRule()
 def year_endpoints(quotes: DataFrame, since: int, *further: Column) -> DataFrame:
     """Per ticker and year: its `first` and `last` quote, `quote_rows` and any further aggregates."""
     return since_year(usable(quotes), since).groupBy("ticker", year_of()).agg(
-        measures.first_quote().alias("first"),
-        measures.last_quote().alias("last"),
-        F.count("*").alias("quote_rows"),
-        *further,
+        *measures.endpoints(), F.count("*").alias("quote_rows"), *further
     )
 
 
-def yearly_changes(endpoints: DataFrame, rule: TrendRule) -> DataFrame:
-    """The `change` of each ticker-year that has enough quotes and a first close other than 0."""
-    priced = endpoints.where((F.col("quote_rows") >= rule.min_rows) & (F.col("first.close") != 0))
-    change = round_to(pct_change("first.close", "last.close"), rule.digits)
-    return priced.withColumn("change", change).drop("first", "last", "quote_rows")
-
-
 def consecutive_years(changes: DataFrame, rule: TrendRule) -> DataFrame:
     """Slide over each ticker's years: `start_year` and `change_1`, `change_2`, ... where no year is missing."""
     years = Window.partitionBy("ticker").orderBy("year")
@@ -74,9 +64,16 @@ def consecutive_years(changes: DataFrame, rule: TrendRule) -> DataFrame:
     return windows.drop("change", "span").withColumnRenamed("year", "start_year")
 
 
+def windows_of(endpoints: DataFrame, rule: TrendRule) -> DataFrame:
+    """The windows over those rows of `year_endpoints` that have enough quotes and a first close other than 0."""
+    priced = endpoints.where((F.col("quote_rows") >= rule.min_rows) & (F.col("first.close") != 0))
+    change = round_to(pct_change("first.close", "last.close"), rule.digits)
+    return consecutive_years(priced.withColumn("change", change).drop("first", "last", "quote_rows"), rule)
+
+
 def trend_windows(quotes: DataFrame, rule: TrendRule = STANDARD_RULE) -> DataFrame:
     """Every stock's changes over every stretch of consecutive years, shared or not. Windows overlap."""
-    return consecutive_years(yearly_changes(year_endpoints(quotes, rule.since), rule), rule)
+    return windows_of(year_endpoints(quotes, rule.since), rule)
 
 
 def _as_groups(frame: DataFrame, changes: Column) -> DataFrame:
@@ -115,7 +112,7 @@ def range_trend_groups(quotes: DataFrame, since: int = 2000, length: int = 3) ->
 def company_trend_groups(quotes: DataFrame, rule: TrendRule = TrendRule(digits=0)) -> DataFrame:
     """The trend report by company name, in whole percent. Two share classes count as two members."""
     endpoints = year_endpoints(quotes, rule.since, measures.company_name())
-    groups = consecutive_years(yearly_changes(endpoints, rule), rule).groupBy(*rule.pattern).agg(
+    groups = windows_of(endpoints, rule).groupBy(*rule.pattern).agg(
         F.min("ticker").alias("first_member"),
         F.sort_array(F.collect_list(F.coalesce("name", "ticker"))).alias("names"),
     )

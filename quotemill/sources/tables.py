@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from quotemill import schemas
 from quotemill.storage import folders
 
+_BYTES_PER_BATCH = 256 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -34,17 +37,21 @@ def read_with_row_ids(spark: SparkSession, path: str, schema: T.StructType) -> D
     return read_parquet(spark, path, schema).withColumn("row_id", F.xxhash64(within_table, "_metadata.row_index"))
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader with bounded batches, so that a large backlog is committed piece by piece."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that appear in a folder, or the rows of a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if folders.is_file(spark, path):
         # The file source takes only folders and patterns, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return stream_reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -31,8 +31,12 @@ def write_csv(frame: DataFrame, path: str, separator: str = ";", replace: bool =
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | str, separator: str = ";", header: bool = True
 ) -> DataFrame:
-    """Read back what `write_csv` or `write_tsv` wrote. For dirty deliveries see `sources.delimited`."""
-    return spark.read.options(multiLine=True, **_DIALECT).csv(path, schema, sep=separator, header=header)
+    """Read back the folder that `write_csv` or `write_tsv` wrote. For dirty deliveries see `sources.delimited`.
+
+    A lone file may be of any size, so it is taken to have one record per line and is split across tasks.
+    """
+    reader = spark.read.options(multiLine=not folders.is_file(spark, path), **_DIALECT)
+    return reader.csv(path, schema, sep=separator, header=header)
 
 
 def write_tsv(
@@ -68,8 +72,8 @@ def write_parquet_by_year(daily: DataFrame, path: str) -> DataFrame:
     """
     spark = daily.sparkSession
     by_year = daily.withColumn("year", F.year("date"))
-    staged = folders.hidden_sibling(folders.join(path, "years"), "staged")
-    by_year.hint("rebalance", "year").write.parquet(staged, partitionBy="year")
-    for name in folders.list_names(spark, staged, "year=*"):
-        folders.swap_in(spark, folders.join(staged, name), folders.join(path, name))
+    with folders.staging(spark, folders.join(path, "years")) as staged:
+        by_year.hint("rebalance", "year").write.parquet(staged, partitionBy="year")
+        for name in folders.list_names(spark, staged, "year=*"):
+            folders.swap_in(spark, folders.join(staged, name), folders.join(path, name))
     return spark.read.schema(by_year.schema).parquet(path)

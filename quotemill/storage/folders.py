@@ -1,7 +1,7 @@
 """Folder operations on whichever file system a path names, and all-or-nothing publishing.
 
 An output is written beside its final place and renamed into it, so a folder that exists is complete.
-Nothing here deletes: a replaced output is set aside under a hidden name for retention rules to expire.
+A replaced output is never deleted. It is set aside under a hidden name, for retention rules to expire.
 """
 
 import posixpath
@@ -21,7 +21,7 @@ def join(path: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,13 +47,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """Sorted names of the entries of a folder that match a glob pattern; none if it is absent."""
     file_system, location = locate(spark, join(path, pattern))
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
-def hidden_sibling(path: str, purpose: str) -> str:
+def _hidden_sibling(path: str, purpose: str) -> str:
     """A new name beside `path` that Spark's readers skip."""
     parent, name = posixpath.split(path.rstrip("/"))
     return join(parent, f".{name}.{purpose}-{uuid.uuid4().hex[:12]}")
@@ -70,10 +76,21 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
 def swap_in(spark: SparkSession, staged: str, path: str) -> None:
     """Rename a finished folder to `path`, after setting aside what was there."""
     if exists(spark, path):
-        _rename(spark, path, hidden_sibling(path, "replaced"))
+        _rename(spark, path, _hidden_sibling(path, "replaced"))
     _rename(spark, staged, path)
 
 
+@contextmanager
+def staging(spark: SparkSession, beside: str) -> Iterator[str]:
+    """Give a new hidden path to write to. Whatever the block has not renamed away is removed afterwards."""
+    own_folder = _hidden_sibling(beside, "staged")
+    try:
+        yield own_folder
+    finally:
+        file_system, location = locate(spark, own_folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
     """Give a staging path to write to, and make it `path` once the block has succeeded.
@@ -85,8 +102,8 @@ def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterato
             raise FileExistsError(f"{path} exists already")
         if not exists(spark, join(path, _COMPLETE_MARKER)) and (is_file(spark, path) or list_names(spark, path)):
             raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
-    staged = hidden_sibling(path, "staged")
-    yield staged
-    file_system, marker = locate(spark, join(staged, _COMPLETE_MARKER))
-    file_system.createNewFile(marker)
-    (swap_in if replace else _rename)(spark, staged, path)
+    with staging(spark, path) as staged:
+        yield staged
+        file_system, marker = locate(spark, join(staged, _COMPLETE_MARKER))
+        file_system.createNewFile(marker)
+        (swap_in if replace else _rename)(spark, staged, path)

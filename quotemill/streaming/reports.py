@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.distributed.joins import join_lookup
+from quotemill.functions import measures
 from quotemill.operators import industry, trends, yearly
+from quotemill.storage.keyed_table import KeyedTable
 from quotemill.storage.scratch import cached
 from quotemill.streaming.job import StreamJob, fold_batch
 
 _ENDPOINTS = "ticker string, year int, first struct<date:date,close:double>, last struct<date:date,close:double>"
 
 
-def _merge_endpoints(summaries: DataFrame, key: tuple[str, ...], summed: str) -> DataFrame:
-    return summaries.groupBy(*key).agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum(summed).alias(summed)
-    )
+def _fold_summaries(table: KeyedTable, batch_id: int, fresh: DataFrame, total: str) -> None:
+    fold_batch(table, batch_id, fresh, lambda rows: rows.groupBy(*table.key).agg(*measures.merged_endpoints(total)))
 
 
 class IndustryReport(StreamJob):
@@ -45,13 +45,12 @@ class IndustryReport(StreamJob):
         return self.report.read()
 
     def _update(self, quotes: DataFrame, batch_id: int) -> None:
-        fresh = industry.industry_stocks(quotes)
-        fold_batch(self.stocks, batch_id, fresh, lambda rows: _merge_endpoints(rows, self.stocks.key, "volume"))
-
+        _fold_summaries(self.stocks, batch_id, industry.industry_stocks(quotes), "volume")
         stocks = self.stocks.changes(batch_id)
         if batch_id > 0:
             touched = stocks.select(*self.report.key).distinct()
-            stocks = join_lookup(self.stocks.read_period_of(stocks), touched, self.report.key, "left_semi")
+            period = self.stocks.read().where(self.stocks.in_period_of(stocks))
+            stocks = join_lookup(period, touched, self.report.key, "left_semi")
         self.report.upsert(industry.industry_figures(stocks, industry.industry_change(), labels=["ticker"]), batch_id)
 
 
@@ -75,22 +74,20 @@ class TrendGroups(StreamJob):
     def result(self) -> DataFrame:
         return self.groups.read()
 
-    def _windows(self, stocks: DataFrame) -> DataFrame:
-        return trends.consecutive_years(trends.yearly_changes(stocks, self.rule), self.rule)
-
     def _update(self, quotes: DataFrame, batch_id: int) -> None:
-        fresh = trends.year_endpoints(quotes, self.rule.since)
-        fold_batch(self.stocks, batch_id, fresh, lambda rows: _merge_endpoints(rows, self.stocks.key, "quote_rows"))
-        now = self.stocks.read()
+        rule = self.rule
+        _fold_summaries(self.stocks, batch_id, trends.year_endpoints(quotes, rule.since), "quote_rows")
+        changed = self.stocks.changes(batch_id)
         if batch_id == 0:
-            self.groups.upsert(trends.shared_trends(self._windows(now), self.rule), batch_id)
+            self.groups.upsert(trends.shared_trends(trends.windows_of(changed, rule), rule), batch_id)
             return
 
         # A group can change only if one of the batch's tickers had its pattern before or has it now.
-        tickers = self.stocks.changes(batch_id).select("ticker")
-        before = self.stocks.read(before=batch_id)
-        had, has = (self._windows(stocks.join(tickers, "ticker", "left_semi")) for stocks in (before, now))
-        with cached(had.union(has).select(*self.rule.pattern).distinct()) as patterns:
-            members = join_lookup(self._windows(now), patterns, self.rule.pattern, "left_semi")
-            touched = patterns.select("start_year", F.array(*self.rule.change_columns).alias("changes"))
-            self.groups.upsert(trends.shared_trends(members, self.rule), batch_id, delete=touched)
+        nearby_years = self.stocks.in_period_of(changed, margin=rule.length - 1)
+        before, now = (self.stocks.read(before=version).where(nearby_years) for version in (batch_id, None))
+        tickers = changed.select("ticker")
+        had, has = (trends.windows_of(years.join(tickers, "ticker", "left_semi"), rule) for years in (before, now))
+        with cached(had.union(has).select(*rule.pattern).distinct()) as patterns:
+            members = join_lookup(trends.windows_of(now, rule), patterns, rule.pattern, "left_semi")
+            touched = patterns.select("start_year", F.array(*rule.change_columns).alias("changes"))
+            self.groups.upsert(trends.shared_trends(members, rule), batch_id, delete=touched)

@@ -53,6 +53,11 @@ def test_positions_run_across_partitions(spark):
     assert largest_partition(numbered) < 1000 / 3
 
 
+def test_one_group_of_equal_values_is_still_split(spark):
+    rows = spark.range(0, 1000, numPartitions=5).selectExpr("id * 0 AS g", "id * 0 AS v", "id")
+    assert largest_partition(ordering.ordered_within(rows, ["g"], "v", "id")) < 1000 / 3
+
+
 @pytest.fixture
 def grouped_values():
     dice = random.Random(3)
@@ -62,14 +67,16 @@ def grouped_values():
 
 
 def test_exact_median(spark, grouped_values):
-    medians = ordering.exact_median(small_frame(spark, grouped_values, "g int, n int, v double"), ["g"], "v")
+    rows = small_frame(spark, grouped_values, "g int, n int, v double")
+    medians = ordering.exact_median(ordering.ordered_within(rows, ["g"], "v", "n"), ["g"], "v")
     values = {g: [v for other, _, v in grouped_values if other == g and v is not None] for g, _, _ in grouped_values}
     assert_same_rows(tuples(medians), [(g, statistics.median(known)) for g, known in values.items() if known])
 
 
 def test_ranks_and_totals(spark, grouped_values):
     rows = small_frame(spark, grouped_values, "g int, n int, v double")
-    ranked = ordering.with_rank_and_totals(rows, ["g"], "v", ["n"])
+    totals = F.count("*").alias("group_rows"), F.sum("n").alias("group_n")
+    ranked = ordering.with_rank(ordering.ordered_within(rows, ["g"], "v", "n"), ["g"], "v", *totals)
     expected = []
     for g, n, v in grouped_values:
         group = [row for row in grouped_values if row[0] == g]

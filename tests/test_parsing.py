@@ -92,7 +92,8 @@ def altered_lines(draw) -> str:
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(st.lists(altered_lines(), min_size=120, max_size=120))
 def test_agrees_with_plain_python(spark, texts):
-    parsed = [None if row.reason else tuple(row[name] for name in schemas.QUOTES.names) for row in checked(spark, texts)]
+    rows = checked(spark, texts)
+    parsed = [None if row.reason else tuple(row[name] for name in schemas.QUOTES.names) for row in rows]
     assert list(zip(texts, parsed, strict=True)) == [(text, parse_plainly(text)) for text in texts]
 
 

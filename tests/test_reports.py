@@ -7,7 +7,15 @@ from quotemill.jobs import ingest, reports
 from quotemill.operators import industry, trends, yearly
 from quotemill.sources.tables import read_table, table_path
 from quotemill.storage import exports
-from tests.support import assert_same_rows, frame, quote, text_lines, tuples, years_with_changes
+from tests.support import (
+    assert_same_rows,
+    frame,
+    quote,
+    stopping_before_publishing,
+    text_lines,
+    tuples,
+    years_with_changes,
+)
 
 # Made up for the test; the last four lines are deliberately corrupted.
 QUOTE_TEXT = """\
@@ -156,15 +164,13 @@ def test_previews_of_short_reports(spark, tmp_path):
     assert {"members", "years", "changes"} <= set(spark.read.parquet(str(tmp_path / "trend_groups")).columns)
 
 
-def test_a_stopped_full_run_keeps_finished_outputs_and_completes_the_rest(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_stopped_full_run_keeps_finished_outputs_and_completes_the_rest(spark, sample_dir, tmp_path):
     def run(folder):
         inputs = table_path(sample_dir, "price_lines"), table_path(sample_dir, "company_lines")
         return tuples(reports.all_reports_from_raw(spark, *inputs, str(tmp_path / folder)))
 
-    with monkeypatch.context() as patch:
-        patch.setitem(reports.REPORTS, "trend_groups", lambda quotes: quotes.select(F.raise_error("stop").cast("int")))
-        with pytest.raises(Exception, match="stop"):
-            run("restarted")
+    with stopping_before_publishing("trend_groups$"), pytest.raises(InterruptedError):
+        run("restarted")
     assert not (tmp_path / "restarted" / "trend_groups").exists()
     finished = set((tmp_path / "restarted").glob("[a-z]*/part-*"))
     assert {path.parent.name for path in finished} == {"quotes", "stock_yearly_stats", "industry_yearly_report"}

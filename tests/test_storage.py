@@ -36,6 +36,7 @@ def test_a_stopped_replacement_leaves_the_earlier_output(spark, tmp_path):
     with stopping_before_publishing("report"), pytest.raises(InterruptedError):
         exports.write_tsv(spark.range(5, 6), path, replace=True)
     assert text_lines(path) == ["0"]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["report"]
 
     exports.write_tsv(spark.range(7, 8), path, replace=True)
     (set_aside,) = tmp_path.glob(".report.replaced-*")
@@ -84,7 +85,7 @@ def test_views_last_only_for_the_call(spark):
 
 
 def test_upserts_deletes_replays_and_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ("key",), snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ("key",), review_every=2)
 
     def rows(*pairs):
         return small_frame(spark, pairs, table.schema)
@@ -96,7 +97,7 @@ def test_upserts_deletes_replays_and_snapshots(spark, tmp_path):
     table.upsert(rows(("d", 6)))
     table.upsert(rows(("b", 7), ("b", 7)), delete=rows(("c", 0)))
 
-    assert table.versions("snapshot") == [2]
+    assert table.versions("snapshots") == [2]
     assert sorted(tuples(table.read())) == [("a", 5), ("b", 7), ("b", 7), ("d", 6)]
     assert sorted(tuples(table.read(before=3))) == [("a", 5), ("c", 4), ("d", 6)]
     assert sorted(tuples(table.read(before=2))) == [("a", 5), ("c", 4)]
@@ -104,6 +105,13 @@ def test_upserts_deletes_replays_and_snapshots(spark, tmp_path):
         table.upsert(rows(), version=9)
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long", ("id",), review_every=1)
+    table.upsert(spark.range(100_000))
+    table.upsert(spark.range(99_999, 100_001))
+    assert (table.versions("snapshots"), table.read().count()) == ([], 100_001)
+
+
 def test_scratch_space_is_the_configured_folder(spark):
     assert scratch.new_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -66,7 +66,8 @@ def test_batches_stops_and_replays(spark, awkward_dir, inbox, tmp_path, kind):
 
     deliver(inbox, rows[third : 2 * third])
     if kind is not loading.QuoteLoader:
-        with stopping_before_publishing(r"(?<!stocks)/changes-0*2$"), pytest.raises(StreamingQueryException):
+        # A job with two tables dies between them.
+        with stopping_before_publishing(r"(?<!stocks/changes)/\w+=2$"), pytest.raises(StreamingQueryException):
             restart()
     deliver(inbox, rows[:0])
     assert assert_matches_sql(restart(), statement, awkward_dir) > 0

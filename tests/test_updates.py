@@ -19,7 +19,7 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     landing.mkdir()
 
     def load():
-        return sorted(tuples(ingest.load_table(spark, str(landing), "loaded_quotes", str(location))))
+        return sorted(tuples(ingest.load_table(spark, str(landing), "loaded_quotes", str(location), files_per_load=1)))
 
     (landing / "a.csv").write_text(LINE * 2)
     (landing / "junk.csv").write_text("no quote here\n")
@@ -45,7 +45,7 @@ def test_the_feed_merges_alike_in_any_pieces(spark, awkward_dir, tmp_path):
     late = F.hour("sent_at") > 12
     first = tuples(updates.merge_price_feed(prices, feed.where(late), str(tmp_path)))
 
-    with stopping_before_publishing("changes-"), pytest.raises(InterruptedError):
+    with stopping_before_publishing("version=1"), pytest.raises(InterruptedError):
         updates.merge_price_feed(prices, feed.where(~late), str(tmp_path))
     stored = updates.merged_prices_table(spark, str(tmp_path)).read()
     assert_same_rows(tuples(stored.drop("sent_at", "feed_id")), first)
