@@ -88,7 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="quotemill",
         description="Daily stock price analytics on Spark.",
-        epilog="An input path that ends in .parquet is read as Parquet, and any other as delimited text.",
+        epilog="An input is Parquet if its path ends in .parquet, and otherwise delimited text. "
+        "The arguments quotes, prices, companies and price_feed also take table:NAME for a catalog table.",
     )
     parser.add_argument("--master", help="Spark master URL; by default the submitted configuration decides")
     parser.add_argument("--show", type=int, default=10, metavar="ROWS", help="result rows to print (default 10)")

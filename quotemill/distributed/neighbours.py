@@ -6,12 +6,13 @@ which for most points is none or a few.
 """
 
 import itertools
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
@@ -22,6 +23,7 @@ POINTS_PER_CELL = 50_000
 _SAMPLES_PER_CELL = 20
 _MAX_SAMPLE = 1_000_000
 _POINTS_PER_LEAF = 96
+_MATCHES = "neighbours array<string>, distances array<double>"
 
 
 class _Split(NamedTuple):
@@ -29,11 +31,14 @@ class _Split(NamedTuple):
 
     axis: int
     threshold: float
-    below: "_Split | int"
-    above: "_Split | int"
+    below: "_Tree"
+    above: "_Tree"
 
 
-def _grow(points: np.ndarray, leaf_size: int, numbers: Iterator[int]) -> _Split | int:
+_Tree = _Split | int
+
+
+def _grow(points: np.ndarray, leaf_size: int, numbers: Iterator[int]) -> _Tree:
     if len(points) <= leaf_size or not np.ptp(points, axis=0).any():
         return next(numbers)
     lowest, lower, median, upper, highest = np.sort(points, axis=0)[np.linspace(0, len(points) - 1, 5).astype(int)]
@@ -44,7 +49,7 @@ def _grow(points: np.ndarray, leaf_size: int, numbers: Iterator[int]) -> _Split
     return _Split(axis, threshold, _grow(points[below], leaf_size, numbers), _grow(points[~below], leaf_size, numbers))
 
 
-def _leaves_within(tree: _Split | int, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _leaves_within(tree: _Tree, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf with the points that lie in it, or whose squared distance to it is below their `reach`."""
     pending = [(tree, np.arange(len(points)), np.zeros(points.shape))]
     while pending:
@@ -61,7 +66,7 @@ def _leaves_within(tree: _Split | int, points: np.ndarray, reach: np.ndarray) ->
                 pending.append((child, rows[reached], child_gaps[reached]))
 
 
-def _home_leaves(tree: _Split | int, points: np.ndarray) -> np.ndarray:
+def _home_leaves(tree: _Tree, points: np.ndarray) -> np.ndarray:
     homes = np.zeros(len(points), dtype=np.int64)
     for leaf, rows in _leaves_within(tree, points, np.zeros(len(points))):
         homes[rows] = leaf
@@ -69,7 +74,10 @@ def _home_leaves(tree: _Split | int, points: np.ndarray) -> np.ndarray:
 
 
 def _search(residents: np.ndarray, queries: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's nearest residents within reach (-1 for none) and their squared distances, ascending."""
+    """Each query's nearest residents within reach (-1 for none) and their squared distances, ascending.
+
+    If the queries are the residents themselves, no point is its own neighbour.
+    """
     tree = _grow(residents, _POINTS_PER_LEAF, itertools.count())
     members = dict(_leaves_within(tree, residents, np.zeros(len(residents))))
     found, squares = np.full((len(queries), count), -1), np.repeat(reach[:, None], count, axis=1)
@@ -93,12 +101,12 @@ def _search(residents: np.ndarray, queries: np.ndarray, reach: np.ndarray, count
     return np.where(np.isfinite(squares), found, -1), squares
 
 
-def _cell_trees(points: DataFrame, axes: list[str], points_per_cell: int) -> dict[int, _Split | int]:
+def _cell_trees(points: DataFrame, axes: list[str], points_per_cell: int) -> dict[int, _Tree]:
     """A tree of cells for each space, or no trees if every space fits into one cell."""
     sizes = [size for _, size in points.groupBy("space").count().collect()]
     if max(sizes, default=0) <= points_per_cell:
         return {}
-    one_in = max(points_per_cell // _SAMPLES_PER_CELL, -(-sum(sizes) // _MAX_SAMPLE))
+    one_in = max(points_per_cell // _SAMPLES_PER_CELL, math.ceil(sum(sizes) / _MAX_SAMPLE))
     sample = points.where(F.pmod(F.xxhash64("space", "id"), F.lit(one_in)) == 0).select("space", *axes).toPandas()
     return {
         space: _grow(rows[axes].to_numpy(), _SAMPLES_PER_CELL, itertools.count())
@@ -106,49 +114,66 @@ def _cell_trees(points: DataFrame, axes: list[str], points_per_cell: int) -> dic
     }
 
 
-def _candidates(points: DataFrame, axes: list[str], count: int, points_per_cell: int) -> DataFrame:
-    """(space, id, neighbour, distance) rows that include each point's true nearest neighbours."""
-    trees = _cell_trees(points, axes, points_per_cell)
-
+def _with_cells(points: DataFrame, axes: list[str], trees: dict[int, _Tree]) -> DataFrame:
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for space, rows in batch.groupby("space"):
                 yield rows.assign(cell=_home_leaves(trees.get(space, 0), rows[axes].to_numpy()))
 
-    def matches(residents: pd.DataFrame, found: np.ndarray, squares: np.ndarray) -> dict[str, np.ndarray]:
-        columns = {"neighbours": np.append(residents["id"].to_numpy(), None)[found], "distances": np.sqrt(squares)}
-        return {name: np.fromiter(rows, dtype=object) for name, rows in columns.items()}
+    in_one_cell = points.withColumn("cell", F.lit(0).cast("long"))
+    return in_one_cell.mapInPandas(place, in_one_cell.schema) if trees else in_one_cell
+
+
+def _by_cell(points: DataFrame) -> GroupedData:
+    return points.repartition(shuffle_partitions(points.sparkSession), "space", "cell").groupBy("space", "cell")
+
+
+def _matches(residents: pd.DataFrame, found: np.ndarray, squares: np.ndarray) -> dict[str, np.ndarray]:
+    columns = {"neighbours": np.append(residents["id"].to_numpy(), None)[found], "distances": np.sqrt(squares)}
+    return {name: np.fromiter(rows, dtype=object) for name, rows in columns.items()}
 
-    def search_at_home(key: tuple, residents: pd.DataFrame) -> pd.DataFrame:
+
+def _search_own_cells(placed: DataFrame, axes: list[str], count: int, trees: dict[int, _Tree]) -> DataFrame:
+    """Add each point's matches in its own cell, their squared `reach`, and the cells within it as `visits`."""
+
+    def search(key: tuple, residents: pd.DataFrame) -> pd.DataFrame:
         space, home = key
         coordinates = residents[axes].to_numpy()
         found, squares = _search(coordinates, coordinates, np.full(len(residents), np.inf), count)
         visits = [[] for _ in range(len(residents))]
         for cell, rows in _leaves_within(trees.get(space, 0), coordinates, squares[:, -1]):
-            for row in rows if cell != home else ():
-                visits[row].append(cell)
-        return residents.assign(**matches(residents, found, squares), reach=squares[:, -1], visits=visits)
+            if cell != home:
+                for row in rows:
+                    visits[row].append(cell)
+        return residents.assign(**_matches(residents, found, squares), reach=squares[:, -1], visits=visits)
+
+    schema = f"{placed.schema.toDDL()}, {_MATCHES}, reach double, visits array<long>"
+    return _by_cell(placed).applyInPandas(search, schema)
 
-    def search_abroad(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+
+def _search_other_cells(at_home: DataFrame, axes: list[str], count: int) -> DataFrame:
+    """Each point's matches within its reach, in each of the cells that it visits."""
+
+    def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         reach = visitors["reach"].to_numpy()
         found, squares = _search(residents[axes].to_numpy(), visitors[axes].to_numpy(), reach, count)
-        return visitors[["space", "id"]].assign(**matches(residents, found, squares))
-
-    identity, matched = "space int, id string", "neighbours array<string>, distances array<double>"
-    located = f"{identity}, {', '.join(f'{axis} double' for axis in axes)}, cell long"
-    placed = points.mapInPandas(place, located) if trees else points.withColumn("cell", F.lit(0).cast("long"))
-    partitions, cell = shuffle_partitions(points.sparkSession), ["space", "cell"]
-    at_home = placed.repartition(partitions, *cell).groupBy(*cell)
-    results = at_home.applyInPandas(search_at_home, f"{located}, {matched}, reach double, visits array<long>")
+        return visitors[["space", "id"]].assign(**_matches(residents, found, squares))
+
+    visitors = at_home.select("space", "id", *axes, "reach", F.explode("visits").alias("cell"))
+    # Without aliases, a cogroup cannot tell apart two sides that come from the same frame.
+    residents = at_home.select([F.col(name).alias(name) for name in ("space", "cell", "id", *axes)])
+    return _by_cell(visitors).cogroup(_by_cell(residents)).applyInPandas(search, f"space int, id string, {_MATCHES}")
+
+
+def _candidates(points: DataFrame, axes: list[str], count: int, points_per_cell: int) -> DataFrame:
+    """(space, id, neighbour, distance) rows that include each point's true nearest neighbours."""
+    trees = _cell_trees(points, axes, points_per_cell)
+    matches = _search_own_cells(_with_cells(points, axes, trees), axes, count, trees)
     if trees:
-        results = materialize(results)
-        visitors = results.select("space", "id", *axes, "reach", F.explode("visits").alias("cell"))
-        residents = results.select([F.col(name).alias(name) for name in (*cell, "id", *axes)])
-        abroad = visitors.repartition(partitions, *cell).groupBy(*cell).cogroup(residents.groupBy(*cell))
-        results = results.unionByName(abroad.applyInPandas(search_abroad, f"{identity}, {matched}"), True)
+        at_home = materialize(matches)
+        matches = at_home.unionByName(_search_other_cells(at_home, axes, count), allowMissingColumns=True)
     each_match = F.inline(F.arrays_zip("neighbours", "distances")).alias("neighbour", "distance")
-    pairs = results.select("space", "id", each_match)
-    return pairs.where(F.isnotnull("neighbour"))
+    return matches.select("space", "id", each_match).where(F.isnotnull("neighbour"))
 
 
 def nearest_neighbours(

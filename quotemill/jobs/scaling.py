@@ -71,13 +71,15 @@ def reports_at_input_sizes(
     draws = [partial(sampling.resample, quotes, percent, seed, row_count) for percent in percents]
     datasets = run_together(spark, draws)
 
-    runs = []
+    runs, outputs = [], []
     for percent, dataset in zip(percents, datasets, strict=True):
         for name, report in REPORTS.items():
             started = time.perf_counter()
             path = folders.join(output_path, str(percent), name)
-            written = exports.write_parquet(report(dataset), path, replace=True)
-            seconds = time.perf_counter() - started
-            runs.append((percent, name, row_count * percent // 100, written.count(), seconds))
-    record = small_frame(spark, runs, "percent int, report string, input_rows long, report_rows long, seconds double")
+            outputs.append(exports.write_parquet(report(dataset), path, replace=True))
+            runs.append((percent, name, time.perf_counter() - started, row_count * percent // 100))
+
+    sizes = run_together(spark, [output.count for output in outputs])
+    rows = [(*run, size) for run, size in zip(runs, sizes, strict=True)]
+    record = small_frame(spark, rows, "percent int, report string, seconds double, input_rows long, report_rows long")
     return exports.write_parquet(record.coalesce(1), folders.join(output_path, "runs"), replace=True)

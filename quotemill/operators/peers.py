@@ -13,7 +13,7 @@ from quotemill.storage.scratch import materialize
 
 
 def _close_points(points: DataFrame, axes: list[str], reach: int) -> DataFrame:
-    """Each point beside every other point within `reach` on all axes, with their `distance`.
+    """Each point beside every point within `reach` on all axes, itself included, with their `distance`.
 
     Points lie in a grid of cells as wide as a point's whole reach, so it overlaps at most two cells
     per axis. Coordinates are whole numbers and points are distinct, which bounds what a cell holds.
@@ -30,7 +30,7 @@ def _close_points(points: DataFrame, axes: list[str], reach: int) -> DataFrame:
     )
     distance = F.greatest(F.lit(0), *(F.abs(F.col(axis) - F.col(f"other.{axis}")) for axis in axes))
     nearby = probes.join(others, ["cell", "start_year"])
-    return nearby.withColumn("distance", distance).where(distance.between(1, reach))
+    return nearby.withColumn("distance", distance).where(distance <= reach)
 
 
 def near_trend_peers(quotes: DataFrame, reach_tenths: int = 10, since: int = 2000) -> DataFrame:
@@ -44,22 +44,20 @@ def near_trend_peers(quotes: DataFrame, reach_tenths: int = 10, since: int = 200
     windows = materialize(trend_windows(quotes, rule).withColumns({axis: F.round(F.col(axis) * 10) for axis in axes}))
     points = materialize(windows.groupBy(*point).agg(F.count("*").alias("stocks"), F.min("ticker").alias("smallest")))
 
-    placed = join_lookup(windows, points.where(F.col("stocks") > 1), point)
-    seconds = placed.where(F.col("ticker") != F.col("smallest")).groupBy(*point).agg(F.min("ticker").alias("second"))
     surroundings = _close_points(points, axes, reach_tenths).groupBy(*point).agg(
-        F.sum("other.stocks").alias("stocks_around"), F.min(F.struct("distance", "other.smallest")).alias("nearest")
+        (F.sum("other.stocks") - 1).alias("peers"),
+        F.min(F.when(F.col("distance") > 0, F.struct("distance", "other.smallest"))).alias("nearest"),
     )
-    described = points.join(seconds, point, "left").join(surroundings, point, "left")
-    with_peers = described.withColumn("peers", F.col("stocks") - 1 + F.zeroifnull("stocks_around")).where("peers > 0")
-
-    alone = F.col("stocks") == 1
+    # At a point that stocks share, the nearest is its smallest ticker, or for that one the second smallest.
+    sharing = join_lookup(windows, points.where("stocks > 1"), point).where("ticker != smallest")
+    twins = sharing.groupBy(*point, "smallest").agg(F.min("ticker").alias("second"))
     twin = F.when(F.col("ticker") == F.col("smallest"), F.col("second")).otherwise(F.col("smallest"))
-    return join_lookup(windows, with_peers, point).select(
+    return join_lookup(windows, surroundings.where("peers > 0").join(twins, point, "left"), point).select(
         "ticker",
         "start_year",
         "peers",
-        F.when(alone, F.col("nearest.smallest")).otherwise(twin).alias("nearest_ticker"),
-        F.when(alone, F.col("nearest.distance")).otherwise(0).cast("int").alias("distance_tenths"),
+        F.coalesce(twin, "nearest.smallest").alias("nearest_ticker"),
+        F.when(twin.isNull(), F.col("nearest.distance")).otherwise(0).cast("int").alias("distance_tenths"),
     )
 
 

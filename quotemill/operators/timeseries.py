@@ -84,7 +84,7 @@ def _reduce_from(operation: np.ufunc, values: np.ndarray, starts: np.ndarray) ->
 def rolling_price_stats(daily: DataFrame, mean_lengths: tuple[int, ...] = (50, 200)) -> DataFrame:
     """Moving mean closes, null until enough closes exist, and the trailing 52-week low and high.
 
-    Spark evaluates a sliding frame anew for each row, which is several times slower than this kernel.
+    Spark evaluates a sliding frame anew for each row, which makes the whole query take about twice as long.
     """
 
     def kernel(series: np.ndarray, day: np.ndarray, close: np.ndarray) -> list[np.ndarray]:

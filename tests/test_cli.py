@@ -43,3 +43,11 @@ def test_a_table_job_and_a_stream_take_text_and_rule_options(spark, tmp_path, ca
     assert text_lines(export) == ["[A, B]\t[1, 2]\t[1990, 1991]"]
     cli.main(["stream-trends", quotes, str(tmp_path / "job"), *rule])
     assert "[A, B]" in capsys.readouterr().out
+
+
+def test_a_report_runs_on_a_loaded_table(spark, tmp_path):
+    quotes, export = str(tmp_path / "quotes"), str(tmp_path / "export")
+    exports.write_csv(frame(spark, years_with_changes("A", {2010: 5.0})), quotes)
+    cli.main(["load", quotes, "command_line_quotes", str(tmp_path / "table")])
+    cli.main(["export-industries", "table:command_line_quotes", export])
+    assert text_lines(export)[1:] == ["TECH\tCHIPS\t2010\t5.0\tA\tA Inc.\t5.0\tA\tA Inc.\t300\t1"]
