@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
 from quotemill.jobs import ingest, profiles, reports, scaling, updates
+from quotemill.jobs.loading import load_table
 from quotemill.operators.trends import TrendRule
 from quotemill.plans.registry import named_queries
 from quotemill.session import build_session
 from quotemill.sources.datasets import read_dataset, stream_dataset
-from quotemill.storage import exports
+from quotemill.storage import catalog, exports
 from quotemill.streaming import feed, loading
 from quotemill.streaming import reports as live_reports
 
 JOBS = {
     "prepare": ingest.prepare_quotes_from_csv,
-    "load": ingest.load_table,
+    "load": load_table,
+    "export-quotes": ingest.export_quotes,
+    "store-by-year": ingest.store_quotes_by_year,
+    "store-summary": reports.store_ticker_year_summary,
+    "drop-table": catalog.drop_table,
     "quarantine": ingest.quarantine_quote_lines,
     "clean": ingest.clean_prices,
     "profile": profiles.profile_raw_files,
@@ -115,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame | None:
     if given.command in JOBS:
         return _call(JOBS[given.command], spark, given)
     if given.command in STREAMS:
@@ -140,5 +145,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = _run(build_session(given.master), given)
     except FileExistsError as refusal:
         parser.exit(1, f"quotemill: {refusal}\n")
-    if given.show:
+    if given.show and result is not None:
         result.show(given.show, truncate=60)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COPIES_PER_SLICE = 100_000
+COPIES_PER_SLICE = 10_000
 
 
 def number_copies(frame: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) -> DataFrame:
@@ -14,13 +14,13 @@ def number_copies(frame: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) ->
     """
     columns = frame.columns
     counted = frame.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    # Both branches use the count, so they share one aggregation.
+    # This is always 0, but it mentions the count: only then do both branches share one aggregation.
     originals = counted.select(*columns, F.least("_copies", F.lit(0)).alias("copy"))
 
     start, last = F.col("_start"), F.col("_copies") - 1
-    slices = counted.where(last > 0).withColumn(
-        "_start", F.explode(F.sequence(F.lit(1), last, F.lit(copies_per_slice)))
-    )
-    numbers = F.sequence(start, F.least(start + copies_per_slice - 1, last))
+    # Neither the list of slices nor a slice gets longer than the square root of a huge count.
+    step = F.greatest(F.lit(copies_per_slice), F.ceil(F.sqrt(last)))
+    slices = counted.where(last > 0).withColumn("_start", F.explode(F.sequence(F.lit(1), last, step)))
+    numbers = F.sequence(start, F.least(start + step - 1, last))
     repeats = slices.repartition(*columns, "_start").select(*columns, F.explode(numbers).alias("copy"))
     return originals.unionByName(repeats)

@@ -1,13 +1,12 @@
 """Joining many rows to a lookup without sending a hot key's rows to one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotemill.session import shuffle_partitions, small_frame
+from quotemill.session import shuffle_partitions
 from quotemill.storage.scratch import materialize
 
 ROWS_PER_SLICE = 20_000
@@ -40,11 +39,12 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     key_hash = F.xxhash64(*keys).alias("_key")
     heaviest = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_slice).orderBy(F.desc("count"))
     most_slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
-    hot = [(key, min(math.ceil(count / rows_per_slice), most_slices)) for key, count in heaviest.take(_MAX_HOT_KEYS)]
-    if not hot:
+    needed = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(most_slices)).cast("int")
+    hot = heaviest.limit(_MAX_HOT_KEYS).select("_key", needed.alias("_slices")).toArrow()
+    if hot.num_rows == 0:
         return rows.join(lookup, keys, how)
 
-    slice_counts = F.broadcast(small_frame(rows.sparkSession, hot, "_key long, _slices int"))
+    slice_counts = F.broadcast(rows.sparkSession.createDataFrame(hot))
     slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(frame: DataFrame, slice_id: Column) -> DataFrame:

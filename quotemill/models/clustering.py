@@ -5,7 +5,7 @@ seeds come from a sample chosen by hash, and the same rows give the same cluster
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.operators.sampling import DEFAULT_SEED
@@ -22,6 +22,13 @@ _SETTLED_SHARE = 0.02
 _CENTRE_DIGITS = 8
 
 
+def _seed_sample(points: DataFrame, axes: list[str], seed: int) -> list[Row]:
+    """The points with the smallest hashes. Thinning them first keeps each task from sending a full sample."""
+    chance = F.xxhash64("ticker", "start_year", F.lit(seed))
+    one_in = max(points.count() // (10 * _SEED_SAMPLE), 1)
+    return points.where(chance % one_in == 0).orderBy(chance).select(*axes).take(_SEED_SAMPLE)
+
+
 def _seed_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
     """The best of a few k-means++ starts, each refined on the sample."""
     random = np.random.default_rng(seed)
@@ -80,7 +87,7 @@ def cluster_trends(
     axes = rule.change_columns
     clipped = {axis: F.greatest(F.least(axis, F.lit(_CHANGE_LIMIT)), F.lit(-_CHANGE_LIMIT)) for axis in axes}
     points = materialize(trend_windows(quotes, rule).withColumns(clipped))
-    sample = points.orderBy(F.xxhash64("ticker", "start_year", F.lit(seed))).select(*axes).take(_SEED_SAMPLE)
+    sample = _seed_sample(points, axes, seed)
 
     centres = means = np.zeros((1, len(axes)))
     if sample:

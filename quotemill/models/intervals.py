@@ -14,6 +14,9 @@ from quotemill.operators.sampling import DEFAULT_SEED
 from quotemill.storage.scratch import materialize
 
 STOCKS_PER_CHUNK = 10_000
+# Beyond this many chunks per group, the chunks grow instead, which bounds what is gathered per group.
+_MAX_CHUNKS = 2_000
+_DRAWS_PER_STEP = 2_000_000
 _SUMS = "sector string, industry string, year int, chunk long, stocks long, firsts array<double>, lasts array<double>"
 
 
@@ -22,7 +25,8 @@ def _chunks(quotes: DataFrame, stocks_per_chunk: int) -> DataFrame:
     endpoints = F.struct(F.col("first.close").alias("first"), F.col("last.close").alias("last")).alias("closes")
     summaries = industry_stocks(quotes.where(is_positive("close")))
     stocks = materialize(summaries.select(*INDUSTRY_YEAR, "ticker", endpoints))
-    chunk_counts = stocks.groupBy(*INDUSTRY_YEAR).agg(F.ceil(F.count("*") / stocks_per_chunk).alias("chunk_count"))
+    chunk_count = F.least(F.ceil(F.count("*") / stocks_per_chunk), F.lit(_MAX_CHUNKS))
+    chunk_counts = stocks.groupBy(*INDUSTRY_YEAR).agg(chunk_count.alias("chunk_count"))
     dealt = join_lookup(stocks, chunk_counts, INDUSTRY_YEAR)
     by_chunk = dealt.groupBy(*INDUSTRY_YEAR, F.pmod(F.xxhash64("ticker"), "chunk_count").alias("chunk"))
 
@@ -31,10 +35,10 @@ def _chunks(quotes: DataFrame, stocks_per_chunk: int) -> DataFrame:
     closes = F.sort_array(F.collect_list("closes"))
     chunks = by_chunk.agg(closes["first"].alias("firsts"), closes["last"].alias("lasts"))
     random_stream = F.shiftrightunsigned(F.xxhash64(*INDUSTRY_YEAR), 1)
-    return chunks.join(layouts, list(INDUSTRY_YEAR)).withColumn("stream", random_stream)
+    return join_lookup(chunks, layouts, INDUSTRY_YEAR).withColumn("stream", random_stream)
 
 
-def _resampled_sums(chunk, resamples: int, seed: int) -> list[np.ndarray]:
+def _resampled_sums(chunk, resamples: int, seed: int) -> np.ndarray:
     """One chunk's share of the summed first and last closes: as observed, then in each resample.
 
     All chunks of a group draw the same multinomial split of its stocks, so together they draw exactly
@@ -42,9 +46,14 @@ def _resampled_sums(chunk, resamples: int, seed: int) -> list[np.ndarray]:
     """
     total, own = chunk.sizes.sum(), np.searchsorted(chunk.ids, chunk.chunk)
     draws = np.random.default_rng([seed, chunk.stream]).multinomial(total, chunk.sizes / total, resamples)[:, own]
-    picks = np.random.default_rng([seed, chunk.stream, own + 1]).integers(len(chunk.firsts), size=draws.sum())
-    resample = np.repeat(np.arange(resamples), draws)
-    return [np.append(v.sum(), np.bincount(resample, v[picks], resamples)) for v in (chunk.firsts, chunk.lasts)]
+    random = np.random.default_rng([seed, chunk.stream, own + 1])
+    closes = np.stack([chunk.firsts, chunk.lasts])
+    sums = [closes.sum(axis=1, keepdims=True)]
+    for counts in np.array_split(draws, min(draws.sum() // _DRAWS_PER_STEP + 1, resamples)):
+        resample = np.repeat(np.arange(len(counts)), counts)
+        picks = random.integers(closes.shape[1], size=len(resample))
+        sums.append([np.bincount(resample, values[picks], len(counts)) for values in closes])
+    return np.hstack(sums)
 
 
 def industry_change_interval(

@@ -16,7 +16,7 @@ from quotemill.storage.scratch import materialize
 
 DEFAULT_SEED = 42
 _BITS_PER_PASS = 10
-_MAX_SORTED_TICKETS = 20_000
+_MAX_SORTED_TICKETS = 50_000
 
 
 def with_row_ids(frame: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def _cut_off(tickets: DataFrame, size: int, max_sorted: int) -> int | None:
         if wanted == count:
             return ((bucket + 1) << shift) - 1
         candidates = candidates.where(prefix == bucket)
-        if wanted <= max_sorted:
+        if count <= max_sorted:
             (last_in,), (first_out,) = candidates.orderBy("ticket").offset(wanted - 1).take(2)
             return last_in if last_in < first_out else None
     return None

@@ -1,6 +1,6 @@
 """Estimates from summaries of fixed size, for when exact figures would shuffle too much."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import year_of
@@ -13,8 +13,17 @@ _HLL_BITS = 14
 # A quantile is off by at most 1/400 of the group's rows.
 _QUANTILE_ACCURACY = 400
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-# A frequency is off by at most 3.5/4096 of the rows.
+# A frequency is off by less than 0.2% of the rows: 3.5/4096 in the sketch, and 1/1000 by being left off a list.
+_LISTED_VALUES = 1_000
 _TRACKED_VALUES = 3_000
+# Halfway between the 1% that must be reported and the 0.5% that must not.
+_FREQUENT_SHARE = 0.0075
+_MERGE_GROUPS = 512
+
+
+def _by_merge_group(rows: DataFrame) -> GroupedData:
+    """Group by input partition, so that the sketches of very many tasks are not all merged by one."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
 
 
 def _distinct_sketch(hashed: Column) -> Column:
@@ -28,15 +37,19 @@ def approx_column_distincts(daily: DataFrame) -> DataFrame:
     both_present = values["ticker"].isNotNull() & values["date"].isNotNull()
     hashes["ticker_date"] = F.when(both_present, F.xxhash64("ticker", "date"))
 
+    def summary(name: str) -> Column:
+        return F.struct(F.count(name).alias("rows"), _distinct_sketch(F.col(name)).alias("sketch")).alias(name)
+
     def figures(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.hll_sketch_estimate(_distinct_sketch(F.col(name))).alias("distinct_estimate"),
+            F.zeroifnull(F.sum(f"{name}.rows")).alias("value_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")).alias("distinct_estimate"),
         )
 
     hashed = daily.select(*(value.alias(name) for name, value in hashes.items()))
-    return hashed.agg(F.array(*map(figures, hashes)).alias("columns")).select(F.inline("columns"))
+    summaries = _by_merge_group(hashed).agg(*map(summary, hashes))
+    return summaries.agg(F.array(*map(figures, hashes)).alias("columns")).select(F.inline("columns"))
 
 
 def approx_yearly_quantiles(quotes: DataFrame) -> DataFrame:
@@ -60,13 +73,19 @@ def approx_frequent_values(
     """The text values that fill 1% or more of the rows, and none below 0.5%, with estimated counts."""
 
     def leaders(name: str) -> Column:
-        top = F.expr(f"approx_top_k(`{name}`, 200, {_TRACKED_VALUES})")
+        top = F.expr(f"approx_top_k(`{name}`, {_LISTED_VALUES}, {_TRACKED_VALUES})")
         return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
 
-    sketches = quotes.agg(F.count("*").alias("rows"), F.array(*map(leaders, columns)).alias("columns"))
-    values = sketches.select("rows", F.inline("columns")).select("rows", "column_name", F.inline("top"))
-    frequent = values.where((F.col("item") != "") & (F.col("count") >= F.col("rows") * 0.0075))
-    return frequent.select("column_name", F.col("item").alias("value"), F.col("count").alias("frequency_estimate"))
+    lists = _by_merge_group(quotes).agg(F.count("*").alias("rows"), F.array(*map(leaders, columns)).alias("columns"))
+    entries = lists.select("rows", F.inline("columns")).select("rows", "column_name", F.posexplode_outer("top"))
+    # The first entry of each list carries the number of rows that the list stands for.
+    values = entries.repartition("column_name").groupBy("column_name", F.col("col.item").alias("value")).agg(
+        F.sum("col.count").alias("frequency_estimate"),
+        F.sum(F.when(F.zeroifnull("pos") == 0, F.col("rows"))).alias("rows"),
+    )
+    share = F.col("frequency_estimate") / F.sum("rows").over(Window.partitionBy("column_name"))
+    frequent = values.withColumn("share", share).where((F.col("value") != "") & (F.col("share") >= _FREQUENT_SHARE))
+    return frequent.select("column_name", "value", "frequency_estimate")
 
 
 def active_ticker_summaries(quotes: DataFrame) -> DataFrame:

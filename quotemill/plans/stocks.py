@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.jobs import reports
 from quotemill.operators import yearly
 from quotemill.sources.tables import read_table, table_path
-from quotemill.storage import catalog, scratch
+from quotemill.storage import scratch
 
 
 def stock_yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +27,8 @@ def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the endpoints, extremes and totals of each ticker and year as a table."""
-    summary = yearly.ticker_year_summary(read_table(spark, data_dir, "quotes"))
     table, location = scratch.unique_name("ticker_year_summary"), scratch.new_path(spark, "table")
-    return catalog.materialize_table(summary, table, location)
+    return reports.store_ticker_year_summary(read_table(spark, data_dir, "quotes"), table, location)
 
 
 def join_year_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,5 @@ def test_a_report_runs_on_a_loaded_table(spark, tmp_path):
     cli.main(["load", quotes, "command_line_quotes", str(tmp_path / "table")])
     cli.main(["export-industries", "table:command_line_quotes", export])
     assert text_lines(export)[1:] == ["TECH\tCHIPS\t2010\t5.0\tA\tA Inc.\t5.0\tA\tA Inc.\t300\t1"]
+    cli.main(["drop-table", "command_line_quotes"])
+    assert not spark.catalog.tableExists("command_line_quotes")

@@ -141,6 +141,16 @@ def test_intervals_match_a_long_plain_resampling(spark, data_dir, stocks_per_chu
     assert sorted(tuples(again)) == sorted(estimates)
 
 
+def test_an_interval_of_very_many_stocks_has_the_normal_width(spark):
+    stocks = 30_000
+    days = "stack(2, DATE '2010-01-04', 100D, DATE '2010-12-31', id % 2 * 100D + 50) AS (date, close)"
+    quotes = spark.range(stocks).selectExpr("string(id) ticker", "'S' sector", "'I' industry", "1 volume", days)
+    (row,) = intervals.industry_change_interval(quotes).collect()
+    half_width = 1.645 * 50 / math.sqrt(stocks)
+    assert (row.stocks, row.industry_change) == (stocks, 0.0)
+    assert (-row.lower_bound, row.upper_bound) == pytest.approx((half_width, half_width), rel=0.25)
+
+
 def test_sector_guesses_beat_the_commonest_sector_on_held_out_companies(spark, large_sample_dir):
     rows = models.predict_sector(spark, large_sample_dir).toPandas()
     train, test = rows[rows.role == "train"], rows[rows.role == "test"]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.jobs import ingest, updates
+from quotemill.jobs import loading, updates
 from quotemill.operators import yearly
 from quotemill.plans import quality_sql
 from quotemill.sources.tables import read_table
@@ -19,7 +19,7 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     landing.mkdir()
 
     def load():
-        return sorted(tuples(ingest.load_table(spark, str(landing), "loaded_quotes", str(location), files_per_load=1)))
+        return sorted(tuples(loading.load_table(spark, str(landing), "loaded_quotes", str(location), files_per_load=1)))
 
     (landing / "a.csv").write_text(LINE * 2)
     (landing / "junk.csv").write_text("no quote here\n")
