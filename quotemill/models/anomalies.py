@@ -34,8 +34,9 @@ MAX_SCORE = 1000.0
 
 def _usual_days(logged: DataFrame) -> DataFrame:
     """Per ticker and date: the median close and volume of that day and its two neighbours, and the cadence."""
+    # Of many venues' reports of one day, some are always wrong; that spoils their maximum but not their mean.
     days = identified(logged).groupBy("ticker", "date").agg(
-        F.max("ln_close").alias("ln_close"), F.max("ln_volume").alias("ln_volume")
+        F.avg("ln_close").alias("ln_close"), F.avg("ln_volume").alias("ln_volume")
     )
     series = Window.partitionBy("ticker").orderBy("date")
 
@@ -96,8 +97,8 @@ def _deviations(signal: str) -> Column:
 def quote_anomaly_scores(quotes: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Every quote with its `kind`, `score`, the `signal` behind that score, and whether it is `anomalous`."""
     signals = materialize(_with_signals(quotes))
-    checked = join_lookup(signals, learn_normal_ranges(signals), ["kind"], "left")
-    deviations = checked.withColumns({name: _deviations(name) for name in _SIGNALS})
+    modelled = join_lookup(signals, learn_normal_ranges(signals), ["kind"], "left")
+    deviations = modelled.withColumns({name: _deviations(name) for name in _SIGNALS})
     deviations = deviations.withColumn("worst", F.greatest(*_SIGNALS))
     strongest = F.coalesce(*(F.when(F.col(name) == F.col("worst"), name) for name in _SIGNALS))
     score = F.when(F.col("possible"), F.least("worst", F.lit(MAX_SCORE))).otherwise(MAX_SCORE)

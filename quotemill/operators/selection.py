@@ -1,7 +1,5 @@
 """The row selections that the reports start from. All filters reach the Parquet scan."""
 
-import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +27,12 @@ def classified(frame: DataFrame) -> DataFrame:
 
 
 def since_year(daily: DataFrame, year: int) -> DataFrame:
-    """Rows dated in `year` or later. Comparing the date itself lets Parquet skip row groups."""
-    return daily.where(F.col("date") >= F.lit(datetime.date(year, 1, 1).isoformat()).cast("date"))
+    """Rows dated in `year` or later.
+
+    Comparing the date itself lets Parquet skip row groups. A table stored by year skips whole folders too.
+    """
+    recent = daily.where(F.col("date") >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+    return recent.where(F.col("year") >= year) if "year" in daily.columns else recent
 
 
 def daily_closes(daily: DataFrame, *within: str) -> DataFrame:

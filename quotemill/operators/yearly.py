@@ -56,7 +56,7 @@ def with_yearly_aggregates(daily: DataFrame) -> DataFrame:
 
     This is an aggregate joined back, because a window would hold a hot ticker's year in one task.
     """
-    dated = usable(daily).select("*", year_of())
+    dated = usable(daily).withColumn("year", F.year("date"))
     rows = dated.select("ticker", "date", "close", "volume", "year")
     years = dated.groupBy(*STOCK_YEAR).agg(*measures.price_extremes(), F.avg("volume").alias("avg_volume"))
     relative_volume = F.try_divide("volume", "avg_volume").alias("relative_volume")

@@ -15,6 +15,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Recording the Python call site of every Column operation slows down the building of plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("quotemill").config(map=defaults | (settings or {}))

@@ -34,7 +34,8 @@ def read_with_row_ids(spark: SparkSession, path: str, schema: T.StructType) -> D
     """
     root = folders.as_uri(spark, path)
     within_table = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 1))
-    return read_parquet(spark, path, schema).withColumn("row_id", F.xxhash64(within_table, "_metadata.row_index"))
+    row_id = F.xxhash64(within_table, "_metadata.row_index")
+    return read_parquet(spark, path, schema).select(*schema.names, row_id.alias("row_id"))
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -91,17 +91,20 @@ def staging(spark: SparkSession, beside: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def require_writable(spark: SparkSession, path: str, replace: bool = False) -> None:
+    """Refuse a path that exists, unless `replace` is set and it is empty or an earlier output."""
+    if not exists(spark, path):
+        return
+    if not replace:
+        raise FileExistsError(f"{path} exists already")
+    if not exists(spark, join(path, _COMPLETE_MARKER)) and (is_file(spark, path) or list_names(spark, path)):
+        raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
-    """Give a staging path to write to, and make it `path` once the block has succeeded.
-
-    An existing `path` is refused, unless `replace` is set and it is empty or an earlier output.
-    """
-    if exists(spark, path):
-        if not replace:
-            raise FileExistsError(f"{path} exists already")
-        if not exists(spark, join(path, _COMPLETE_MARKER)) and (is_file(spark, path) or list_names(spark, path)):
-            raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
+    """Give a staging path to write to, and make it `path` once the block has succeeded."""
+    require_writable(spark, path, replace)
     with staging(spark, path) as staged:
         yield staged
         file_system, marker = locate(spark, join(staged, _COMPLETE_MARKER))

@@ -39,6 +39,14 @@ def test_copies_of_one_row_are_spread_by_the_join(spark):
     assert largest_partition(spread) < 8000 / 3
 
 
+@pytest.mark.parametrize(("keys", "broadcast"), [(10, True), (50_000, False)])
+def test_an_aggregate_is_broadcast_only_if_it_measures_small(spark, capsys, keys, broadcast):
+    rows = spark.range(100_000).select((F.col("id") % keys).alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joins.join_lookup(rows, rows.groupBy("key").count(), ["key"]).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
 def test_copies_are_numbered_in_slices(spark):
     rows = small_frame(spark, [("hot", None)] * 4001 + [("pair", 1)] * 2 + [(None, None)], "key string, value int")
     numbered = copies.number_copies(rows, copies_per_slice=100)

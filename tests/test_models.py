@@ -205,6 +205,13 @@ def test_planted_errors_are_found_and_weighed_by_kind_of_stock(spark):
     assert sorted(tuples(flagged.select("ticker", "date", "signal"))) == expected
 
 
+def test_one_wrong_venue_does_not_discredit_the_others(spark):
+    closes = [1000.0] + [10 + venue / 1000 for venue in range(199)]
+    rows = [quote("HOT", f"2010-01-{number:02d}", close) for number in range(1, 11) for close in closes]
+    flagged = anomalies.quote_anomaly_scores(frame(spark, rows)).where("anomalous")
+    assert tuples(flagged.select("close")) == [(1000.0,)] * 10
+
+
 def test_every_quote_gets_a_score(spark, data_dir):
     scored, quotes = models.quote_anomaly_scores(spark, data_dir), read_table(spark, data_dir, "quotes")
     given = ["ticker", "date", "volume"]

@@ -7,7 +7,9 @@ import pytest
 from quotemill.jobs import ingest
 from quotemill.operators import industry, quality, trends, yearly
 from quotemill.plans.registry import named_queries
+from quotemill.sources.datasets import read_dataset
 from quotemill.sources.tables import read_table, table_path
+from tests.support import assert_same_rows, tuples
 
 QUERIES = named_queries()
 # These describe each input table or column, even an empty one.
@@ -50,6 +52,14 @@ def test_trends_read_only_their_columns_and_years(spark, sample_dir, capsys):
     assert "GreaterThanOrEqual(date,2000-01-01)" in plan
 
 
+def test_a_table_stored_by_year_is_read_from_the_first_needed_year(spark, sample_dir, tmp_path, capsys):
+    quotes, path = read_table(spark, sample_dir, "quotes"), str(tmp_path / "by_year.parquet")
+    ingest.store_quotes_by_year(quotes, path)
+    groups = trends.trend_groups(read_dataset(spark, path, "quotes"))
+    assert re.search(r"PartitionFilters: .*year#\d+ >= 2000", plan_of(groups, capsys))
+    assert_same_rows(tuples(groups), tuples(trends.trend_groups(quotes)))
+
+
 def test_a_line_is_parsed_once_whatever_filters_follow(spark, sample_dir, capsys):
     quotes = ingest.read_quotes(spark, table_path(sample_dir, "quote_lines"))
     assert plan_of(industry.industry_stocks(quotes), capsys).count("from_csv(") == 1

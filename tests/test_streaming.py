@@ -74,6 +74,8 @@ def test_batches_stops_and_replays(spark, awkward_dir, inbox, tmp_path, kind):
     if kind is loading.QuoteLoader:
         quarantine = kind(spark, str(tmp_path / "job")).quarantine()
         assert_matches_sql(quarantine, ingest_sql.REJECTED_QUOTE_LINES, awkward_dir)
+    if kind in (loading.QuotePreparer, feed.FeedLateness):
+        assert any((tmp_path / "job" / "checkpoint").rglob("*.changelog")), "the state is not kept on disk"
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
