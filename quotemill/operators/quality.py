@@ -98,19 +98,12 @@ def repeated_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def _day_masks(daily: DataFrame, *further: Column) -> DataFrame:
-    """The distinct days of each ticker and `further` value, as one bit mask per `block` of 64 days.
-
-    This is a small fraction of the daily rows, and is what gets shuffled by ticker in their place.
-    """
-    blocks = identified(daily).groupBy("ticker", F.expr("unix_date(date) >> 6").alias("block"), *further)
-    return blocks.agg(F.expr("bit_or(1L << (unix_date(date) & 63))").alias("mask")).repartition("ticker")
-
-
-def _unmasked(masks: DataFrame) -> DataFrame:
-    """One row per day that `_day_masks` marks, with its `date`."""
+def _quoted_days(daily: DataFrame) -> DataFrame:
+    """Each ticker's distinct dates, partitioned by ticker. They are shuffled as one bit mask per 64 days."""
+    blocks = identified(daily).groupBy("ticker", F.expr("unix_date(date) >> 6").alias("block"))
+    masks = blocks.agg(F.expr("bit_or(1L << (unix_date(date) & 63))").alias("mask")).repartition("ticker")
     days = masks.withColumn("bit", F.expr("explode(sequence(0, 63))")).where("bit_get(mask, bit) = 1")
-    return days.withColumn("date", F.expr("date_from_unix_date(block * 64 + bit)")).drop("block", "mask", "bit")
+    return days.selectExpr("ticker", "date_from_unix_date(block * 64 + bit) AS date")
 
 
 def trading_gaps(daily: DataFrame) -> DataFrame:
@@ -120,7 +113,7 @@ def trading_gaps(daily: DataFrame) -> DataFrame:
     """
     calendar = identified(daily).select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
     market_days = calendar.select(F.posexplode("dates").alias("market_day", "date"))
-    numbered = _unmasked(_day_masks(daily)).join(F.broadcast(market_days), "date")
+    numbered = _quoted_days(daily).join(F.broadcast(market_days), "date")
 
     gap = F.col("gap")
     missed_after = (F.lead("market_day").over(_by_date()) - F.col("market_day") - 1).cast("long")
@@ -173,14 +166,11 @@ def company_history(quotes: DataFrame) -> DataFrame:
 
     A day with several descriptions takes the smallest, field by field, with missing values last.
     """
-    masks = _day_masks(quotes, *(F.nullif(name, F.lit("")).alias(name) for name in COMPANY_ATTRIBUTES))
-    # In a block with a single description, only the first day can start a period.
-    uncontested = F.count("*").over(Window.partitionBy("ticker", "block")) == 1
-    first_day = F.expr("coalesce(mask & try_subtract(0, mask), mask)")
-    candidates = _unmasked(masks.withColumn("mask", F.when(uncontested, first_day).otherwise(F.col("mask"))))
-
-    fields = [part for name in COMPANY_ATTRIBUTES for part in (F.isnull(name).alias(f"no_{name}"), name)]
-    days = candidates.groupBy("ticker", "date").agg(F.min(F.struct(*fields)).alias("description"))
+    fields = []
+    for name in COMPANY_ATTRIBUTES:
+        value = F.nullif(name, F.lit(""))
+        fields += [value.isNull().alias(f"no_{name}"), value.alias(name)]
+    days = identified(quotes).groupBy("ticker", "date").agg(F.min(F.struct(*fields)).alias("description"))
 
     unchanged = F.col("description").eqNullSafe(F.lag("description").over(_by_date()))
     return days.withColumn("unchanged", unchanged).where(~F.col("unchanged")).select(
