@@ -25,10 +25,13 @@ def _fitting_types(column: str) -> Column:
         .when(text.rlike(_UP_TO_38_DIGITS), _bits("decimal", "double"))
         .otherwise(_bits("double"))
     )
+    # Cheap tests spare most values all patterns but one. Signs, points and digits sort before a colon.
     return (
-        F.when(text.rlike(parsing.INTEGER), integer)
-        .when(parsing.parse_date(column).isNotNull(), _bits("date"))
-        .when(parsing.parse_number(column).isNotNull() | text.isin(*_NOT_FINITE), _bits("double"))
+        F.when(text.isin(*_NOT_FINITE), _bits("double"))
+        .when(text >= ":", 0)
+        .when(~text.contains(".") & text.rlike(parsing.INTEGER), integer)
+        .when(text.contains("-") & parsing.parse_date(column).isNotNull(), _bits("date"))
+        .when(parsing.parse_number(column).isNotNull(), _bits("double"))
         .when(text.isNotNull(), 0)
     )
 

@@ -74,3 +74,15 @@ def test_validation_reads_the_prices_once(spark, sample_dir, capsys):
     result = quality.validate_prices(read_table(spark, sample_dir, "prices"))
     result.collect()
     assert plan_of(result, capsys).split("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["industry_yearly_report", "stock_vs_industry", "trend_families", "validate_prices"])
+@pytest.mark.usefixtures("as_if_large")
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    before = tuples(result)
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for held in spark._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert_same_rows(tuples(result), before)
