@@ -21,6 +21,7 @@ from quotemill.storage.scratch import materialize
 
 POINTS_PER_CELL = 50_000
 _SAMPLES_PER_CELL = 20
+# The trees are grown in one place, from a sample of at most this size. Beyond it, the cells grow instead.
 _MAX_SAMPLE = 1_000_000
 _POINTS_PER_LEAF = 96
 _MATCHES = "neighbours array<string>, distances array<double>"

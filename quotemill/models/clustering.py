@@ -1,7 +1,7 @@
 """Typical trend shapes, by k-means.
 
 MLlib seeds k-means per partition, so its clusters change with the layout of the data. Here the
-seeds come from a sample chosen by hash, and the same rows give the same clusters on any cluster.
+seeds come from a sample chosen by hash, and the same rows give the same clusters in any layout.
 """
 
 import numpy as np
@@ -80,6 +80,20 @@ def _refilled(points: DataFrame, axes: list[str], centres: np.ndarray, clusters:
     return centres
 
 
+def _settle(points: DataFrame, axes: list[str], centres: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's steps over all points: the centres that define the final clusters, and those clusters' means.
+
+    The last pass only confirms that no cluster is empty and that few points have a nearer mean.
+    """
+    means, _ = _means(points, axes, centres, centres)
+    while True:
+        next_centres = _refilled(points, axes, means, clusters)
+        next_means, moved = _means(points, axes, next_centres, centres)
+        if moved <= _SETTLED_SHARE and len(centres) == len(means) == len(next_centres):
+            return centres, means
+        centres, means = next_centres, next_means
+
+
 def cluster_trends(
     quotes: DataFrame, clusters: int = 8, seed: int = DEFAULT_SEED, rule: TrendRule = TrendRule(digits=None)
 ) -> DataFrame:
@@ -91,14 +105,7 @@ def cluster_trends(
 
     centres = means = np.zeros((1, len(axes)))
     if sample:
-        centres = _seed_centres(np.array(sample), clusters, seed)
-        means, _ = _means(points, axes, centres, centres)
-        while True:
-            next_centres = _refilled(points, axes, means, clusters)
-            next_means, moved = _means(points, axes, next_centres, centres)
-            if moved <= _SETTLED_SHARE and len(centres) == len(means) == len(next_centres):
-                break
-            centres, means = next_centres, next_means
+        centres, means = _settle(points, axes, _seed_centres(np.array(sample), clusters, seed), clusters)
 
     distance = F.sqrt(F.get(_squared_distances(axes, means), F.col("cluster")))
     labelled = points.withColumn("cluster", _nearest(axes, centres))
