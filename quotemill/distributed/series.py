@@ -4,9 +4,10 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from quotemill.distributed.batches import whole_groups
+
 SeriesKernel = Callable[[np.ndarray, np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
 
@@ -17,23 +18,11 @@ def map_series(closes: DataFrame, kernel: SeriesKernel, outputs: Sequence[str])
     many whole series at a time in date order, with `series` numbering them upwards from 0.
     """
 
-    def extend(rows: pa.RecordBatch, series: np.ndarray) -> pa.RecordBatch:
-        results = kernel(series, rows["date"].cast(pa.int32()).to_numpy(), rows["close"].to_numpy())
-        for name, values in zip(outputs, results, strict=True):
-            rows = rows.append_column(name, pa.array(values, from_pandas=True))
-        return rows
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            rows = pa.concat_batches([*unfinished, batch])
-            series = pc.dictionary_encode(rows["ticker"]).indices.to_numpy().astype(np.int64)
-            last_start = int(np.searchsorted(series, series[-1]))
-            if last_start:
-                yield extend(rows[:last_start], series[:last_start])
-            unfinished = [rows[last_start:]]
-        for rows in unfinished:
-            yield extend(rows, np.zeros(len(rows), dtype=np.int64))
+        for rows, series in whole_groups(batches, "ticker"):
+            results = kernel(series, rows["date"].cast(pa.int32()).to_numpy(), rows["close"].to_numpy())
+            computed = [pa.array(values, from_pandas=True) for values in results]
+            yield pa.record_batch([*rows.columns, *computed], [*rows.column_names, *outputs])
 
     ordered = closes.select("ticker", "date", "close").repartition("ticker").sortWithinPartitions("ticker", "date")
     added = ", ".join(f"{name} double" for name in outputs)

@@ -1,38 +1,16 @@
 """Stocks whose trends were nearly, if not exactly, the same."""
 
-import itertools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
+from quotemill.distributed.lattice import with_surroundings
 from quotemill.distributed.neighbours import nearest_neighbours
 from quotemill.functions.numbers import is_finite
 from quotemill.operators.trends import TrendRule, trend_windows
 from quotemill.storage.scratch import materialize
 
 
-def _close_points(points: DataFrame, axes: list[str], reach: int) -> DataFrame:
-    """Each point beside every point within `reach` on all axes, itself included, with their `distance`.
-
-    Points lie in a grid of cells as wide as a point's whole reach, so it overlaps at most two cells
-    per axis. Coordinates are whole numbers and points are distinct, which bounds what a cell holds.
-    """
-
-    def cell(shifts: tuple[int, ...]) -> Column:
-        numbers = (f"floor(({axis} + {shift}) / {2 * reach + 1})" for axis, shift in zip(axes, shifts, strict=True))
-        return F.expr(f"xxhash64({', '.join(numbers)})")
-
-    corners = map(cell, itertools.product((-reach, reach), repeat=len(axes)))
-    probes = points.select("start_year", *axes, F.explode(F.array_distinct(F.array(*corners))).alias("cell"))
-    others = points.select(
-        "start_year", cell((0,) * len(axes)).alias("cell"), F.struct(*axes, "stocks", "smallest").alias("other")
-    )
-    distance = F.greatest(F.lit(0), *(F.abs(F.col(axis) - F.col(f"other.{axis}")) for axis in axes))
-    nearby = probes.join(others, ["cell", "start_year"])
-    return nearby.withColumn("distance", distance).where(distance <= reach)
-
-
 def near_trend_peers(quotes: DataFrame, reach_tenths: int = 10, since: int = 2000) -> DataFrame:
     """For each stock's three-year window: how many stocks stayed within reach every year, and the nearest.
 
@@ -42,22 +20,19 @@ def near_trend_peers(quotes: DataFrame, reach_tenths: int = 10, since: int = 200
     rule = TrendRule(since=since, digits=None)
     axes, point = rule.change_columns, rule.pattern
     windows = materialize(trend_windows(quotes, rule).withColumns({axis: F.round(F.col(axis) * 10) for axis in axes}))
-    points = materialize(windows.groupBy(*point).agg(F.count("*").alias("stocks"), F.min("ticker").alias("smallest")))
+    points = materialize(windows.groupBy(*point).agg(F.count("*").alias("weight"), F.min("ticker").alias("label")))
+    accompanied = with_surroundings(points, "start_year", axes, reach_tenths).where("weight_within > 1")
 
-    surroundings = _close_points(points, axes, reach_tenths).groupBy(*point).agg(
-        (F.sum("other.stocks") - 1).alias("peers"),
-        F.min(F.when(F.col("distance") > 0, F.struct("distance", "other.smallest"))).alias("nearest"),
-    )
     # At a point that stocks share, the nearest is its smallest ticker, or for that one the second smallest.
-    sharing = join_lookup(windows, points.where("stocks > 1"), point).where("ticker != smallest")
-    twins = sharing.groupBy(*point, "smallest").agg(F.min("ticker").alias("second"))
-    twin = F.when(F.col("ticker") == F.col("smallest"), F.col("second")).otherwise(F.col("smallest"))
-    return join_lookup(windows, surroundings.where("peers > 0").join(twins, point, "left"), point).select(
+    sharing = join_lookup(windows, points.where("weight > 1"), point).where("ticker != label")
+    seconds = sharing.groupBy(*point).agg(F.min("ticker").alias("second"))
+    twin = F.when(F.col("ticker") == F.col("label"), F.col("second")).otherwise(F.col("label"))
+    return join_lookup(windows, accompanied.join(seconds, point, "left"), point).select(
         "ticker",
         "start_year",
-        "peers",
-        F.coalesce(twin, "nearest.smallest").alias("nearest_ticker"),
-        F.when(twin.isNull(), F.col("nearest.distance")).otherwise(0).cast("int").alias("distance_tenths"),
+        (F.col("weight_within") - 1).alias("peers"),
+        F.coalesce(twin, "nearest").alias("nearest_ticker"),
+        F.when(twin.isNull(), F.col("distance")).otherwise(0).alias("distance_tenths"),
     )
 
 

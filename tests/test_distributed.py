@@ -6,10 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.distributed import components, copies, joins, neighbours, ordering
+from quotemill.distributed import batches, components, copies, joins, lattice, neighbours, ordering
 from quotemill.operators import correlation, peers, selection, timeseries, trends
 from quotemill.plans import timeseries_sql, trends_sql
 from quotemill.session import small_frame
@@ -134,6 +135,33 @@ def test_nearest_neighbours(spark, points_per_cell):
     assert_exact_neighbours(tuples(found), points, 3)
 
 
+@pytest.mark.parametrize("reach", [0, 3, 10])
+def test_surroundings_in_a_crowd_across_tile_corners_and_in_the_void(spark, reach):
+    dice = np.random.default_rng(4)
+    drawn = [dice.integers(-8, 8, (1500, 3)), dice.integers(20, 140, (900, 3)), [[10**15, 0, 0], [10**15 + 3, 1, 0]]]
+    places = np.unique(np.vstack(drawn), axis=0)
+    spaces, weights = dice.integers(2, size=len(places)), dice.integers(1, 5, len(places))
+    labels = np.char.add("L", dice.permutation(len(places)).astype(str))
+
+    points, expected = [], []
+    for space, place, weight, label in zip(spaces.tolist(), places, weights.tolist(), labels.tolist(), strict=True):
+        apart = np.abs(places - place).max(axis=1)
+        near = (apart <= reach) & (spaces == space)
+        others = sorted(zip(apart[near].tolist(), labels[near].tolist(), strict=True))[1:]
+        points.append((space, *map(float, place), weight, label))
+        expected.append((*points[-1], int(weights[near].sum()), *(others[0] if others else (None, None))))
+    table = small_frame(spark, points, "space int, x double, y double, z double, weight long, label string")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        assert sorted(tuples(lattice.with_surroundings(table, "space", ["x", "y", "z"], reach))) == sorted(expected)
+
+
+def test_batches_are_recut_at_group_borders():
+    given = [pa.record_batch({"key": pa.array(list(keys), pa.string())}) for keys in ("aab", "bb", "", "cc", "cde")]
+    recut = list(batches.whole_groups(iter(given), "key"))
+    assert ["".join(rows["key"].to_pylist()) for rows, _ in recut] == ["aa", "bbb", "cccd", "e"]
+    assert recut[2][1].tolist() == [0, 0, 0, 1]
+
+
 def test_similar_stocks(spark, awkward_dir):
     quotes = read_table(spark, awkward_dir, "quotes")
     windows = tuples(trends.trend_windows(quotes, trends.TrendRule(length=5, digits=None)))
