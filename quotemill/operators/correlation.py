@@ -42,8 +42,10 @@ class _Block(NamedTuple):
     def of(cls, stocks: pa.Table) -> "_Block":
         stock = pc.list_parent_indices(stocks["periods"]).to_numpy()
         period, value = (pc.list_flatten(stocks[name]).to_numpy() for name in ("periods", "returns"))
+        # Taking away each stock's median changes no correlation, and keeps the sums of steady funds precise.
+        medians = np.array([np.median(returns) for returns in stocks["returns"].to_numpy()])
         order = np.argsort(period)
-        return cls(stocks["ticker"].to_numpy(), stock[order], period[order], value[order])
+        return cls(stocks["ticker"].to_numpy(), stock[order], period[order], (value - medians[stock])[order])
 
     def spans(self, periods: np.ndarray) -> np.ndarray:
         """Where the entries of each period start, and how many there are."""
@@ -58,14 +60,16 @@ def _entries(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(span)) + (start - np.cumsum(count) + count)[span], span
 
 
-def _dense_sums(left: _Block, right: _Block, left_spans: np.ndarray, right_spans: np.ndarray) -> Iterator[np.ndarray]:
-    def matrices(block: _Block, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        entry, column = _entries(spans)
-        present, values = np.zeros((2, len(block.tickers), len(spans)))
-        present[block.stock[entry], column], values[block.stock[entry], column] = 1, block.value[entry]
-        return present, values
+def _matrices(block: _Block, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """With a row per stock and a column per span: 1 where there is a return, and the returns."""
+    entry, column = _entries(spans)
+    present, values = np.zeros((2, len(block.tickers), len(spans)))
+    present[block.stock[entry], column], values[block.stock[entry], column] = 1, block.value[entry]
+    return present, values
+
 
-    (has_x, x), (has_y, y) = matrices(left, left_spans), matrices(right, right_spans)
+def _dense_sums(left: _Block, right: _Block, left_spans: np.ndarray, right_spans: np.ndarray) -> Iterator[np.ndarray]:
+    (has_x, x), (has_y, y) = _matrices(left, left_spans), _matrices(right, right_spans)
     return (a @ b.T for a, b in [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)])
 
 
@@ -99,12 +103,18 @@ def _paired_sums(left: _Block, right: _Block) -> np.ndarray:
     return sums
 
 
-def _careful_correlation(left: _Block, right: _Block, row: int, column: int) -> float:
-    """One pair's correlation from centred values; NaN if either side is constant."""
-    own, other = left.stock == row, right.stock == column
-    _, at_own, at_other = np.intersect1d(left.period[own], right.period[other], return_indices=True)
-    x, y = left.value[own][at_own], right.value[other][at_other]
-    return np.corrcoef(x - x[0], y - y[0])[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan
+def _careful_correlations(left: _Block, right: _Block, row: int, columns: np.ndarray) -> np.ndarray:
+    """One left stock's correlations with some right stocks, from centred values; NaN where a side is constant."""
+    own = left.stock == row
+    paired, theirs = (matrix[columns] for matrix in _matrices(right, right.spans(left.period[own])))
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        # Taking away the first paired value turns a constant series into exact zeros.
+        values = (values - np.take_along_axis(values, paired.argmax(axis=1, keepdims=True), axis=1)) * paired
+        return (values - values.sum(axis=1, keepdims=True) / paired.sum(axis=1, keepdims=True)) * paired
+
+    x, y = centred(np.broadcast_to(left.value[own], paired.shape)), centred(theirs)
+    return np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
 
 
 def _strong_pairs(left: _Block, right: _Block, min_returns: int, min_correlation: float) -> dict[str, pa.Array]:
@@ -113,10 +123,12 @@ def _strong_pairs(left: _Block, right: _Block, min_returns: int, min_correlation
     rows, columns = np.nonzero(np.triu(eligible, 1) if left is right else eligible)
     count, x, y, xx, yy, xy = sums[:, rows, columns]
     spread_x, spread_y = xx - x * x / count, yy - y * y / count
+    doubtful = np.flatnonzero((spread_x < xx * _DOUBTFUL_SPREAD) | (spread_y < yy * _DOUBTFUL_SPREAD))
     with np.errstate(invalid="ignore", divide="ignore"):
         correlation = (xy - x * y / count) / np.sqrt(spread_x * spread_y)
-    for pair in np.flatnonzero((spread_x < xx * _DOUBTFUL_SPREAD) | (spread_y < yy * _DOUBTFUL_SPREAD)):
-        correlation[pair] = _careful_correlation(left, right, rows[pair], columns[pair])
+        for row in np.unique(rows[doubtful]):
+            pairs = doubtful[rows[doubtful] == row]
+            correlation[pairs] = _careful_correlations(left, right, row, columns[pairs])
 
     strong = correlation >= min_correlation
     first, second = left.tickers[rows[strong]], right.tickers[columns[strong]]

@@ -1,5 +1,6 @@
 """The skew-safe building blocks against brute force, with limits set low enough to be crossed."""
 
+import datetime
 import random
 import statistics
 from collections import Counter
@@ -15,7 +16,8 @@ from quotemill.operators import correlation, peers, selection, timeseries, trend
 from quotemill.plans import timeseries_sql, trends_sql
 from quotemill.session import small_frame
 from quotemill.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, quote, settings, tuples
+from tests import awkward_data
+from tests.support import assert_matches_sql, assert_same_rows, day, frame, quote, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -181,6 +183,24 @@ def test_steady_growth_correlates_with_nothing(spark):
     assert correlation.correlated_pairs(frame(spark, rows), min_returns=10).isEmpty()
 
 
+def test_pairs_that_overlap_only_where_one_side_hardly_moves(spark, tmp_path):
+    dice = np.random.default_rng(6)
+    wobble, later = dice.normal(0, 1, 40), dice.normal(0.01, 0.01, 90)
+    returns = {
+        "SHORT": wobble / 100,
+        "HALTED": np.append(np.zeros(40), later),
+        "STEADY": np.append(0.2 + wobble / 1e6, later[::-1]),
+    }
+    rows = [
+        quote(ticker, day("2010-01-01") + datetime.timedelta(days), close)
+        for ticker, steps in returns.items()
+        for days, close in enumerate(np.exp(np.cumsum(steps)).tolist())
+    ]
+    data_dir = awkward_data.write_tables(tmp_path, {"quotes": rows})
+    pairs = correlation.correlated_pairs(frame(spark, rows))
+    assert assert_matches_sql(pairs, trends_sql.CORRELATED_PAIRS, data_dir) == 1
+
+
 def test_series_continue_across_arrow_batches(spark, awkward_dir):
     quotes = read_table(spark, awkward_dir, "quotes")
     expected = []
