@@ -73,24 +73,26 @@ def _with_signals(quotes: DataFrame) -> DataFrame:
 
 
 def learn_normal_ranges(signals: DataFrame) -> DataFrame:
-    """Per `kind`: a map `normal` from each signal to its lower quantile, median and upper quantile."""
-    values = signals.unpivot("kind", list(_SIGNALS), "signal", "value").where(F.isnotnull("value"))
-    bins = values.groupBy("kind", "signal", band(F.col("value") * 10).alias("bin")).agg(
-        F.count("*").alias("rows"), F.min("value").alias("value")
-    )
+    """Per `kind`: each signal's lower quantile, median and upper quantile, named like `close_level_median`."""
+    values = signals.select("kind", F.posexplode(F.array(*_SIGNALS)).alias("signal", "value"))
+    bins = values.where(F.isnotnull("value")).groupBy("kind", "signal", band(F.col("value") * 10).alias("bin"))
+    histograms = bins.agg(F.count("*").alias("rows"), F.min("value").alias("value")).repartition("kind")
+
     histogram = Window.partitionBy("kind", "signal")
-    shares = bins.withColumn("share", F.sum("rows").over(histogram.orderBy("bin")) / F.sum("rows").over(histogram))
-    share, value = F.col("share"), F.col("value")
-    quantiles = (F.min(F.when(share >= level, value)).alias(name) for name, level in _QUANTILES.items())
-    ranges = shares.groupBy("kind", "signal").agg(F.struct(*quantiles).alias("range"))
-    return ranges.groupBy("kind").agg(F.map_from_entries(F.collect_list(F.struct("signal", "range"))).alias("normal"))
+    share = F.sum("rows").over(histogram.orderBy("bin")) / F.sum("rows").over(histogram)
+    quantiles = (
+        F.expr(f"min(if(signal = {number} AND share >= {level}, value, NULL)) AS {signal}_{name}")
+        for number, signal in enumerate(_SIGNALS)
+        for name, level in _QUANTILES.items()
+    )
+    return histograms.withColumn("share", share).groupBy("kind").agg(*quantiles)
 
 
 def _deviations(signal: str) -> Column:
     """How many standard deviations a signal lies from its median, measured on its own side."""
-    normal = F.col("normal")[signal]
-    offset = F.col(signal) - normal["median"]
-    to_edge = F.abs(F.when(offset > 0, normal["upper"]).otherwise(normal["lower"]) - normal["median"])
+    lower, median, upper = (F.col(f"{signal}_{name}") for name in _QUANTILES)
+    offset = F.col(signal) - median
+    to_edge = F.when(offset > 0, upper - median).otherwise(median - lower)
     return F.abs(offset) / F.greatest(to_edge / _DEVIATIONS_TO_EDGE, F.lit(_MIN_DEVIATION))
 
 
