@@ -101,6 +101,13 @@ def trend_groups(quotes: DataFrame, rule: TrendRule = STANDARD_RULE) -> DataFram
     return shared_trends(trend_windows(quotes, rule), rule)
 
 
+def trend_groups_from_summary(summary: DataFrame, rule: TrendRule = STANDARD_RULE) -> DataFrame:
+    """The trend report from a stored `ticker_year_summary`, to try other rules without reading daily rows."""
+    ends = (F.struct(F.col(f"{end}_close").alias("close")).alias(end) for end in ("first", "last"))
+    endpoints = summary.where(F.col("year") >= rule.since).select("ticker", "year", "quote_rows", *ends)
+    return shared_trends(windows_of(endpoints, rule), rule)
+
+
 def range_trend_groups(quotes: DataFrame, since: int = 2000, length: int = 3) -> DataFrame:
     """The trend report on the unrounded spread from lowest to highest close. One quote makes a year."""
     rule = TrendRule(since=since, length=length)

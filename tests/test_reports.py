@@ -128,6 +128,12 @@ def test_trends_ignore_row_order_and_price_level(spark, sample_dir):
     assert_same_rows(tuples(trends.trend_groups(altered)), tuples(trends.trend_groups(quotes)))
 
 
+def test_the_stored_summary_gives_the_same_trends(spark, awkward_dir, tmp_path):
+    quotes, rule = read_table(spark, awkward_dir, "quotes"), trends.TrendRule(since=1999, length=2)
+    summary = reports.store_ticker_year_summary(quotes, "trend_summary", str(tmp_path / "summary"))
+    assert_same_rows(tuples(trends.trend_groups_from_summary(summary, rule)), tuples(trends.trend_groups(quotes, rule)))
+
+
 def test_a_second_run_replaces_table_and_exports(spark, tmp_path):
     table, stats, groups = (str(tmp_path / name) for name in ("table", "stats", "groups"))
     for rows in (TRENDING, [row for row in TRENDING if row["ticker"] in ("T5", "T6")]):
