@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-No row is ever too late, so no job has a watermark. Each keeps its checkpoint and its tables under one
-path, and resumes from there after a stop without losing or repeating anything.
+No row is ever too late, so no watermark could release state. The jobs therefore keep what they must
+remember in Parquet and not in executors. Each has its checkpoint and its tables under one path, and
+resumes from there after a stop without losing or repeating anything.
 """

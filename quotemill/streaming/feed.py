@@ -9,7 +9,9 @@ from quotemill.functions import measures
 from quotemill.functions.dates import year_of
 from quotemill.functions.numbers import finite, pct_change
 from quotemill.operators import feed, yearly
-from quotemill.streaming.job import StreamJob, fold_batch, fully_read
+from quotemill.storage import folders
+from quotemill.streaming.job import StreamJob, fold_batch
+from quotemill.streaming.message_log import MessageLog
 
 
 class LatestPrices(StreamJob):
@@ -108,10 +110,14 @@ class RecordHighs(StreamJob):
 class FeedLateness(StreamJob):
     """Per day of sending: deliveries, distinct messages, and how many of those were unusable or late."""
 
+    _COUNTS = ("deliveries", "messages", "unusable", "late")
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = "sent_day date, deliveries long, messages long, unusable long, late long, max_delay_days int"
-        self.days = self.table("days", schema, "sent_day")
+        details = "feed_id long, sent_day date, unusable boolean, delay int"
+        self.messages = MessageLog(spark, folders.join(path, "messages"), details)
+        counts = ", ".join(f"{name} long" for name in self._COUNTS)
+        self.days = self.table("days", f"sent_day date, {counts}, max_delay_days int", "sent_day")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         sent_day = F.col("sent_at").cast("date")
@@ -121,22 +127,24 @@ class FeedLateness(StreamJob):
             (F.isnull("ticker") | F.isnull("date") | finite("close").isNull()).alias("unusable"),
             F.datediff(sent_day, "date").alias("delay"),
         )
+        return deliveries.writeStream.foreachBatch(self._update)
+
+    def result(self) -> DataFrame:
+        return self.days.read()
+
+    def _update(self, deliveries: DataFrame, batch_id: int) -> None:
         # A delivery is a row with only its day. A message's first delivery adds a second row, with its details.
-        messages = deliveries.dropDuplicates(["feed_id"])
-        events = messages.unionByName(deliveries.select("sent_day"), allowMissingColumns=True)
-        figures = events.groupBy("sent_day").agg(
+        new_messages = self.messages.append_new(deliveries, batch_id)
+        events = new_messages.unionByName(deliveries.select("sent_day"), allowMissingColumns=True)
+        increments = events.groupBy("sent_day").agg(
             F.count_if(F.isnull("feed_id")).alias("deliveries"),
             F.count("feed_id").alias("messages"),
             F.count_if("unusable").alias("unusable"),
             F.count_if(F.col("delay") > 1).alias("late"),
             F.max("delay").alias("max_delay_days"),
         )
+        fold_batch(self.days, batch_id, increments, self._added_up)
 
-        def update(changed: DataFrame, batch_id: int) -> None:
-            with fully_read(changed):
-                self.days.upsert(changed, batch_id)
-
-        return figures.writeStream.outputMode("update").foreachBatch(update)
-
-    def result(self) -> DataFrame:
-        return self.days.read()
+    def _added_up(self, figures: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._COUNTS)
+        return figures.groupBy("sent_day").agg(*sums, F.max("max_delay_days").alias("max_delay_days"))

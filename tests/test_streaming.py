@@ -67,16 +67,14 @@ def test_batches_stops_and_replays(spark, awkward_dir, inbox, tmp_path, kind):
     deliver(inbox, rows[third : 2 * third])
     if kind is not loading.QuoteLoader:
         # A job with two tables dies between them.
-        with stopping_before_publishing(r"(?<!stocks/changes)/\w+=2$"), pytest.raises(StreamingQueryException):
+        third_result = r"(?<!stocks/changes)(?<!messages)/\w+=2$"
+        with stopping_before_publishing(third_result), pytest.raises(StreamingQueryException):
             restart()
     deliver(inbox, rows[:0])
     assert assert_matches_sql(restart(), statement, awkward_dir) > 0
     if kind is loading.QuoteLoader:
         quarantine = kind(spark, str(tmp_path / "job")).quarantine()
         assert_matches_sql(quarantine, ingest_sql.REJECTED_QUOTE_LINES, awkward_dir)
-    if kind in (loading.QuotePreparer, feed.FeedLateness):
-        assert any((tmp_path / "job" / "checkpoint").rglob("*.changelog")), "the state is not kept on disk"
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_trend_group_is_added_changed_and_withdrawn(spark, inbox, tmp_path):
