@@ -7,7 +7,7 @@ A replaced output is never deleted. It is set aside under a hidden name, for ret
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,10 +74,14 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def swap_in(spark: SparkSession, staged: str, path: str) -> None:
-    """Rename a finished folder to `path`, after setting aside what was there."""
-    if exists(spark, path):
-        _rename(spark, path, _hidden_sibling(path, "replaced"))
-    _rename(spark, staged, path)
+    """Rename a finished folder to `path`. What was there is set aside, and put back if the rename fails."""
+    with ExitStack() as undo:
+        if exists(spark, path):
+            set_aside = _hidden_sibling(path, "replaced")
+            _rename(spark, path, set_aside)
+            undo.callback(_rename, spark, set_aside, path)
+        _rename(spark, staged, path)
+        undo.pop_all()
 
 
 @contextmanager

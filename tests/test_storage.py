@@ -3,11 +3,12 @@
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from quotemill import schemas
 from quotemill.session import small_frame
-from quotemill.storage import catalog, exports, scratch
+from quotemill.storage import catalog, exports, folders, scratch
 from quotemill.storage.keyed_table import KeyedTable
 from tests.support import assert_same_rows, frame, quote, stopping_before_publishing, text_lines, tuples
 
@@ -43,6 +44,14 @@ def test_a_stopped_replacement_leaves_the_earlier_output(spark, tmp_path):
     assert (text_lines(path), text_lines(set_aside)) == (["7"], ["0"])
 
 
+def test_a_failed_swap_puts_the_earlier_output_back(spark, tmp_path):
+    path = str(tmp_path / "report")
+    exports.write_tsv(spark.range(1), path)
+    with pytest.raises((OSError, Py4JJavaError)):
+        folders.swap_in(spark, str(tmp_path / "vanished"), path)
+    assert text_lines(path) == ["0"]
+
+
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
