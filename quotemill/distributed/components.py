@@ -14,10 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
-from quotemill.storage import scratch
-from quotemill.storage.exports import write_parquet
+from quotemill.storage.scratch import stored
 
-_BATCHES_PER_CONTRACTION = 20
+_BATCHES_PER_CONTRACTION = 100
+_EDGES_PER_TASK = 1_000_000
+
+
+def smallest_reachable(edges: np.ndarray, nodes: int) -> np.ndarray:
+    """For the nodes 0 to `nodes - 1` of a graph that fits in one task, given as two rows of edge ends."""
+    root = np.arange(nodes)
+    while (edges := edges[:, edges[0] != edges[1]]).size:
+        np.minimum.at(root, edges.max(axis=0), edges.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        edges = root[edges]
+    return root
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -25,12 +36,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while run := list(islice(batches, _BATCHES_PER_CONTRACTION)):
         ends = pa.concat_arrays(pa.concat_batches(run).columns)
         nodes = ends.unique().sort()
-        edges = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while np.ptp(root[edges], axis=0).any():
-            np.minimum.at(root, root[edges].max(axis=0), root[edges].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_reachable(pc.index_in(ends, nodes).to_numpy().reshape(2, -1).astype(np.int64), len(nodes))
         children = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
 
@@ -65,13 +71,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has the columns `node` and `parent`, with `parent` the smaller of the two.
     """
-
-    def stored(frame: DataFrame) -> DataFrame:
-        # A written table cuts the lineage and tells the next join its true size.
-        return write_parquet(frame, scratch.new_path(frame.sparkSession, "edges"))
-
-    edges = edges.select("node", "parent").distinct()
-    edges = stored(edges.mapInArrow(_contract, edges.schema))
+    edges = stored(edges.select("node", "parent").distinct())
+    # The more edges a task sees, the further it can contract them.
+    edges = stored(edges.coalesce(edges.count() // _EDGES_PER_TASK + 1).mapInArrow(_contract, edges.schema))
     while not _is_flat(edges):
         edges = stored(_large_star(stored(_small_star(edges))))
     roots = edges.select(F.col("parent").alias("node"), "parent").distinct()

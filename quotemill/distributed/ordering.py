@@ -1,18 +1,26 @@
 """Exact positions, ranks and medians that never sort a whole table or group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
-from quotemill.storage.scratch import materialize
+from quotemill.storage.scratch import materialize, stored
 
 # `monotonically_increasing_id` keeps the row's number within its partition in the lower 33 bits.
 _ROW_BITS = 33
 
 
+def _in_earlier_partitions(frame: DataFrame, partition: Column, amount: Column) -> Column:
+    """The aggregate `amount`, added up over the partitions before a row's own."""
+    amounts = dict(frame.groupBy(partition).agg(amount).collect())
+    starts = accumulate((amounts.get(index, 0) for index in range(max(amounts, default=0))), initial=0)
+    return F.get(F.expr(f"array({', '.join(f'{value}L' for value in starts)})"), partition)
+
+
 def with_position(frame: DataFrame, *order: Column | str) -> DataFrame:
     """The rows sorted by `order`, with `position` counting from 1.
 
@@ -20,11 +28,23 @@ def with_position(frame: DataFrame, *order: Column | str) -> DataFrame:
     sizes, which give the offsets, cannot change afterwards.
     """
     numbered = materialize(frame.orderBy(*order).withColumn("position", F.monotonically_increasing_id()))
-    partition = F.shiftright("position", _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.expr(f"array({', '.join(f'{value}L' for value in starts)})"), partition)
-    return numbered.withColumn("position", start + F.col("position") % 2**_ROW_BITS)
+    start = _in_earlier_partitions(numbered, F.shiftright("position", _ROW_BITS).cast("int"), F.count("*"))
+    return numbered.withColumn("position", start + F.col("position") % 2**_ROW_BITS + 1)
+
+
+def with_running_total(frame: DataFrame, weight: str, *order: Column | str) -> DataFrame:
+    """The rows with `running_total`: the sum of the long column `weight` up to and including each, by `order`."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [0]
+        for batch in filter(len, batches):
+            totals = totals[-1] + batch[weight].to_numpy().cumsum()
+            yield batch.append_column("running_total", pa.array(totals))
+
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+    summed = stored(ordered.mapInArrow(add_up, f"{ordered.schema.toDDL()}, running_total long"))
+    start = _in_earlier_partitions(summed, F.col("_part"), F.sum(weight))
+    return summed.withColumn("running_total", start + F.col("running_total")).drop("_part")
 
 
 def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -65,7 +65,8 @@ def _hidden_sibling(path: str, purpose: str) -> str:
     return join(parent, f".{name}.{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
     file_system, destination = locate(spark, target)
     if not file_system.exists(destination.getParent()):
         file_system.mkdirs(destination.getParent())
@@ -78,9 +79,9 @@ def swap_in(spark: SparkSession, staged: str, path: str) -> None:
     with ExitStack() as undo:
         if exists(spark, path):
             set_aside = _hidden_sibling(path, "replaced")
-            _rename(spark, path, set_aside)
-            undo.callback(_rename, spark, set_aside, path)
-        _rename(spark, staged, path)
+            rename(spark, path, set_aside)
+            undo.callback(rename, spark, set_aside, path)
+        rename(spark, staged, path)
         undo.pop_all()
 
 
@@ -113,4 +114,4 @@ def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterato
         yield staged
         file_system, marker = locate(spark, join(staged, _COMPLETE_MARKER))
         file_system.createNewFile(marker)
-        (swap_in if replace else _rename)(spark, staged, path)
+        (swap_in if replace else rename)(spark, staged, path)

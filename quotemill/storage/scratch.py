@@ -53,6 +53,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Write a frame to scratch space as Parquet, which unlike a checkpoint is compressed and has a known size."""
+    path = new_path(frame.sparkSession, "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Lost parts are recomputed from its lineage."""
