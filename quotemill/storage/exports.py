@@ -1,11 +1,15 @@
 """Text and Parquet outputs. Rows keep the frame's order, read in the order of the file names."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotemill.functions.parsing import DOUBLED_QUOTES
 from quotemill.storage import folders
+from quotemill.storage.scratch import materialize
 
 # Outer spaces are part of a value, and a null or empty string is an empty field.
 _DIALECT = {
@@ -18,43 +22,76 @@ _DIALECT = {
 }
 
 # A file whose fields may hold line breaks is read by a single task, so files are kept small.
-_ROWS_PER_DATASET_FILE = 1_000_000
+_ROWS_PER_DATASET_FILE = 2**20
+
+
+def _field(column: T.StructField, separator: str) -> Column:
+    """A value as it stands in a line. Outer white space is quoted too, because readers strip the ends of lines."""
+    text = F.coalesce(F.col(column.name).cast("string"), F.lit(""))
+    if isinstance(column.dataType, T.NumericType | T.DateType):
+        return text
+    is_padded = (F.left(text, F.lit(1)) <= " ") | (F.right(text, F.lit(1)) <= " ")
+    has_special_end = is_padded & (text != "") | text.startswith("#")
+    needs_quotes = reduce(operator.or_, map(text.contains, (separator, '"', "\n", "\r")), has_special_end)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(needs_quotes, quoted).otherwise(text)
 
 
 def write_csv(frame: DataFrame, path: str, separator: str = ";", replace: bool = False) -> None:
     """Write a dataset as delimited text with a header in each file, losing no value but ''."""
-    with folders.publishing(frame.sparkSession, path, replace) as staged:
-        writer = frame.write.options(maxRecordsPerFile=_ROWS_PER_DATASET_FILE, **_DIALECT)
-        writer.csv(staged, sep=separator, header=True)
+    spark, header = frame.sparkSession, separator.join(frame.columns)
+    line = F.concat_ws(separator, *(_field(column, separator) for column in frame.schema))
+    # A task numbers its rows from a multiple of 2^33, and so from a multiple of the rows per file.
+    # The one-row generator keeps Spark from numbering a local frame before it is dealt to tasks.
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_DATASET_FILE == 0
+    lines = frame.select(F.explode(F.array(line))).select(F.concat_ws("\n", F.when(opens_file, header), "col"))
+    with folders.publishing(spark, path, replace) as staged:
+        lines.write.option("maxRecordsPerFile", _ROWS_PER_DATASET_FILE).text(staged, lineSep="\n")
+        # Spark makes the first task's file even if that task has no rows.
+        for name in folders.list_names(spark, staged, "part-00000-*"):
+            if folders.size(spark, file := folders.join(staged, name)) == 0:
+                folders.write_text(spark, file, header + "\n")
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str, separator: str = ";", header: bool = True
+    spark: SparkSession, path: str, schema: T.StructType | str, separator: str = ";", multi_line: bool = False
 ) -> DataFrame:
-    """Read back the folder that `write_csv` or `write_tsv` wrote. For dirty deliveries see `sources.delimited`.
+    """Read back what `write_csv` or `write_tsv` wrote with a header. For dirty deliveries see `sources.delimited`.
 
-    A lone file may be of any size, so it is taken to have one record per line and is split across tasks.
+    Each line is a record, so files are split across tasks and a broken quote spoils only its own line. With
+    `multi_line`, quoted fields may hold line breaks; use it only on well-formed files of moderate size.
     """
-    reader = spark.read.options(multiLine=not folders.is_file(spark, path), **_DIALECT)
-    return reader.csv(path, schema, sep=separator, header=header)
+    return spark.read.options(multiLine=multi_line, **_DIALECT).csv(path, schema, sep=separator, header=True)
+
+
+def _in_one_task(report: DataFrame) -> DataFrame:
+    """The report for a single writer. Storing it first lets all tasks share its computing and sorting."""
+    return materialize(report).coalesce(1)
 
 
 def write_tsv(
     report: DataFrame, path: str, header: bool = False, replace: bool = False, single_file: bool = False
 ) -> None:
     """Write a report as tab-separated text. `single_file` is meant for reports that people read."""
-    rows = report.coalesce(1) if single_file else report
     with folders.publishing(report.sparkSession, path, replace) as staged:
+        rows = _in_one_task(report) if single_file else report
         rows.write.options(**_DIALECT).csv(staged, sep="\t", header=header)
 
 
 def write_report_text(
-    report: DataFrame, line: Column | str, path: str, replace: bool = False, single_file: bool = False
+    report: DataFrame,
+    line: Column | str,
+    path: str,
+    replace: bool = False,
+    single_file: bool = False,
+    header: str | None = None,
 ) -> None:
-    """Write one formatted line per row of a report."""
-    lines = report.select(line).coalesce(1) if single_file else report.select(line)
+    """Write one formatted line per row of a report, after a `header` line if one is given."""
+    lines = report.select(line)
+    if header:
+        lines = report.sparkSession.range(1, numPartitions=1).select(F.lit(header)).union(lines)
     with folders.publishing(report.sparkSession, path, replace) as staged:
-        lines.write.text(staged)
+        (_in_one_task(lines) if single_file else lines).write.text(staged)
 
 
 def write_parquet(frame: DataFrame, path: str, replace: bool = False, folder_per: str | None = None) -> DataFrame:
@@ -71,6 +108,7 @@ def write_parquet_by_year(daily: DataFrame, path: str) -> DataFrame:
     Rebalancing gives a small year one file and spreads a large year over many tasks.
     """
     spark = daily.sparkSession
+    folders.finish_swaps(spark, path)
     by_year = daily.withColumn("year", F.year("date"))
     with folders.staging(spark, folders.join(path, "years")) as staged:
         by_year.hint("rebalance", "year").write.parquet(staged, partitionBy="year")

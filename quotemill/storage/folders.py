@@ -7,11 +7,12 @@ A replaced output is never deleted. It is set aside under a hidden name, for ret
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 _COMPLETE_MARKER = "_SUCCESS"
+_OUTGOING = ".outgoing"
 
 
 def join(path: str, *names: str) -> str:
@@ -59,6 +60,51 @@ def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
+def create(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, if they are absent."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The non-empty files that Spark would read at a path or pattern, listed only as far as they are asked for."""
+    file_system, location = locate(spark, pattern)
+
+    def walk(status) -> Iterator[str]:
+        if status.isDirectory():
+            entries = file_system.listStatusIterator(status.getPath())
+            while entries.hasNext():
+                if not (entry := entries.next()).getPath().getName().startswith(("_", ".")):
+                    yield from walk(entry)
+        elif status.getLen():
+            yield status.getPath().toString()
+
+    for match in file_system.globStatus(location) or []:
+        yield from walk(match)
+
+
+def read_opening(spark: SparkSession, path: str, length: int) -> bytes:
+    """The first bytes of a file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(length))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the data files under one folder to the same places under another, with `prefix` before their names."""
+    source = qualified(spark, source)
+    for file in list(data_files(spark, source)):
+        subfolder, name = posixpath.split(file.removeprefix(source + "/"))
+        rename(spark, file, join(target, subfolder, prefix + name))
+
+
 def _hidden_sibling(path: str, purpose: str) -> str:
     """A new name beside `path` that Spark's readers skip."""
     parent, name = posixpath.split(path.rstrip("/"))
@@ -74,15 +120,32 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def _outgoing(path: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return join(parent, f".{name}{_OUTGOING}")
+
+
+def _finish_swap(spark: SparkSession, path: str) -> None:
+    """Retire the outgoing version of `path` if its successor is in place, and else put it back."""
+    if exists(spark, _outgoing(path)):
+        rename(spark, _outgoing(path), _hidden_sibling(path, "replaced") if exists(spark, path) else path)
+
+
+def finish_swaps(spark: SparkSession, parent: str) -> None:
+    """Restore the entries of a folder whose replacement was killed between its two renames."""
+    for name in list_names(spark, parent, f".*{_OUTGOING}"):
+        _finish_swap(spark, join(parent, name[1:].removesuffix(_OUTGOING)))
+
+
 def swap_in(spark: SparkSession, staged: str, path: str) -> None:
     """Rename a finished folder to `path`. What was there is set aside, and put back if the rename fails."""
-    with ExitStack() as undo:
+    _finish_swap(spark, path)
+    try:
         if exists(spark, path):
-            set_aside = _hidden_sibling(path, "replaced")
-            rename(spark, path, set_aside)
-            undo.callback(rename, spark, set_aside, path)
+            rename(spark, path, _outgoing(path))
         rename(spark, staged, path)
-        undo.pop_all()
+    finally:
+        _finish_swap(spark, path)
 
 
 @contextmanager
@@ -109,6 +172,7 @@ def require_writable(spark: SparkSession, path: str, replace: bool = False) -> N
 @contextmanager
 def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
     """Give a staging path to write to, and make it `path` once the block has succeeded."""
+    _finish_swap(spark, path)
     require_writable(spark, path, replace)
     with staging(spark, path) as staged:
         yield staged

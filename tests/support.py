@@ -27,6 +27,11 @@ def quote(ticker, date, close, **others) -> dict:
     return {"ticker": ticker, "date": date, "close": close} | plain | company | others
 
 
+def daily_quotes(ticker: str, closes, start: str = "2010-01-01") -> list[dict]:
+    """One quote per close, on consecutive days."""
+    return [quote(ticker, day(start) + datetime.timedelta(step), float(close)) for step, close in enumerate(closes)]
+
+
 def years_with_changes(ticker: str, changes: dict[int, float], **others) -> list[dict]:
     """Three quotes per year that go from 100 to 100 plus that year's change."""
     return [
@@ -124,6 +129,10 @@ def assert_same_rows(actual: list, expected: list) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    assert_same_rows(tuples(result), list(expected))
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     """Assert that a result has the columns, types and rows of a DuckDB statement; return the row count."""
     expected = duck(data_dir).sql(statement).to_arrow_table()

@@ -19,7 +19,7 @@ def test_text_export_loses_no_value(spark, tmp_path):
     rows = [quote(name, "1970-01-02", 11.579999923706055, name=name, industry=name, volume=2**62) for name in names]
     rows += [dict.fromkeys(schemas.QUOTES.names)] * 2 + [quote("N", "0001-01-01", float("nan"), low=-float("inf"))]
     exports.write_csv(frame(spark, rows), str(tmp_path / "out"))
-    read_back = exports.read_csv(spark, str(tmp_path / "out"), schemas.QUOTES)
+    read_back = exports.read_csv(spark, str(tmp_path / "out"), schemas.QUOTES, multi_line=True)
     assert_same_rows(read_back.toArrow().to_pylist(), frame(spark, rows).toArrow().to_pylist())
 
 
@@ -28,7 +28,16 @@ def test_text_export_format(spark, tmp_path):
     exports.write_csv(frame(spark, [row]).coalesce(1), str(tmp_path / "out"))
     (part,) = (tmp_path / "out").glob("part-*")
     header = ";".join(schemas.QUOTES.names)
-    assert part.read_bytes().decode() == f'{header}\nA;1.5;1.5;1.5;1.5;;2010-01-04;;"x;""y"""; s\\ ;"a\rb"\n'
+    assert part.read_bytes().decode() == f'{header}\nA;1.5;1.5;1.5;1.5;;2010-01-04;;"x;""y""";" s\\ ";"a\rb"\n'
+
+
+@pytest.mark.parametrize("rows", [0, 11])
+def test_every_exported_file_starts_with_the_header(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(exports, "_ROWS_PER_DATASET_FILE", 4)
+    exports.write_csv(spark.range(0, 30, 1, 3).where(f"id >= {30 - rows}"), str(tmp_path / "out"))
+    files = [part.read_text().split() for part in tmp_path.glob("out/part-*")]
+    assert {lines[0] for lines in files} == {"id"}
+    assert sorted(int(line) for lines in files for line in lines[1:]) == list(range(30 - rows, 30))
 
 
 def test_a_stopped_replacement_leaves_the_earlier_output(spark, tmp_path):
@@ -69,6 +78,13 @@ def test_rewriting_a_year_leaves_the_others(spark, tmp_path):
     assert set(tmp_path.glob("year=2010/*")) == untouched
 
 
+def test_a_year_that_a_killed_swap_left_absent_is_restored(spark, tmp_path):
+    exports.write_parquet_by_year(frame(spark, [quote("A", "2010-01-04", 1.0)]), str(tmp_path))
+    (tmp_path / "year=2010").rename(tmp_path / ".year=2010.outgoing")
+    stored = exports.write_parquet_by_year(frame(spark, [quote("A", "2011-01-04", 2.0)]), str(tmp_path))
+    assert sorted(tuples(stored.select("year", "close"))) == [(2010, 1.0), (2011, 2.0)]
+
+
 def test_a_table_is_dropped_on_request_and_keeps_its_files(spark, tmp_path):
     assert catalog.materialize_table(spark.range(3), "summary", str(tmp_path / "a summary")).count() == 3
     for _ in range(2):
