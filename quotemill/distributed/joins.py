@@ -30,14 +30,17 @@ def _measured_bytes(frame: DataFrame) -> int:
     return frame.selectExpr(f"zeroifnull(sum({' + '.join(sizes)}))").first()[0]
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, rows_per_slice: int) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, rows_per_slice: int, row_counts: str | None
+) -> DataFrame:
     """Cut each hot key's rows into slices, and repeat its lookup rows for each slice.
 
     A row's slice follows from its input partition and not from a random number, so a retried task
     sends each row to the same place as the first attempt did.
     """
     key_hash = F.xxhash64(*keys).alias("_key")
-    heaviest = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_slice).orderBy(F.desc("count"))
+    counts = lookup.select(key_hash, F.col(row_counts).alias("count")) if row_counts else rows.groupBy(key_hash).count()
+    heaviest = counts.where(F.col("count") > rows_per_slice).orderBy(F.desc("count"))
     most_slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
     needed = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(most_slices)).cast("int")
     hot = heaviest.limit(_MAX_HOT_KEYS).select("_key", needed.alias("_slices")).toArrow()
@@ -57,17 +60,23 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_slice: int = ROWS_PER_SLICE,
+    row_counts: str | None = None,
 ) -> DataFrame:
     """The rows of `rows.join(lookup, keys, how)`, for inner, left, semi and anti joins on keys of equal types.
 
     The lookup is broadcast if it is small, by Spark's estimate or else by measurement: estimates of
     aggregates are far too high. A large lookup is joined by a shuffle in which hot keys are salted.
+    Finding those takes a pass over `rows`, unless `row_counts` names a column of the lookup that counts them per key.
     """
     keys = list(keys)
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if _estimated_bytes(lookup) > threshold:
         lookup = materialize(lookup)
         if _measured_bytes(lookup) > threshold * _MEASURED_PER_ESTIMATED:
-            return _salted_join(rows, lookup, keys, how, rows_per_slice)
+            return _salted_join(rows, lookup, keys, how, rows_per_slice, row_counts)
     return rows.join(F.broadcast(lookup), keys, how)

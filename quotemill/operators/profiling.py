@@ -102,7 +102,11 @@ def _is_numeric() -> Column:
 
 
 def profile_table(tables: Tables) -> DataFrame:
-    """Per table: rows, columns, missing cells, surplus copies of rows, and rows that have copies."""
+    """Per table: rows, columns, missing cells, surplus copies of rows, and rows that have copies.
+
+    Rows are compared by 128-bit hashes, so no text is shuffled. Among a trillion rows, the chance that any two
+    different ones are taken for copies is about one in 10^15.
+    """
 
     def is_missing(field: T.StructField) -> Column:
         if isinstance(field.dataType, T.DoubleType | T.FloatType):
@@ -112,10 +116,13 @@ def profile_table(tables: Tables) -> DataFrame:
     def overview(frame: DataFrame) -> DataFrame:
         copies = F.col("_copies")
         missing = reduce(operator.add, (is_missing(field).cast("int") for field in frame.schema))
-        return frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies")).agg(
+        # The hash skips nulls, so it is also told where they are.
+        content = [*frame.columns, *map(F.isnull, frame.columns)]
+        halves = (F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low"))
+        return frame.groupBy(*halves, missing.alias("_missing")).agg(F.count("*").alias("_copies")).agg(
             F.zeroifnull(F.sum(copies)).alias("row_count"),
             F.lit(len(frame.columns)).alias("column_count"),
-            F.zeroifnull(F.sum(copies * missing)).alias("missing_cells"),
+            F.zeroifnull(F.sum(copies * F.col("_missing"))).alias("missing_cells"),
             F.zeroifnull(F.sum(copies - 1)).alias("duplicate_rows"),
             F.count_if(copies > 1).alias("repeated_rows"),
         )

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.distributed.joins import join_lookup
+from quotemill.distributed.joins import ROWS_PER_SLICE, join_lookup
 from quotemill.functions import measures
 from quotemill.functions.dates import distinct_days, year_of
 from quotemill.functions.numbers import pct_change
 from quotemill.operators.selection import since_year, usable
+from quotemill.storage.scratch import stored
 
 STOCK_YEAR = ("ticker", "year")
 STOCK_FIGURES = ("percentage_change", "min_price", "max_price", "avg_volume")
@@ -45,8 +46,8 @@ def ticker_year_summary(daily: DataFrame) -> DataFrame:
 def join_year_endpoints(daily: DataFrame) -> DataFrame:
     """Every usable row with its year's first and last close and the change so far in that year."""
     rows = usable(daily).select("ticker", "date", "close", year_of())
-    endpoints = rows.groupBy(*STOCK_YEAR).agg(*measures.first_last_close())
-    return join_lookup(rows, endpoints, STOCK_YEAR).select(
+    endpoints = rows.groupBy(*STOCK_YEAR).agg(*measures.first_last_close(), F.count("*").alias("quote_rows"))
+    return join_lookup(rows, endpoints, STOCK_YEAR, row_counts="quote_rows").select(
         *rows.columns, "first_close", "last_close", pct_change("first_close", "close").alias("year_to_date")
     )
 
@@ -58,9 +59,11 @@ def with_yearly_aggregates(daily: DataFrame) -> DataFrame:
     """
     dated = usable(daily).withColumn("year", F.year("date"))
     rows = dated.select("ticker", "date", "close", "volume", "year")
-    years = dated.groupBy(*STOCK_YEAR).agg(*measures.price_extremes(), F.avg("volume").alias("avg_volume"))
+    years = dated.groupBy(*STOCK_YEAR).agg(
+        *measures.price_extremes(), F.avg("volume").alias("avg_volume"), F.count("*").alias("quote_rows")
+    )
     relative_volume = F.try_divide("volume", "avg_volume").alias("relative_volume")
-    return join_lookup(rows, years, STOCK_YEAR).select(
+    return join_lookup(rows, years, STOCK_YEAR, row_counts="quote_rows").select(
         *rows.columns, "min_price", "max_price", "avg_volume", relative_volume
     )
 
@@ -79,14 +82,26 @@ def period_change(quotes: DataFrame, since: int = 2000) -> DataFrame:
     return periods.where(F.col("quote_rows") >= 2)
 
 
-def ordered_series(daily: DataFrame) -> DataFrame:
+def _series_by_day(rows: DataFrame) -> DataFrame:
+    """Count equal closes, sort each day in a task of its own, and join a year's at most 366 sorted pieces."""
+    counted = rows.groupBy(*STOCK_YEAR, "date", "close").agg(F.count("*").cast("int").alias("copies"))
+    in_day = F.sort_array(F.collect_list(F.struct("date", "close", "copies")))
+    days = counted.groupBy(*STOCK_YEAR, "date").agg(in_day.alias("points"))
+    years = days.groupBy(*STOCK_YEAR).agg(F.flatten(F.sort_array(F.collect_list("points"))).alias("points"))
+    expanded = (f"flatten(transform(points, p -> array_repeat(p.{name}, p.copies)))" for name in ("date", "close"))
+    return years.selectExpr(*STOCK_YEAR, *expanded)
+
+
+def ordered_series(daily: DataFrame, long_series: int = ROWS_PER_SLICE) -> DataFrame:
     """Each ticker's year as two parallel arrays, `dates` and `closes`, with every row in order.
 
-    A result row is as long as its ticker-year. For a series that the calendar bounds, pass
-    `daily_closes(quotes)`.
+    A year of more than `long_series` rows is sorted day by day in parallel. Its result row is still as long as the
+    ticker-year; for a series that the calendar bounds, pass `daily_closes(quotes)`.
     """
-    points = F.sort_array(F.collect_list(F.struct("date", "close")))
-    years = usable(daily).groupBy("ticker", year_of()).agg(F.count("*").alias("quote_rows"), points.alias("points"))
-    return years.select(
-        *STOCK_YEAR, "quote_rows", F.col("points.date").alias("dates"), F.col("points.close").alias("closes")
-    )
+    rows = usable(daily).select("ticker", year_of(), "date", "close")
+    long_years = stored(rows.groupBy(*STOCK_YEAR).count().where(F.col("count") > long_series))
+    short, long = (join_lookup(rows, long_years, STOCK_YEAR, how, row_counts="count") for how in ("anti", "semi"))
+    whole = short.groupBy(*STOCK_YEAR).agg(F.sort_array(F.collect_list(F.struct("date", "close"))).alias("points"))
+    series = whole.select(*STOCK_YEAR, "points.date", "points.close").union(_series_by_day(long))
+    quote_rows = F.size("date").cast("long").alias("quote_rows")
+    return series.select(*STOCK_YEAR, quote_rows, F.col("date").alias("dates"), F.col("close").alias("closes"))
