@@ -11,7 +11,14 @@ from quotemill.distributed.joins import join_lookup
 from quotemill.functions import measures
 from quotemill.functions.dates import year_of
 from quotemill.functions.numbers import finite, is_positive, pct_change
-from quotemill.operators.selection import daily_closes, identified, usable, with_previous_close
+from quotemill.operators.selection import (
+    SPIKE_FACTOR,
+    daily_closes,
+    identified,
+    usable,
+    with_previous_close,
+    with_spike_direction,
+)
 from quotemill.schemas import COMPANY_ATTRIBUTES
 from quotemill.storage.scratch import materialize
 
@@ -23,12 +30,12 @@ def _by_date() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("date")
 
 
-def _fault(period: tuple[int, int]) -> Column:
+def fault(period: tuple[int, int], ticker: str = "ticker") -> Column:
     """The first rule that a row breaks on its own, or null."""
     missing = reduce(operator.or_, (finite(name).isNull() for name in _PRICES), F.isnull("volume"))
     outside_range = (F.least("open", "close") < F.col("low")) | (F.greatest("open", "close") > F.col("high"))
     return (
-        F.when(F.isnull("ticker") | (F.col("ticker") == "") | F.isnull("date"), "missing_key")
+        F.when(F.isnull(ticker) | (F.col(ticker) == "") | F.isnull("date"), "missing_key")
         .when(~F.year("date").between(*period), "out_of_period")
         .when(missing, "missing_value")
         .when((F.least(*_PRICES) <= 0) | (F.col("volume") < 0), "not_positive")
@@ -38,7 +45,7 @@ def _fault(period: tuple[int, int]) -> Column:
 
 def validate_prices(prices: DataFrame, period: tuple[int, int] = VALID_YEARS) -> DataFrame:
     """Every row with a `status`: the rule it breaks, 'duplicate' for a further copy, or else 'ok'."""
-    status = F.coalesce(_fault(period), F.when(F.col("copy") == 0, "ok").otherwise("duplicate"))
+    status = F.coalesce(fault(period), F.when(F.col("copy") == 0, "ok").otherwise("duplicate"))
     return number_copies(prices).select(*prices.columns, status.alias("status"))
 
 
@@ -46,7 +53,7 @@ def cleaning_impact(prices: DataFrame, period: tuple[int, int] = VALID_YEARS) ->
     """The stock-years whose yearly change is different once invalid rows are left out, with both changes."""
     valid = F.isnull("fault")
     valid_quote = F.when(valid, F.struct("date", "close"))
-    years = usable(prices).withColumn("fault", _fault(period)).groupBy("ticker", year_of()).agg(
+    years = usable(prices).withColumn("fault", fault(period)).groupBy("ticker", year_of()).agg(
         F.count("*").alias("price_rows"),
         F.count("fault").alias("invalid_rows"),
         measures.close_change().alias("raw_change"),
@@ -126,14 +133,9 @@ def trading_gaps(daily: DataFrame) -> DataFrame:
     )
 
 
-def price_spikes(daily: DataFrame, factor: float = 3.0) -> DataFrame:
+def price_spikes(daily: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     """Closes more than `factor` times above or below both neighbours, such as slipped decimal points."""
-    neighbours = {"previous_close": F.lag("close").over(_by_date()), "next_close": F.lead("close").over(_by_date())}
-    close, before, after = F.col("close"), F.col("previous_close"), F.col("next_close")
-    up = (close > before * factor) & (close > after * factor)
-    down = (before > close * factor) & (after > close * factor)
-    spikes = daily_closes(daily).withColumns(neighbours).where(up | down)
-    return spikes.withColumn("direction", F.when(up, "up").otherwise("down"))
+    return with_spike_direction(daily_closes(daily), factor).where(F.isnotnull("direction"))
 
 
 def _adjustable(prices: DataFrame) -> DataFrame:

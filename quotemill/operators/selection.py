@@ -9,6 +9,8 @@ from quotemill.functions.numbers import is_finite, is_positive, log_return
 MAX_RETURN_GAP_DAYS = 7
 # A larger log return than this is taken for a split or an error.
 MAX_RETURN_SIZE = 0.3
+# A close this many times above or below both its neighbours is taken for an error.
+SPIKE_FACTOR = 3.0
 
 
 def identified(daily: DataFrame) -> DataFrame:
@@ -51,6 +53,16 @@ def with_previous_close(closes: DataFrame, *within: str) -> DataFrame:
     return closes.withColumns({f"previous_{name}": F.lag(name).over(series) for name in ("date", "close")})
 
 
+def with_spike_direction(closes: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """Add `previous_close`, `next_close` and, for spikes only, `direction` to the result of `daily_closes`."""
+    series = Window.partitionBy("ticker").orderBy("date")
+    neighbours = {"previous_close": F.lag("close").over(series), "next_close": F.lead("close").over(series)}
+    close, before, after = F.col("close"), F.col("previous_close"), F.col("next_close")
+    up = (close > before * factor) & (close > after * factor)
+    down = (before > close * factor) & (after > close * factor)
+    return closes.withColumns(neighbours).withColumn("direction", F.when(up, "up").when(down, "down"))
+
+
 def ordinary_returns(daily: DataFrame, *within: str, max_gap_days: int | None = MAX_RETURN_GAP_DAYS) -> DataFrame:
     """Each stock's `log_return` from `previous_date` to `date`, without splits, errors and long pauses."""
     steps = with_previous_close(daily_closes(daily, *within), *within)

@@ -21,6 +21,7 @@ from quotemill.operators.selection import (
     ordinary_returns,
     usable,
     with_previous_close,
+    with_spike_direction,
 )
 
 _DAYS_BEFORE_IN_52_WEEKS = 363
@@ -147,10 +148,13 @@ def yearly_risk(daily: DataFrame) -> DataFrame:
 
 
 def drawdown_episodes(daily: DataFrame, min_depth: float = 20.0) -> DataFrame:
-    """Each fall of at least `min_depth` percent from an all-time high, with its trough and the day it was made good."""
+    """Each fall of at least `min_depth` percent from an all-time high, with its trough and the day it was made good.
+
+    One-day spikes are left out: a slipped decimal point would otherwise be a high that is never regained.
+    """
     series = Window.partitionBy("ticker").orderBy("date")
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = daily_closes(daily).withColumns(
+    days = with_spike_direction(daily_closes(daily)).where(F.isnull("direction")).withColumns(
         {"peak": F.max(F.struct("close", "date")).over(so_far), "next_date": F.lead("date").over(series)}
     )
     trough = F.min(F.struct("close", "date"))

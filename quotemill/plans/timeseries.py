@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import timeseries
+from quotemill.operators import momentum, timeseries
 from quotemill.sources.tables import read_table
 
 
@@ -49,3 +49,8 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's falls of 20% or more from an all-time high, and their recoveries."""
     return timeseries.drawdown_episodes(read_table(spark, data_dir, "quotes"))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five monthly portfolios by past gain, with their turnover, return and value."""
+    return momentum.momentum_backtest(read_table(spark, data_dir, "prices"))

@@ -1,6 +1,7 @@
 """DuckDB statements of the results in `timeseries`."""
 
 from quotemill.plans import common_sql as sql
+from quotemill.plans.quality_sql import PRICE_SPIKES
 
 MONTHLY_BARS = f"""
 SELECT ticker, date_trunc('month', date)::DATE AS month,
@@ -64,7 +65,7 @@ FROM paired WHERE market IS NOT NULL GROUP BY ticker HAVING count(*) >= 30
 """
 
 DRAWDOWN_EPISODES = f"""
-WITH closes AS {sql.daily_steps()},
+WITH closes AS (SELECT * FROM {sql.daily_steps()} ANTI JOIN ({PRICE_SPIKES}) USING (ticker, date)),
 peaks AS (
     SELECT ticker, date AS peak_date, close AS peak_close,
            lead(date) OVER (PARTITION BY ticker ORDER BY date) AS next_peak
@@ -74,3 +75,25 @@ SELECT peaks.ticker, peak_date, peak_close, first(date ORDER BY close, date) AS
 FROM closes ASOF JOIN peaks ON closes.ticker = peaks.ticker AND date >= peak_date
 GROUP BY peaks.ticker, peak_date, peak_close, next_peak HAVING depth >= 20
 """
+
+MOMENTUM_PORTFOLIOS = """
+WITH ends AS (
+    SELECT ticker, date_trunc('month', date)::DATE AS month, last(adj_close ORDER BY date, adj_close) AS price
+    FROM prices WHERE ticker IS NOT NULL AND date IS NOT NULL AND isfinite(adj_close) AND adj_close > 0 GROUP BY ALL),
+holdings AS (
+    SELECT a.ticker, (a.month + INTERVAL 1 MONTH)::DATE AS month, coalesce(held.price / a.price, 1) AS ratio,
+           ((row_number() OVER (PARTITION BY a.month ORDER BY b.price / c.price, a.ticker) - 1) * 5
+               // count(*) OVER (PARTITION BY a.month) + 1)::INT AS portfolio
+    FROM ends a
+    JOIN ends b ON b.ticker = a.ticker AND b.month = a.month - INTERVAL 1 MONTH
+    JOIN ends c ON c.ticker = a.ticker AND c.month = a.month - INTERVAL 12 MONTH
+    LEFT JOIN ends held ON held.ticker = a.ticker AND held.month = a.month + INTERVAL 1 MONTH
+    WHERE a.month < (SELECT max(month) FROM ends)),
+months AS (
+    SELECT h.month, h.portfolio, count(*) AS stocks, count(*) - count(earlier.ticker) AS entered,
+           avg(h.ratio) AS month_ratio
+    FROM holdings h LEFT JOIN holdings earlier
+        ON earlier.ticker = h.ticker AND earlier.portfolio = h.portfolio AND earlier.month = h.month - INTERVAL 1 MONTH
+    GROUP BY h.month, h.portfolio)
+SELECT *, 100 * product(month_ratio) OVER (PARTITION BY portfolio ORDER BY month) AS portfolio_value FROM months
+"""
