@@ -13,6 +13,11 @@ def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.clean_prices(read_table(spark, data_dir, "prices"), scratch.new_path(spark, "prices"))
 
 
+def consolidate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one valid quote per stock and day under its normalised ticker, and quarantine the other rows."""
+    return ingest.consolidate_quotes(read_table(spark, data_dir, "quotes"), scratch.new_path(spark, "quotes"))
+
+
 def unmatched_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers that have prices but no company, or a company but no prices."""
     return quality.unmatched_tickers(read_table(spark, data_dir, "prices"), read_table(spark, data_dir, "companies"))

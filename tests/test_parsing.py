@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from quotemill import schemas
 from quotemill.jobs import ingest
 from quotemill.sources import delimited, inference
-from quotemill.sources.lines import read_lines
+from quotemill.sources.lines import read_lines, with_line_ids
 from tests.support import day, frame, tuples
 
 GOOD = "AAA;9;10;8;11;100;2010-01-04;NYSE;Alpha, Inc.;TECH;CHIPS"
@@ -108,7 +108,7 @@ def test_reads_plain_text_files(spark, tmp_path):
     (tmp_path / "c.csv").write_text(GOOD.replace("Alpha", "Älpha"), encoding="utf-8")
     quotes = ingest.read_quotes(spark, str(tmp_path)).collect()
     assert sorted(row.name for row in quotes) == ["Alpha, Inc.", "Älpha, Inc."]
-    lines = read_lines(spark, str(tmp_path)).collect()
+    lines = with_line_ids(read_lines(spark, str(tmp_path))).collect()
     assert sorted(row.file_name for row in lines) == ["a b.csv"] * 3 + ["c.csv"]
     assert len({row.line_id for row in lines}) == 4
 
