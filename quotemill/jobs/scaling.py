@@ -12,30 +12,36 @@ from quotemill.functions.dates import year_of
 from quotemill.jobs.reports import REPORTS
 from quotemill.operators import sampling
 from quotemill.session import run_together, small_frame
-from quotemill.sources.lines import is_parquet
-from quotemill.sources.tables import read_with_row_ids
-from quotemill.storage import exports, folders
+from quotemill.sources import formats
+from quotemill.sources.tables import read_parquet, read_with_row_ids
+from quotemill.storage import exports, folders, scratch
 
 
-def read_for_sampling(spark: SparkSession, path: str) -> DataFrame:
-    """A quotes dataset, in Parquet or as written by `write_csv`, with the `row_id` that sampling needs."""
-    if is_parquet(path):
+def read_for_sampling(spark: SparkSession, path: str, multi_line: bool = False, by_position: bool = False) -> DataFrame:
+    """Every row of a quotes dataset, in Parquet or as text with headers, with the `row_id` that sampling needs.
+
+    Ids come from the rows' content, so the same rows give the same sample in any files. For Parquet, `by_position`
+    takes them from file and position instead, which spares a shuffle but ties the sample to those very files.
+    Text has a row per line, unless `multi_line` allows line breaks in quoted fields.
+    """
+    columns = formats.parquet_columns(spark, path, schemas.QUOTES)
+    if columns is None:
+        formats.require_header(spark, path, schemas.QUOTES.names, ";")
+        return sampling.with_row_ids(exports.read_csv(spark, path, schemas.QUOTES, multi_line=multi_line))
+    formats.require_columns(columns, schemas.QUOTES, path)
+    if by_position:
         return read_with_row_ids(spark, path, schemas.QUOTES)
-    return sampling.with_row_ids(exports.read_csv(spark, path, schemas.QUOTES))
+    return sampling.with_row_ids(read_parquet(spark, path, schemas.QUOTES).select(*schemas.QUOTES.names))
 
 
-def write_resampled(
-    spark: SparkSession, input_path: str, output_paths: Mapping[int, str], seed: int = sampling.DEFAULT_SEED
-) -> DataFrame:
-    """Write the quotes at each percentage to its path, and count source and drawn rows by year."""
-    quotes = read_for_sampling(spark, input_path)
-    row_count = quotes.count()
+def write_resampled(quotes: DataFrame, output_paths: Mapping[int, str], seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+    """Write quotes with a `row_id` at each percentage to its path, and count source and written rows by year."""
+    spark, row_count = quotes.sparkSession, quotes.count()
 
     def write(percent: int) -> DataFrame:
-        dataset = sampling.resample(quotes, percent, seed, row_count)
-        exports.write_csv(dataset, output_paths[percent], replace=True)
-        # The draw is a fixed function of the input, so counting it needs no second reading of the text.
-        return dataset.select(year_of(), F.lit(percent).alias("percent"))
+        exports.write_csv(sampling.resample(quotes, percent, seed, row_count), output_paths[percent], replace=True)
+        written = exports.read_csv(spark, output_paths[percent], schemas.QUOTES, multi_line=True)
+        return written.select(year_of(), F.lit(percent).alias("percent"))
 
     drawn = run_together(spark, [partial(write, percent) for percent in output_paths])
     tagged = reduce(DataFrame.union, drawn, quotes.select(year_of(), F.lit(None).cast("int").alias("percent")))
@@ -48,10 +54,18 @@ def write_resampled(
 
 
 def scaled_datasets(
-    spark: SparkSession, input_path: str, path_50: str, path_150: str, path_200: str, seed: int = sampling.DEFAULT_SEED
+    spark: SparkSession,
+    input_path: str,
+    path_50: str,
+    path_150: str,
+    path_200: str,
+    seed: int = sampling.DEFAULT_SEED,
+    multi_line: bool = False,
+    by_position: bool = False,
 ) -> DataFrame:
     """Write the 50%, 150% and 200% versions of a quotes dataset as semicolon-separated text."""
-    return write_resampled(spark, input_path, {50: path_50, 150: path_150, 200: path_200}, seed)
+    quotes = read_for_sampling(spark, input_path, multi_line, by_position)
+    return write_resampled(quotes, {50: path_50, 150: path_150, 200: path_200}, seed)
 
 
 def reports_at_input_sizes(
@@ -63,21 +77,24 @@ def reports_at_input_sizes(
 ) -> DataFrame:
     """Write every report at every input size, and record each run's rows and `seconds` under `runs`.
 
-    A sample is a cheap filter on the scan, so no copy of the quotes is stored. The reports run one at
-    a time, because their times would mean nothing if they shared the cluster.
+    Each size is first stored in scratch space, so a time covers reading that many rows and not drawing them.
+    The reports run one at a time, because their times would mean nothing if they shared the cluster.
     """
     quotes = read_for_sampling(spark, input_path)
     row_count = quotes.count()
-    draws = [partial(sampling.resample, quotes, percent, seed, row_count) for percent in percents]
-    datasets = run_together(spark, draws)
 
+    def store(percent: int) -> tuple[DataFrame, int]:
+        dataset = scratch.stored(sampling.resample(quotes, percent, seed, row_count))
+        return dataset, dataset.count()
+
+    datasets = run_together(spark, [partial(store, percent) for percent in percents])
     runs, outputs = [], []
-    for percent, dataset in zip(percents, datasets, strict=True):
+    for percent, (dataset, input_rows) in zip(percents, datasets, strict=True):
         for name, report in REPORTS.items():
             started = time.perf_counter()
             path = folders.join(output_path, str(percent), name)
             outputs.append(exports.write_parquet(report(dataset), path, replace=True))
-            runs.append((percent, name, time.perf_counter() - started, row_count * percent // 100))
+            runs.append((percent, name, time.perf_counter() - started, input_rows))
 
     sizes = run_together(spark, [output.count for output in outputs])
     rows = [(*run, size) for run, size in zip(runs, sizes, strict=True)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.distributed.copies import number_copies
-from quotemill.storage.scratch import materialize
+from quotemill.storage.scratch import stored
 
 DEFAULT_SEED = 42
 _BITS_PER_PASS = 10
@@ -22,11 +22,11 @@ _MAX_SORTED_TICKETS = 50_000
 def with_row_ids(frame: DataFrame) -> DataFrame:
     """Add a `row_id` made from a row's content and copy number, at the cost of one shuffle.
 
-    For Parquet, `sources.tables.read_with_row_ids` gives ids for free.
+    For Parquet, `sources.tables.read_with_row_ids` gives ids for free, but ties them to the files.
     """
     null_flags = (F.isnull(name) for name in frame.columns)
     row_id = F.xxhash64(*frame.columns, *null_flags, "copy")
-    return materialize(number_copies(frame).select(*frame.columns, row_id.alias("row_id")))
+    return stored(number_copies(frame).select(*frame.columns, row_id.alias("row_id")))
 
 
 def _cut_off(tickets: DataFrame, size: int, max_sorted: int) -> int | None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotemill import schemas
 from quotemill.jobs import reports, scaling
 from quotemill.operators import sampling
+from quotemill.operators.selection import classified, usable
 from quotemill.plans import studies
 from quotemill.sources.tables import read_table, table_path
 from quotemill.storage import exports
@@ -64,13 +65,23 @@ def test_too_large_a_sample_is_refused(spark):
         sampling.downsample(numbered(spark, 5), 6)
 
 
-def test_the_same_files_give_the_same_sample_anywhere(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("draw", [studies.downsample, studies.bootstrap])
+def test_the_same_rows_give_the_same_sample_in_any_files(spark, awkward_dir, tmp_path, draw):
+    reordered = {"quotes": awkward_data.build_tables()["quotes"][::-1]}
+    assert bag(draw(spark, awkward_data.write_tables(tmp_path, reordered, files=5))) == bag(draw(spark, awkward_dir))
+
+
+def test_by_position_the_same_files_give_the_same_sample_anywhere(spark, awkward_dir, tmp_path):
+    def half(data_dir: str, seed: int = 42) -> Counter:
+        quotes = scaling.read_for_sampling(spark, table_path(data_dir, "quotes"), by_position=True)
+        return bag(sampling.resample(quotes, 50, seed))
+
     (tmp_path / "moved é").mkdir()
     moved = awkward_data.write_tables(tmp_path / "moved é", awkward_data.build_tables())
-    sample = bag(studies.downsample(spark, awkward_dir))
+    sample = half(awkward_dir)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        assert bag(studies.downsample(spark, moved)) == sample
-    assert bag(sampling.resample(scaling.read_for_sampling(spark, table_path(moved, "quotes")), 50, seed=1)) != sample
+        assert half(moved) == sample
+    assert half(moved, seed=1) != sample
 
 
 def test_content_ids_ignore_order_and_tell_rows_apart(spark):
@@ -87,10 +98,11 @@ def test_written_datasets_match_their_description(spark, awkward_dir, tmp_path,
         source = str(tmp_path / "source")
         exports.write_csv(quotes, source)
     paths = {percent: str(tmp_path / str(percent)) for percent in (50, 150, 200)}
-    described = scaling.scaled_datasets(spark, source, *paths.values()).collect()
+    described = scaling.scaled_datasets(spark, source, *paths.values(), multi_line=True).collect()
     years = dict(quotes.groupBy(F.year("date")).count().collect())
     for percent, path in paths.items():
-        written = dict(exports.read_csv(spark, path, schemas.QUOTES).groupBy(F.year("date")).count().collect())
+        read_back = exports.read_csv(spark, path, schemas.QUOTES, multi_line=True)
+        written = dict(read_back.groupBy(F.year("date")).count().collect())
         assert sum(written.values()) == sum(years.values()) * percent // 100
         own = {row.year: (row.source_rows, row.drawn_rows) for row in described if row.percent == percent}
         assert own == {year: (count, written.get(year, 0)) for year, count in years.items()}
@@ -101,6 +113,14 @@ def test_written_datasets_match_their_description(spark, awkward_dir, tmp_path,
 def test_the_scaling_study_records_every_run(spark, awkward_dir, tmp_path):
     quotes = read_table(spark, awkward_dir, "quotes")
     runs = scaling.reports_at_input_sizes(spark, table_path(awkward_dir, "quotes"), str(tmp_path)).collect()
+    years = usable(quotes).withColumn("year", F.year("date"))
+    groups = {
+        "stock_yearly_stats": years.groupBy("ticker", "name", "year").count(),
+        "industry_yearly_report": classified(years).groupBy("sector", "industry", "year").count(),
+    }
+    for report, sizes in groups.items():
+        fewest, most = sizes.where("count >= 40").count(), sizes.count()
+        assert all(0 < fewest <= run.report_rows <= most for run in runs if run.report == report)
     assert len({(run.percent, run.report) for run in runs}) == len(runs) == 12
     for run in runs:
         assert run.input_rows == quotes.count() * run.percent // 100
@@ -108,3 +128,12 @@ def test_the_scaling_study_records_every_run(spark, awkward_dir, tmp_path):
         assert run.seconds > 0
         if run.percent == 100:
             assert run.report_rows == reports.REPORTS[run.report](quotes).count()
+
+
+def test_each_size_is_timed_on_a_stored_copy_of_its_own(spark, awkward_dir, tmp_path, monkeypatch):
+    def rows_on_disk(dataset):
+        return spark.read.parquet(*dataset.inputFiles())
+
+    monkeypatch.setattr(scaling, "REPORTS", {"rows on disk": rows_on_disk})
+    runs = scaling.reports_at_input_sizes(spark, table_path(awkward_dir, "quotes"), str(tmp_path), (50, 200))
+    assert runs.where("report_rows = input_rows").count() == 2
