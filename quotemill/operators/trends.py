@@ -3,7 +3,7 @@
 Matching is a grouping on (start year, changes). No step compares pairs of stocks.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +46,7 @@ class TrendRule:
 
 
 STANDARD_RULE = TrendRule()
+WHOLE_PERCENT = TrendRule(digits=0)
 
 
 def year_endpoints(quotes: DataFrame, since: int, *further: Column) -> DataFrame:
@@ -116,17 +117,48 @@ def range_trend_groups(quotes: DataFrame, since: int = 2000, length: int = 3) ->
     return shared_trends(consecutive_years(spreads, rule), rule)
 
 
-def company_trend_groups(quotes: DataFrame, rule: TrendRule = TrendRule(digits=0)) -> DataFrame:
+def _named_members() -> list[Column]:
+    names = F.sort_array(F.collect_list(F.coalesce("name", "ticker")))
+    return [F.min("ticker").alias("first_member"), names.alias("names")]
+
+
+def company_trend_groups(quotes: DataFrame, rule: TrendRule = WHOLE_PERCENT) -> DataFrame:
     """The trend report by company name, in whole percent. Two share classes count as two members."""
     endpoints = year_endpoints(quotes, rule.since, measures.company_name())
-    groups = windows_of(endpoints, rule).groupBy(*rule.pattern).agg(
-        F.min("ticker").alias("first_member"),
-        F.sort_array(F.collect_list(F.coalesce("name", "ticker"))).alias("names"),
-    )
+    groups = windows_of(endpoints, rule).groupBy(*rule.pattern).agg(*_named_members())
     shared = groups.where(F.size("names") >= 2)
     return shared.select(*GROUP_ORDER, "names", F.array(*rule.change_columns).alias("changes"))
 
 
+def longest_shared_trends(quotes: DataFrame, rule: TrendRule = WHOLE_PERCENT) -> DataFrame:
+    """Each trend of `rule.length` or more years that companies share and that no further year extends for all of them.
+
+    The columns are `start_year`, `end_year`, `first_member`, the sorted `names` and the `changes`. Groups may overlap.
+    """
+    years = windows_of(year_endpoints(quotes, rule.since, measures.company_name()), replace(rule, length=1))
+    stretch = F.col("start_year") - F.row_number().over(Window.partitionBy("ticker").orderBy("start_year"))
+    unbroken = Window.partitionBy("ticker", "stretch").orderBy("start_year")
+    starts = years.withColumn("stretch", stretch).select(
+        *("ticker", "name", "start_year"),
+        F.lag("change_1").over(unbroken).alias("before"),
+        F.collect_list("change_1").over(unbroken.rowsBetween(0, Window.unboundedFollowing)).alias("ahead"),
+    )
+    starts = materialize(starts.where(F.size("ahead") >= rule.length))
+    spans = starts.withColumn("years", F.explode(F.sequence(F.lit(rule.length), F.size("ahead")))).withColumns(
+        {"changes": F.slice("ahead", 1, F.col("years")), "after": F.get("ahead", "years")}
+    )
+
+    def all_share(change: str) -> Column:
+        return (F.count(change) == F.count("*")) & (F.min(change) == F.max(change))
+
+    trend = ["start_year", "changes"]
+    is_longest = (F.count("*") >= 2) & ~all_share("before") & ~all_share("after")
+    longest = spans.groupBy(*trend).agg(is_longest.alias("is_longest")).where("is_longest").select(*trend)
+    groups = join_lookup(spans, longest, trend, "left_semi").groupBy(*trend).agg(*_named_members())
+    end_year = (F.col("start_year") + F.size("changes") - 1).alias("end_year")
+    return groups.select("start_year", end_year, "first_member", "names", "changes")
+
+
 def trend_runs(groups: DataFrame) -> DataFrame:
     """Merge groups that have the same members and consecutive start years into one row per stretch."""
     same_members = Window.partitionBy("first_member", "members").orderBy("start_year")

@@ -34,6 +34,11 @@ def company_trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.company_trend_groups(read_table(spark, data_dir, "quotes"))
 
 
+def company_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print companies by name with their whole common trend, straight from the quote files."""
+    return reports.company_trend_report(spark, table_path(data_dir, "quote_lines"), scratch.new_path(spark, "report"))
+
+
 def trend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each whole stretch of three or more years in which one group of tickers moved alike."""
     return trends.trend_runs(trends.trend_groups(read_table(spark, data_dir, "quotes")))

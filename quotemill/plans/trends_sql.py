@@ -42,6 +42,27 @@ SELECT start_year, min(ticker) AS first_member, list_sort(list(coalesce(name, ti
 FROM {windows(change=sql.rounded(_CHANGE, 0))} GROUP BY start_year, change_1, change_2, change_3 HAVING count(*) >= 2
 """
 
+COMPANY_TREND_LINES = f"""
+WITH years AS (
+    SELECT ticker, year, {sql.rounded(_CHANGE, 0)} AS change, coalesce(min(name), ticker) AS name
+    FROM {sql.usable(sql.PARSED_QUOTES)} WHERE year >= 2000
+    GROUP BY ticker, year HAVING count(*) >= 3 AND change IS NOT NULL),
+spans AS (
+    SELECT a.ticker, a.name, a.year AS start_year, b.year AS end_year,
+           string_agg(printf('%d:%s%.0f%%', b.year, if(b.change > 0, '+', ''), b.change), ', ') OVER so_far AS trend
+    FROM years a JOIN years b ON a.ticker = b.ticker AND a.year <= b.year
+    WINDOW so_far AS (PARTITION BY a.ticker, a.year ORDER BY b.year)
+    QUALIFY count(*) OVER so_far = b.year - a.year + 1 AND b.year - a.year >= 2),
+shared AS (
+    SELECT start_year, end_year, trend, list(ticker ORDER BY ticker) AS members,
+           string_agg(name, ', ' ORDER BY name) AS names
+    FROM spans GROUP BY start_year, end_year, trend HAVING count(*) >= 2)
+SELECT start_year, end_year, members[1] AS first_member, '{{' || names || '}}: ' || trend AS line
+FROM shared WHERE NOT EXISTS (
+    FROM shared longer
+    WHERE longer.members = shared.members AND longer.trend <> shared.trend AND contains(longer.trend, shared.trend))
+"""
+
 TREND_RUNS = f"""
 WITH chained AS (
     SELECT *, start_year - row_number() OVER (PARTITION BY members ORDER BY start_year) AS run FROM ({TREND_GROUPS})),

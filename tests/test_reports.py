@@ -183,3 +183,38 @@ def test_a_stopped_full_run_keeps_finished_outputs_and_completes_the_rest(spark,
 
     assert_same_rows(run("restarted"), run("undisturbed"))
     assert all(path.exists() for path in finished)
+
+
+def test_equal_spreads_need_one_quote_a_year_and_no_zero(spark, tmp_path):
+    def closes(ticker: str, *years: list[float]) -> list[dict]:
+        return [quote(ticker, f"{year}-05-05", close) for year, own in enumerate(years, 1999) for close in own]
+
+    rows = closes("B", [1.0], [2.0, 3.0], [7.0], [4.0, 1.0]) + closes("A", [1.0], [6.0, 4.0], [1.0], [2.0, 8.0])
+    rows += closes("ZERO", [1.0], [2.0, 3.0], [0.0], [4.0, 1.0]) + closes("NEAR", [], [2.0, 3.0001], [7.0], [4.0, 1.0])
+    for quotes in (TRENDING, rows):
+        reports.publish_range_trend_groups(frame(spark, quotes), str(tmp_path / "groups"), str(tmp_path / "export"))
+    stored = spark.read.parquet(str(tmp_path / "groups"))
+    assert tuples(stored) == [(["A", "B"], 2000, [2000, 2001, 2002], [50.0, 0.0, 300.0], "A")]
+    assert text_lines(tmp_path / "export") == ["[A, B]\t[50.0, 0.0, 300.0]\t[2000, 2001, 2002]"]
+
+
+def test_companies_are_printed_with_their_whole_common_trend(spark, tmp_path):
+    common = {2011: -1, 2012: 3, 2013: -0.2}
+    rows = years_with_changes("A", {2010: 7, **common, 2014: 1}, name="Twin")
+    rows += years_with_changes("C", common, name=None)
+    rows += years_with_changes("B", {2010: 7, **common, 2014: 2}, name="Twin")
+    exports.write_csv(frame(spark, rows), str(tmp_path / "quotes"), separator=",")
+    paths = str(tmp_path / "quotes"), str(tmp_path / "report")
+    report = reports.company_trend_report(spark, *paths, header=True, separator=",")
+    expected = [
+        (2010, 2013, "A", "{Twin, Twin}: 2010:+7%, 2011:-1%, 2012:+3%, 2013:0%"),
+        (2011, 2013, "A", "{C, Twin, Twin}: 2011:-1%, 2012:+3%, 2013:0%"),
+    ]
+    header, *lines = text_lines(tmp_path / "report")
+    assert sorted(tuples(report)) == expected
+    assert (header, set(lines)) == ("{companies}: year:change", {line for *_, line in expected})
+
+
+def test_a_header_is_printed_on_request(spark, quote_file, tmp_path):
+    reports.industry_report_from_text(spark, quote_file, str(tmp_path / "report"), header=True)
+    assert [line.split("\t")[0] for line in text_lines(tmp_path / "report")] == ["sector", "TECH"]
