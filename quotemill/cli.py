@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
 from quotemill.jobs import ingest, profiles, reports, scaling, updates
-from quotemill.jobs.loading import load_table
+from quotemill.jobs.loading import append_to_table, load_table
 from quotemill.operators.trends import TrendRule
 from quotemill.plans.registry import named_queries
 from quotemill.session import build_session
 from quotemill.sources.datasets import read_dataset, stream_dataset
+from quotemill.sources.formats import FormatError
 from quotemill.storage import catalog, exports
 from quotemill.streaming import feed, loading
 from quotemill.streaming import reports as live_reports
@@ -21,16 +22,19 @@ from quotemill.streaming import reports as live_reports
 JOBS = {
     "prepare": ingest.prepare_quotes_from_csv,
     "load": load_table,
+    "append": append_to_table,
     "export-quotes": ingest.export_quotes,
     "store-by-year": ingest.store_quotes_by_year,
     "store-summary": reports.store_ticker_year_summary,
     "drop-table": catalog.drop_table,
     "quarantine": ingest.quarantine_quote_lines,
     "clean": ingest.clean_prices,
+    "consolidate": ingest.consolidate_quotes,
     "profile": profiles.profile_raw_files,
     "stock-report": reports.stock_report_from_text,
     "industry-report": reports.industry_report_from_text,
     "trend-report": reports.trend_report_from_text,
+    "company-trend-report": reports.company_trend_report,
     "export-stocks": reports.publish_stock_report,
     "export-industries": reports.publish_industry_report,
     "export-open-close": reports.publish_open_close_report,
@@ -64,8 +68,12 @@ def _summary(target: Callable) -> str:
 def _declare_arguments(parser: argparse.ArgumentParser, target: Callable) -> None:
     """Paths, names and input tables become positional arguments, and all else options."""
     for name, parameter in inspect.signature(target).parameters.items():
-        if parameter.annotation in (str, DataFrame):
+        if isinstance(parameter.default, str):
+            parser.add_argument("--" + name.replace("_", "-"), default=parameter.default)
+        elif parameter.annotation in (str, DataFrame):
             parser.add_argument(name)
+        elif parameter.annotation == Sequence[str]:
+            parser.add_argument(name, nargs="+")
         elif parameter.annotation is bool:
             parser.add_argument("--" + name.replace("_", "-"), action="store_true")
         elif parameter.annotation in (int, TrendRule):
@@ -93,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="quotemill",
         description="Daily stock price analytics on Spark.",
-        epilog="An input is Parquet if its path ends in .parquet, and otherwise delimited text. "
+        epilog="An input may be Parquet or delimited text; its content decides. "
         "The arguments quotes, prices, companies and price_feed also take table:NAME for a catalog table.",
     )
     parser.add_argument("--master", help="Spark master URL; by default the submitted configuration decides")
@@ -143,7 +151,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         result = _run(build_session(given.master), given)
-    except FileExistsError as refusal:
+    except (FileExistsError, FormatError) as refusal:
         parser.exit(1, f"quotemill: {refusal}\n")
     if given.show and result is not None:
         result.show(given.show, truncate=60)

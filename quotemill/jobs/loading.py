@@ -1,80 +1,117 @@
-"""Appending delivered quote files to a catalog table, each file once."""
+"""Appending delivered quote files to a catalog table, each file once.
 
-from functools import partial
+A load's rows and the list of its files are first published together in the hidden folder `_loads` of the table's
+location. Its data files are then moved in beside the table's own. A load that stops before it is published leaves
+nothing, and one that stops later is completed by the next run.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions import measures
-from quotemill.session import run_together, small_frame
+from quotemill.session import small_frame
 from quotemill.sources import delimited
+from quotemill.sources.datasets import text_layout
+from quotemill.sources.formats import FormatError
 from quotemill.sources.lines import delivered_files, read_lines
-from quotemill.storage import folders
-
-_LOADED_ROWS = schemas.schema_of(*schemas.QUOTES.names, "file_name")
-_LOADED_FILES = "file_name string"
-
-
-def _loads(spark: SparkSession, location: str) -> list[str]:
-    return [folders.join(location, name) for name in folders.list_names(spark, location, "load-*")]
-
-
-def _loaded_files(spark: SparkSession, loads: list[str]) -> DataFrame:
-    if not loads:
-        return small_frame(spark, [], _LOADED_FILES)
-    return spark.read.schema(_LOADED_FILES).parquet(*(folders.join(load, "files") for load in loads))
-
-
-def _register_loads(spark: SparkSession, table: str, location: str, loads: list[str]) -> None:
-    """Create the table if it is absent, and add each load that it lacks as a partition."""
-
-    def literal(path: str) -> str:
-        return "'" + folders.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({_LOADED_ROWS.toDDL()}, load_id int) "
-        f"USING parquet PARTITIONED BY (load_id) LOCATION {literal(location)}",
-        args={"name": table},
-    )
-    if loads:
-        partitions = " ".join(
-            f"PARTITION (load_id = {number}) LOCATION {literal(folders.join(load, 'rows'))}"
-            for number, load in enumerate(loads)
-        )
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}", args={"name": table})
-
-
-def _write_load(spark: SparkSession, input_path: str, file_names: list[str], path: str) -> None:
-    lines = read_lines(spark, input_path).select("file_name", "line").where(F.col("file_name").isin(file_names))
-    parts = {
-        "rows": delimited.typed_rows(lines, delimited.QUOTE_FILE, keep=("file_name",)).select(*_LOADED_ROWS.names),
-        "files": small_frame(spark, [(name,) for name in file_names], _LOADED_FILES).coalesce(1),
-    }
-    with folders.publishing(spark, path) as staged:
-        run_together(spark, [partial(rows.write.parquet, folders.join(staged, name)) for name, rows in parts.items()])
+from quotemill.storage import catalog, folders, scratch
+
+_WITH_FILE_NAME = schemas.schema_of(*schemas.QUOTES.names, "file_name")
+_FILE = "source string, file_name string"
+_LOADED_FILE = f"{_FILE}, loaded_rows long, tickers long, first_date date, last_date date"
+_LOAD_PREFIX = "load-"
+
+
+class _Loader:
+    """The loads of one existing table, whose location and layout come from the catalog."""
+
+    def __init__(self, spark: SparkSession, table: str):
+        self.spark, self.table = spark, table
+        self.columns = {field.name.lower(): field.dataType for field in spark.table(table).schema}
+        fitting = ({field.name: field.dataType for field in schema} for schema in (schemas.QUOTES, _WITH_FILE_NAME))
+        if self.columns not in fitting:
+            raise FormatError(f"{table} does not have the columns {schemas.QUOTES.simpleString()}")
+        self.location = catalog.location_of(spark, table)
+        self.log = folders.join(self.location, "_loads")
+
+    def _loads(self) -> list[str]:
+        return folders.list_names(self.spark, self.log, f"{_LOAD_PREFIX}*")
+
+    def loaded_files(self) -> DataFrame:
+        """Each file loaded so far, with figures on the rows that it added."""
+        paths = [folders.join(self.log, load, "files") for load in self._loads()]
+        if not paths:
+            return small_frame(self.spark, [], _LOADED_FILE)
+        return self.spark.read.schema(_LOADED_FILE).parquet(*paths)
+
+    def load(self, input_paths: Sequence[str], separator: str, files_per_load: int) -> None:
+        """Append the files that were not loaded before, after checking the headers of all deliveries."""
+        layouts = {path: text_layout(self.spark, path, "quotes", separator) for path in input_paths}
+        self._move_in_latest()
+        for path, layout in layouts.items():
+            while True:
+                waiting = delivered_files(self.spark, path).join(self.loaded_files(), "source", "left_anti")
+                if files := waiting.take(files_per_load):
+                    self._publish(read_lines(self.spark, path), layout, files)
+                    self._move_in_latest()
+                if len(files) < files_per_load:
+                    break
+
+    def _publish(self, lines: DataFrame, layout: delimited.Layout, files: list[tuple[str, str]]) -> None:
+        chosen = lines.select("source", "file_name", "line").where(F.col("source").isin([path for path, _ in files]))
+        load = folders.join(self.log, f"{_LOAD_PREFIX}{len(self._loads()):09d}")
+        with (
+            folders.publishing(self.spark, load) as staged,
+            scratch.cached(delimited.typed_rows(chosen, layout, keep=("source", "file_name"))) as rows,
+        ):
+            catalog.write_like(rows.select(*self.columns), self.table, folders.join(staged, "rows"))
+            figures = rows.groupBy("source").agg(
+                F.count("*").alias("loaded_rows"), F.count_distinct("ticker").alias("tickers"), *measures.date_span()
+            )
+            described = small_frame(self.spark, files, _FILE).join(figures, "source", "left").fillna(0)
+            described.repartition(1).write.parquet(folders.join(staged, "files"))
+
+    def _move_in_latest(self) -> None:
+        """Complete the latest load. Every earlier one was completed before its successor began."""
+        for load in self._loads()[-1:]:
+            folders.move_files(self.spark, folders.join(self.log, load, "rows"), self.location, prefix=f"{load}-")
+            catalog.notice_new_files(self.spark, self.table)
 
 
 def load_table(
-    spark: SparkSession, input_path: str, table: str, location: str, files_per_load: int = 10_000
+    spark: SparkSession, input_path: str, table: str, location: str, files_per_load: int = 10_000, separator: str = ";"
 ) -> DataFrame:
     """Append the quote files not loaded before to a table, and describe what it holds from each file.
 
-    A load's rows and the names of its files are published together in one folder. A stopped load
-    thus leaves neither, and the files of a finished one are never read again.
+    An absent table is created at `location`, with the quote columns and `file_name`. An existing one keeps its
+    own location and layout. Files that share a name are shown by their full paths.
+    """
+    if not spark.catalog.tableExists(table):
+        folders.create(spark, location)
+        spark.catalog.createTable(table, folders.qualified(spark, location), "parquet", _WITH_FILE_NAME)
+    loader = _Loader(spark, table)
+    loader.load([input_path], separator, files_per_load)
+    namesakes = F.count("*").over(Window.partitionBy("file_name"))
+    shown = F.when(namesakes > 1, F.col("source")).otherwise(F.col("file_name"))
+    return loader.loaded_files().withColumn("file_name", shown).drop("source")
+
+
+def append_to_table(
+    spark: SparkSession, table: str, input_paths: Sequence[str], files_per_load: int = 10_000, separator: str = ";"
+) -> DataFrame:
+    """Append quote files to a table that was made elsewhere, and compare each ticker's rows before and after.
+
+    The table may have any file format and partitioning. If its columns do not fit, FormatError is raised and
+    nothing is written. `rows_before` counts the rows that no load has added.
     """
-    loads = _loads(spark, location)
-    while True:
-        waiting = delivered_files(spark, input_path).join(_loaded_files(spark, loads), "file_name", "left_anti")
-        names = [name for (name,) in waiting.take(files_per_load)]
-        if names:
-            loads.append(folders.join(location, f"load-{len(loads):06d}"))
-            _write_load(spark, input_path, names, loads[-1])
-        if len(names) < files_per_load:
-            break
-    _register_loads(spark, table, location, loads)
-
-    held = spark.table(table).groupBy("file_name").agg(
-        F.count("*").alias("loaded_rows"), F.count_distinct("ticker").alias("tickers"), *measures.date_span()
+    _Loader(spark, table).load(input_paths, separator, files_per_load)
+    was_there = ~F.substring_index(F.input_file_name(), "/", -1).startswith(_LOAD_PREFIX)
+    return spark.table(table).withColumn("was_there", was_there).groupBy("ticker").agg(
+        F.count_if("was_there").alias("rows_before"),
+        F.count("*").alias("rows_after"),
+        *measures.date_span(),
+        F.sum("volume").alias("total_volume"),
     )
-    return _loaded_files(spark, loads).join(held, "file_name", "left").fillna(0, ["loaded_rows", "tickers"])

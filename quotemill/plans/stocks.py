@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.jobs import reports
 from quotemill.operators import yearly
 from quotemill.sources.tables import read_table, table_path
-from quotemill.storage import scratch
+from quotemill.storage import catalog, scratch
 
 
 def stock_yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and export the stock report: change, extremes and mean volume per stock and year."""
-    table = scratch.unique_name("stock_yearly_stats")
     location, export = scratch.new_path(spark, "table"), scratch.new_path(spark, "export")
-    return reports.publish_stock_report(read_table(spark, data_dir, "quotes"), table, location, export)
+    with catalog.passing_table(spark, "stock_yearly_stats") as table:
+        return reports.publish_stock_report(read_table(spark, data_dir, "quotes"), table, location, export)
 
 
 def stock_report_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,9 @@ def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the endpoints, extremes and totals of each ticker and year as a table."""
-    table, location = scratch.unique_name("ticker_year_summary"), scratch.new_path(spark, "table")
-    return reports.store_ticker_year_summary(read_table(spark, data_dir, "quotes"), table, location)
+    quotes, location = read_table(spark, data_dir, "quotes"), scratch.new_path(spark, "table")
+    with catalog.passing_table(spark, "ticker_year_summary") as table:
+        return reports.store_ticker_year_summary(quotes, table, location)
 
 
 def join_year_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Named tables and temporary views."""
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.storage import folders
 from quotemill.storage.exports import write_parquet
+from quotemill.storage.scratch import unique_name
 
 
 def materialize_table(frame: DataFrame, table: str, location: str) -> DataFrame:
@@ -28,6 +30,42 @@ def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": table})
 
 
+@contextmanager
+def passing_table(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new table name that is dropped after the block. Frames read from the table stay usable."""
+    name = unique_name(label)
+    try:
+        yield name
+    finally:
+        drop_table(spark, name)
+
+
+def location_of(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's files."""
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": table}).collect()
+    locations = [value for label, value, _ in described if label == "Location"]
+    if not locations:
+        raise ValueError(f"{table} is not a table of files")
+    return locations[-1]
+
+
+def write_like(rows: DataFrame, table: str, path: str) -> None:
+    """Write rows to a new folder in the format, column order, options and partitioning of a table."""
+    spark = rows.sparkSession
+    folders.create(spark, path)
+    location = folders.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    with passing_table(spark, "staged") as twin:
+        spark.sql(f"CREATE TABLE {twin} LIKE IDENTIFIER(:name) LOCATION '{location}'", args={"name": table})
+        rows.select(*spark.table(twin).columns).write.insertInto(twin)
+
+
+def notice_new_files(spark: SparkSession, table: str) -> None:
+    """Make a table show the files, and any partitions, that were moved into its location."""
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
 def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
     """Run SQL text over frames that are visible under their keyword names only during the call.
 
