@@ -8,8 +8,11 @@ from quotemill.distributed.joins import join_lookup
 from quotemill.functions.dates import year_of
 from quotemill.operators import feed, yearly
 from quotemill.operators.selection import usable
+from quotemill.storage import folders
 from quotemill.storage.keyed_table import KeyedTable
-from quotemill.storage.scratch import materialize
+from quotemill.storage.scratch import materialize, stored
+
+_DAILY_VALUES = ("ticker", "date", "close", "low", "high", "volume")
 
 
 def merged_prices_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -19,7 +22,7 @@ def merged_prices_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def yearly_stats_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Yearly stock statistics, with the `old_change` that the prices gave before any message."""
+    """Yearly stock statistics, with the `old_change` that the prices give without any message."""
     figures = ", ".join(f"{name} double" for name in ("old_change", *yearly.STOCK_FIGURES))
     return KeyedTable(spark, path, f"ticker string, year int, {figures}", yearly.STOCK_YEAR)
 
@@ -39,11 +42,24 @@ def merge_price_feed(prices: DataFrame, price_feed: DataFrame, table_path: str)
     return table.read().select(*schemas.PRICES.names, "action")
 
 
+def _standing_messages(price_feed: DataFrame, path: str) -> DataFrame:
+    """Remember the feed's winning messages, and return all winners so far in the stock-years that it touches."""
+    schema = schemas.schema_of(*_DAILY_VALUES, *feed.MESSAGE_ORDER)
+    table = KeyedTable(price_feed.sparkSession, path, f"{schema.toDDL()}, year int", yearly.STOCK_YEAR, time_key="year")
+    winners = feed.winning_messages(price_feed.select(*schema.names, year_of()))
+    if table.versions():
+        winners = materialize(winners)
+        touched = winners.select(*table.key).distinct()
+        earlier = join_lookup(table.read().where(table.in_period_of(winners)), touched, table.key, "left_semi")
+        winners = feed.winning_messages(winners.unionByName(earlier))
+    return table.changes(table.upsert(winners))
+
+
 def refresh_yearly_stats(prices: DataFrame, price_feed: DataFrame, table_path: str) -> DataFrame:
     """Recompute and upsert the stock-years that the feed touches, and return them.
 
-    `price_feed` holds all messages that are not yet part of `prices`. The first run stores the
-    statistics of all of `prices`.
+    The first run stores the statistics of all of `prices`. Each day's winning message is kept with the table,
+    so the feed can be applied twice, or in pieces in any order.
     """
     table = yearly_stats_table(prices.sparkSession, table_path)
     stock_year = list(yearly.STOCK_YEAR)
@@ -51,12 +67,10 @@ def refresh_yearly_stats(prices: DataFrame, price_feed: DataFrame, table_path: s
         stats = yearly.stock_yearly_stats(prices, described_by=())
         table.upsert(stats.withColumn("old_change", F.col("percentage_change")))
 
-    needed = ["ticker", "date", "close", "low", "high", "volume"]
-    winners = materialize(feed.winning_messages(price_feed.select(*needed, *feed.MESSAGE_ORDER)))
-    touched = winners.select("ticker", year_of()).distinct()
-    affected = join_lookup(usable(prices).select(*needed, year_of()), touched, stock_year, "left_semi")
-    merged = feed.other_days(affected.select(*needed), winners).union(winners.select(*needed))
-    refreshed = yearly.stock_yearly_stats(merged, described_by=())
-
-    version = table.upsert(refreshed.join(table.read().select(*stock_year, "old_change"), stock_year, "left"))
-    return table.changes(version)
+    winners = _standing_messages(price_feed, folders.join(table_path, "messages"))
+    touched = winners.select(*stock_year).distinct()
+    affected = stored(join_lookup(usable(prices).select(*_DAILY_VALUES, year_of()), touched, stock_year, "left_semi"))
+    merged = feed.other_days(affected, winners).union(winners.select(*affected.columns))
+    before, after = (yearly.stock_yearly_stats(rows.drop("year"), described_by=()) for rows in (affected, merged))
+    old_changes = before.select(*stock_year, F.col("percentage_change").alias("old_change"))
+    return table.changes(table.upsert(after.join(old_changes, stock_year, "left")))

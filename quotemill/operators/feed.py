@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
-from quotemill.functions.numbers import pct_change
+from quotemill.functions.numbers import finite, pct_change
 from quotemill.operators.selection import usable
 from quotemill.storage.scratch import materialize
 
@@ -53,11 +53,14 @@ def feed_changes(merged: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def feed_corrections(prices: DataFrame, messages: DataFrame) -> DataFrame:
-    """The stored days whose close the feed would change, with the highest stored close and the new one."""
+    """The stored days with any close, even a missing one, that the feed would change.
+
+    `old_close` is the highest of the closes that change, and null if none of them is a finite number.
+    """
     winners = materialize(winning_messages(messages.select(*STOCK_DAY, *MESSAGE_ORDER, "close")))
-    stored = join_lookup(usable(prices), winners.select(*STOCK_DAY), STOCK_DAY, "left_semi").groupBy(*STOCK_DAY)
-    compared = stored.agg(F.max("close").alias("old_close")).join(winners, list(STOCK_DAY))
-    return compared.where(F.col("close") != F.col("old_close")).select(
+    stored = join_lookup(prices.select(*STOCK_DAY, finite("close").alias("old_close")), winners, STOCK_DAY)
+    changed = stored.where(~F.col("old_close").eqNullSafe(F.col("close")))
+    return changed.groupBy(*winners.columns).agg(F.max("old_close").alias("old_close")).select(
         *STOCK_DAY,
         "feed_id",
         F.datediff(F.col("sent_at").cast("date"), "date").alias("delay_days"),

@@ -1,5 +1,7 @@
 """DuckDB statements of the results in `quality`."""
 
+import string
+
 from quotemill.plans import common_sql as sql
 
 _IDENTIFIED = "(SELECT * FROM quotes WHERE ticker IS NOT NULL AND date IS NOT NULL)"
@@ -95,9 +97,23 @@ FROM after LEFT JOIN before USING (ticker, year)
 FEED_CORRECTIONS = f"""
 SELECT ticker, date, feed_id, (sent_at::DATE - date)::INT AS delay_days, old_close, close AS new_close,
        {sql.change("old_close", "close")} AS correction
-FROM {sql.WINNING_MESSAGES}
-JOIN (SELECT ticker, date, max(close) AS old_close FROM {sql.usable("prices")} GROUP BY ALL) USING (ticker, date)
-WHERE close <> old_close
+FROM (
+    SELECT ticker, date, feed_id, sent_at, winners.close, max({sql.finite("prices.close")}) AS old_close
+    FROM {sql.WINNING_MESSAGES} winners JOIN prices USING (ticker, date)
+    WHERE prices.close IS DISTINCT FROM winners.close GROUP BY ALL)
+"""
+
+_NORMALISED_QUOTES = f"""(
+    SELECT * REPLACE (translate(trim(ticker, ' '), '{string.ascii_lowercase}', '{string.ascii_uppercase}') AS ticker),
+           NULL AS adj_close
+    FROM quotes)"""
+
+CONSOLIDATED_QUOTES = f"""
+WITH prices AS {_NORMALISED_QUOTES}
+SELECT *, count(*) OVER (PARTITION BY ticker, date) AS versions
+FROM (SELECT DISTINCT * EXCLUDE (adj_close, status) FROM ({VALIDATED_PRICES}) WHERE status IN ('ok', 'duplicate'))
+QUALIFY ceil(versions / 2) = row_number() OVER (
+    PARTITION BY ticker, date ORDER BY close, volume, open, low, high, exchange, name, sector, industry)
 """
 
 _YEARLY_CHANGE = sql.change(sql.FIRST_CLOSE, sql.LAST_CLOSE)

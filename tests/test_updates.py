@@ -1,15 +1,19 @@
 """Jobs that add to stored tables give the same table in one run, in pieces, repeated or restarted."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.jobs import loading, updates
 from quotemill.operators import yearly
+from quotemill.operators.feed import feed_corrections
 from quotemill.plans import quality_sql
+from quotemill.sources.formats import FormatError
 from quotemill.sources.tables import read_table
-from quotemill.storage import catalog
-from tests.support import assert_matches_sql, assert_same_rows, day, stopping_before_publishing, tuples
+from quotemill.storage import catalog, folders
+from tests.support import assert_matches_sql, assert_same_rows, day, frame, quote, stopping_before_publishing, tuples
 
 LINE = "AAA;9;10;8;11;100;2010-01-04;NYSE;Alpha;TECH;CHIPS\n"
 
@@ -40,6 +44,53 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     assert stored < set(location.rglob("part-*"))
 
 
+def deliver(folder, text: str) -> str:
+    folder.mkdir()
+    (folder / "quotes.csv").write_text(text)
+    return str(folder)
+
+
+def test_namesakes_are_both_loaded_and_a_table_keeps_its_location(spark, tmp_path):
+    loading.load_table(spark, deliver(tmp_path / "d1", LINE), "moved_quotes", str(tmp_path / "first"))
+    loaded = loading.load_table(spark, deliver(tmp_path / "d2", LINE * 2), "moved_quotes", str(tmp_path / "second"))
+    assert sorted((row.file_name[-13:], row.loaded_rows) for row in loaded.collect()) == [
+        ("d1/quotes.csv", 1),
+        ("d2/quotes.csv", 2),
+    ]
+    assert spark.table("moved_quotes").count() == 3
+    assert not (tmp_path / "second").exists()
+
+
+@pytest.mark.parametrize(("file_format", "folder_per"), [("parquet", None), ("orc", "exchange"), ("csv", None)])
+def test_a_table_made_elsewhere_keeps_its_rows_and_layout(spark, tmp_path, monkeypatch, file_format, folder_per):
+    table, own = f"elsewhere_{file_format}", [quote("AAA", "2001-01-01", 1.0, exchange="OTC"), quote(None, None, None)]
+    reordered = frame(spark, own).select(*reversed(schemas.QUOTES.names))
+    reordered.write.saveAsTable(table, file_format, partitionBy=folder_per, sep="|")
+    columns, first = spark.table(table).columns, deliver(tmp_path / "d1", LINE)
+    assert loading.load_table(spark, first, table, str(tmp_path / "unused")).first().loaded_rows == 1
+
+    def stop_with_files_waiting(spark, source, *_, **__):
+        if list(folders.data_files(spark, source)):
+            raise InterruptedError
+
+    commas = deliver(tmp_path / "d2", LINE.replace(";", ",") * 2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "move_files", stop_with_files_waiting)
+        loading.append_to_table(spark, table, [commas], separator=",")
+    expected = [("AAA", 1, 4, day("2001-01-01"), day("2010-01-04"), 400), (None, 1, 1, None, None, 100)]
+    assert_same_rows(tuples(loading.append_to_table(spark, table, [first, commas])), expected)
+    assert spark.table(table).columns == columns
+
+
+def test_a_table_that_does_not_fit_is_refused_untouched(spark, tmp_path):
+    location = tmp_path / "table"
+    catalog.materialize_table(frame(spark, []).withColumn("date", F.lit("today")), "unfit_quotes", str(location))
+    before = set(location.rglob("*"))
+    with pytest.raises(FormatError, match="does not have the columns"):
+        loading.append_to_table(spark, "unfit_quotes", [deliver(tmp_path / "d1", LINE)])
+    assert set(location.rglob("*")) == before
+
+
 def test_the_feed_merges_alike_in_any_pieces(spark, awkward_dir, tmp_path):
     prices, feed = read_table(spark, awkward_dir, "prices"), read_table(spark, awkward_dir, "price_feed")
     late = F.hour("sent_at") > 12
@@ -67,3 +118,32 @@ def test_refreshed_statistics_equal_a_full_recomputation(spark, awkward_dir, tmp
         touched = updates.refresh_yearly_stats(prices, feed, table.path)
         assert 0 < assert_matches_sql(touched, quality_sql.REFRESHED_YEARLY_STATS, awkward_dir) < len(expected)
         assert_same_rows(tuples(table.read().drop("old_change")), expected)
+
+
+def prices_of(spark, closes: list[tuple[str, float | None]]):
+    return frame(spark, [quote("A", date, close) for date, close in closes], schemas.PRICES)
+
+
+def feed_of(spark, messages: list[tuple[int, str, float]]):
+    sent_at = datetime.datetime(2011, 1, 1)
+    rows = [quote("A", date, close, feed_id=feed_id, sent_at=sent_at) for feed_id, date, close in messages]
+    return frame(spark, rows, schemas.PRICE_FEED)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_later_refresh_keeps_earlier_messages_and_sees_changed_prices(spark, tmp_path, order):
+    first, second = [[(2, "2010-06-01", 50.0)], [(1, "2010-06-01", 99.0), (3, "2010-12-31", 20.0)]][::order]
+    before, after = (prices_of(spark, [("2010-01-04", 10.0), ("2010-12-01", last)]) for last in (11.0, 15.0))
+    assert updates.refresh_yearly_stats(before, feed_of(spark, first), str(tmp_path)).first().old_change == 10.0
+    refreshed = updates.refresh_yearly_stats(after, feed_of(spark, second), str(tmp_path))
+    assert tuples(refreshed) == [("A", 2010, 50.0, 100.0, 10.0, 50.0, 100.0)]
+
+
+def test_a_day_is_corrected_if_any_of_its_stored_closes_differs(spark):
+    stored = {"2010-12-28": [10.0, 10.0], "2010-12-29": [10.0, 8.0, 5.0], "2010-12-30": [None], "2010-12-31": []}
+    prices = prices_of(spark, [(date, close) for date, closes in stored.items() for close in closes])
+    corrections = feed_corrections(prices, feed_of(spark, [(number, date, 10.0) for number, date in enumerate(stored)]))
+    assert sorted(tuples(corrections)) == [
+        ("A", day("2010-12-29"), 1, 3, 8.0, 10.0, 25.0),
+        ("A", day("2010-12-30"), 2, 2, None, 10.0, None),
+    ]
