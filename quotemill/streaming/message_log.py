@@ -1,12 +1,15 @@
 """Telling first deliveries from redeliveries, however late they come.
 
 Spark's streaming deduplication would keep every id in executor state for good, and would send all
-copies of a message to one task. Here copies collapse before the shuffle and the ids stay in Parquet.
+copies of a message to one task. Here copies collapse before the shuffle and the ids stay in Parquet,
+in files that each hold one range of ids. A batch opens only the files whose range holds one of its ids.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +18,22 @@ from quotemill.session import small_frame
 from quotemill.sources.tables import read_parquet
 from quotemill.storage import exports, folders
 
+_IDS = "feed_id long"
+_RANGES = "file string, lowest long, highest long"
+
 
 @dataclass(frozen=True)
 class MessageLog:
-    """An append-only table with one row per `feed_id`, and one folder per batch."""
+    """An append-only table with one row per `feed_id`, and one folder per batch.
+
+    The ids are also kept under `_ids`, in runs that merge like the digits of a binary counter: after 13 batches,
+    three runs cover 8, 4 and 1 of them. Runs that were merged into a later one are never read again.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    ids_per_file: int = 4_000_000
 
     def read(self) -> DataFrame:
         """All rows so far."""
@@ -37,16 +48,55 @@ class MessageLog:
 
         All deliveries of a message are equal. A batch that is replayed gets back what it stored before.
         """
-        folder = folders.join(self.path, f"batch={batch_id}")
+        folder = self._batch_folder(batch_id)
         if not folders.exists(self.spark, folder):
             messages = deliveries.distinct()
-            if batch_id > 0:
-                messages = messages.join(self._known(deliveries), "feed_id", "left_anti")
-            exports.write_parquet((as_rows(messages) if as_rows else messages).sortWithinPartitions("feed_id"), folder)
+            if files := self.files_to_search(deliveries, batch_id):
+                delivered = deliveries.select("feed_id").distinct()
+                known = join_lookup(self.spark.read.schema(_IDS).parquet(*files), delivered, ["feed_id"], "left_semi")
+                messages = messages.join(known, "feed_id", "left_anti")
+            exports.write_parquet(as_rows(messages) if as_rows else messages, folder)
         return read_parquet(self.spark, folder, self.schema)
 
-    def _known(self, deliveries: DataFrame) -> DataFrame:
-        """The delivered ids that are stored already. Files are sorted by id, so only their range is read."""
-        lowest, highest = deliveries.agg(F.min("feed_id"), F.max("feed_id")).first()
-        stored = self.read().select("feed_id").where(F.col("feed_id").between(lowest, highest))
-        return join_lookup(stored, deliveries.select("feed_id").distinct(), ["feed_id"], "left_semi")
+    def files_to_search(self, deliveries: DataFrame, batch_id: int) -> list[str]:
+        """The files of earlier batches' ids whose range holds a delivered id."""
+        runs = [folders.join(run, "ranges") for run in self._runs(0, batch_id)]
+        ranges = self.spark.read.schema(_RANGES).parquet(*runs).collect() if runs else []
+        if not ranges:
+            return []
+        files, lowest, highest = map(np.array, zip(*ranges, strict=True))
+        starts, ends = np.sort(lowest), np.sort(highest)
+
+        def stretch(ids: np.ndarray) -> np.ndarray:
+            # Rises with the id, and is equal for two ids only if they lie in the same ranges.
+            return np.searchsorted(starts, ids, side="right") + np.searchsorted(ends, ids)
+
+        @F.arrow_udf("long")
+        def stretch_of(ids: pa.Array) -> pa.Array:
+            return pa.array(stretch(ids.to_numpy()))
+
+        hit = np.sort(deliveries.select(stretch_of("feed_id")).distinct().toArrow()[0])
+        touched = np.searchsorted(hit, stretch(lowest)) < np.searchsorted(hit, stretch(highest), side="right")
+        return [folders.join(self.path, file) for file in files[touched].tolist()]
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return folders.join(self.path, f"batch={batch_id}")
+
+    def _runs(self, start: int, end: int) -> list[str]:
+        """The folders of the runs that cover the batches from `start` to before `end`. A missing run is written."""
+        if end <= start:
+            return []
+        own_start, name = end & (end - 1), folders.join("_ids", f"run-{end}")
+        run = folders.join(self.path, name)
+        if not folders.exists(self.spark, run):
+            merged = (folders.join(earlier, "ids") for earlier in self._runs(own_start, end - 1))
+            self._write_run(self.spark.read.schema(_IDS).parquet(self._batch_folder(end - 1), *merged), name)
+        return [*self._runs(start, own_start), run]
+
+    def _write_run(self, ids: DataFrame, name: str) -> None:
+        by_range = ids.repartitionByRange(ids.count() // self.ids_per_file + 1, "feed_id")
+        with folders.publishing(self.spark, folders.join(self.path, name)) as staged:
+            written = exports.write_parquet(by_range.sortWithinPartitions("feed_id"), folders.join(staged, "ids"))
+            file = F.concat_ws("/", F.lit(name), F.lit("ids"), "_metadata.file_name").alias("file")
+            ranges = written.groupBy(file).agg(F.min("feed_id").alias("lowest"), F.max("feed_id").alias("highest"))
+            ranges.coalesce(1).write.parquet(folders.join(staged, "ranges"))

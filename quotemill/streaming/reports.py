@@ -12,7 +12,7 @@ from quotemill.distributed.joins import join_lookup
 from quotemill.functions import measures
 from quotemill.operators import industry, trends, yearly
 from quotemill.storage.keyed_table import KeyedTable
-from quotemill.storage.scratch import cached
+from quotemill.storage.scratch import materialize
 from quotemill.streaming.job import StreamJob, fold_batch
 
 _ENDPOINTS = "ticker string, year int, first struct<date:date,close:double>, last struct<date:date,close:double>"
@@ -61,6 +61,8 @@ class TrendGroups(StreamJob):
         super().__init__(spark, path)
         self.rule = rule
         self.stocks = self.table("stocks", f"{_ENDPOINTS}, quote_rows long", *yearly.STOCK_YEAR)
+        changes = ", ".join(f"{name} double" for name in rule.change_columns)
+        self.windows = self.table("windows", f"ticker string, start_year int, {changes}", "ticker", "start_year")
         self.groups = self.table(
             "groups",
             "members array<string>, start_year int, years array<int>, changes array<double>, first_member string",
@@ -75,19 +77,29 @@ class TrendGroups(StreamJob):
         return self.groups.read()
 
     def _update(self, quotes: DataFrame, batch_id: int) -> None:
-        rule = self.rule
-        _fold_summaries(self.stocks, batch_id, trends.year_endpoints(quotes, rule.since), "quote_rows")
+        _fold_summaries(self.stocks, batch_id, trends.year_endpoints(quotes, self.rule.since), "quote_rows")
         changed = self.stocks.changes(batch_id)
         if batch_id == 0:
-            self.groups.upsert(trends.shared_trends(trends.windows_of(changed, rule), rule), batch_id)
+            self.windows.upsert(trends.windows_of(changed, self.rule), batch_id)
+            self.groups.upsert(trends.shared_trends(self.windows.changes(batch_id), self.rule), batch_id)
             return
-
-        # A group can change only if one of the batch's tickers had its pattern before or has it now.
-        nearby_years = self.stocks.in_period_of(changed, margin=rule.length - 1)
-        before, now = (self.stocks.read(before=version).where(nearby_years) for version in (batch_id, None))
-        tickers = changed.select("ticker")
-        had, has = (trends.windows_of(years.join(tickers, "ticker", "left_semi"), rule) for years in (before, now))
-        with cached(had.union(has).select(*rule.pattern).distinct()) as patterns:
-            members = join_lookup(trends.windows_of(now, rule), patterns, rule.pattern, "left_semi")
-            touched = patterns.select("start_year", F.array(*rule.change_columns).alias("changes"))
-            self.groups.upsert(trends.shared_trends(members, rule), batch_id, delete=touched)
+        starts = F.explode(F.sequence(F.col("year") - self.rule.length + 1, "year")).alias("start_year")
+        touched = materialize(changed.select("ticker", starts).distinct())
+        self._update_windows(changed, touched, batch_id)
+        self._update_groups(touched, batch_id)
+
+    def _update_windows(self, changed: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Recompute the windows that hold a changed stock-year, from the nearby years of those tickers alone."""
+        nearby = self.stocks.read().where(self.stocks.in_period_of(changed, margin=self.rule.length - 1))
+        own_years = join_lookup(nearby, changed.select("ticker").distinct(), ["ticker"], "left_semi")
+        windows = trends.windows_of(own_years, self.rule).join(touched, touched.columns, "left_semi")
+        self.windows.upsert(windows, batch_id, delete=touched)
+
+    def _update_groups(self, touched: DataFrame, batch_id: int) -> None:
+        """A group can change only if a touched window had its pattern before or has it now."""
+        rule, period = self.rule, self.windows.in_period_of(touched)
+        had = join_lookup(self.windows.read(before=batch_id).where(period), touched, touched.columns, "left_semi")
+        patterns = materialize(had.unionByName(self.windows.changes(batch_id)).select(*rule.pattern).distinct())
+        members = join_lookup(self.windows.read().where(period), patterns, rule.pattern, "left_semi")
+        keys = patterns.select("start_year", F.array(*rule.change_columns).alias("changes"))
+        self.groups.upsert(trends.shared_trends(members, rule), batch_id, delete=keys)

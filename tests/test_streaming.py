@@ -6,9 +6,12 @@ from pyspark.errors import StreamingQueryException
 
 from quotemill import schemas
 from quotemill.plans import ingest_sql, streams_sql, trends_sql
-from quotemill.sources.lines import stream_lines
+from quotemill.session import small_frame
+from quotemill.sources.lines import read_lines, stream_lines, with_line_ids
 from quotemill.sources.tables import read_table, stream_parquet
+from quotemill.storage.keyed_table import KeyedTable
 from quotemill.streaming import feed, loading, reports
+from quotemill.streaming.message_log import MessageLog
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -65,11 +68,10 @@ def test_batches_stops_and_replays(spark, awkward_dir, inbox, tmp_path, kind):
     forget_commit(tmp_path / "job", 1)
 
     deliver(inbox, rows[third : 2 * third])
-    if kind is not loading.QuoteLoader:
-        # A job with two tables dies between them.
-        third_result = r"(?<!stocks/changes)(?<!messages)/\w+=2$"
-        with stopping_before_publishing(third_result), pytest.raises(StreamingQueryException):
-            restart()
+    # A job with several tables dies before the last of them.
+    third_result = r"(?<!stocks/changes)(?<!windows/changes)(?<!messages)/\w+=2$"
+    with stopping_before_publishing(third_result), pytest.raises(StreamingQueryException):
+        restart()
     deliver(inbox, rows[:0])
     assert assert_matches_sql(restart(), statement, awkward_dir) > 0
     if kind is loading.QuoteLoader:
@@ -88,6 +90,7 @@ def test_a_trend_group_is_added_changed_and_withdrawn(spark, inbox, tmp_path):
     assert members_after(years_with_changes("B", trend) + years_with_changes("C", trend)) == [["B", "C"]]
     assert members_after(years_with_changes("A", trend)) == [["A", "B", "C"]]
     assert members_after([quote("B", "2001-12-31", 5.0)]) == [["A", "C"]]
+    assert tuples(job.windows.changes(2)) == [("B", 2000, 1.0, -95.0, 3.0)]
     assert members_after([quote("C", "2002-01-01", 0.0)]) == []
 
 
@@ -103,3 +106,27 @@ def test_plain_text_files_are_loaded_as_they_appear(spark, inbox, tmp_path):
         running.stop()
     assert sorted(tuples(job.result().select("file_name", "close"))) == [("a.csv", 10.0), ("b c.csv", 10.0)]
     assert [row.reason for row in job.quarantine().collect()] == ["header", "header"]
+    streamed = job.result().select("line_id", "file_name").union(job.quarantine().select("line_id", "file_name"))
+    assert sorted(tuples(streamed)) == sorted(tuples(with_line_ids(read_lines(spark, str(inbox))).drop("line")))
+
+
+def test_an_old_redelivery_opens_only_the_file_that_holds_it(spark, tmp_path):
+    log = MessageLog(spark, str(tmp_path), "feed_id long", ids_per_file=100)
+    for batch in range(7):
+        deliveries = spark.range(max(batch * 100 - 5, 0), batch * 100 + 100).toDF("feed_id")
+        assert log.append_new(deliveries, batch).count() == 100
+
+    late = small_frame(spark, [(3,), (700,), (701,), (701,)], log.schema)
+    (opened,) = log.files_to_search(late, 7)
+    held = pq.read_table(opened)["feed_id"].to_pylist()
+    assert 3 in held and len(held) <= 100
+    assert log.files_to_search(late.where("feed_id > 3"), 7) == []
+    assert sorted(tuples(log.append_new(late, 7))) == [(700,), (701,)]
+    assert log.read().count() == 702
+
+
+def test_a_late_row_does_not_open_the_years_in_between(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "year int", ("year",), time_key="year")
+    table.upsert(spark.range(1970, 2019).selectExpr("int(id) AS year"))
+    period = table.in_period_of(small_frame(spark, [(1975,), (2018,)], table.schema), margin=1)
+    assert sorted(row.year for row in table.read().where(period).collect()) == [1974, 1975, 1976, 2017, 2018]
