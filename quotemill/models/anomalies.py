@@ -28,8 +28,6 @@ _CADENCES = {"daily": 4, "weekly": 12, "monthly": 45}
 _QUANTILES = {"lower": 0.02, "median": 0.5, "upper": 0.98}
 _DEVIATIONS_TO_EDGE = 2.05
 _MIN_DEVIATION = 0.001
-# The score of a quote with a missing or impossible value, and the most that any quote gets.
-MAX_SCORE = 1000.0
 
 
 def _usual_days(logged: DataFrame) -> DataFrame:
@@ -97,13 +95,16 @@ def _deviations(signal: str) -> Column:
 
 
 def quote_anomaly_scores(quotes: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Every quote with its `kind`, `score`, the `signal` behind that score, and whether it is `anomalous`."""
+    """Every quote with its `kind`, `score`, the `signal` behind that score, and whether it is `anomalous`.
+
+    A score counts standard deviations. That of a quote with a missing or impossible value is infinite.
+    """
     signals = materialize(_with_signals(quotes))
     modelled = join_lookup(signals, learn_normal_ranges(signals), ["kind"], "left")
     deviations = modelled.withColumns({name: _deviations(name) for name in _SIGNALS})
     deviations = deviations.withColumn("worst", F.greatest(*_SIGNALS))
     strongest = F.coalesce(*(F.when(F.col(name) == F.col("worst"), name) for name in _SIGNALS))
-    score = F.when(F.col("possible"), F.least("worst", F.lit(MAX_SCORE))).otherwise(MAX_SCORE)
+    score = F.when(F.col("possible"), F.col("worst")).otherwise(float("inf"))
     return deviations.select(
         *signals.drop("possible", *_SIGNALS).columns,
         score.alias("score"),

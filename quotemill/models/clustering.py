@@ -1,11 +1,12 @@
 """Typical trend shapes, by k-means.
 
-MLlib seeds k-means per partition, so its clusters change with the layout of the data. Here the
-seeds come from a sample chosen by hash, and the same rows give the same clusters in any layout.
+MLlib seeds k-means per partition, so its clusters change with the layout of the data. Here the seeds are
+drawn from all points by k-means|| (Bahmani et al., 2012) with hashes for random numbers, and the same rows give
+the same clusters in any layout. The centres that assign the points are means over all points.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.sampling import DEFAULT_SEED
@@ -13,39 +14,58 @@ from quotemill.operators.trends import TrendRule, trend_windows
 from quotemill.storage.scratch import materialize
 
 _CHANGE_LIMIT = 100.0
-_SEED_SAMPLE = 4_000
-_SEED_TRIALS = 4
-_SEED_STEPS = 25
+_SEED_PASSES = 2
+_DRAWS_PER_CLUSTER = 4
+_SEED_TRIALS = 16
+_SEED_STEPS = 10
 # The clusters have settled when a pass over all points moves at most this share of them.
 _SETTLED_SHARE = 0.02
 # Centres are rounded so that the order in which sums are added cannot move a point.
 _CENTRE_DIGITS = 8
 
 
-def _seed_sample(points: DataFrame, axes: list[str], seed: int) -> list[Row]:
-    """The points with the smallest hashes. Thinning them first keeps each task from sending a full sample."""
-    chance = F.xxhash64("ticker", "start_year", F.lit(seed))
-    one_in = max(points.count() // (10 * _SEED_SAMPLE), 1)
-    return points.where(chance % one_in == 0).orderBy(chance).select(*axes).take(_SEED_SAMPLE)
+def _closest(axes: list[str], candidates: np.ndarray) -> Column:
+    """A struct of the `square` of a point's distance to the closest of many candidates, and that one's `index`."""
+    listed = ", ".join(f"array({', '.join(f'{at!r}D' for at in row)})" for row in candidates.tolist())
+    square = " + ".join(f"({axis} - c[{index}]) * ({axis} - c[{index}])" for index, axis in enumerate(axes))
+    return F.expr(f"array_min(transform(array({listed}), (c, i) -> named_struct('square', {square}, 'index', i)))")
 
 
-def _seed_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The best of a few k-means++ starts, each refined on the sample."""
-    random = np.random.default_rng(seed)
+def _candidates(points: DataFrame, axes: list[str], clusters: int, seed: int) -> np.ndarray:
+    """A few dozen points. In each pass, a point is drawn in proportion to its squared distance from those so far."""
+
+    def chance(step: int) -> Column:
+        return F.xxhash64("ticker", "start_year", F.lit(seed), F.lit(step)) / 2.0**64 + 0.5
+
+    candidates = np.array(points.orderBy(chance(-1)).select(*axes).take(1))
+    for step in range(_SEED_PASSES):
+        square = _closest(axes, candidates)["square"]
+        # Decimals add up alike in any order.
+        (cost,) = points.select(F.sum(square.cast("decimal(28,12)")).cast("double")).first()
+        drawn = points.where(chance(step) * cost < square * clusters * _DRAWS_PER_CLUSTER).select(*axes).distinct()
+        candidates = np.unique([*candidates, *(drawn.collect() if cost else [])], axis=0)
+    return candidates
+
+
+def _seed_centres(points: DataFrame, axes: list[str], clusters: int, seed: int) -> np.ndarray:
+    """Sum up all points around their closest candidates, and cluster those few weighted means by k-means++."""
+    around = points.groupBy(_closest(axes, _candidates(points, axes, clusters, seed))["index"])
+    table = np.array(sorted(around.agg(F.count("*"), *map(F.avg, axes)).collect()))
+    weights, places, random = table[:, 1], table[:, 2:].round(_CENTRE_DIGITS), np.random.default_rng(seed)
 
     def squares(centres: np.ndarray) -> np.ndarray:
-        return sum((values - at[:, None]) ** 2 for values, at in zip(sample.T, centres.T, strict=True))
+        return np.square(places - centres[:, None]).sum(axis=2)
 
     def trial() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < clusters and (weights := squares(centres).min(axis=0)).any():
-            centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
+        centres = random.choice(places, 1, p=weights / weights.sum())
+        while len(centres) < clusters and (costs := weights * squares(centres).min(axis=0)).any():
+            centres = np.vstack([centres, random.choice(places, p=costs / costs.sum())])
         for _ in range(_SEED_STEPS):
             labels = squares(centres).argmin(axis=0)
-            centres = np.array([sample[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centres = np.array([np.average(places, 0, weights * (labels == label)) for label in np.unique(labels)])
         return centres
 
-    best = min((trial() for _ in range(_SEED_TRIALS)), key=lambda centres: squares(centres).min(axis=0).sum())
+    best = min((trial() for _ in range(_SEED_TRIALS)), key=lambda centres: weights @ squares(centres).min(axis=0))
     return best[np.argsort(best.sum(axis=1))]
 
 
@@ -85,6 +105,7 @@ def _settle(points: DataFrame, axes: list[str], centres: np.ndarray, clusters: i
 
     The last pass only confirms that no cluster is empty and that few points have a nearer mean.
     """
+    centres, _ = _means(points, axes, centres, centres)
     means, _ = _means(points, axes, centres, centres)
     while True:
         next_centres = _refilled(points, axes, means, clusters)
@@ -101,11 +122,10 @@ def cluster_trends(
     axes = rule.change_columns
     clipped = {axis: F.greatest(F.least(axis, F.lit(_CHANGE_LIMIT)), F.lit(-_CHANGE_LIMIT)) for axis in axes}
     points = materialize(trend_windows(quotes, rule).withColumns(clipped))
-    sample = _seed_sample(points, axes, seed)
 
     centres = means = np.zeros((1, len(axes)))
-    if sample:
-        centres, means = _settle(points, axes, _seed_centres(np.array(sample), clusters, seed), clusters)
+    if not points.isEmpty():
+        centres, means = _settle(points, axes, _seed_centres(points, axes, clusters, seed), clusters)
 
     distance = F.sqrt(F.get(_squared_distances(axes, means), F.col("cluster")))
     labelled = points.withColumn("cluster", _nearest(axes, centres))

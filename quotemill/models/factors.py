@@ -13,18 +13,11 @@ from quotemill.operators.timeseries import yearly_growth
 from quotemill.session import small_frame
 from quotemill.storage.scratch import materialize
 
-# Both models solve one dense square matrix, with a row per year or per sector.
-_MAX_MATRIX_ROWS = 2_000
 _EQUAL_LOADINGS = 1e-9
 _EFFECTS = "kind string, subject string, observations long, growth_factor double"
 _FACTORS = "component int, sector string, loading double, explained_share double"
 
 
-def _require_solvable(rows: int, what: str) -> None:
-    if rows > _MAX_MATRIX_ROWS:
-        raise ValueError(f"the data has more than {_MAX_MATRIX_ROWS} different {what}; clean that column first")
-
-
 def stock_and_year_effects(daily: DataFrame) -> DataFrame:
     """Split each stock-year's log growth into a stock effect, shrunk towards 0, and a year effect.
 
@@ -38,8 +31,7 @@ def stock_and_year_effects(daily: DataFrame) -> DataFrame:
 
     remainder = F.col("growth") - F.col("total") * F.col("shrinkage")
     by_year = stocks.select("total", "shrinkage", F.inline("observed")).groupBy("year")
-    year_sums = sorted(by_year.agg(F.count("*"), F.sum(remainder)).take(_MAX_MATRIX_ROWS + 1))
-    _require_solvable(len(year_sums), "years")
+    year_sums = sorted(by_year.agg(F.count("*"), F.sum(remainder)).collect())
     if not year_sums:
         return small_frame(daily.sparkSession, [], _EFFECTS)
     years, counts, remainders = zip(*year_sums, strict=True)
@@ -64,16 +56,20 @@ def _signed(loadings: np.ndarray) -> np.ndarray:
     return loadings * np.sign(loadings[np.argmax(sizes > sizes.max() - _EQUAL_LOADINGS)]) + 0.0
 
 
-def sector_return_factors(quotes: DataFrame, components: int = 3) -> DataFrame:
-    """The principal components of the sectors' mean daily returns: loadings and share of the variance."""
+def sector_return_factors(quotes: DataFrame, components: int = 3, max_sectors: int = 2_000) -> DataFrame:
+    """The principal components of the sectors' mean daily returns: loadings and share of the variance.
+
+    They come from one dense matrix with a row and a column per sector, so more than `max_sectors` raise ValueError.
+    """
     returns = ordinary_returns(quotes.where(F.col("sector") != ""), "sector")
     means = returns.groupBy("date", "sector").agg(F.avg("log_return").alias("mean"))
     by_sector = F.map_from_entries(F.collect_list(F.struct("sector", "mean")))
     days = materialize(means.groupBy("date").agg(by_sector.alias("means")))
 
-    named = days.select(F.explode(F.map_keys("means"))).distinct().take(_MAX_MATRIX_ROWS + 1)
+    named = days.select(F.explode(F.map_keys("means"))).distinct().take(max_sectors + 1)
     sectors = sorted(sector for (sector,) in named)
-    _require_solvable(len(sectors), "sectors")
+    if len(sectors) > max_sectors:
+        raise ValueError(f"the data has more than {max_sectors} sectors; clean that column or raise max_sectors")
     components = min(components, len(sectors))
 
     loadings, shares = np.eye(len(sectors)), np.full(components, np.nan)

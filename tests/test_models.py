@@ -109,8 +109,9 @@ def test_clusters_are_settled_tight_and_repeatable(spark, data_dir):
     assert_same_rows(tuples(clustering.cluster_trends(shuffled)), tuples(clusters))
 
 
-def test_shapes_that_the_seed_sample_missed_get_their_own_clusters(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_SEED_SAMPLE", 2)
+@pytest.mark.parametrize("seed_passes", [0, 2])
+def test_rare_shapes_get_their_own_clusters_even_if_the_seeds_miss_them(spark, monkeypatch, seed_passes):
+    monkeypatch.setattr(clustering, "_SEED_PASSES", seed_passes)
     changes = [0.1] * 40 + [50.0, -50.0]
     steady = (dict.fromkeys((2000, 2001, 2002), change) for change in changes)
     rows = [row for number, years in enumerate(steady) for row in years_with_changes(f"T{number}", years)]
@@ -119,6 +120,13 @@ def test_shapes_that_the_seed_sample_missed_get_their_own_clusters(spark, monkey
     assert clusters.distance.max() < 1e-9
 
 
+def test_points_are_assigned_by_the_means_of_all_points_and_not_by_the_seeds(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_seed_centres", lambda *_: np.array([[20.0] * 3, [90.0] * 3]))
+    steady = (dict.fromkeys((2000, 2001, 2002), change) for change in [50.0] + [0.0] * 40 + [90.0] * 40)
+    rows = [row for number, years in enumerate(steady) for row in years_with_changes(f"T{number}", years)]
+    assert clustering.cluster_trends(frame(spark, rows), clusters=2).where("ticker = 'T0'").first().cluster == 1
+
+
 @pytest.mark.parametrize("stocks_per_chunk", [3, intervals.STOCKS_PER_CHUNK])
 def test_intervals_match_a_long_plain_resampling(spark, data_dir, stocks_per_chunk):
     stocks = duck(data_dir).sql(f"""
@@ -210,12 +218,13 @@ def test_one_wrong_venue_does_not_discredit_the_others(spark):
     rows = [quote("HOT", f"2010-01-{number:02d}", close) for number in range(1, 11) for close in closes]
     flagged = anomalies.quote_anomaly_scores(frame(spark, rows)).where("anomalous")
     assert tuples(flagged.select("close")) == [(1000.0,)] * 10
+    assert all(row.score < float("inf") for row in flagged.collect())
 
 
 def test_every_quote_gets_a_score(spark, data_dir):
     scored, quotes = models.quote_anomaly_scores(spark, data_dir), read_table(spark, data_dir, "quotes")
     given = ["ticker", "date", "volume"]
     assert Counter(tuples(scored.select(given))) == Counter(tuples(quotes.select(given)))
-    complete = F.col("score").between(0, anomalies.MAX_SCORE) & F.isnotnull("signal")
+    complete = (F.col("score") >= 0) & F.isnotnull("signal")
     assert scored.where(complete).count() == quotes.count()
     assert scored.where("close <= 0 AND NOT anomalous").isEmpty()
