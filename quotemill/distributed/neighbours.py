@@ -1,180 +1,97 @@
 """Exact nearest neighbours among points of a few dimensions.
 
-Space is cut into cells of about equal population, by a k-d tree grown on a sample. Each point first
-searches its own cell. It then visits only those cells that lie closer than its neighbours so far,
-which for most points is none or a few.
+Crowded cells are cut at the quartiles of their widest axis, level by level, until all are small. Each point first
+searches its own cell. It then follows the cuts down to the cells that are no farther than its neighbours so far,
+which for most points are a few. Every step is an aggregation or a join, at any size.
 """
 
-import itertools
-import math
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
 from quotemill.session import shuffle_partitions
-from quotemill.storage.scratch import materialize
-
-POINTS_PER_CELL = 50_000
-_SAMPLES_PER_CELL = 20
-# The trees are grown in one place, from a sample of at most this size. Beyond it, the cells grow instead.
-_MAX_SAMPLE = 1_000_000
-_POINTS_PER_LEAF = 96
-_MATCHES = "neighbours array<string>, distances array<double>"
-
-
-class _Split(NamedTuple):
-    """An inner node of a k-d tree. A leaf is just its number."""
-
-    axis: int
-    threshold: float
-    below: "_Tree"
-    above: "_Tree"
-
-
-_Tree = _Split | int
-
-
-def _grow(points: np.ndarray, leaf_size: int, numbers: Iterator[int]) -> _Tree:
-    if len(points) <= leaf_size or not np.ptp(points, axis=0).any():
-        return next(numbers)
-    lowest, lower, median, upper, highest = np.sort(points, axis=0)[np.linspace(0, len(points) - 1, 5).astype(int)]
-    axis = np.lexsort([highest - lowest, upper - lower])[-1]
-    values = points[:, axis]
-    threshold = min(median[axis], values[values < highest[axis]].max())
-    below = values <= threshold
-    return _Split(axis, threshold, _grow(points[below], leaf_size, numbers), _grow(points[~below], leaf_size, numbers))
-
-
-def _leaves_within(tree: _Tree, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf with the points that lie in it, or whose squared distance to it is below their `reach`."""
-    pending = [(tree, np.arange(len(points)), np.zeros(points.shape))]
-    while pending:
-        node, rows, gaps = pending.pop()
-        if isinstance(node, int):
-            yield node, rows
-            continue
-        offset = points[rows, node.axis] - node.threshold
-        for child, inside in ((node.below, offset <= 0), (node.above, offset > 0)):
-            child_gaps = gaps.copy()
-            child_gaps[~inside, node.axis] = offset[~inside] ** 2
-            reached = inside | (child_gaps.sum(axis=1) < reach[rows])
-            if reached.any():
-                pending.append((child, rows[reached], child_gaps[reached]))
-
-
-def _home_leaves(tree: _Tree, points: np.ndarray) -> np.ndarray:
-    homes = np.zeros(len(points), dtype=np.int64)
-    for leaf, rows in _leaves_within(tree, points, np.zeros(len(points))):
-        homes[rows] = leaf
-    return homes
-
-
-def _search(residents: np.ndarray, queries: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's nearest residents within reach (-1 for none) and their squared distances, ascending.
-
-    If the queries are the residents themselves, no point is its own neighbour.
-    """
-    tree = _grow(residents, _POINTS_PER_LEAF, itertools.count())
-    members = dict(_leaves_within(tree, residents, np.zeros(len(residents))))
-    found, squares = np.full((len(queries), count), -1), np.repeat(reach[:, None], count, axis=1)
-
-    def improve(leaf: int, rows: np.ndarray) -> None:
-        axes = zip(queries[rows].T, residents[members[leaf]].T, strict=True)
-        offered = sum((own[:, None] - other) ** 2 for own, other in axes)
-        if queries is residents:
-            offered[rows[:, None] == members[leaf]] = np.inf
-        all_squares = np.hstack([squares[rows], offered])
-        all_found = np.hstack([found[rows], np.broadcast_to(members[leaf], offered.shape)])
-        best = np.argpartition(all_squares, range(count), axis=1)[:, :count]
-        squares[rows], found[rows] = np.take_along_axis(all_squares, best, 1), np.take_along_axis(all_found, best, 1)
-
-    homes = np.zeros(len(queries), dtype=np.int64)
-    for leaf, rows in _leaves_within(tree, queries, np.zeros(len(queries))):
-        homes[rows] = leaf
-        improve(leaf, rows)
-    for leaf, rows in _leaves_within(tree, queries, squares[:, -1]):
-        improve(leaf, rows[homes[rows] != leaf])
-    return np.where(np.isfinite(squares), found, -1), squares
-
-
-def _cell_trees(points: DataFrame, axes: list[str], points_per_cell: int) -> dict[int, _Tree]:
-    """A tree of cells for each space, or no trees if every space fits into one cell."""
-    sizes = [size for _, size in points.groupBy("space").count().collect()]
-    if max(sizes, default=0) <= points_per_cell:
-        return {}
-    one_in = max(points_per_cell // _SAMPLES_PER_CELL, math.ceil(sum(sizes) / _MAX_SAMPLE))
-    sample = points.where(F.pmod(F.xxhash64("space", "id"), F.lit(one_in)) == 0).select("space", *axes).toPandas()
-    return {
-        space: _grow(rows[axes].to_numpy(), _SAMPLES_PER_CELL, itertools.count())
-        for space, rows in sample.groupby("space")
+from quotemill.storage.scratch import stored
+
+POINTS_PER_CELL = 128
+# Cuts only balance the work, so rough quartiles will do.
+_QUARTILE_ACCURACY = 100
+
+
+def _length(offsets: Iterable[Column]) -> Column:
+    return F.sqrt(reduce(operator.add, (offset * offset for offset in offsets)))
+
+
+def _cuts(points: DataFrame, axes: list[str], points_per_cell: int) -> DataFrame:
+    """For each crowded `cell`: the `axis` to cut and the ascending `cuts`, each of which has points on both sides."""
+    quartiles = (F.percentile_approx(axis, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY) for axis in axes)
+    marks = (F.concat(F.array(F.min(a)), q, F.array(F.max(a))) for a, q in zip(axes, quartiles, strict=True))
+    cells = points.groupBy("cell").agg(F.count("*").alias("points"), F.array(*marks).alias("marks"))
+    widths = F.transform("marks", lambda m, axis: F.struct(m[3] - m[1], m[4] - m[0], axis.alias("axis")))
+    crowded = cells.where(F.col("points") > points_per_cell).withColumn("axis", F.array_max(widths)["axis"])
+    own = F.get("marks", "axis")
+    inner = F.array_distinct(F.filter(F.slice(own, 2, 3), lambda mark: mark < own[4]))
+    # Where most points sit at the upper end, the cut goes halfway to it, or as near as doubles allow.
+    halfway = F.coalesce(F.nullif(own[0] / 2 + own[4] / 2, own[4]), own[0])
+    return crowded.select("cell", "axis", F.when(F.size(inner) > 0, inner).otherwise(F.array(halfway)).alias("cuts"))
+
+
+def _place(points: DataFrame, axes: list[str], points_per_cell: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The points with the `cell` that each ends up in, and the cuts of each level."""
+    placed, levels = stored(points.withColumn("cell", F.xxhash64("space"))), []
+    while not (cuts := stored(_cuts(placed, axes, points_per_cell))).isEmpty():
+        side = F.size(F.filter("cuts", lambda cut: cut < F.get(F.array(*axes), "axis")))
+        cell = F.when(F.isnull("cuts"), F.col("cell")).otherwise(F.xxhash64("cell", side))
+        placed = stored(join_lookup(placed, cuts, ["cell"], "left").withColumn("cell", cell).drop("axis", "cuts"))
+        levels.append(cuts)
+    return placed, levels
+
+
+def _descend(visitors: DataFrame, cuts: DataFrame, axes: list[str]) -> DataFrame:
+    """Move each visitor to those parts of its cell that are within its `reach`. `gaps` are the distances per axis."""
+    parts = F.sequence(F.lit(0), F.zeroifnull(F.array_size("cuts")))
+    sides = join_lookup(visitors, cuts, ["cell"], "left").withColumn("side", F.explode(parts))
+    value, side = F.get(F.array(*axes), "axis"), F.col("side")
+    outside = F.greatest(F.get("cuts", side - 1) - value, value - F.get("cuts", side))
+    moved = {
+        "gaps": F.transform("gaps", lambda gap, axis: F.greatest(gap, F.when(axis == F.col("axis"), outside))),
+        "cell": F.when(F.isnull("cuts"), F.col("cell")).otherwise(F.xxhash64("cell", side)),
     }
+    within_reach = _length(F.col("gaps")[axis] for axis in range(len(axes))) <= F.col("reach")
+    return sides.withColumns(moved).where(within_reach).select(*visitors.columns)
 
 
-def _with_cells(points: DataFrame, axes: list[str], trees: dict[int, _Tree]) -> DataFrame:
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for space, rows in batch.groupby("space"):
-                yield rows.assign(cell=_home_leaves(trees.get(space, 0), rows[axes].to_numpy()))
-
-    in_one_cell = points.withColumn("cell", F.lit(0).cast("long"))
-    return in_one_cell.mapInPandas(place, in_one_cell.schema) if trees else in_one_cell
-
-
-def _by_cell(points: DataFrame) -> GroupedData:
-    return points.repartition(shuffle_partitions(points.sparkSession), "space", "cell").groupBy("space", "cell")
-
-
-def _matches(residents: pd.DataFrame, found: np.ndarray, squares: np.ndarray) -> dict[str, np.ndarray]:
-    columns = {"neighbours": np.append(residents["id"].to_numpy(), None)[found], "distances": np.sqrt(squares)}
-    return {name: np.fromiter(rows, dtype=object) for name, rows in columns.items()}
+def _with_matches(visitors: DataFrame, cells: DataFrame, axes: list[str], count: int) -> DataFrame:
+    """Add the `matches` of each visitor among its cell's residents, ordered by distance and then by id."""
 
+    def match(resident: Column) -> Column:
+        distance = _length(F.col(axis) - resident[axis] for axis in axes)
+        return F.struct(distance.alias("distance"), resident["id"].alias("neighbour"))
 
-def _search_own_cells(placed: DataFrame, axes: list[str], count: int, trees: dict[int, _Tree]) -> DataFrame:
-    """Add each point's matches in its own cell, their squared `reach`, and the cells within it as `visits`."""
+    others = F.filter("residents", lambda resident: resident["id"] != F.col("id"))
+    spread = visitors.repartition(shuffle_partitions(visitors.sparkSession), "id", "cell")
+    nearest = F.slice(F.sort_array(F.transform(others, match)), 1, count)
+    return join_lookup(spread, cells, ["cell"]).withColumn("matches", nearest).drop("residents")
 
-    def search(key: tuple, residents: pd.DataFrame) -> pd.DataFrame:
-        space, home = key
-        coordinates = residents[axes].to_numpy()
-        found, squares = _search(coordinates, coordinates, np.full(len(residents), np.inf), count)
-        visits = [[] for _ in range(len(residents))]
-        for cell, rows in _leaves_within(trees.get(space, 0), coordinates, squares[:, -1]):
-            if cell != home:
-                for row in rows:
-                    visits[row].append(cell)
-        return residents.assign(**_matches(residents, found, squares), reach=squares[:, -1], visits=visits)
 
-    schema = f"{placed.schema.toDDL()}, {_MATCHES}, reach double, visits array<long>"
-    return _by_cell(placed).applyInPandas(search, schema)
-
-
-def _search_other_cells(at_home: DataFrame, axes: list[str], count: int) -> DataFrame:
-    """Each point's matches within its reach, in each of the cells that it visits."""
-
-    def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        reach = visitors["reach"].to_numpy()
-        found, squares = _search(residents[axes].to_numpy(), visitors[axes].to_numpy(), reach, count)
-        return visitors[["space", "id"]].assign(**_matches(residents, found, squares))
-
-    visitors = at_home.select("space", "id", *axes, "reach", F.explode("visits").alias("cell"))
-    # Without aliases, a cogroup cannot tell apart two sides that come from the same frame.
-    residents = at_home.select([F.col(name).alias(name) for name in ("space", "cell", "id", *axes)])
-    return _by_cell(visitors).cogroup(_by_cell(residents)).applyInPandas(search, f"space int, id string, {_MATCHES}")
-
-
-def _candidates(points: DataFrame, axes: list[str], count: int, points_per_cell: int) -> DataFrame:
-    """(space, id, neighbour, distance) rows that include each point's true nearest neighbours."""
-    trees = _cell_trees(points, axes, points_per_cell)
-    matches = _search_own_cells(_with_cells(points, axes, trees), axes, count, trees)
-    if trees:
-        at_home = materialize(matches)
-        matches = at_home.unionByName(_search_other_cells(at_home, axes, count), allowMissingColumns=True)
-    each_match = F.inline(F.arrays_zip("neighbours", "distances")).alias("neighbour", "distance")
-    return matches.select("space", "id", each_match).where(F.isnotnull("neighbour"))
+def _candidates(placed: DataFrame, levels: list[DataFrame], axes: list[str], count: int) -> DataFrame:
+    """(space, id, distance, neighbour) rows that include each point's true nearest neighbours."""
+    cells = stored(placed.groupBy("cell").agg(F.collect_list(F.struct("id", *axes)).alias("residents")))
+    at_home = stored(_with_matches(placed, cells, axes, count))
+    visitors = at_home.select(
+        *("space", "id", *axes),
+        F.col("cell").alias("home"),
+        F.xxhash64("space").alias("cell"),
+        F.coalesce(F.get("matches.distance", count - 1), F.lit(float("inf"))).alias("reach"),
+        F.array_repeat(F.lit(0.0), len(axes)).alias("gaps"),
+    )
+    for cuts in levels:
+        visitors = _descend(visitors, cuts, axes)
+    away = _with_matches(stored(visitors.where(F.col("cell") != F.col("home"))), cells, axes, count)
+    return at_home.unionByName(away.select(*at_home.columns)).select("space", "id", F.inline("matches"))
 
 
 def nearest_neighbours(
@@ -182,16 +99,18 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each point's `count` nearest others of the same space: (space, id, position, neighbour, distance).
 
-    `points` has an integer `space` with few values, a string `id` and finite `axes`, and is read twice.
-    Of many points in one spot only `count + 1` enter the search; the rest are at distance 0 from those.
+    `points` has a `space`, a string `id` and finite `axes`, and is read twice. Equal distances go to the smaller
+    id, so the result does not depend on `points_per_cell`. Of many points in one spot only `count + 1` enter the
+    search; the rest are at distance 0 from those.
     """
     axes = list(axes)
     spot = [*axes, "space"]
     numbered = points.withColumn("copy", F.row_number().over(Window.partitionBy(*spot).orderBy("id")))
-    searched = materialize(numbered.where(F.col("copy") <= count + 1).select("space", "id", *axes))
+    few_per_spot = numbered.where(F.col("copy") <= count + 1).select("space", "id", *axes)
+    searched, levels = _place(few_per_spot, axes, max(points_per_cell, count + 1))
 
     nearest_first = Window.partitionBy("id", "space").orderBy("distance", "neighbour")
-    ranked = _candidates(searched, axes, count, points_per_cell).select(
+    ranked = _candidates(searched, levels, axes, count).select(
         "space", "id", F.row_number().over(nearest_first).alias("position"), "neighbour", "distance"
     )
 

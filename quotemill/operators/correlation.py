@@ -1,13 +1,10 @@
 """Pairs of stocks in one industry whose day-to-day returns are strongly correlated.
 
-The search is exact, yet no row is ever made for a pair that is not in the result. An industry is cut
-into blocks of a fixed number of stocks, and each task gets two blocks and finds their correlations
-as products of two matrices. A large industry makes more tasks, never larger ones.
+Stocks are sorted into blocks of like cadence and active span. Two blocks form a tile only if they have enough periods
+in common, which loses no pair, and a task finds a tile's correlations as matrix products. A large industry makes
+more tasks, never larger ones, and no row is made for a pair that cannot be in the result.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,138 +12,98 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
+from quotemill.distributed.ordering import with_position
 from quotemill.operators.industry import INDUSTRY
 from quotemill.operators.selection import classified, ordinary_returns
 from quotemill.session import shuffle_partitions
-from quotemill.storage.scratch import materialize
+from quotemill.storage.scratch import stored
 
-STOCKS_PER_BLOCK = 600
-# A period goes through dense matrix products if more than this share of a tile's pairs meet in it.
-_DENSE_SHARE = 0.01
-_PERIODS_PER_DENSE_STEP = 1_000
-_MEETINGS_PER_SPARSE_STEP = 1_000_000
+STOCKS_PER_BLOCK = 128
+_PERIODS_PER_STEP = 2_000
 # A spread this small beside the sum of squares may be rounding error, so the pair is measured again.
 _DOUBTFUL_SPREAD = 1e-6
+_STOCK = ("ticker", *INDUSTRY)
 _PAIRS = "sector string, industry string, ticker_a string, ticker_b string, paired_returns long, correlation double"
 
 
-class _Block(NamedTuple):
-    """The returns of some stocks as a sparse matrix: one entry per stock and period, sorted by period."""
-
-    tickers: np.ndarray
-    stock: np.ndarray
-    period: np.ndarray
-    value: np.ndarray
-
-    @classmethod
-    def of(cls, stocks: pa.Table) -> "_Block":
-        stock = pc.list_parent_indices(stocks["periods"]).to_numpy()
-        period, value = (pc.list_flatten(stocks[name]).to_numpy() for name in ("periods", "returns"))
-        # Taking away each stock's median changes no correlation, and keeps the sums of steady funds precise.
-        medians = np.array([np.median(returns) for returns in stocks["returns"].to_numpy()])
-        order = np.argsort(period)
-        return cls(stocks["ticker"].to_numpy(), stock[order], period[order], (value - medians[stock])[order])
-
-    def spans(self, periods: np.ndarray) -> np.ndarray:
-        """Where the entries of each period start, and how many there are."""
-        start = np.searchsorted(self.period, periods)
-        return np.column_stack([start, np.searchsorted(self.period, periods, side="right") - start])
-
-
-def _entries(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All entries of the spans, and the number of the span that each comes from."""
-    start, count = spans.T
-    span = np.repeat(np.arange(len(spans)), count)
-    return np.arange(len(span)) + (start - np.cumsum(count) + count)[span], span
-
-
-def _matrices(block: _Block, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """With a row per stock and a column per span: 1 where there is a return, and the returns."""
-    entry, column = _entries(spans)
-    present, values = np.zeros((2, len(block.tickers), len(spans)))
-    present[block.stock[entry], column], values[block.stock[entry], column] = 1, block.value[entry]
-    return present, values
-
-
-def _dense_sums(left: _Block, right: _Block, left_spans: np.ndarray, right_spans: np.ndarray) -> Iterator[np.ndarray]:
-    (has_x, x), (has_y, y) = _matrices(left, left_spans), _matrices(right, right_spans)
-    return (a @ b.T for a, b in [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)])
-
-
-def _sparse_sums(left: _Block, right: _Block, left_spans: np.ndarray, right_spans: np.ndarray) -> Iterator[np.ndarray]:
-    left_entry, period = _entries(left_spans)
-    right_entry, partner = _entries(right_spans[period])
-    left_entry = left_entry[partner]
-    rows, columns = len(left.tickers), len(right.tickers)
-    cell = left.stock[left_entry] * columns + right.stock[right_entry]
-    x, y = left.value[left_entry], right.value[right_entry]
-    return (np.bincount(cell, term, rows * columns).reshape(rows, -1) for term in (None, x, y, x * x, y * y, x * y))
-
-
-def _paired_sums(left: _Block, right: _Block) -> np.ndarray:
-    """For each left and right stock, over the periods they share: the sums of 1, x, y, xx, yy and xy."""
-    shared = np.intersect1d(left.period, right.period)
-    left_spans, right_spans = left.spans(shared), right.spans(shared)
-    sums = np.zeros((6, len(left.tickers), len(right.tickers)))
-
-    meetings = left_spans[:, 1] * right_spans[:, 1]
-    dense = meetings > sums[0].size * _DENSE_SHARE
-    methods = [
-        (_dense_sums, dense, np.cumsum(dense) // _PERIODS_PER_DENSE_STEP),
-        (_sparse_sums, ~dense, np.cumsum(meetings * ~dense) // _MEETINGS_PER_SPARSE_STEP),
-    ]
-    for method, applies, steps in methods:
-        for step in np.unique(steps[applies]):
-            chosen = applies & (steps == step)
-            for total, part in zip(sums, method(left, right, left_spans[chosen], right_spans[chosen]), strict=True):
-                total += part
-    return sums
-
-
-def _careful_correlations(left: _Block, right: _Block, row: int, columns: np.ndarray) -> np.ndarray:
-    """One left stock's correlations with some right stocks, from centred values; NaN where a side is constant."""
-    own = left.stock == row
-    paired, theirs = (matrix[columns] for matrix in _matrices(right, right.spans(left.period[own])))
-
-    def centred(values: np.ndarray) -> np.ndarray:
-        # Taking away the first paired value turns a constant series into exact zeros.
-        values = (values - np.take_along_axis(values, paired.argmax(axis=1, keepdims=True), axis=1)) * paired
-        return (values - values.sum(axis=1, keepdims=True) / paired.sum(axis=1, keepdims=True)) * paired
-
-    x, y = centred(np.broadcast_to(left.value[own], paired.shape)), centred(theirs)
-    return np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
-
-
-def _strong_pairs(left: _Block, right: _Block, min_returns: int, min_correlation: float) -> dict[str, pa.Array]:
-    sums = _paired_sums(left, right)
-    eligible = (sums[0] >= min_returns) & (sums[3] > 0) & (sums[4] > 0)
-    rows, columns = np.nonzero(np.triu(eligible, 1) if left is right else eligible)
-    count, x, y, xx, yy, xy = sums[:, rows, columns]
-    spread_x, spread_y = xx - x * x / count, yy - y * y / count
-    doubtful = np.flatnonzero((spread_x < xx * _DOUBTFUL_SPREAD) | (spread_y < yy * _DOUBTFUL_SPREAD))
+def return_series(quotes: DataFrame, min_returns: int) -> DataFrame:
+    """One row per stock with enough `returns`, their `periods`, its `cadence` and its typical `day`.
+
+    A period is coded by its length and last day. Returns are taken from their median, which changes no correlation
+    and keeps the sums of steady funds precise.
+    """
+    days = F.datediff("date", "previous_date")
+    period = F.shiftleft(days.cast("long"), 32) + F.unix_date("date")
+    entries = F.collect_list(F.struct("log_return", period.alias("period"), days.alias("days"), "date"))
+    stocks = ordinary_returns(classified(quotes), *INDUSTRY, max_gap_days=None).groupBy(*_STOCK)
+    series = stocks.agg(entries.alias("entries")).where(F.size("entries") >= min_returns)
+    middle = F.expr("size(entries) div 2").cast("int")
+    medians = {name: F.get(F.sort_array(f"entries.{name}"), middle) for name in ("log_return", "days", "date")}
+    # Repeating the median keeps Spark from sorting the series again for each of its returns.
+    centres = F.array_repeat(medians["log_return"], F.size("entries"))
+    return series.select(
+        *_STOCK,
+        F.col("entries.period").alias("periods"),
+        F.zip_with("entries.log_return", centres, lambda value, centre: value - centre).alias("returns"),
+        F.round(F.log2(medians["days"])).alias("cadence"),
+        medians["date"].alias("day"),
+    )
+
+
+def in_blocks(series: DataFrame, stocks_per_block: int) -> DataFrame:
+    """The series with their `block` within the industry."""
+    ordered = with_position(series.drop("periods", "returns"), *INDUSTRY, "cadence", "day", "ticker")
+    firsts = ordered.groupBy(*INDUSTRY).agg(F.min("position").alias("first"))
+    block = F.floor((F.col("position") - F.col("first")) / stocks_per_block).alias("block")
+    return series.join(stored(join_lookup(ordered, firsts, INDUSTRY).select(*_STOCK, block)), list(_STOCK))
+
+
+def partner_blocks(blocks: DataFrame, min_returns: int) -> DataFrame:
+    """Each `block` with every `partner`, itself included, with which it has at least `min_returns` periods in common."""
+    periods = blocks.select(*INDUSTRY, "block", F.explode("periods").alias("period")).distinct()
+    meetings = periods.groupBy(*INDUSTRY, "period").agg(F.sort_array(F.collect_list("block")).alias("present"))
+    alike = meetings.groupBy(*INDUSTRY, "present").count()
+    pairs = alike.withColumn("block", F.explode("present")).withColumn("partner", F.explode("present"))
+    shared = pairs.groupBy(*INDUSTRY, "block", "partner").agg(F.sum("count").alias("shared"))
+    return shared.where(F.col("shared") >= min_returns).drop("shared")
+
+
+def _matrices(stocks: pa.Table, periods: np.ndarray) -> np.ndarray:
+    """With a row per stock and a column per period: 1 where there is a return, and the returns."""
+    rows = pc.list_parent_indices(stocks["periods"]).to_numpy()
+    columns = pc.index_in(pc.list_flatten(stocks["periods"]), pa.array(periods)).fill_null(len(periods)).to_numpy()
+    matrices = np.zeros((2, len(stocks), len(periods) + 1))
+    matrices[0, rows, columns], matrices[1, rows, columns] = 1, pc.list_flatten(stocks["returns"]).to_numpy()
+    return matrices[:, :, :-1]
+
+
+def _correlations(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each left and right stock: their paired returns, and their correlation, which is infinite if in doubt."""
+    shared = np.intersect1d(*(pc.unique(pc.list_flatten(side["periods"])) for side in (left, right)))
+    sums = np.zeros((6, len(left), len(right)))
+    for periods in np.array_split(shared, len(shared) // _PERIODS_PER_STEP + 1):
+        (has_x, x), (has_y, y) = _matrices(left, periods), _matrices(right, periods)
+        sums += [a @ b.T for a, b in [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]]
+    count, x, y, xx, yy, xy = sums
     with np.errstate(invalid="ignore", divide="ignore"):
-        correlation = (xy - x * y / count) / np.sqrt(spread_x * spread_y)
-        for row in np.unique(rows[doubtful]):
-            pairs = doubtful[rows[doubtful] == row]
-            correlation[pairs] = _careful_correlations(left, right, row, columns[pairs])
-
-    strong = correlation >= min_correlation
-    first, second = left.tickers[rows[strong]], right.tickers[columns[strong]]
-    return {
-        "ticker_a": pa.array(np.minimum(first, second), pa.string()),
-        "ticker_b": pa.array(np.maximum(first, second), pa.string()),
-        "paired_returns": pa.array(count[strong].astype(np.int64)),
-        "correlation": pa.array(np.minimum(correlation[strong], 1.0)),
-    }
-
-
-def _return_series(quotes: DataFrame, min_returns: int) -> DataFrame:
-    """One row per stock with enough `returns`, and their `periods`, each coded by its length and last day."""
-    period = F.shiftleft(F.datediff("date", "previous_date").cast("long"), 32) + F.unix_date("date")
-    entries = F.collect_list(F.struct(period.alias("period"), "log_return"))
-    stocks = ordinary_returns(classified(quotes), *INDUSTRY, max_gap_days=None).groupBy("ticker", *INDUSTRY)
-    series = stocks.agg(entries["period"].alias("periods"), entries["log_return"].alias("returns"))
-    return series.where(F.size("returns") >= min_returns)
+        spread_x, spread_y = xx - x * x / count, yy - y * y / count
+        correlation = np.minimum((xy - x * y / count) / np.sqrt(spread_x * spread_y), 1)
+        doubtful = np.minimum(spread_x / xx, spread_y / yy) < _DOUBTFUL_SPREAD
+    return count.astype(np.int64), np.where(doubtful, np.inf, correlation)
+
+
+def _measured_again(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """The pairs with Spark's own, stable `correlation`, which is null where a side is constant."""
+    both = pairs
+    for side in "ab":
+        own = series.select(*_STOCK, F.arrays_zip("periods", "returns").alias(side))
+        both = both.join(own.withColumnRenamed("ticker", f"ticker_{side}"), [*INDUSTRY, f"ticker_{side}"])
+    key = pairs.drop("correlation").columns
+    sides = both.select(*key, F.posexplode(F.array("a", "b"))).select(*key, "pos", F.inline("col"))
+    x, y = (F.max(F.when(F.col("pos") == side, F.col("returns"))) for side in (0, 1))
+    paired = sides.groupBy(*key, "periods").agg(x.alias("x"), y.alias("y")).dropna()
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    return paired.groupBy(*key).agg(F.when(correlation > 1, 1.0).otherwise(correlation).alias("correlation"))
 
 
 def correlated_pairs(
@@ -156,20 +113,22 @@ def correlated_pairs(
 
     def search_tile(key: tuple, stocks: pa.Table) -> pa.Table:
         sector, industry, low, high = key
-        left = _Block.of(stocks.filter(pc.equal(stocks["block"], low)))
-        right = left if low == high else _Block.of(stocks.filter(pc.equal(stocks["block"], high)))
-        pairs = _strong_pairs(left, right, min_returns, min_correlation)
-        found = len(pairs["ticker_a"])
-        return pa.table({"sector": pa.repeat(sector, found), "industry": pa.repeat(industry, found), **pairs})
-
-    series = materialize(_return_series(quotes, min_returns))
-    block_counts = series.groupBy(*INDUSTRY).agg(F.ceil(F.count("*") / stocks_per_block).alias("blocks"))
-    offered = join_lookup(series, block_counts, INDUSTRY, rows_per_slice=stocks_per_block).select(
-        *series.columns,
-        F.pmod(F.xxhash64("ticker"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
-    )
+        left, right = (stocks.filter(pc.equal(stocks["block"], block)) for block in (low, high))
+        count, correlation = _correlations(left, right)
+        strong = (count >= min_returns) & (correlation >= min_correlation)
+        found = np.nonzero(np.triu(strong, 1) if low == high else strong)
+        tickers = np.sort([left["ticker"].to_numpy()[found[0]], right["ticker"].to_numpy()[found[1]]], axis=0)
+        names = {"ticker_a": pa.array(tickers[0], pa.string()), "ticker_b": pa.array(tickers[1], pa.string())}
+        group = {"sector": pa.repeat(sector, len(found[0])), "industry": pa.repeat(industry, len(found[0]))}
+        return pa.table(group | names | {"paired_returns": count[found], "correlation": correlation[found]})
+
+    series = stored(return_series(quotes, min_returns))
+    blocks = in_blocks(series, stocks_per_block)
+    offered = blocks.join(stored(partner_blocks(blocks, min_returns)), [*INDUSTRY, "block"])
     tiles = offered.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     tile = [*INDUSTRY, "low", "high"]
     spread = tiles.repartition(shuffle_partitions(quotes.sparkSession), *tile)
-    return spread.groupBy(*tile).applyInArrow(search_tile, _PAIRS)
+    pairs = stored(spread.groupBy(*tile).applyInArrow(search_tile, _PAIRS))
+    doubtful = F.col("correlation") > 1
+    settled = pairs.where(~doubtful).union(_measured_again(pairs.where(doubtful), series))
+    return settled.where(F.col("correlation") >= min_correlation)

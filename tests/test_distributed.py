@@ -137,6 +137,18 @@ def test_nearest_neighbours(spark, points_per_cell):
     assert_exact_neighbours(tuples(found), points, 3)
 
 
+@pytest.mark.parametrize("points_per_cell", [5, 1000])
+def test_tied_neighbours_go_by_id_at_any_cell_size(spark, points_per_cell):
+    names = random.Random(0).sample(range(1000), 150)
+    points = [(0, f"P{name}", float(number % 12), float(number // 12 % 12)) for number, name in enumerate(names)]
+    expected = []
+    for _, name, x, y in points:
+        others = sorted((((x - a) ** 2 + (y - b) ** 2) ** 0.5, other) for _, other, a, b in points if other != name)
+        expected += [(0, name, position, other, distance) for position, (distance, other) in enumerate(others[:3], 1)]
+    table = small_frame(spark, points, "space int, id string, x double, y double")
+    assert_same_rows(tuples(neighbours.nearest_neighbours(table, ["x", "y"], 3, points_per_cell)), expected)
+
+
 @pytest.mark.parametrize("reach", [0, 3, 10])
 def test_surroundings_in_a_crowd_across_tile_corners_and_in_the_void(spark, reach):
     dice = np.random.default_rng(4)
@@ -177,6 +189,23 @@ def test_correlations_do_not_depend_on_the_block_size(spark, sample_dir):
     assert assert_matches_sql(pairs, trends_sql.CORRELATED_PAIRS, sample_dir) > 0
 
 
+def test_blocks_of_other_eras_or_cadences_never_meet(spark):
+    schedules = [("1990-01-01", 1), ("2010-01-01", 1), ("2010-01-01", 7)] * 4
+    rows = [
+        quote(f"T{number}", day(start) + datetime.timedelta(step * pause), 10.0 + step % 3)
+        for number, (start, pause) in enumerate(schedules)
+        for step in range(31)
+    ]
+    blocks = correlation.in_blocks(correlation.return_series(frame(spark, rows), 30), stocks_per_block=4)
+    assert sorted(tuples(correlation.partner_blocks(blocks, 30).select("block", "partner"))) == [(0, 0), (1, 1), (2, 2)]
+    assert correlation.correlated_pairs(frame(spark, rows), stocks_per_block=4).count() == 3 * 6
+
+
+def test_running_totals_continue_across_partitions(spark):
+    totals = ordering.with_running_total(spark.range(1000).repartition(3), "id", "id")
+    assert sorted(tuples(totals)) == [(number, number * (number + 1) // 2) for number in range(1000)]
+
+
 def test_steady_growth_correlates_with_nothing(spark):
     dates = [f"2010-01-{number:02d}" for number in range(1, 21)]
     rows = [quote(ticker, date, 1.25**step) for ticker in "AB" for step, date in enumerate(dates)]
