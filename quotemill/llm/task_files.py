@@ -59,9 +59,7 @@ def publishing_files(
     bound_arrow_batches(spark)
     path = folders.qualified(spark, path)
     with folders.publishing(spark, path) as staged, folders.staging(spark, path) as attempts:
-        for folder in (staged, attempts):
-            file_system, location = folders.locate(spark, folder)
-            file_system.mkdirs(location)
+        folders.create(spark, attempts)
 
         def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for file, counts in write(batches, lambda: f"{attempts}/{uuid.uuid4().hex}"):
