@@ -1,29 +1,31 @@
 """Near-duplicate embeddings by lattice hashing.
 
 In each of several tables a vector lives in one E8 cell and visits the closest neighbouring cells. Residents are
-compared with everyone in their cell by exact cosine. Equal vectors are searched once, crowded cells are cut into
-tiles of bounded size, and a task passes on counts and one edge per vector instead of pairs.
+compared with everyone in their cell by exact cosine, and a task passes on counts and one edge per vector, not pairs.
+
+Crowds cost no more than their size. Equal vectors become one node, and the near copies in a crowded cell become one
+bundle that only its leader stands for in the search. The triangle inequality on angles then links two bundles wholly
+or not at all; only where it leaves doubt are their members compared.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
-from itertools import pairwise
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.distributed.batches import whole_groups
-from quotemill.distributed.components import connected_components, smallest_reachable
+from quotemill.distributed.components import connected_components
 from quotemill.distributed.joins import join_lookup
 from quotemill.llm.e8 import LatticeTables
 from quotemill.llm.kernels import bound_arrow_batches
-from quotemill.session import shuffle_partitions
+from quotemill.llm.vector_tiles import Members, by_length, close_pairs, search_cells, tally
 from quotemill.storage.scratch import stored
 
+# Far more than the rounding error of an angle, which is largest where the cosine is near 1.
+_ANGLE_MARGIN = 1e-5
 _CONTENT = ("high", "low")
 
 
@@ -33,7 +35,7 @@ class LatticeSearch:
 
     `spread` is how far such a pair lies apart per projected coordinate, in lattice units. Each further block makes
     chance meetings some hundred times rarer and needs about half as many tables again for the same recall.
-    `tile_size` bounds the work of a task and does not change the result.
+    `tile_size` bounds the work of a task, and near copies are bundled in cells of more than `crowd_size` residents.
     """
 
     threshold: float = 0.95
@@ -42,109 +44,133 @@ class LatticeSearch:
     probes: int = 4
     spread: float = 0.16
     tile_size: int = 512
+    crowd_size: int = 4
     seed: int = 0
+    _lattices: dict[int, LatticeTables] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def tables_for(self, dimensions: int) -> LatticeTables:
-        chord = max(math.sqrt(2 - 2 * self.threshold), 1e-3)
-        return LatticeTables(dimensions, self.tables, self.blocks, self.spread / chord, self.seed)
-
+    def cells(self, units: np.ndarray, table: int) -> np.ndarray:
+        """Per unit vector, the key of its home in a table and then those of the cells that it visits."""
+        if (dimensions := units.shape[1]) not in self._lattices:
+            scale = self.spread / max(math.sqrt(2 - 2 * self.threshold), 1e-3)
+            self._lattices[dimensions] = LatticeTables(dimensions, self.tables, self.blocks, scale, self.seed)
+        return self._lattices[dimensions].cells(units, table, self.probes)
 
-def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
-    """For each length of `embedding`: the other columns of those rows, and their unit vectors."""
-    lengths = rows["embedding"].value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        alike = rows.filter(lengths == length)
-        vectors = alike["embedding"].flatten().to_numpy().astype(np.float64).reshape(-1, length)
-        # Scaling by the largest component first keeps the squares from overflowing.
-        vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-        columns = {name: np.asarray(alike[name]) for name in alike.column_names if name != "embedding"}
-        yield columns, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-
-def _entries(nodes: DataFrame, search: LatticeSearch) -> DataFrame:
-    """Each `node` in each `cell` that it lives in or visits, with the `table` and whether it is `resident`."""
-    per_table = 1 + search.probes
+def _entries(nodes: DataFrame, search: LatticeSearch, tables: int) -> DataFrame:
+    """Each `node` as a `guest` of each `cell` that it lives in or visits, and as a `host` where it lives."""
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables_for = lru_cache(search.tables_for)
-        for columns, units in (group for batch in batches for group in _by_length(batch)):
-            tables = tables_for(units.shape[1])
-            keys = np.hstack([tables.cells(units, table, search.probes) for table in range(search.tables)])
+        for members in (group for batch in batches for group in by_length(batch)):
+            keys = np.hstack([search.cells(members["unit"], table) for table in range(tables)])
             cells = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
-            yield pa.record_batch({"node": columns["node"], "cells": cells})
+            yield pa.record_batch({"node": members["node"], "cells": cells})
 
     hashed = stored(nodes.select("node", "embedding").mapInArrow(hash_all, "node long, cells array<long>"))
-    place = F.col("place")
-    return hashed.select("node", F.posexplode("cells").alias("place", "cell")).select(
-        "node", "cell", F.floor(place / per_table).alias("table"), (place % per_table == 0).alias("resident")
-    )
+    place, per_table = F.col("place"), 1 + search.probes
+    roles = {"table": F.floor(place / per_table), "host": place % per_table == 0, "guest": F.lit(True)}
+    return hashed.select("node", F.posexplode("cells").alias("place", "cell")).withColumns(roles).drop("place")
 
 
-def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
-    """The entries of cells where a resident has company. A cell is cut into slices, and each two form a `tile`."""
-    sizes = entries.groupBy("cell").agg(F.count("*").alias("members"), F.max("resident").alias("inhabited"))
-    shared = sizes.where(F.col("inhabited") & (F.col("members") > 1)).select("cell", "members")
-    slices = F.ceil(F.col("members") / tile_size)
-    sliced = join_lookup(entries, shared, ["cell"]).withColumn("slice", F.pmod(F.xxhash64("node"), slices))
-    paired = sliced.withColumn("facing", F.explode(F.sequence(F.lit(0), slices - 1)))
-    tile = F.xxhash64("cell", F.least("slice", "facing"), F.greatest("slice", "facing")).alias("tile")
-    return paired.select(tile, "node", "table", "resident", "slice", "facing")
+def _angle(first: str, second: str) -> Column:
+    """The angle between two vectors, or null where their lengths are too extreme to measure it safely."""
 
+    def dot(left: str, right: str) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda x, y: x + y)
 
-def _close_pairs(members: dict[str, np.ndarray], units: np.ndarray, threshold: float) -> np.ndarray:
-    """The rows (resident, other) that face each other in a tile and reach the threshold. Two residents pair once."""
-    node, resident, tile, found = members["node"], members["resident"], members["tile"], []
-    for start, end in pairwise([0, *np.flatnonzero(tile[1:] != tile[:-1]) + 1, len(tile)]):
-        residents = start + np.flatnonzero(resident[start:end])
-        hosts, guests = np.nonzero(units[residents] @ units[start:end].T >= threshold)
-        hosts, guests = residents[hosts], guests + start
-        facing = members["facing"][hosts] == members["slice"][guests]
-        found.append(np.stack([hosts, guests])[:, facing & (~resident[guests] | (node[hosts] < node[guests]))])
-    return np.hstack(found)
+    squares = dot(first, first), dot(second, second)
+    cosine = dot(first, second) / F.sqrt(squares[0] * squares[1])
+    return F.when(squares[0].between(1e-99, 1e99) & squares[1].between(1e-99, 1e99), F.acos(F.least(cosine, F.lit(1))))
 
 
-def _first_meetings(
-    pairs: np.ndarray, members: dict[str, np.ndarray], units: np.ndarray, tables: LatticeTables, probes: int
-) -> np.ndarray:
-    """The pairs that count here: in the first table where they meet, and there at the smaller node's home if at both.
+def _bundled(nodes: DataFrame, search: LatticeSearch) -> DataFrame:
+    """The nodes that follow a leader, with that one's id as their `bundle` and the `radius` at which they lie."""
+    homes = _entries(nodes, search, tables=1).where("host").select("node", "cell")
+    crowds = homes.groupBy("cell").agg(F.min("node").alias("node"), F.count("*").alias("residents"))
+    leaders = crowds.where(F.col("residents") > search.crowd_size).join(nodes, "node")
+    leaders = leaders.select("cell", F.col("node").alias("bundle"), F.col("embedding").alias("centre"))
+    others = join_lookup(homes, leaders, ["cell"]).where(F.col("node") != F.col("bundle")).join(nodes, "node")
+    measured = stored(others.select("node", "bundle", (_angle("embedding", "centre") + _ANGLE_MARGIN).alias("radius")))
+    # Within a quarter of the linking angle, a bundle links wholly with itself and with any that it touches.
+    return measured.where(F.col("radius") < math.acos(search.threshold) / 4)
+
+
+def _is_first_meeting(pairs: np.ndarray, members: Members, search: LatticeSearch) -> np.ndarray:
+    """A pair counts in the first table where it meets, and there at the smaller node's home if it meets at both.
 
     Hashing the vectors again tells every task the same, so no pair has to be shuffled to be counted once.
     """
-    keys, counted, table = np.empty((1 + probes, len(units)), np.int64), [pairs[:, :0]], 0
+    keys = np.empty((1 + search.probes, len(members["node"])), np.int64)
+    counts, unmet, table = np.zeros(pairs.shape[1], bool), np.arange(pairs.shape[1]), 0
 
     def visits(guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:
         homes = keys[0, hosts]
         return np.logical_or.reduce([cells[guests] == homes for cells in keys])
 
-    while pairs.size:
-        involved = np.flatnonzero(np.bincount(pairs.ravel()))
-        keys[:, involved] = tables.cells(units[involved], table, probes).T
-        hosts, guests = pairs
+    while unmet.size:
+        hosts, guests = pairs[:, unmet]
+        involved = np.flatnonzero(np.bincount(np.append(hosts, guests)))
+        keys[:, involved] = search.cells(members["unit"][involved], table).T
         is_due, returned = members["table"][hosts] == table, visits(hosts, guests)
-        counted.append(pairs[:, is_due & (~returned | (members["node"][hosts] < members["node"][guests]))])
-        pairs = pairs[:, ~is_due & ~returned]
-        pairs = pairs[:, ~visits(pairs[1], pairs[0])]
-        table += 1
-    return np.hstack(counted)
+        counts[unmet] = is_due & (~returned | (members["node"][hosts] < members["node"][guests]))
+        unmet, table = unmet[~(is_due | returned | visits(guests, hosts))], table + 1
+    return counts
+
+
+def _search_bundles(bundles: DataFrame, search: LatticeSearch) -> DataFrame:
+    """Tallies of the bundles that link wholly, and without `links`, each larger `bundle` and smaller `node` in doubt."""
 
+    def compare(members: Members) -> Iterator[pa.RecordBatch]:
+        limit, widest = math.acos(search.threshold), 2 * members["radius"].max()
+        pairs, cosines = close_pairs(members, min(math.cos(min(limit + widest, math.pi)), search.threshold))
+        leeway = members["radius"][pairs].sum(axis=0)
+        in_doubt = np.abs(np.arccos(np.clip(cosines, -1, 1)) - limit) < leeway
+        counts = _is_first_meeting(pairs, members, search)
+        yield tally(members, pairs[:, counts & ~in_doubt & (cosines >= search.threshold)])
 
-def _links(nodes: DataFrame, search: LatticeSearch) -> DataFrame:
-    """Partial results per linked `node`: a number of rows that it `links` to, and a `parent` in its component."""
+        doubtful = pairs[:, counts & in_doubt]
+        smaller, larger = members["node"][np.take_along_axis(doubtful, members["copies"][doubtful].argsort(axis=0), 0)]
+        unknown = pa.nulls(len(smaller), pa.int64())
+        yield pa.record_batch({"node": smaller, "links": unknown, "bundle": larger, "parent": unknown})
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables_for = lru_cache(search.tables_for)
-        for members, units in (group for rows, _ in whole_groups(batches, "tile") for group in _by_length(rows)):
-            close = _close_pairs(members, units, search.threshold)
-            pairs = _first_meetings(close, members, units, tables_for(units.shape[1]), search.probes)
-            distinct, index = np.unique(members["node"], return_inverse=True)
-            links = np.zeros(len(distinct), np.int64)
-            np.add.at(links, index[pairs].ravel(), members["copies"][pairs[::-1]].ravel())
-            parents = distinct[smallest_reachable(index[pairs], len(distinct))]
-            yield pa.record_batch({"node": distinct, "parent": parents, "links": links}).filter(links > 0)
+    return search_cells(_entries(bundles, search, search.tables), bundles, search.tile_size, compare)
 
-    tiles = _tiles(_entries(nodes, search), search.tile_size).join(nodes.select("node", "copies", "embedding"), "node")
-    dealt = tiles.repartition(shuffle_partitions(nodes.sparkSession), "tile").sortWithinPartitions("table", "tile")
-    return stored(dealt.mapInArrow(verify, "node long, parent long, links long"))
+
+def _settle_doubts(doubts: DataFrame, nodes: DataFrame, search: LatticeSearch) -> DataFrame:
+    """Tallies per node, from comparing the members of each larger bundle with those of all its doubtful partners."""
+
+    def compare(members: Members) -> Iterator[pa.RecordBatch]:
+        yield tally(members, close_pairs(members, search.threshold)[0])
+
+    if doubts.isEmpty():
+        return doubts
+    sides = doubts.select(F.col("bundle").alias("cell"), F.explode(F.array("bundle", "node")).alias("bundle"))
+    is_host = F.col("bundle") == F.col("cell")
+    entries = join_lookup(nodes.select("node", "bundle"), sides.distinct(), ["bundle"])
+    entries = entries.withColumns({"table": F.lit(0), "host": is_host, "guest": ~is_host}).drop("bundle")
+    return search_cells(entries, nodes.select("node", "bundle", "copies", "embedding"), search.tile_size, compare)
+
+
+def _linked_nodes(nodes: DataFrame, search: LatticeSearch) -> DataFrame:
+    """The nodes whose rows have any link, with their `n_links` and `component`."""
+    followers = _bundled(nodes, search)
+    nodes = nodes.join(followers, "node", "left").withColumn("bundle", F.coalesce("bundle", "node"))
+    sizes = nodes.where(F.isnotnull("radius")).groupBy("bundle").agg(F.sum("copies"), F.max("radius"))
+    sizes = stored(sizes.toDF("bundle", "following", "radius"))
+    sized = join_lookup(nodes.drop("radius"), sizes, ["bundle"], "left").fillna(0, ["following", "radius"])
+    sized = sized.withColumn("copies", F.col("copies") + F.col("following"))
+    bundles = stored(sized.where("node = bundle").select("node", "bundle", "copies", "radius", "embedding"))
+
+    wholly = _search_bundles(bundles, search)
+    singly = _settle_doubts(wholly.where(F.isnull("links")), nodes, search)
+    edges = wholly.union(singly).where(F.col("bundle") != F.col("parent")).select("bundle", "parent")
+    components = connected_components(edges.toDF("node", "parent")).withColumnRenamed("node", "bundle")
+
+    within = bundles.where(F.col("copies") > 1).select("bundle", (F.col("copies") - 1).alias("links"))
+    common = within.union(wholly.select("bundle", "links")).groupBy("bundle").agg(F.sum("links").alias("common"))
+    own = singly.groupBy("node").agg(F.sum("links").alias("own"))
+    counted = join_lookup(nodes.drop("embedding"), common.join(components, "bundle", "full"), ["bundle"])
+    figures = {"n_links": F.zeroifnull("common") + F.zeroifnull("own"), "component": F.coalesce("component", "bundle")}
+    return counted.join(own, "node", "left").withColumns(figures)
 
 
 def near_duplicates(vectors: DataFrame, search: LatticeSearch = LatticeSearch()) -> DataFrame:
@@ -165,16 +191,7 @@ def near_duplicates(vectors: DataFrame, search: LatticeSearch = LatticeSearch())
     )
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    links = _links(nodes, search)
-    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(links.where(F.col("node") != F.col("parent"))).join(counts, "node")
-    placed = nodes.join(components, "node", "left").select(
-        *_CONTENT,
-        "first_id",
-        F.coalesce("component", "node").alias("component"),
-        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-    )
-    linked = stored(placed.where(F.col("n_links") > 0))
+    linked = stored(_linked_nodes(nodes, search).select(*_CONTENT, "first_id", "n_links", "component"))
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     answers = join_lookup(linked, names, ["component"]).select(*_CONTENT, "n_links", "component_id")
 

@@ -70,6 +70,24 @@ def test_crowds_copies_and_chains_in_tiles_of_any_size(spark):
         assert_same_rows(tuples(found), plain_groups(points, ids))
 
 
+def test_bundles_of_near_copies_give_the_links_of_their_members(spark):
+    random = np.random.default_rng(3)
+    centre = unit(random.normal(size=(1, 64)))
+    # The second crowd and the loners lie right at the threshold, so they link with only some of the first crowd.
+    centres = np.repeat(np.vstack([centre, turned(centre, 0.951, random), turned(centre, 0.999, random)]), 100, axis=0)
+    points = np.vstack([turned(centres, 0.9995, random), turned(centres[:30], 0.9505, random)])
+    points = np.vstack([points, points[::7]])
+    search = embeddings.LatticeSearch(tables=64, tile_size=16)
+    found = embeddings.near_duplicates(vectors(spark, enumerate(points.tolist())), search)
+    assert_same_rows(tuples(found), plain_groups(points, list(range(len(points)))))
+
+
+def test_a_crowd_with_a_billion_pairs(spark):
+    near_copy = "transform(sequence(1, 16), i -> i + xxhash64(id, i) / 1e20) AS embedding"
+    found = embeddings.near_duplicates(spark.range(50_000).selectExpr("id AS vec_id", near_copy))
+    assert tuples(found.groupBy("n_links", "component_id").count()) == [(49_999, 0, 50_000)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]] * 2
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 0.0]), (3, [1e-300, 0.0]), (None, [2.0, 0.0])]
