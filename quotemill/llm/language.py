@@ -129,7 +129,12 @@ def train(
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, unchanged, whose `text` the model assigns to a language with at least `min_score`."""
+    """The rows, unchanged, whose `text` the model assigns to a language with at least `min_score`.
+
+    A model that knows no language has no grounds to reject a text, other than that it has no letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     judged = documents.select(F.struct("*").alias("row"), model.predict("text").alias("guess"))
     identified = (F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score)
     return judged.where(identified).select("row.*")

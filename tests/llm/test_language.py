@@ -62,8 +62,11 @@ def test_identified_rows_stay_unchanged(spark, model):
     assert language.keep_identified(docs, model).collect() == [docs.collect()[index] for index in (0, 1, 4)]
 
 
-def test_without_labels_every_text_is_undetermined(spark):
-    assert predictions(spark, language.train(documents(spark, [])), [(1, "words")]) == [("und", 0)]
+def test_without_labels_every_text_is_undetermined_but_none_with_letters_goes(spark):
+    ignorant = language.train(documents(spark, []))
+    assert predictions(spark, ignorant, [(1, "words")]) == [("und", 0)]
+    kept = language.keep_identified(documents(spark, [(1, "words"), (2, "42"), (3, None)]), ignorant)
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_too_large_a_model_is_refused(spark):
