@@ -43,11 +43,12 @@ def _salted_join(
     heaviest = counts.where(F.col("count") > rows_per_slice).orderBy(F.desc("count"))
     most_slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
     needed = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(most_slices)).cast("int")
-    hot = heaviest.limit(_MAX_HOT_KEYS).select("_key", needed.alias("_slices")).toArrow()
-    if hot.num_rows == 0:
+    hot = heaviest.select("_key", needed).take(_MAX_HOT_KEYS)
+    if not hot:
         return rows.join(lookup, keys, how)
 
-    slice_counts = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    listed = ", ".join(f"({key}L, {count})" for key, count in hot)
+    slice_counts = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot(_key, _slices)"))
     slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(frame: DataFrame, slice_id: Column) -> DataFrame:

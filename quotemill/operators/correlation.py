@@ -59,7 +59,7 @@ def in_blocks(series: DataFrame, stocks_per_block: int) -> DataFrame:
 
 
 def partner_blocks(blocks: DataFrame, min_returns: int) -> DataFrame:
-    """Each `block` with every `partner`, itself included, with which it has at least `min_returns` periods in common."""
+    """Each `block` with every `partner`, itself included, with which it shares at least `min_returns` periods."""
     periods = blocks.select(*INDUSTRY, "block", F.explode("periods").alias("period")).distinct()
     meetings = periods.groupBy(*INDUSTRY, "period").agg(F.sort_array(F.collect_list("block")).alias("present"))
     alike = meetings.groupBy(*INDUSTRY, "present").count()
