@@ -117,7 +117,7 @@ def _is_first_meeting(pairs: np.ndarray, members: Members, search: LatticeSearch
 
 
 def _search_bundles(bundles: DataFrame, search: LatticeSearch) -> DataFrame:
-    """Tallies of the bundles that link wholly, and without `links`, each larger `bundle` and smaller `node` in doubt."""
+    """Tallies of bundles that link wholly. A row without `links` is a larger `bundle` in doubt about a `node`."""
 
     def compare(members: Members) -> Iterator[pa.RecordBatch]:
         limit, widest = math.acos(search.threshold), 2 * members["radius"].max()

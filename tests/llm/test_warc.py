@@ -49,7 +49,7 @@ def test_sample_pages(spark, sample_dir):
 @pytest.mark.parametrize("min_revisit_bytes", [0, 10])
 def test_odd_pages(spark, tmp_path, min_revisit_bytes):
     rows = [(page_id, None, html) for page_id, html in odd_rows()]
-    rows += [(page_id, "http://example.org/é \r\nWARC-Type: forged", HAND_WRITTEN.decode()) for page_id in (3, None, 2)]
+    rows += [(number, "http://example.org/é \r\nWARC-Type: forged", HAND_WRITTEN.decode()) for number in (3, None, 2)]
     rows += [(page_id, "", "x" * warc.CHUNK_BYTES) for page_id in range(10, 60)]
     path = str(tmp_path / "web archives 100%")
     assert warc.write_pages(pages(spark, rows), path, min_revisit_bytes, file_bytes=2000) == len(rows)
