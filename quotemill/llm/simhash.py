@@ -107,10 +107,11 @@ def _split(members: DataFrame, blocks: int, block_bits: int, cell_size: int) ->
     return members.select("fingerprint", F.inline(F.array(*map(dealt_by, range(blocks)))))
 
 
-def _cells(distinct: DataFrame, search: PivotSearch) -> DataFrame:
-    """Each fingerprint in every cell that holds it. Cells are split until none is crowded, however dense the data."""
+def _cells(rows: DataFrame, search: PivotSearch) -> DataFrame:
+    """Each distinct fingerprint in every cell that holds it. Cells are split until none is crowded."""
     zero = F.lit(0).cast("long")
-    members = distinct.select("fingerprint").withColumns({"cell": zero, "agreed": zero, "unused": F.col("fingerprint")})
+    in_one_cell = {"cell": zero, "agreed": zero, "unused": F.col("fingerprint")}
+    members = stored(rows.select("fingerprint").dropna().distinct().withColumns(in_one_cell))
     settled, blocks, unused_bits = [], search.max_distance + 1, _BITS
     # Once few bits are unused, only few distinct fingerprints can agree in all the others.
     while 2**unused_bits > search.cell_size and (block_bits := unused_bits // max(blocks, 2)):
@@ -121,7 +122,7 @@ def _cells(distinct: DataFrame, search: PivotSearch) -> DataFrame:
         members = stored(_split(join_lookup(members, crowded, ["cell"]), blocks, block_bits, search.cell_size))
         unused_bits -= block_bits
     cells = reduce(DataFrame.unionByName, settled, members).select("cell", "fingerprint")
-    return cells.repartition(shuffle_partitions(distinct.sparkSession), "cell")
+    return cells.repartition(shuffle_partitions(rows.sparkSession), "cell")
 
 
 def linked_fingerprints(rows: DataFrame, search: PivotSearch = PivotSearch()) -> DataFrame:
@@ -131,8 +132,7 @@ def linked_fingerprints(rows: DataFrame, search: PivotSearch = PivotSearch()) ->
         values = cell["fingerprint"].to_numpy()
         return pa.table(list(np.sort(values[search.links(values)], axis=0)), names=["smaller", "larger"])
 
-    cells = _cells(stored(rows.select("fingerprint").dropna().distinct()), search)
-    links = cells.groupBy("cell").applyInArrow(pairs, "smaller long, larger long").distinct()
+    links = _cells(rows, search).groupBy("cell").applyInArrow(pairs, "smaller long, larger long").distinct()
     return links.withColumn("distance", F.bit_count(F.col("smaller").bitwiseXOR(F.col("larger"))))
 
 
@@ -148,8 +148,7 @@ def with_groups(rows: DataFrame, search: PivotSearch = PivotSearch()) -> DataFra
         return pa.table({"node": values, "parent": parents}).filter(values != parents)
 
     rows = stored(rows.drop("group"))
-    cells = _cells(stored(rows.select("fingerprint").distinct()), search)
-    groups = connected_components(cells.groupBy("cell").applyInArrow(stars, "node long, parent long"))
+    groups = connected_components(_cells(rows, search).groupBy("cell").applyInArrow(stars, "node long, parent long"))
     grouped = join_lookup(rows, groups.toDF("fingerprint", "group"), ["fingerprint"], "left")
     return grouped.withColumn("group", F.coalesce("group", "fingerprint"))
 
