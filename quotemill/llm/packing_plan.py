@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 _OPTIMALITY_GAP = 1e-4
+# Every step holds a complete plan, so stopping early can only cost a little room.
 _MAX_PRICINGS = 400
 
 
@@ -55,23 +56,28 @@ def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -
     return configurations
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product without the threaded linear algebra library, which can stall in a process that has forked."""
+    return np.einsum("ij,j", matrix, vector)
+
+
 def _fewest_sequences(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
     """Configurations and how often to use each, rounded down, by the simplex method with column generation."""
-    basis = np.diag(capacity // sizes).astype(float)
-    inverse = np.linalg.inv(basis)
+    basis, inverse = np.diag(capacity // sizes).astype(float), np.diag(1 / (capacity // sizes))
     # Equal demands tie at every step, and slightly unequal ones cannot make the method cycle.
-    amounts = inverse @ (demands * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))))
+    amounts = _times(inverse, demands * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))))
+    as_good_as_full = (demands * sizes).sum() / capacity * (1 + _OPTIMALITY_GAP) + 0.5
     for _ in range(_MAX_PRICINGS):
         prices = inverse.sum(axis=0)
         offers = _best_configurations(sizes, prices, capacity)
-        if (offers @ prices).max() <= 1 + _OPTIMALITY_GAP:
+        if amounts.sum() <= as_good_as_full or _times(offers, prices).max() <= 1 + _OPTIMALITY_GAP:
             break
         for _ in sizes:
-            values = offers @ inverse.sum(axis=0)
+            values = _times(offers, inverse.sum(axis=0))
             if values.max() <= 1 + _OPTIMALITY_GAP:
                 break
             entering = offers[values.argmax()]
-            direction = inverse @ entering
+            direction = _times(inverse, entering)
             limits = np.divide(amounts, direction, out=np.full(len(sizes), np.inf), where=direction > 1e-7)
             leaving = limits.argmin()
             amounts = np.maximum(amounts - limits[leaving] * direction, 0)
