@@ -8,6 +8,7 @@ Chunks are stitched at those boundaries, and the pieces between them encode to e
 import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -114,8 +115,18 @@ class ByteBpe:
         self._encoding = spark.sparkContext.broadcast(encoding)
         self._tokens = spark.sparkContext.broadcast(pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary()))
 
+    def _ids_of(self, piece: str) -> np.ndarray:
+        try:
+            return self._encoding.value.encode_to_numpy(piece)
+        except ValueError:
+            # The library's matcher gives up on a million blanks in a row, so here it only merges.
+            ranks = {token: rank for rank, token in enumerate(self._tokens.value.to_pylist()) if token}
+            merging = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+            pre_tokens = (match[0] for match in regex.finditer(self._pattern, piece))
+            return np.fromiter(chain.from_iterable(map(merging.encode_ordinary, pre_tokens)), np.uint32)
+
     def _merge(self, pieces: pa.Array) -> pa.Array:
-        ids = [self._encoding.value.encode_to_numpy(piece, disallowed_special=()) for piece in pieces.to_pylist()]
+        ids = list(map(self._ids_of, pieces.to_pylist()))
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.concatenate(ids).view(np.int32))
 
     def encode(self, documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
