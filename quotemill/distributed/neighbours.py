@@ -2,21 +2,25 @@
 
 Crowded cells are cut at the quartiles of their widest axis, level by level, until all are small. Each point first
 searches its own cell. It then follows the cuts down to the cells that are no farther than its neighbours so far,
-which for most points are a few. Every step is an aggregation or a join, at any size.
+which for most points are a few. Cells and routes come from aggregations and joins, the same at any size.
 """
 
+import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
 from quotemill.session import shuffle_partitions
 from quotemill.storage.scratch import stored
 
-POINTS_PER_CELL = 128
+POINTS_PER_CELL = 256
 # Cuts only balance the work, so rough quartiles will do.
 _QUARTILE_ACCURACY = 100
 
@@ -51,47 +55,55 @@ def _place(points: DataFrame, axes: list[str], points_per_cell: int) -> tuple[Da
 
 
 def _descend(visitors: DataFrame, cuts: DataFrame, axes: list[str]) -> DataFrame:
-    """Move each visitor to those parts of its cell that are within its `reach`. `gaps` are the distances per axis."""
+    """Move each visitor to those parts of its cell that its gaps along the axes leave within `reach`."""
     parts = F.sequence(F.lit(0), F.zeroifnull(F.array_size("cuts")))
     sides = join_lookup(visitors, cuts, ["cell"], "left").withColumn("side", F.explode(parts))
     value, side = F.get(F.array(*axes), "axis"), F.col("side")
     outside = F.greatest(F.get("cuts", side - 1) - value, value - F.get("cuts", side))
-    moved = {
-        "gaps": F.transform("gaps", lambda gap, axis: F.greatest(gap, F.when(axis == F.col("axis"), outside))),
-        "cell": F.when(F.isnull("cuts"), F.col("cell")).otherwise(F.xxhash64("cell", side)),
-    }
-    within_reach = _length(F.col("gaps")[axis] for axis in range(len(axes))) <= F.col("reach")
-    return sides.withColumns(moved).where(within_reach).select(*visitors.columns)
+    gaps = {f"{a}_gap": F.greatest(f"{a}_gap", F.when(F.col("axis") == index, outside)) for index, a in enumerate(axes)}
+    cell = F.when(F.isnull("cuts"), F.col("cell")).otherwise(F.xxhash64("cell", side))
+    moved = sides.withColumns({**gaps, "cell": cell})
+    return moved.where(_length(map(F.col, gaps)) <= F.col("reach")).select(*visitors.columns)
 
 
-def _with_matches(visitors: DataFrame, cells: DataFrame, axes: list[str], count: int) -> DataFrame:
-    """Add the `matches` of each visitor among its cell's residents, ordered by distance and then by id."""
+def _matches(visitors: DataFrame, placed: DataFrame, axes: list[str], count: int) -> DataFrame:
+    """Each visitor's `count` nearest others within `reach` in its cell, by distance and then by id."""
 
-    def match(resident: Column) -> Column:
-        distance = _length(F.col(axis) - resident[axis] for axis in axes)
-        return F.struct(distance.alias("distance"), resident["id"].alias("neighbour"))
+    def search(guests: pa.Table, residents: pa.Table) -> pa.Table:
+        residents = residents.sort_by("id")
+        offsets = (np.subtract.outer(guests[axis].to_numpy(), residents[axis].to_numpy()) for axis in axes)
+        distances = np.sqrt(sum(offset * offset for offset in offsets))
+        itself = pc.index_in(guests["id"], residents["id"]).fill_null(-1).to_numpy()
+        distances[itself[:, None] == np.arange(len(residents))] = np.nan
+        nearest = np.argsort(distances, axis=1, kind="stable")[:, :count]
+        rows, ranks = np.nonzero(np.take_along_axis(distances, nearest, 1) <= guests["reach"].to_numpy()[:, None])
+        found = {name: guests[name].take(rows) for name in ("space", "id")}
+        columns = nearest[rows, ranks]
+        return pa.table(found | {"neighbour": residents["id"].take(columns), "distance": distances[rows, columns]})
 
-    others = F.filter("residents", lambda resident: resident["id"] != F.col("id"))
-    spread = visitors.repartition(shuffle_partitions(visitors.sparkSession), "id", "cell")
-    nearest = F.slice(F.sort_array(F.transform(others, match)), 1, count)
-    return join_lookup(spread, cells, ["cell"]).withColumn("matches", nearest).drop("residents")
+    def by_cell(points: DataFrame, *columns: str) -> GroupedData:
+        # Without aliases, a cogroup cannot tell apart two sides that come from the same frame.
+        own = points.select([F.col(name).alias(name) for name in ("cell", "id", *axes, *columns)])
+        return own.repartition(shuffle_partitions(points.sparkSession), "cell").groupBy("cell")
+
+    cells = by_cell(visitors, "space", "reach").cogroup(by_cell(placed))
+    return cells.applyInArrow(search, "space int, id string, neighbour string, distance double")
 
 
 def _candidates(placed: DataFrame, levels: list[DataFrame], axes: list[str], count: int) -> DataFrame:
-    """(space, id, distance, neighbour) rows that include each point's true nearest neighbours."""
-    cells = stored(placed.groupBy("cell").agg(F.collect_list(F.struct("id", *axes)).alias("residents")))
-    at_home = stored(_with_matches(placed, cells, axes, count))
-    visitors = at_home.select(
+    """(space, id, neighbour, distance) rows that include each point's true nearest neighbours."""
+    at_home = stored(_matches(placed.withColumn("reach", F.lit(math.inf)), placed, axes, count))
+    reaches = at_home.groupBy("space", "id").agg(F.when(F.count("*") == count, F.max("distance")).alias("reach"))
+    visitors = placed.join(reaches, ["space", "id"], "left").select(
         *("space", "id", *axes),
         F.col("cell").alias("home"),
         F.xxhash64("space").alias("cell"),
-        F.coalesce(F.get("matches.distance", count - 1), F.lit(float("inf"))).alias("reach"),
-        F.array_repeat(F.lit(0.0), len(axes)).alias("gaps"),
+        F.coalesce("reach", F.lit(math.inf)).alias("reach"),
+        *(F.lit(0.0).alias(f"{axis}_gap") for axis in axes),
     )
     for cuts in levels:
-        visitors = _descend(visitors, cuts, axes)
-    away = _with_matches(stored(visitors.where(F.col("cell") != F.col("home"))), cells, axes, count)
-    return at_home.unionByName(away.select(*at_home.columns)).select("space", "id", F.inline("matches"))
+        visitors = stored(_descend(visitors, cuts, axes))
+    return at_home.union(_matches(visitors.where(F.col("cell") != F.col("home")), placed, axes, count))
 
 
 def nearest_neighbours(
@@ -99,9 +111,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each point's `count` nearest others of the same space: (space, id, position, neighbour, distance).
 
-    `points` has a `space`, a string `id` and finite `axes`, and is read twice. Equal distances go to the smaller
-    id, so the result does not depend on `points_per_cell`. Of many points in one spot only `count + 1` enter the
-    search; the rest are at distance 0 from those.
+    `points` has an integer `space`, a string `id` and finite `axes`, and is read twice. Equal distances go to the
+    smaller id, so the result does not depend on `points_per_cell`. Of many points in one spot only `count + 1` enter
+    the search; the rest are at distance 0 from those.
     """
     axes = list(axes)
     spot = [*axes, "space"]
