@@ -130,5 +130,7 @@ def correlated_pairs(
     spread = tiles.repartition(shuffle_partitions(quotes.sparkSession), *tile)
     pairs = stored(spread.groupBy(*tile).applyInArrow(search_tile, _PAIRS))
     doubtful = F.col("correlation") > 1
+    if pairs.where(doubtful).isEmpty():
+        return pairs
     settled = pairs.where(~doubtful).union(_measured_again(pairs.where(doubtful), series))
     return settled.where(F.col("correlation") >= min_correlation)
