@@ -6,7 +6,7 @@ best fit. Sequences with equal contents are handled together, so the work depend
 """
 
 from bisect import bisect_left, insort
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -25,18 +25,18 @@ class Run(NamedTuple):
     sequences: int
 
 
-def _linear_groups(large: Mapping[int, int], groups: int) -> dict[int, deque]:
-    """By rounded size, the [length, count] entries that it stands for, longest first. Groups of one size merge."""
+def _linear_groups(large: Mapping[int, int], groups: int) -> Counter[int]:
+    """How many pieces are rounded up to each size, the longest length in their group. Groups of one size merge."""
     cardinality = -(-sum(large.values()) // groups)
-    members, room = {}, 0
+    demands, room = Counter(), 0
     for length, count in sorted(large.items(), reverse=True):
         while count:
             if room == 0:
-                group, room = members.setdefault(length, deque()), cardinality
+                size, room = length, cardinality
             taken = min(count, room)
-            group.append([length, taken])
+            demands[size] += taken
             count, room = count - taken, room - taken
-    return members
+    return demands
 
 
 def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -87,17 +87,21 @@ def _fewest_sequences(sizes: np.ndarray, demands: np.ndarray, capacity: int) ->
     return zip(basis.astype(int), map(int, amounts), strict=True)
 
 
-def _substitute(slots: list[deque], sequences: int, capacity: int) -> list[Run]:
-    """Fill each slot of so many sequences with the longest true lengths left in its group, and use those up."""
-    runs = [Run(capacity, (), sequences)]
-    for group in slots:
-        filled = []
+def _substitute(slots: list[int], sequences: int, unplaced: list[tuple[int, int]], capacity: int) -> list[Run]:
+    """Fill the rounded slots of so many sequences from the sorted (length, count) entries, and use those up.
+
+    A slot takes the longest piece that leaves the later slots their rounded sizes, so the room that rounding wasted
+    passes from slot to slot. That piece is never shorter than one within the slot's own size, so the plan still holds.
+    """
+    runs, reserved = [Run(capacity, (), sequences)], sum(slots)
+    for size in slots:
+        filled, reserved = [], reserved - size
         for free, layout, waiting in runs:
-            while waiting and group:
-                length, count = group.popleft()
+            while waiting and (fitting := bisect_left(unplaced, (free - reserved + 1,))):
+                length, count = unplaced.pop(fitting - 1)
                 taken = min(count, waiting)
                 if taken < count:
-                    group.appendleft([length, count - taken])
+                    insort(unplaced, (length, count - taken))
                 filled.append(Run(free - length, (*layout, (length, 1)), taken))
                 waiting -= taken
             if waiting:
@@ -132,13 +136,9 @@ def plan_sequences(counts: Mapping[int, int], capacity: int, groups: int, small_
     """
     small = capacity * small_share
     large = {length: count for length, count in counts.items() if small < length < capacity - small}
-    rest = Counter(counts) - Counter(large)
-    runs = []
-    if members := _linear_groups(large, groups):
-        sizes = np.array(list(members))
-        demands = np.array([sum(count for _, count in group) for group in members.values()])
+    runs, unplaced = [], sorted(large.items())
+    if rounded := _linear_groups(large, groups):
+        sizes, demands = np.array(list(rounded.items())).T
         for configuration, sequences in _fewest_sequences(sizes, demands, capacity):
-            runs += _substitute([members[size] for size in np.repeat(sizes, configuration)], sequences, capacity)
-        for length, count in (entry for group in members.values() for entry in group):
-            rest[length] += count
-    return _best_fit(runs, rest, capacity)
+            runs += _substitute(np.repeat(sizes, configuration).tolist(), sequences, unplaced, capacity)
+    return _best_fit(runs, Counter(counts) - Counter(large) + Counter(dict(unplaced)), capacity)

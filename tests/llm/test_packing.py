@@ -92,6 +92,12 @@ def test_a_trillion_tokens_waste_under_half_a_percent():
     assert count_planned(counts, 2048) < 1.005 * sum(length * count for length, count in counts.items()) / 2048
 
 
+def test_the_room_that_rounding_leaves_is_used_without_any_small_piece():
+    # If each slot kept to its own group, 1.2% would be wasted.
+    lengths = np.random.default_rng(0).integers(300, 900, 20_000)
+    assert count_planned(Counter(lengths.tolist()), 2048) < 1.006 * lengths.sum() / 2048
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_fit_is_refused(spark, length):
     with pytest.raises(ValueError, match="no length from 1 to 10"):
