@@ -122,5 +122,9 @@ def with_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write the result of `with_shards` to a new path, with a folder per shard that holds its rows in slot order."""
-    return write_parquet(sharded.repartition("shard").sortWithinPartitions("shard", "slot"), path, folder_per="shard")
+    """Write the result of `with_shards` to a new path, with a folder per shard.
+
+    A large shard is written by many tasks. Its files, in the order of their part numbers, hold its rows in slot order.
+    """
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    return write_parquet(ordered, path, folder_per="shard")
