@@ -40,6 +40,15 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
     return np.rint(values / _GRID) * _GRID
 
 
+def _lowest_columns(values: np.ndarray, count: int) -> np.ndarray:
+    """Where each row has its few lowest values, which are overwritten. A scan for each beats partitioning the row."""
+    columns = np.empty((len(values), count), np.intp)
+    for place in range(count):
+        columns[:, place] = values.argmin(axis=1)
+        values[np.arange(len(values)), columns[:, place]] = np.inf
+    return columns
+
+
 class LatticeTables:
     """Hash tables for vectors of one length. Each projects them at random onto `blocks` copies of the lattice."""
 
@@ -63,6 +72,6 @@ class LatticeTables:
             doubled = (2 * points).astype(np.int64).reshape(len(rows), -1)
             own = doubled @ self._factors[table].reshape(-1, 1) + self._origins[table]
             remoteness = ((points - projected) @ self._roots.T).reshape(len(rows), -1)
-            closest = np.argpartition(remoteness, probes, axis=1)[:, :probes]
+            closest = _lowest_columns(remoteness, probes)
             keys[start : start + len(rows)] = np.hstack([own, own + self._steps[table, closest]])
         return keys

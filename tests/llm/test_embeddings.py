@@ -38,6 +38,17 @@ def test_decoding_finds_the_closest_lattice_point():
     assert ((points - decoded) @ e8.roots().T <= 1).all()
 
 
+def test_probes_go_to_distinct_neighbours_from_the_closest_on():
+    points = unit(np.random.default_rng(0).normal(size=(600, 64)))
+    tables = e8.LatticeTables(dimensions=64, tables=1, blocks=1, scale=0.5, seed=0)
+    cells = tables.cells(points, table=0, probes=240)
+    assert all(len(set(own)) == 241 for own in cells.tolist())
+    assert (tables.cells(points, table=0, probes=4) == cells[:, :5]).all()
+    moved_to = tables.cells(turned(points, 0.99, np.random.default_rng(1)), table=0, probes=0)
+    hits = (cells == moved_to).sum(axis=0)
+    assert hits[1] > hits[4] and hits[1:5].sum() > hits[5:].sum()
+
+
 def test_sample_vectors(spark, sample_dir):
     table = load(sample_dir, "embeddings").to_pydict()
     expected = plain_groups(np.array(table["embedding"]), table["vec_id"])
