@@ -33,7 +33,9 @@ def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
     """Cut a cell's hosts and its guests into slices, and send each node to every `tile` that has one of its slices."""
     counts = [F.ceil(F.count_if(role) / tile_size).alias(f"{role}_slices") for role in ("host", "guest")]
     sizes = entries.groupBy("cell").agg(F.count("*").alias("members"), *counts)
-    met = join_lookup(entries, sizes.where("members > 1 AND host_slices > 0").drop("members"), ["cell"])
+    # A crowd of guests without a host meets nobody, but stays listed so that the join knows to spread it.
+    shared = sizes.where("members > 1 AND (host_slices > 0 OR guest_slices > 1)")
+    met = join_lookup(entries, shared, ["cell"], row_counts="members").where("host_slices > 0")
     row, column = (F.pmod(F.xxhash64("node"), f"{role}_slices") for role in ("host", "guest"))
     along = F.transform(F.sequence(F.lit(0), F.col("guest_slices") - 1), lambda other: F.array(row, other))
     down = F.transform(F.sequence(F.lit(0), F.col("host_slices") - 1), lambda other: F.array(other, column))
