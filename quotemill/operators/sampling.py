@@ -1,4 +1,4 @@
-"""Random samples of an exact size that neither shuffle nor sort the rows.
+"""Random samples of an exact size. Once rows have ids, a draw neither shuffles nor sorts them.
 
 Each row gets lottery tickets whose numbers are hashes of its `row_id` and the seed, and the tickets
 with the lowest numbers win. The cut-off is found from counts of ticket numbers alone, so the sample
