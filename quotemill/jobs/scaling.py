@@ -34,12 +34,15 @@ def read_for_sampling(spark: SparkSession, path: str, multi_line: bool = False,
     return sampling.with_row_ids(read_parquet(spark, path, schemas.QUOTES).select(*schemas.QUOTES.names))
 
 
-def write_resampled(quotes: DataFrame, output_paths: Mapping[int, str], seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+def write_resampled(
+    quotes: DataFrame, output_paths: Mapping[int, str], seed: int = sampling.DEFAULT_SEED, uncompressed: bool = False
+) -> DataFrame:
     """Write quotes with a `row_id` at each percentage to its path, and count source and written rows by year."""
     spark, row_count = quotes.sparkSession, quotes.count()
 
     def write(percent: int) -> DataFrame:
-        exports.write_csv(sampling.resample(quotes, percent, seed, row_count), output_paths[percent], replace=True)
+        dataset = sampling.resample(quotes, percent, seed, row_count)
+        exports.write_csv(dataset, output_paths[percent], replace=True, gzipped=not uncompressed)
         written = exports.read_csv(spark, output_paths[percent], schemas.QUOTES, multi_line=True)
         return written.select(year_of(), F.lit(percent).alias("percent"))
 
@@ -62,10 +65,15 @@ def scaled_datasets(
     seed: int = sampling.DEFAULT_SEED,
     multi_line: bool = False,
     by_position: bool = False,
+    uncompressed: bool = False,
 ) -> DataFrame:
-    """Write the 50%, 150% and 200% versions of a quotes dataset as semicolon-separated text."""
+    """Write the 50%, 150% and 200% versions of a quotes dataset as semicolon-separated text.
+
+    As plain text the three take some forty times the space of a Parquet input, so the files are gzipped unless
+    `uncompressed` is set. The readers take either form.
+    """
     quotes = read_for_sampling(spark, input_path, multi_line, by_position)
-    return write_resampled(quotes, {50: path_50, 150: path_150, 200: path_200}, seed)
+    return write_resampled(quotes, {50: path_50, 150: path_150, 200: path_200}, seed, uncompressed)
 
 
 def reports_at_input_sizes(

@@ -1,5 +1,6 @@
 """Samples have their exact size, are uniform, and repeat."""
 
+import gzip
 import math
 from collections import Counter
 
@@ -7,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.jobs import reports, scaling
+from quotemill.jobs import ingest, reports, scaling
 from quotemill.operators import sampling
 from quotemill.operators.selection import classified, usable
 from quotemill.plans import studies
 from quotemill.sources.tables import read_table, table_path
 from quotemill.storage import exports
 from tests import awkward_data
-from tests.support import frame, quote, settings, tuples
+from tests.support import frame, quote, settings, text_lines, tuples
 
 
 def bag(result) -> Counter:
@@ -110,6 +111,20 @@ def test_written_datasets_match_their_description(spark, awkward_dir, tmp_path,
             assert abs(drawn - count * percent / 100) <= 6 * math.sqrt(count * percent / 100) + 3
 
 
+def test_scaled_datasets_hold_the_same_text_in_far_less_space(spark, awkward_dir, tmp_path):
+    packed, plain = ([tmp_path / form / str(percent) for percent in (50, 150, 200)] for form in ("packed", "plain"))
+    scaling.scaled_datasets(spark, table_path(awkward_dir, "quotes"), *map(str, packed))
+    scaling.scaled_datasets(spark, table_path(awkward_dir, "quotes"), *map(str, plain), uncompressed=True)
+    for small, large in zip(packed, plain, strict=True):
+        parts = [part.read_bytes() for part in small.glob("part-*")]
+        texts = [gzip.decompress(part) for part in parts]
+        assert all(text.startswith(";".join(schemas.QUOTES.names).encode() + b"\n") for text in texts)
+        assert sum(map(len, parts)) < sum(map(len, text_lines(large))) / 2
+        rows = (exports.read_csv(spark, str(path), schemas.QUOTES, multi_line=True) for path in (small, large))
+        assert bag(next(rows)) == bag(next(rows))
+    assert bag(ingest.read_quotes(spark, str(packed[0]))) == bag(ingest.read_quotes(spark, str(plain[0])))
+
+
 def test_the_scaling_study_records_every_run(spark, awkward_dir, tmp_path):
     quotes = read_table(spark, awkward_dir, "quotes")
     runs = scaling.reports_at_input_sizes(spark, table_path(awkward_dir, "quotes"), str(tmp_path)).collect()

@@ -1,5 +1,6 @@
 """Publishing, catalog tables, upserts and scratch space."""
 
+import gzip
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from quotemill import schemas
 from quotemill.session import small_frame
+from quotemill.sources import formats
 from quotemill.storage import catalog, exports, folders, scratch
 from quotemill.storage.keyed_table import KeyedTable
 from tests.support import assert_same_rows, frame, quote, stopping_before_publishing, text_lines, tuples
@@ -40,6 +42,14 @@ def test_every_exported_file_starts_with_the_header(spark, tmp_path, monkeypatch
     assert sorted(int(line) for lines in files for line in lines[1:]) == list(range(30 - rows, 30))
 
 
+def test_a_gzipped_export_without_rows_has_a_header_that_readers_check(spark, tmp_path):
+    exports.write_csv(frame(spark, []), str(tmp_path / "out"), gzipped=True)
+    (part,) = tmp_path.glob("out/part-*")
+    assert gzip.decompress(part.read_bytes()).decode() == ";".join(schemas.QUOTES.names) + "\n"
+    with pytest.raises(formats.FormatError, match="has the header"):
+        formats.require_header(spark, str(tmp_path / "out"), schemas.QUOTES.names, ",")
+
+
 def test_a_stopped_replacement_leaves_the_earlier_output(spark, tmp_path):
     path = str(tmp_path / "report")
     exports.write_tsv(spark.range(1), path)
