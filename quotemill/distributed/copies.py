@@ -1,13 +1,39 @@
 """Numbering the copies of equal rows without gathering them in one task."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COPIES_PER_SLICE = 10_000
+BYTES_PER_TASK = 96 * 2**20
+_SAMPLED_PER_SLICE = 20
+# Any row outside the commonest 10,000 makes up less than a ten-thousandth of the table.
+_MAX_HOT_ROWS = 10_000
 
 
-def number_copies(frame: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) -> DataFrame:
-    """All rows, with `copy` counting from 0 among rows that are equal in every column.
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """About how much memory a value takes: 8 bytes per field, plus its text."""
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, T.NumericType | T.DateType):
+        return F.lit(8)
+    return F.zeroifnull(F.octet_length(value.cast("string"))) + 8
+
+
+def _size_and_hot_rows(hashed: DataFrame, copies_per_slice: int) -> tuple[float, list[int]]:
+    """Estimated from a sample: the bytes of all rows, and the `_content` of those with a slice of copies or more."""
+    fraction = min(_SAMPLED_PER_SLICE / copies_per_slice, 1.0)
+    sample = hashed.sample(fraction, seed=0).select("_content", _bytes_of(F.struct("*"), hashed.schema).alias("bytes"))
+    totals = sample.rollup("_content").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+    heavy = totals.where(F.isnull("_content") | (F.col("rows") >= copies_per_slice * fraction))
+    sizes = dict(heavy.orderBy(F.desc("rows")).select("_content", "bytes").take(_MAX_HOT_ROWS + 1))
+    return sizes.pop(None, 0) / fraction, list(sizes)
+
+
+def _numbered_in_slices(frame: DataFrame, copies_per_slice: int) -> DataFrame:
+    """`number_copies` for a few distinct rows with very many copies.
 
     Copies collapse into a count before the shuffle. They are expanded again in slices that are
     dealt across the cluster, so a row repeated a billion times costs no task more than its share.
@@ -24,3 +50,24 @@ def number_copies(frame: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) ->
     numbers = F.sequence(start, F.least(start + step - 1, last))
     repeats = slices.repartition(*columns, "_start").select(*columns, F.explode(numbers).alias("copy"))
     return originals.unionByName(repeats)
+
+
+def number_copies(frame: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) -> DataFrame:
+    """All rows, with `copy` counting from 0 among rows that are equal in every column.
+
+    Rows stream into a shuffle with as many tasks as their size needs, so a larger table makes more tasks, never
+    larger ones. Only rows with very many copies are counted before the shuffle. A first pass samples the frame to
+    find those and the size; it decides where rows go, and has no bearing on their numbers.
+    """
+    columns = frame.columns
+    hashed = frame.withColumn("_content", F.xxhash64(*columns, *map(F.isnull, columns)))
+    size, hot = _size_and_hot_rows(hashed, copies_per_slice)
+    tasks = max(math.ceil(size / BYTES_PER_TASK), frame.sparkSession.sparkContext.defaultParallelism)
+    is_hot = F.col("_content").isin(hot)
+
+    dealt = hashed.where(~is_hot).repartition(tasks, "_content")
+    equal_rows = Window.partitionBy("_content", *columns).orderBy("_content")
+    numbered = dealt.select(*columns, (F.row_number().over(equal_rows) - 1).cast("long").alias("copy"))
+    if not hot:
+        return numbered
+    return numbered.unionByName(_numbered_in_slices(hashed.where(is_hot).drop("_content"), copies_per_slice))

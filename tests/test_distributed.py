@@ -58,6 +58,16 @@ def test_copies_are_numbered_in_slices(spark):
     assert largest_partition(numbered) < 4001 / 3
 
 
+def test_more_rows_are_numbered_by_more_tasks_and_never_larger_ones(spark, monkeypatch, capsys):
+    monkeypatch.setattr(copies, "BYTES_PER_TASK", 48_000)
+    for count in (40_000, 120_000):
+        numbered = copies.number_copies(spark.range(0, count, 1, 1).select(F.expr("id div 2").alias("key")))
+        assert sorted(tuples(numbered)) == [divmod(number, 2) for number in range(count)]
+        assert largest_partition(numbered) < 3_000
+    numbered.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 def test_positions_run_across_partitions(spark):
     numbered = ordering.with_position(spark.range(0, 1000, numPartitions=5), F.desc("id"))
     assert tuples(numbered) == [(1000 - position, position) for position in range(1, 1001)]
