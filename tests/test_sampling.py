@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.distributed import copies
 from quotemill.jobs import ingest, reports, scaling
 from quotemill.operators import sampling
 from quotemill.operators.selection import classified, usable
@@ -15,7 +16,7 @@ from quotemill.plans import studies
 from quotemill.sources.tables import read_table, table_path
 from quotemill.storage import exports
 from tests import awkward_data
-from tests.support import frame, quote, settings, text_lines, tuples
+from tests.support import daily_quotes, frame, quote, settings, text_lines, tuples
 
 
 def bag(result) -> Counter:
@@ -72,6 +73,17 @@ def test_the_same_rows_give_the_same_sample_in_any_files(spark, awkward_dir, tmp
     assert bag(draw(spark, awkward_data.write_tables(tmp_path, reordered, files=5))) == bag(draw(spark, awkward_dir))
 
 
+@pytest.mark.parametrize("draw", [studies.downsample, studies.bootstrap])
+def test_smaller_tasks_draw_the_same_sample(spark, tmp_path, monkeypatch, draw):
+    rows = daily_quotes("A", range(20_000)) + daily_quotes("A", range(1_000))
+    data_dir = awkward_data.write_tables(tmp_path, {"quotes": rows})
+    sample = bag(draw(spark, data_dir))
+    monkeypatch.setattr(copies, "BYTES_PER_TASK", 50_000)
+    in_small_tasks = draw(spark, data_dir)
+    assert len(in_small_tasks.inputFiles()) > 30
+    assert bag(in_small_tasks) == sample
+
+
 def test_by_position_the_same_files_give_the_same_sample_anywhere(spark, awkward_dir, tmp_path):
     def half(data_dir: str, seed: int = 42) -> Counter:
         quotes = scaling.read_for_sampling(spark, table_path(data_dir, "quotes"), by_position=True)
