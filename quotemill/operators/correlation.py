@@ -1,10 +1,14 @@
 """Pairs of stocks in one industry whose day-to-day returns are strongly correlated.
 
 Stocks are sorted into blocks of like cadence and active span. Two blocks form a tile only if they have enough periods
-in common, which loses no pair, and a task finds a tile's correlations as matrix products. A large industry makes
-more tasks, never larger ones, and no row is made for a pair that cannot be in the result.
+in common, which loses no pair, and a task finds a tile's correlations as matrix products, a strip of each block at a
+time. A series is shuffled once per tile, so blocks grow with the data and their number stays, until they reach the
+size that a task can hold. No row is made for a pair that cannot be in the result.
 """
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,13 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.distributed.joins import join_lookup
-from quotemill.distributed.ordering import with_position
+from quotemill.distributed.ordering import with_running_total
 from quotemill.operators.industry import INDUSTRY
 from quotemill.operators.selection import classified, ordinary_returns
 from quotemill.session import shuffle_partitions
 from quotemill.storage.scratch import stored
 
 STOCKS_PER_BLOCK = 128
+_BLOCKS_IN_ALL = 64
+_BLOCKS_PER_INDUSTRY = 16
+# A block holds fewer returns than it weighs, and each takes 16 bytes.
+_MAX_BLOCK_WEIGHT = 6_000_000
+_RETURNS_PER_TASK = 2_000_000
 _PERIODS_PER_STEP = 2_000
 # A spread this small beside the sum of squares may be rounding error, so the pair is measured again.
 _DOUBTFUL_SPREAD = 1e-6
@@ -27,7 +36,7 @@ _PAIRS = "sector string, industry string, ticker_a string, ticker_b string, pair
 
 
 def return_series(quotes: DataFrame, min_returns: int) -> DataFrame:
-    """One row per stock with enough `returns`, their `periods`, its `cadence` and its typical `day`.
+    """One row per stock with enough `returns`, their `periods`, its `length`, its `cadence` and its typical `day`.
 
     A period is coded by its length and last day. Returns are taken from their median, which changes no correlation
     and keeps the sums of steady funds precise.
@@ -45,17 +54,26 @@ def return_series(quotes: DataFrame, min_returns: int) -> DataFrame:
         *_STOCK,
         F.col("entries.period").alias("periods"),
         F.zip_with("entries.log_return", centres, lambda value, centre: value - centre).alias("returns"),
+        F.size("entries").cast("long").alias("length"),
         F.round(F.log2(medians["days"])).alias("cadence"),
         medians["date"].alias("day"),
     )
 
 
 def in_blocks(series: DataFrame, stocks_per_block: int) -> DataFrame:
-    """The series with their `block` within the industry."""
-    ordered = with_position(series.drop("periods", "returns"), *INDUSTRY, "cadence", "day", "ticker")
-    firsts = ordered.groupBy(*INDUSTRY).agg(F.min("position").alias("first"))
-    block = F.floor((F.col("position") - F.col("first")) / stocks_per_block).alias("block")
-    return series.join(stored(join_lookup(ordered, firsts, INDUSTRY).select(*_STOCK, block)), list(_STOCK))
+    """The series with their `block` within the industry. A full block weighs at least so many average stocks.
+
+    A stock weighs its own length plus the mean length, which evens out both the returns and the stocks per block.
+    """
+    stocks, mean_length = series.agg(F.count("*"), F.coalesce(F.ceil(F.avg("length")), F.lit(1))).first()
+    weighed = series.drop("periods", "returns").withColumn("weight", F.col("length") + mean_length)
+    ordered = with_running_total(weighed, "weight", *INDUSTRY, "cadence", "day", "ticker")
+    start = F.col("running_total") - F.col("weight")
+    usual = F.lit(2 * mean_length * max(stocks / _BLOCKS_IN_ALL, stocks_per_block))
+    capacity = F.least(F.greatest(usual, F.sum("weight") / _BLOCKS_PER_INDUSTRY), F.lit(_MAX_BLOCK_WEIGHT))
+    industries = ordered.groupBy(*INDUSTRY).agg(F.min(start).alias("first"), capacity.alias("capacity"))
+    block = F.floor((start - F.col("first")) / F.col("capacity")).alias("block")
+    return series.join(stored(join_lookup(ordered, industries, INDUSTRY).select(*_STOCK, block)), list(_STOCK))
 
 
 def partner_blocks(blocks: DataFrame, min_returns: int) -> DataFrame:
@@ -68,6 +86,26 @@ def partner_blocks(blocks: DataFrame, min_returns: int) -> DataFrame:
     return shared.where(F.col("shared") >= min_returns).drop("shared")
 
 
+def _strips(stocks: pa.Table, block: pa.Scalar, size: int) -> list[tuple[pa.Table, np.ndarray]]:
+    """A block's stocks in runs of like cadence and span, each with the periods that occur in it."""
+    order = pc.sort_indices(stocks, [(name, "ascending") for name in ("cadence", "day", "ticker")]).to_numpy()
+    own = stocks.take(order[stocks["block"].to_numpy()[order] == block.as_py()])
+    strips = (own.slice(start, size) for start in range(0, len(own), size))
+    return [(strip, np.sort(pc.unique(pc.list_flatten(strip["periods"])))) for strip in strips]
+
+
+def _meetings(
+    stocks: pa.Table, low: pa.Scalar, high: pa.Scalar, size: int
+) -> Iterator[tuple[pa.Table, pa.Table, np.ndarray]]:
+    """Each two strips of a tile once, with the periods that they share."""
+    if low == high:
+        pairs = itertools.combinations_with_replacement(_strips(stocks, low, size), 2)
+    else:
+        pairs = itertools.product(_strips(stocks, low, size), _strips(stocks, high, size))
+    for (left, left_periods), (right, right_periods) in pairs:
+        yield left, right, np.intersect1d(left_periods, right_periods, assume_unique=True)
+
+
 def _matrices(stocks: pa.Table, periods: np.ndarray) -> np.ndarray:
     """With a row per stock and a column per period: 1 where there is a return, and the returns."""
     rows = pc.list_parent_indices(stocks["periods"]).to_numpy()
@@ -77,9 +115,8 @@ def _matrices(stocks: pa.Table, periods: np.ndarray) -> np.ndarray:
     return matrices[:, :, :-1]
 
 
-def _correlations(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _correlations(left: pa.Table, right: pa.Table, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each left and right stock: their paired returns, and their correlation, which is infinite if in doubt."""
-    shared = np.intersect1d(*(pc.unique(pc.list_flatten(side["periods"])) for side in (left, right)))
     sums = np.zeros((6, len(left), len(right)))
     for periods in np.array_split(shared, len(shared) // _PERIODS_PER_STEP + 1):
         (has_x, x), (has_y, y) = _matrices(left, periods), _matrices(right, periods)
@@ -109,25 +146,33 @@ def _measured_again(pairs: DataFrame, series: DataFrame) -> DataFrame:
 def correlated_pairs(
     quotes: DataFrame, min_returns: int = 30, min_correlation: float = 0.8, stocks_per_block: int = STOCKS_PER_BLOCK
 ) -> DataFrame:
-    """All pairs of stocks of one industry whose returns over equal periods reach a Pearson correlation."""
+    """All pairs of stocks of one industry whose returns over equal periods reach a Pearson correlation.
+
+    `stocks_per_block` is the size of the smallest blocks, and of the strips in which larger ones are searched.
+    """
 
-    def search_tile(key: tuple, stocks: pa.Table) -> pa.Table:
+    def search_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sector, industry, low, high = key
-        left, right = (stocks.filter(pc.equal(stocks["block"], block)) for block in (low, high))
-        count, correlation = _correlations(left, right)
-        strong = (count >= min_returns) & (correlation >= min_correlation)
-        found = np.nonzero(np.triu(strong, 1) if low == high else strong)
-        tickers = np.sort([left["ticker"].to_numpy()[found[0]], right["ticker"].to_numpy()[found[1]]], axis=0)
-        names = {"ticker_a": pa.array(tickers[0], pa.string()), "ticker_b": pa.array(tickers[1], pa.string())}
-        group = {"sector": pa.repeat(sector, len(found[0])), "industry": pa.repeat(industry, len(found[0]))}
-        return pa.table(group | names | {"paired_returns": count[found], "correlation": correlation[found]})
+        for left, right, shared in _meetings(pa.Table.from_batches(batches), low, high, stocks_per_block):
+            if len(shared) < min_returns:
+                continue
+            count, correlation = _correlations(left, right, shared)
+            strong = (count >= min_returns) & (correlation >= min_correlation)
+            found = np.nonzero(np.triu(strong, 1) if left is right else strong)
+            if not len(found[0]):
+                continue
+            tickers = np.sort([left["ticker"].to_numpy()[found[0]], right["ticker"].to_numpy()[found[1]]], axis=0)
+            names = {"ticker_a": pa.array(tickers[0], pa.string()), "ticker_b": pa.array(tickers[1], pa.string())}
+            group = {"sector": pa.repeat(sector, len(found[0])), "industry": pa.repeat(industry, len(found[0]))}
+            yield pa.record_batch(group | names | {"paired_returns": count[found], "correlation": correlation[found]})
 
     series = stored(return_series(quotes, min_returns))
     blocks = in_blocks(series, stocks_per_block)
     offered = blocks.join(stored(partner_blocks(blocks, min_returns)), [*INDUSTRY, "block"])
     tiles = offered.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     tile = [*INDUSTRY, "low", "high"]
-    spread = tiles.repartition(shuffle_partitions(quotes.sparkSession), *tile)
+    (shuffled,) = offered.agg(F.zeroifnull(F.sum("length"))).first()
+    spread = tiles.repartition(max(shuffled // _RETURNS_PER_TASK, shuffle_partitions(quotes.sparkSession)), *tile)
     pairs = stored(spread.groupBy(*tile).applyInArrow(search_tile, _PAIRS))
     doubtful = F.col("correlation") > 1
     if pairs.where(doubtful).isEmpty():

@@ -17,7 +17,7 @@ from quotemill.plans import timeseries_sql, trends_sql
 from quotemill.session import small_frame
 from quotemill.sources.tables import read_table
 from tests import awkward_data
-from tests.support import assert_matches_sql, assert_same_rows, day, frame, quote, settings, tuples
+from tests.support import assert_matches_sql, assert_same_rows, daily_quotes, day, frame, quote, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -211,6 +211,32 @@ def test_blocks_of_other_eras_or_cadences_never_meet(spark):
     assert correlation.correlated_pairs(frame(spark, rows), stocks_per_block=4).count() == 3 * 6
 
 
+def stocks_in_families(count: int) -> list[dict]:
+    """Daily quotes of one industry, of unequal lengths, in which every tenth stock moves alike."""
+    dice = np.random.default_rng(4)
+    moves = dice.normal(0, 0.02, (10, 60))[np.arange(count) % 10] + dice.normal(0, 0.008, (count, 60))
+    closes = np.exp(moves.cumsum(axis=1))
+    return [row for number in range(count) for row in daily_quotes(f"T{number}", closes[number, : 35 + number % 25])]
+
+
+@pytest.mark.parametrize("stocks", [60, 180])
+def test_a_larger_industry_does_not_copy_each_series_more_often(spark, tmp_path, stocks):
+    rows = stocks_in_families(stocks)
+    blocks = correlation.in_blocks(correlation.return_series(frame(spark, rows), 30), stocks_per_block=2)
+    assert blocks.join(correlation.partner_blocks(blocks, 30), "block").count() <= 16 * stocks
+    pairs = correlation.correlated_pairs(frame(spark, rows), stocks_per_block=2)
+    data_dir = awkward_data.write_tables(tmp_path, {"quotes": rows})
+    assert assert_matches_sql(pairs, trends_sql.CORRELATED_PAIRS, data_dir) > stocks
+
+
+def test_blocks_stop_growing_at_what_a_task_can_hold(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "_MAX_BLOCK_WEIGHT", 400)
+    blocks = correlation.in_blocks(correlation.return_series(frame(spark, stocks_in_families(180)), 30), 2)
+    sizes = tuples(blocks.groupBy("block").agg(F.count("*"), F.sum(F.size("returns"))))
+    assert sum(stocks for _, stocks, _ in sizes) == 180
+    assert max(returns for _, _, returns in sizes) <= 400
+
+
 def test_running_totals_continue_across_partitions(spark):
     totals = ordering.with_running_total(spark.range(1000).repartition(3), "id", "id")
     assert sorted(tuples(totals)) == [(number, number * (number + 1) // 2) for number in range(1000)]
