@@ -1,6 +1,7 @@
 """Numbering the copies of equal rows without gathering them in one task."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,12 +53,16 @@ def _numbered_in_slices(frame: DataFrame, copies_per_slice: int) -> DataFrame:
     return originals.unionByName(repeats)
 
 
-def number_copies(frame: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) -> DataFrame:
+def number_copies(
+    frame: DataFrame, copies_per_slice: int = COPIES_PER_SLICE, sorted_by: Sequence[str] = ()
+) -> DataFrame:
     """All rows, with `copy` counting from 0 among rows that are equal in every column.
 
     Rows stream into a shuffle with as many tasks as their size needs, so a larger table makes more tasks, never
     larger ones. Only rows with very many copies are counted before the shuffle. A first pass samples the frame to
     find those and the size; it decides where rows go, and has no bearing on their numbers.
+
+    With `sorted_by`, each task gets a range of those columns and leaves its rows in their order.
     """
     columns = frame.columns
     hashed = frame.withColumn("_content", F.xxhash64(*columns, *map(F.isnull, columns)))
@@ -65,8 +70,9 @@ def number_copies(frame: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) ->
     tasks = max(math.ceil(size / BYTES_PER_TASK), frame.sparkSession.sparkContext.defaultParallelism)
     is_hot = F.col("_content").isin(hot)
 
-    dealt = hashed.where(~is_hot).repartition(tasks, "_content")
-    equal_rows = Window.partitionBy("_content", *columns).orderBy("_content")
+    ordinary, keys = hashed.where(~is_hot), [*sorted_by, "_content"]
+    dealt = ordinary.repartitionByRange(tasks, *keys) if sorted_by else ordinary.repartition(tasks, *keys)
+    equal_rows = Window.partitionBy(*keys, *(name for name in columns if name not in keys)).orderBy("_content")
     numbered = dealt.select(*columns, (F.row_number().over(equal_rows) - 1).cast("long").alias("copy"))
     if not hot:
         return numbered

@@ -11,11 +11,15 @@ from quotemill import schemas
 from quotemill.functions.dates import year_of
 from quotemill.jobs.reports import REPORTS
 from quotemill.operators import sampling
-from quotemill.session import run_together, small_frame
+from quotemill.session import run_together, scanning_in, small_frame
 from quotemill.sources import formats
 from quotemill.sources.tables import read_parquet, read_with_row_ids
 from quotemill.storage import exports, folders, scratch
 
+# In this order a stock's year lies in one task, where a report sorts it cheaply and combines it before its shuffle.
+_ROW_ORDER = ("ticker", "date")
+_ROWS_PER_REPORT_TASK = 1_000_000
+
 
 def read_for_sampling(spark: SparkSession, path: str, multi_line: bool = False, by_position: bool = False) -> DataFrame:
     """Every row of a quotes dataset, in Parquet or as text with headers, with the `row_id` that sampling needs.
@@ -27,11 +31,11 @@ def read_for_sampling(spark: SparkSession, path: str, multi_line: bool = False,
     columns = formats.parquet_columns(spark, path, schemas.QUOTES)
     if columns is None:
         formats.require_header(spark, path, schemas.QUOTES.names, ";")
-        return sampling.with_row_ids(exports.read_csv(spark, path, schemas.QUOTES, multi_line=multi_line))
+        return sampling.with_row_ids(exports.read_csv(spark, path, schemas.QUOTES, multi_line=multi_line), _ROW_ORDER)
     formats.require_columns(columns, schemas.QUOTES, path)
     if by_position:
         return read_with_row_ids(spark, path, schemas.QUOTES)
-    return sampling.with_row_ids(read_parquet(spark, path, schemas.QUOTES).select(*schemas.QUOTES.names))
+    return sampling.with_row_ids(read_parquet(spark, path, schemas.QUOTES).select(*schemas.QUOTES.names), _ROW_ORDER)
 
 
 def write_resampled(
@@ -92,17 +96,22 @@ def reports_at_input_sizes(
     row_count = quotes.count()
 
     def store(percent: int) -> tuple[DataFrame, int]:
-        dataset = scratch.stored(sampling.resample(quotes, percent, seed, row_count))
+        drawn = sampling.resample(quotes, percent, seed, row_count)
+        # The quotes themselves were stored when they got their ids.
+        dataset = drawn if percent == 100 else scratch.stored(drawn)
         return dataset, dataset.count()
 
-    datasets = run_together(spark, [partial(store, percent) for percent in percents])
+    # A report's task reads whole row groups, so the datasets are written in tasks that are as small.
+    with scanning_in(spark, row_count * max(percents, default=0) // 100 // _ROWS_PER_REPORT_TASK + 1):
+        datasets = run_together(spark, [partial(store, percent) for percent in percents])
     runs, outputs = [], []
     for percent, (dataset, input_rows) in zip(percents, datasets, strict=True):
-        for name, report in REPORTS.items():
-            started = time.perf_counter()
-            path = folders.join(output_path, str(percent), name)
-            outputs.append(exports.write_parquet(report(dataset), path, replace=True))
-            runs.append((percent, name, time.perf_counter() - started, input_rows))
+        with scanning_in(spark, input_rows // _ROWS_PER_REPORT_TASK + 1):
+            for name, report in REPORTS.items():
+                started = time.perf_counter()
+                path = folders.join(output_path, str(percent), name)
+                outputs.append(exports.write_parquet(report(dataset), path, replace=True))
+                runs.append((percent, name, time.perf_counter() - started, input_rows))
 
     sizes = run_together(spark, [output.count for output in outputs])
     rows = [(*run, size) for run, size in zip(runs, sizes, strict=True)]

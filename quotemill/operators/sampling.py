@@ -7,6 +7,7 @@ itself is a filter on the scan. Nothing depends on partitioning or on retries.
 
 import itertools
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,14 @@ _BITS_PER_PASS = 10
 _MAX_SORTED_TICKETS = 50_000
 
 
-def with_row_ids(frame: DataFrame) -> DataFrame:
-    """Add a `row_id` made from a row's content and copy number, at the cost of one shuffle.
+def with_row_ids(frame: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """Add a `row_id` made from a row's content and copy number, at the cost of one shuffle, which can also sort them.
 
     For Parquet, `sources.tables.read_with_row_ids` gives ids for free, but ties them to the files.
     """
     null_flags = (F.isnull(name) for name in frame.columns)
     row_id = F.xxhash64(*frame.columns, *null_flags, "copy")
-    return stored(number_copies(frame).select(*frame.columns, row_id.alias("row_id")))
+    return stored(number_copies(frame, sorted_by=sorted_by).select(*frame.columns, row_id.alias("row_id")))
 
 
 def _cut_off(tickets: DataFrame, size: int, max_sorted: int) -> int | None:

@@ -164,3 +164,21 @@ def test_each_size_is_timed_on_a_stored_copy_of_its_own(spark, awkward_dir, tmp_
     monkeypatch.setattr(scaling, "REPORTS", {"rows on disk": rows_on_disk})
     runs = scaling.reports_at_input_sizes(spark, table_path(awkward_dir, "quotes"), str(tmp_path), (50, 200))
     assert runs.where("report_rows = input_rows").count() == 2
+
+
+def test_the_study_reads_each_stock_in_one_piece_and_in_small_tasks(spark, tmp_path, monkeypatch):
+    def stocks_per_file(dataset):
+        return dataset.select("ticker", F.input_file_name()).distinct()
+
+    def tasks(dataset):
+        return dataset.select(F.spark_partition_id()).distinct()
+
+    rows = [row for number in range(400) for row in daily_quotes(f"T{number}", range(50))]
+    quotes = table_path(awkward_data.write_tables(tmp_path, {"quotes": rows}), "quotes")
+    monkeypatch.setattr(scaling, "REPORTS", {"pieces": stocks_per_file, "tasks": tasks})
+    monkeypatch.setattr(scaling, "_ROWS_PER_REPORT_TASK", 500)
+    monkeypatch.setattr(copies, "BYTES_PER_TASK", 80_000)
+    runs = scaling.reports_at_input_sizes(spark, quotes, str(tmp_path / "study"), (100, 200)).collect()
+    assert max(run.report_rows for run in runs if run.report == "pieces") < 600, runs
+    assert min(run.report_rows for run in runs if run.report == "tasks") >= 20, runs
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
