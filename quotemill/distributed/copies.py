@@ -1,12 +1,14 @@
 """Numbering the copies of equal rows without gathering them in one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotemill.session import scanning_in
+
 COPIES_PER_SLICE = 10_000
 BYTES_PER_TASK = 96 * 2**20
 _SAMPLED_PER_SLICE = 20
@@ -54,7 +56,10 @@ def _numbered_in_slices(frame: DataFrame, copies_per_slice: int) -> DataFrame:
 
 
 def number_copies(
-    frame: DataFrame, copies_per_slice: int = COPIES_PER_SLICE, sorted_by: Sequence[str] = ()
+    frame: DataFrame,
+    copies_per_slice: int = COPIES_PER_SLICE,
+    sorted_by: Sequence[str] = (),
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """All rows, with `copy` counting from 0 among rows that are equal in every column.
 
@@ -63,6 +68,10 @@ def number_copies(
     find those and the size; it decides where rows go, and has no bearing on their numbers.
 
     With `sorted_by`, each task gets a range of those columns and leaves its rows in their order.
+
+    With `store`, which writes a frame and returns what it wrote, the rows are numbered at once, and files are scanned
+    in about as many tasks as the shuffle has. That matters past 200 tasks, where Spark no longer streams rows into a
+    shuffle but holds all those of a scan task in memory.
     """
     columns = frame.columns
     hashed = frame.withColumn("_content", F.xxhash64(*columns, *map(F.isnull, columns)))
@@ -74,6 +83,9 @@ def number_copies(
     dealt = ordinary.repartitionByRange(tasks, *keys) if sorted_by else ordinary.repartition(tasks, *keys)
     equal_rows = Window.partitionBy(*keys, *(name for name in columns if name not in keys)).orderBy("_content")
     numbered = dealt.select(*columns, (F.row_number().over(equal_rows) - 1).cast("long").alias("copy"))
-    if not hot:
+    if hot:
+        numbered = numbered.unionByName(_numbered_in_slices(hashed.where(is_hot).drop("_content"), copies_per_slice))
+    if store is None:
         return numbered
-    return numbered.unionByName(_numbered_in_slices(hashed.where(is_hot).drop("_content"), copies_per_slice))
+    with scanning_in(frame.sparkSession, tasks):
+        return store(numbered)

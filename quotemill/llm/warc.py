@@ -71,7 +71,7 @@ def _page_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("sha1").orderBy("page"))
     originals = captures.where(shareable).withColumn("rank", rank).where("rank = 1").drop("rank")
 
-    numbered = stored(number_copies(captures.withColumn("payload", F.when(~shareable, F.col("payload")))))
+    numbered = number_copies(captures.withColumn("payload", F.when(~shareable, F.col("payload"))), store=stored)
     firsts = numbered.where(shareable).groupBy("sha1").agg(F.min("page").alias("first"), F.count("*").alias("pages"))
     repeated = join_lookup(numbered, firsts.where(F.col("pages") > 1).drop("pages"), ["sha1"])
     revisits = repeated.where((F.col("page") != F.col("first")) | (F.col("copy") > 0))

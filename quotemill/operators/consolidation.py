@@ -23,10 +23,11 @@ def _symbol() -> Column:
     return F.when(is_ascii, F.upper(bare)).otherwise(F.translate(bare, string.ascii_lowercase, string.ascii_uppercase))
 
 
-def _resolved(disputed: DataFrame) -> DataFrame:
+def _resolved(disputed: DataFrame, columns: list[str]) -> DataFrame:
     """The rows of days with several reports, each with the day's `versions` and a `reason` unless it is chosen.
 
     One range sort orders the versions of all days, so a day that every venue reports is spread over many tasks.
+    The result is stored, with only the named `columns`.
     """
     versions = disputed.groupBy(*_DAY, *_VALUES).agg(F.min("ticker").alias("spelling"))
     ordered = with_position(versions, *_DAY, *map(F.asc_nulls_last, _VALUES))
@@ -35,7 +36,11 @@ def _resolved(disputed: DataFrame) -> DataFrame:
     chosen = ordered.join(middles, "position").select(*_DAY, "versions", "spelling", F.struct(*_VALUES).alias("chosen"))
     is_further_copy = (F.col("ticker") != F.col("spelling")) | (F.col("copy") > 0)
     reason = F.when(F.struct(*_VALUES) != F.col("chosen"), "other_version").when(is_further_copy, "duplicate")
-    return join_lookup(number_copies(disputed), chosen, _DAY).withColumn("reason", reason)
+
+    def store(numbered: DataFrame) -> DataFrame:
+        return stored(join_lookup(numbered, chosen, _DAY).withColumn("reason", reason).select(*columns))
+
+    return number_copies(disputed, store=store)
 
 
 def consolidate(quotes: DataFrame, period: tuple[int, int] = VALID_YEARS) -> tuple[DataFrame, DataFrame]:
@@ -51,6 +56,6 @@ def consolidate(quotes: DataFrame, period: tuple[int, int] = VALID_YEARS) -> tup
     counted = stored(join_lookup(rows, repeated, _DAY, "left"))
     is_disputed = valid & F.isnotnull("reports")
     undisputed = counted.where(~is_disputed).select(*rows.columns, F.lit(1).cast("long").alias("versions"))
-    judged = undisputed.union(stored(_resolved(counted.where(is_disputed)).select(*undisputed.columns)))
+    judged = undisputed.union(_resolved(counted.where(is_disputed), undisputed.columns))
     clean = judged.where(valid).withColumn("ticker", F.col("symbol")).select(*names, "versions")
     return clean, judged.where(~valid).select(*names, "reason")

@@ -1,6 +1,7 @@
 """Checks that find wrong, repeated, missing or inconsistent daily data."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -43,10 +44,17 @@ def fault(period: tuple[int, int], ticker: str = "ticker") -> Column:
     )
 
 
-def validate_prices(prices: DataFrame, period: tuple[int, int] = VALID_YEARS) -> DataFrame:
-    """Every row with a `status`: the rule it breaks, 'duplicate' for a further copy, or else 'ok'."""
+def validate_prices(
+    prices: DataFrame,
+    period: tuple[int, int] = VALID_YEARS,
+    store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Every row with a `status`: the rule it breaks, 'duplicate' for a further copy, or else 'ok'.
+
+    Writing the result through `store` keeps the tasks that scan a large table small; see `number_copies`.
+    """
     status = F.coalesce(fault(period), F.when(F.col("copy") == 0, "ok").otherwise("duplicate"))
-    return number_copies(prices).select(*prices.columns, status.alias("status"))
+    return number_copies(prices, store=lambda rows: store(rows.select(*prices.columns, status.alias("status"))))
 
 
 def cleaning_impact(prices: DataFrame, period: tuple[int, int] = VALID_YEARS) -> DataFrame:

@@ -26,8 +26,8 @@ def with_row_ids(frame: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
     For Parquet, `sources.tables.read_with_row_ids` gives ids for free, but ties them to the files.
     """
     null_flags = (F.isnull(name) for name in frame.columns)
-    row_id = F.xxhash64(*frame.columns, *null_flags, "copy")
-    return stored(number_copies(frame, sorted_by=sorted_by).select(*frame.columns, row_id.alias("row_id")))
+    row_id = F.xxhash64(*frame.columns, *null_flags, "copy").alias("row_id")
+    return number_copies(frame, sorted_by=sorted_by, store=lambda rows: stored(rows.select(*frame.columns, row_id)))
 
 
 def _cut_off(tickets: DataFrame, size: int, max_sorted: int) -> int | None:

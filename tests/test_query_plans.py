@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from quotemill.distributed import copies
 from quotemill.jobs import ingest
 from quotemill.operators import industry, quality, trends, yearly
 from quotemill.plans.registry import named_queries
 from quotemill.sources.datasets import read_dataset
 from quotemill.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, tuples
+from tests import awkward_data
+from tests.support import assert_same_rows, daily_quotes, settings, tuples
 
 QUERIES = named_queries()
 # These describe each input table or column, even an empty one.
@@ -76,6 +79,15 @@ def test_validation_reads_the_prices_once(spark, sample_dir, capsys):
     assert plan_of(result, capsys).split("== Initial Plan ==")[0].count("Scan parquet") == 1
 
 
+def test_cleaning_scans_the_prices_in_small_tasks(spark, tmp_path, monkeypatch):
+    data_dir = awkward_data.write_tables(tmp_path, {"prices": daily_quotes("A", range(20_000))}, files=20)
+    scanned = read_table(spark, data_dir, "prices").withColumn("task", F.spark_partition_id())
+    monkeypatch.setattr(copies, "BYTES_PER_TASK", 30_000)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        checked = ingest.clean_prices(scanned, str(tmp_path / "checked"))
+    assert tuples(checked.groupBy("task").count().select("count")) == [(1_000,)] * 20
+
+
 @pytest.mark.parametrize("name", ["industry_yearly_report", "stock_vs_industry", "trend_families", "validate_prices"])
 @pytest.mark.usefixtures("as_if_large")
 def test_results_survive_the_loss_of_all_that_executors_hold(spark, awkward_dir, name):

@@ -84,6 +84,17 @@ def test_smaller_tasks_draw_the_same_sample(spark, tmp_path, monkeypatch, draw):
     assert bag(in_small_tasks) == sample
 
 
+@pytest.mark.parametrize("files", [20, 60])
+def test_more_rows_are_scanned_for_ids_by_more_tasks_and_never_larger_ones(spark, tmp_path, monkeypatch, files):
+    data_dir = awkward_data.write_tables(tmp_path, {"quotes": daily_quotes("A", range(files * 1_000))}, files)
+    scanned = read_table(spark, data_dir, "quotes").withColumn("task", F.spark_partition_id())
+    monkeypatch.setattr(copies, "BYTES_PER_TASK", 50_000)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        rows_per_task = Counter(row.task for row in sampling.with_row_ids(scanned).select("task").collect())
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "2"
+    assert list(rows_per_task.values()) == [1_000] * files
+
+
 def test_by_position_the_same_files_give_the_same_sample_anywhere(spark, awkward_dir, tmp_path):
     def half(data_dir: str, seed: int = 42) -> Counter:
         quotes = scaling.read_for_sampling(spark, table_path(data_dir, "quotes"), by_position=True)
